@@ -36,26 +36,39 @@ def running(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*group, *order, "_origin")
         .select(*rows.columns, F.spark_partition_id().alias("_chunk"))
-    ).withColumns({**sums, **maxima})
-
-    so_far = Window.partitionBy("_chunk", *group).orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = chunks.withColumns(
-        {name: F.sum(name).over(so_far) for name in sums}
-        | {name: F.max(name).over(so_far) for name in maxima}
     )
+    within = running_in_small_groups(chunks, ["_chunk", *group], order, sums, maxima)
 
     # Only a chunk's first group can have begun earlier, so there is at most one row per chunk.
-    carried = F.broadcast(_carried_into_chunks(chunks, group, list(sums), list(maxima)))
+    terms = chunks.withColumns(sums | maxima)
+    carried = F.broadcast(_carried_into_chunks(terms, group, list(sums), list(maxima)))
     same_place = " AND ".join(f"{name} <=> _carried.{name}" for name in ("_chunk", *group))
     completed = {name: F.greatest(name, f"_carried.{name}") for name in maxima}
     for name in sums:
-        type_ = SUM if isinstance(chunks.schema[name].dataType, DecimalType) else "bigint"
-        own, earlier = (or_zero(part).cast(type_) for part in (name, f"_carried.{name}"))
-        completed[name] = (own + earlier).cast(type_)
+        type_ = within.schema[name].dataType
+        completed[name] = (F.col(name) + or_zero(f"_carried.{name}").cast(type_)).cast(type_)
     return within.join(carried, F.expr(same_place), "left").withColumns(completed).drop("_carried")
 
 
+def running_in_small_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """`running` as a plain window, for groups that are known to fit one task."""
+    sums, maxima = dict(sums or {}), dict(maxima or {})
+    so_far = Window.partitionBy(*group).orderBy(*order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    terms = rows.withColumns(sums | maxima)
+    results = {name: F.max(name).over(so_far) for name in maxima}
+    for name in sums:
+        type_ = SUM if isinstance(terms.schema[name].dataType, DecimalType) else "bigint"
+        results[name] = or_zero(F.sum(name).over(so_far)).cast(type_)
+    return terms.withColumns(results)
+
+
 def _carried_into_chunks(
     chunks: DataFrame, group: Sequence[str], sums: list[str], maxima: list[str]
 ) -> DataFrame:

@@ -47,6 +47,16 @@ class Versions:
         age = F.datediff(F.lit(day), self.start)
         return self._first(self.rows, age < 0, F.abs(age))
 
+    def successive(self, *attributes: str) -> DataFrame:
+        """Periods, as in `periods`, in which each version lasts until the next, whatever its end."""
+        next_start = f"lead({self.start}) OVER (PARTITION BY {self.entity} ORDER BY {self.start})"
+        return self.rows.selectExpr(
+            self.entity,
+            f"{self.start} AS valid_from",
+            f"nvl({next_start} - 1, DATE '{date.max}') AS valid_to",
+            *attributes,
+        )
+
     def periods(self, *attributes: str) -> DataFrame:
         """Resolve overlaps into disjoint periods: entity, valid_from, valid_to and `attributes`.
 
@@ -54,10 +64,9 @@ class Versions:
         as far as it reaches; older versions that outlast it fill the rest, youngest first. Only
         a version that outlasts its successor can apply again, so only those are carried along.
         """
+        carried = ", ".join((f"{self.end} AS ends", *attributes))
         versions = self.rows.where(f"{self.start} <= {self.end}").selectExpr(
-            self.entity,
-            f"{self.start} AS starts",
-            f"struct({self.end} AS ends, {', '.join(attributes)}) AS version",
+            self.entity, f"{self.start} AS starts", f"struct({carried}) AS version"
         )
         history = f"OVER (PARTITION BY {self.entity} ORDER BY starts)"
         linked = versions.selectExpr(

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import SIDES
 
+# What a posting and its mirror image have in common, in the columns of `by_account_pair`.
+ACCOUNT_PAIR_AMOUNTS = ("low_account_rk", "high_account_rk", "low_amount", "high_amount")
+
 
 def legs(postings: DataFrame) -> DataFrame:
     """Two rows per posting, from one scan: on_date, account_rk, side, counter_account_rk, amount.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -29,16 +30,27 @@ def with_rate(
     currency: str = "currency_rk",
 ) -> DataFrame:
     """Add `rate`, in rubles per unit; null where the rule finds none. No row is lost or doubled."""
-    found = (f"currency_rk AS {currency}", "reduced_cource AS rate")
+    names = {"currency_rk": currency, "reduced_cource": "rate"}
     if RateRule(rule) is RateRule.START:
-        starting = rates.rows.selectExpr(f"{rates.start} AS {day}", *found)
-        return lookup(rows, starting, [currency, day])
+        starting = rates.rows.selectExpr(f"{rates.start} AS {day}", *names)
+        return lookup(rows, starting.withColumnsRenamed(names), [currency, day])
+    periods = rates.periods("reduced_cource").withColumnsRenamed(names)
+    return _with_period(rows, periods, day, currency)
 
-    # Joining on a block of days leaves a row a month of rates to test, not its whole history.
+
+def with_last_known_rate(rows: DataFrame, rates: Versions) -> DataFrame:
+    """Add the latest non-null `rate` started by on_date, even if expired, and `rate_since`."""
+    known = replace(rates, rows=rates.rows.where("reduced_cource IS NOT NULL"))
+    periods = known.successive("reduced_cource AS rate", f"{rates.start} AS rate_since")
+    return _with_period(rows, periods, "on_date", "currency_rk")
+
+
+def _with_period(rows: DataFrame, periods: DataFrame, day: str, currency: str) -> DataFrame:
+    """Join on a block of days too, which leaves a row a month of rates to test, not all of them."""
     blocks = f"explode(sequence({_block('valid_from')}, {_block('valid_to')})) AS _block"
-    periods = rates.periods("reduced_cource").selectExpr("valid_from", "valid_to", blocks, *found)
     placed = rows.selectExpr("*", f"{_block(day)} AS _block")
-    rated = lookup(placed, periods, [currency, "_block"], where=in_period(day))
+    on = [currency, "_block"]
+    rated = lookup(placed, periods.selectExpr("*", blocks), on, where=in_period(day))
     return rated.drop("_block", "valid_from", "valid_to")
 
 
