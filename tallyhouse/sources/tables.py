@@ -92,6 +92,10 @@ class Table:
         counts = dict.fromkeys(slices, 0)
         return counts | dict(self.read(counts).groupBy(self.spec.slice_by).count().collect())
 
+    def slices(self) -> list[str]:
+        """The slices that this table has written rows to, as text."""
+        return sorted(self._current().writes)
+
     def slices_of(self, rows: DataFrame) -> list:
         """The slices that `rows` fall into: days or deliveries, so always a short list."""
         return [value for (value,) in rows.select(self.spec.slice_by).distinct().collect()]
