@@ -9,7 +9,7 @@ from tallyhouse import schemas
 from tallyhouse.days import DayRange
 from tallyhouse.functions.accounts import debit_sign, ledger_key
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import HotKeys, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.versions import Versions
 from tallyhouse.sources.ledger import Ledger
 
@@ -76,8 +76,7 @@ def account_issues(ledger: Ledger) -> DataFrame:
     )
     facts = versions.withColumn("ledger_account", ledger_key()).join(snapshots, "account_rk", "left")
     facts = lookup(lookup(facts, chart, ["ledger_account"]), codes, ["currency_rk"])
-    hot_numbers = HotKeys(versions.select("account_number"))
-    facts = lookup(facts, shared_numbers, ["account_number"], hot=hot_numbers)
+    facts = lookup(facts, shared_numbers, ["account_number"], keys_from=versions)
     issues = {
         "bad_type": debit_sign().isNull(),
         "bad_number": ~F.col("account_number").rlike(r"\A[0-9]{20}\z"),

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.audit import extracts, master_data, postings, reconciliation, screens
-from tallyhouse.defaults import JANUARY
+from tallyhouse.defaults import JANUARY, REPORT_DATE
 from tallyhouse.operators import constraints
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.form101 import Marts
@@ -90,7 +90,8 @@ def snapshot_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def form101_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Why the lines of January's report do not add up from opening to closing."""
     ledger = Ledger.from_folder(spark, folder)
-    return reconciliation.form101_residuals(Marts.derived(ledger, JANUARY), ledger, JANUARY)
+    residuals = reconciliation.form101_residuals(Marts.derived(ledger, REPORT_DATE), ledger)
+    return residuals.drop("to_date")
 
 
 def missing_rate_exposure(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,7 +91,7 @@ def snapshots_against_postings(ledger: Ledger) -> DataFrame:
     )
 
 
-def form101_residuals(marts: Marts, ledger: Ledger, period: DayRange) -> DataFrame:
+def form101_residuals(marts: Marts, ledger: Ledger) -> DataFrame:
     """By how much each report line's opening plus turnover misses its closing, by kind of account.
 
     Accounts without both balances bring only turnover; foreign accounts are revalued daily.
@@ -103,15 +103,15 @@ def form101_residuals(marts: Marts, ledger: Ledger, period: DayRange) -> DataFra
         for name, kind in _RESIDUAL_KINDS.items()
     )
     lines = (
-        account_figures(marts, ledger, period)
+        account_figures(marts, ledger)
         .withColumn("sign", debit_sign("characteristic"))
         .where("sign IS NOT NULL")
         .withColumn("residual", growth - F.col("sign") * net_debit)
-        .groupBy(*REPORT_LINE)
+        .groupBy("to_date", *REPORT_LINE)
         .agg(*sums, F.expr("count_if(residual <> 0) AS accounts_off"))
     )
-    return in_chart(lines, ledger, period).select(
-        *REPORT_LINE, *as_totals(*_RESIDUAL_KINDS), "accounts_off"
+    return in_chart(lines, marts, ledger).select(
+        "to_date", *REPORT_LINE, *as_totals(*_RESIDUAL_KINDS), "accounts_off"
     )
 
 

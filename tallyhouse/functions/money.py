@@ -33,14 +33,15 @@ def as_totals(*names: str) -> list[Column]:
     return [F.col(name).cast(TOTAL).alias(name) for name in names]
 
 
-def rate_or_par(rate: Column | str) -> Column:
+def rate_or_par(rate: str) -> Column:
     """A missing rate counts as 1, which is also how rubles convert to themselves."""
     return F.coalesce(rate, F.lit(1).cast(RATE))
 
 
-def to_rubles(amount: str, rate: Column | str) -> Column:
-    """The exact product of an amount and a rate, rounded once, half away from zero."""
-    return (F.col(amount).cast(MONEY) * rate_or_par(rate)).cast(MONEY)
+def to_rubles(amount: str, rate: str) -> Column:
+    """The exact product of an amount and `rate_or_par`, rounded once, half away from zero."""
+    amount = f"CAST({amount} AS {MONEY})"
+    return F.expr(f"nvl2({rate}, CAST({amount} * {rate} AS {MONEY}), {amount})")
 
 
 def scale_total(amount: Column, factor: Column) -> Column:

@@ -6,13 +6,13 @@ it logs the error, raises it and leaves its table as it was.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from functools import partial
 
 from tallyhouse.days import ONE_DAY, DayRange
 from tallyhouse.functions.accounts import RUBLE_CODES
-from tallyhouse.operators.frames import side_by_side, union_all
+from tallyhouse.operators.frames import side_by_side
 from tallyhouse.plans.balances import opening_balances, roll_forward
 from tallyhouse.plans.form101 import Marts, form101
 from tallyhouse.plans.rates import RateRule
@@ -61,7 +61,7 @@ def balances_complete_through(warehouse: Warehouse) -> date | None:
     return date.fromisoformat(mark) if mark else None
 
 
-def backfill_balances(warehouse: Warehouse, days: DayRange, step_days: int = 31) -> None:
+def backfill_balances(warehouse: Warehouse, days: DayRange, step_days: int = 45) -> None:
     """Fill those of `days` that are not complete yet, publishing after every `step_days`.
 
     After a stop, the same call goes on from the last complete day.
@@ -82,30 +82,26 @@ def rebuild_marts(warehouse: Warehouse, days: DayRange) -> None:
     fill_balances(warehouse, days)
 
 
-def stored_marts(warehouse: Warehouse, period: DayRange) -> Marts:
-    """The slices of the two marts that a report on `period` reads."""
-    ends = [period.eve, period.last]
-    return Marts(warehouse.read(TURNOVER, period), warehouse.read(BALANCES, ends))
+def stored_marts(warehouse: Warehouse, report_dates: Iterable[date]) -> Marts:
+    """The slices of the two marts that reports on the month before each date read."""
+    periods = [DayRange.month_before(day) for day in sorted(set(report_dates))]
+    days = (day for period in periods for day in period)
+    ends = (day for period in periods for day in (period.eve, period.last))
+    return Marts(periods, warehouse.read(TURNOVER, days), warehouse.read(BALANCES, ends))
 
 
 def fill_form101(
-    warehouse: Warehouse, report_dates: Iterable[date], ruble_codes: Sequence[str] = RUBLE_CODES
+    warehouse: Warehouse, report_dates: Collection[date], ruble_codes: Sequence[str] = RUBLE_CODES
 ) -> None:
     """Compute the report for the month before each date, from the stored marts, in one write."""
-    periods = {day: DayRange.month_before(day) for day in sorted(report_dates)}
-    if not periods:
+    if not report_dates:
         return
-    report, ledger = warehouse.table(REPORT), warehouse.ledger()
-    ends = [period.last for period in periods.values()]
+    report = warehouse.table(REPORT)
     with warehouse.log.run(REPORT, MART_JOB) as run:
-        lines = union_all(
-            form101(stored_marts(warehouse, period), ledger, period, ruble_codes)
-            for period in periods.values()
-        )
-        report.replace(lines, ends)
-        stored = report.row_counts(ends)
-        for day, period in periods.items():
-            run.succeeded(stored[period.last], f"filled the month before {day}")
+        marts = stored_marts(warehouse, report_dates)
+        report.replace(form101(marts, warehouse.ledger(), ruble_codes), marts.period_ends)
+        for last_day, stored in report.row_counts(marts.period_ends).items():
+            run.succeeded(stored, f"filled the month before {last_day + ONE_DAY}")
 
 
 def _log_days(run: Run, mart: Table, days: DayRange) -> None:

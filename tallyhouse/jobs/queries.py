@@ -27,6 +27,7 @@ from tallyhouse.jobs.close import close_month
 from tallyhouse.sources import extracts
 from tallyhouse.sources.dataset import FORMER_RUN_LOG, RUN_LOG, read_table, waiting_lines
 from tallyhouse.sources.report_file import read_records
+from tallyhouse.sources.run_log import ERROR
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -157,7 +158,7 @@ def balance_restatement(spark: SparkSession, folder: str) -> DataFrame:
 def form101_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The figures of January's report that move once the waiting deliveries are loaded."""
     warehouse = Warehouse.over_dataset(spark, folder)
-    return restatement.restate_form101(warehouse, waiting_lines(spark, folder), JANUARY)
+    return restatement.restate_form101(warehouse, waiting_lines(spark, folder), REPORT_DATE)
 
 
 def account_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,6 +180,14 @@ def audit_mart_runs(spark: SparkSession, folder: str) -> DataFrame:
     return log.selectExpr("table_name", argument, "records_count", "status", "method", "message")
 
 
+def audit_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """The errors that loading the waiting deliveries leaves in the log."""
+    warehouse = Warehouse.over_dataset(spark, folder)
+    loads.load_deliveries(warehouse, waiting_lines(spark, folder))
+    errors = warehouse.read(schemas.LOG).where(f"status = '{ERROR}'")
+    return errors.select("table_name", "records_count", "status", "method", "message")
+
+
 def log_migrate(spark: SparkSession, folder: str) -> DataFrame:
     """The former run log, migrated to the current layout, with the newer runs appended."""
     warehouse = Warehouse.temporary(spark)

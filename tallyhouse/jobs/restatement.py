@@ -7,6 +7,7 @@ can be compared with the state after without copying anything.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,12 +61,12 @@ def restate_balances(warehouse: Warehouse, lines: DataFrame, days: DayRange) ->
     )
 
 
-def restate_form101(warehouse: Warehouse, lines: DataFrame, period: DayRange) -> DataFrame:
+def restate_form101(warehouse: Warehouse, lines: DataFrame, report_date: date) -> DataFrame:
     """Load the deliveries and list the report figures they move. The marts are not touched."""
 
     def figures() -> DataFrame:
         ledger = warehouse.ledger()
-        report = form101(Marts.derived(ledger, period), ledger, period)
+        report = form101(Marts.derived(ledger, report_date), ledger)
         return report.unpivot(REPORT_LINE, REPORT_AMOUNTS, "measure", "value")
 
     old = figures()

@@ -186,4 +186,13 @@ slices(table_name, argument_date, records_count, wording) AS (
 SELECT table_name, argument_date, records_count, 'success' AS status, 'sql procedure' AS method,
        wording || argument_date AS message FROM slices"""
 
+AUDIT_FAILURE = f"""WITH {_STEPS}
+SELECT 'ds.' || extract_name AS table_name, NULL::BIGINT AS records_count, status,
+       'python script' AS method, 'delivery ' || delivery_no || ': ' || if(count(reason) = 0,
+           'the extract is absent', count(reason) || ' of ' || count(*)
+               || ' lines are bad; see quarantine.rejected_lines') AS message
+FROM steps LEFT JOIN data_lines USING (delivery_no, extract_name)
+LEFT JOIN rejects USING (delivery_no, extract_name, file_no, line_no)
+WHERE status = 'error' GROUP BY delivery_no, extract_name, status"""
+
 LOG_MIGRATE = "SELECT * FROM etl_log UNION ALL SELECT *, NULL, NULL FROM etl_log_old"

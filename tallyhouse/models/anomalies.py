@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import HotKeys, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.scratch import materialize
 from tallyhouse.plans.journal import journal
 from tallyhouse.schemas import POSTINGS
@@ -53,7 +53,7 @@ def score_postings(ledger: Ledger) -> DataFrame:
 
     strongest = ", ".join(f"struct({name}_surprise AS nats, '{name}' AS name)" for name in _ASPECTS)
     return (
-        lookup(sized, usual, _ROUTE, "inner", hot=HotKeys(ledger.postings.select(_ROUTE)))
+        lookup(sized, usual, _ROUTE, "inner", keys_from=ledger.postings)
         .selectExpr(
             *POSTINGS.columns,
             "debet_amount_rub",

@@ -35,8 +35,7 @@ def label_ends(edges: DataFrame, nodes: DataFrame, within: Sequence[str] = ()) -
     labelled = edges
     for end in ("source", "target"):
         named = nodes.withColumnsRenamed({"node": end} | {name: f"{end}_{name}" for name in values})
-        on = [*within, end]
-        labelled = lookup(labelled, named, on, "inner", hot=HotKeys(edges.select(on)))
+        labelled = lookup(labelled, named, [*within, end], "inner", keys_from=edges)
     return labelled
 
 

@@ -28,6 +28,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark work at once, so small tables do not queue behind large ones.
 

@@ -5,16 +5,19 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 from functools import cached_property, reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import literal_rows, shuffle_partitions
+
 BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
-# A key with this share of the rows is hot, so there are at most 500 hot keys.
-HOT_SHARE = 0.002
 SALT = "_salt"
+_SAMPLED_SHARE = 0.01
+_MAX_HOT_KEYS = 10_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -25,36 +28,51 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 class HotKeys:
-    """The most frequent rows of `keys`, found in one pass the first time they are needed.
+    """The keys that would each fill more than a quarter of an average shuffle partition.
+
+    `keys` has the key of every fact. It is sampled the first time the answer is needed; the
+    sample only decides how work is spread, never what the result is.
 
-    Salting splits the facts of each over all shuffle partitions and copies its dimension rows to
+    Salting splits the facts of a hot key into pieces of that size and copies its dimension rows to
     match. Adaptive execution alone does not do so when the dimension comes out of a window or an
     aggregate on the join key, as versioned dimensions do.
     """
 
     def __init__(self, keys: DataFrame) -> None:
         self._keys = keys
-        self._salts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    @cached_property
-    def _hashes(self) -> list[int]:
-        hashed = self._keys.select(F.xxhash64(*self._keys.columns).alias("hash"))
-        return hashed.stat.freqItems(["hash"], HOT_SHARE).first()[0]
+    def __bool__(self) -> bool:
+        return bool(self._pieces)
+
+    def include(self, on: Sequence[str]) -> Column:
+        """Whether the key in the columns `on` is hot."""
+        hashes = ", ".join(map(str, self._pieces))
+        return F.expr(f"xxhash64({', '.join(on)}) IN ({hashes})" if hashes else "false")
 
     def split(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Add a salt that a retried task reproduces and that also parts identical rows."""
-        salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(self._salts))
-        return facts.withColumn(SALT, F.when(self._holds(on), salt).otherwise(0))
+        """Salt by input partition, which parts identical rows and is the same in a retried task."""
+        salt = F.expr("pmod(spark_partition_id(), _pieces)")
+        return self._with_pieces(facts, on).select(*facts.columns, salt.alias(SALT))
 
     def copy(self, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Repeat the rows of hot keys once for every salt."""
-        last_salt = F.when(self._holds(on), self._salts - 1).otherwise(0)
-        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        """Repeat the rows of a hot key once for each of its salts."""
+        salts = F.expr("explode(sequence(0, _pieces - 1))")
+        return self._with_pieces(dimension, on).select(*dimension.columns, salts.alias(SALT))
+
+    @cached_property
+    def _pieces(self) -> dict[int, int]:
+        """For the hash of each hot key, the number of pieces to split it into."""
+        quarters = 4 * shuffle_partitions(self._keys)
+        sample = self._keys.sample(_SAMPLED_SHARE, seed=0).select(F.xxhash64("*").alias("hash"))
+        largest = sample.rollup("hash").count().orderBy(F.desc("count"))
+        counts = dict(largest.take(1 + min(quarters, _MAX_HOT_KEYS)))
+        total = counts.pop(None, 0)
+        return {key: ceil(n * quarters / total) for key, n in counts.items() if n * quarters > total}
 
-    def _holds(self, on: Sequence[str]) -> Column:
-        if not self._hashes:
-            return F.lit(False)
-        return F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(map(str, self._hashes))})")
+    def _with_pieces(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        pieces = literal_rows(rows.sparkSession, self._pieces.items(), "_hash long, _pieces int")
+        marked = rows.join(F.broadcast(pieces), F.xxhash64(*on) == F.col("_hash"), "left")
+        return marked.fillna({"_pieces": 1})
 
 
 def lookup(
@@ -64,21 +82,21 @@ def lookup(
     how: str = "left",
     *,
     where: Column | None = None,
-    hot: HotKeys | None = None,
+    keys_from: DataFrame | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
     """Join on the columns `on` and the further condition `where`, keeping the keys of `facts`.
 
-    A small dimension is broadcast; otherwise both sides are shuffled with hot keys salted. Pass
-    `hot` to find those keys in something cheaper to scan than `facts`.
+    A small dimension is broadcast; otherwise both sides are shuffled with hot keys salted. Those
+    are looked for in `keys_from`, if given: rows with the same keys that are cheaper to scan.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows, as {how!r} would")
     keys = list(on)
+    hot = HotKeys((facts if keys_from is None else keys_from).select(keys))
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
-    else:
-        hot = hot or HotKeys(facts.select(*on))
+    elif hot:
         facts, dimension = hot.split(facts, on), hot.copy(dimension, on)
         keys.append(SALT)
     twins = {key: f"_dimension_{key}" for key in keys}

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions.money import SUM, or_zero
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.operators.scratch import materialize
 
+_ROWS_PER_CHUNK = 2**17
+
 
 def running(
     rows: DataFrame,
@@ -30,24 +32,43 @@ def running(
     tie in `order` follow each other in some order.
     """
     sums, maxima = dict(sums or {}), dict(maxima or {})
-    # The input partition breaks ties, so even identical rows spread over several chunks. Chunk
-    # bounds come from a sample; storing the chunks makes both readers below see the same ones.
+    # The input partition breaks ties, so even identical rows spread over several tasks. Range
+    # bounds come from a sample; storing the rows makes both readers below see the same chunks.
     chunks = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*group, *order, "_origin")
-        .select(*rows.columns, F.spark_partition_id().alias("_chunk"))
-    )
-    within = running_in_small_groups(chunks, ["_chunk", *group], order, sums, maxima)
+        .sortWithinPartitions(*group, *order)
+        .select(*rows.columns, F.monotonically_increasing_id().alias("_position"))
+    ).selectExpr("*", f"_position div {_ROWS_PER_CHUNK} AS _chunk")
+    place = ["_chunk", *group]
+    within = running_in_small_groups(chunks, place, ["_position"], sums, maxima)
 
-    # Only a chunk's first group can have begun earlier, so there is at most one row per chunk.
     terms = chunks.withColumns(sums | maxima)
-    carried = F.broadcast(_carried_into_chunks(terms, group, list(sums), list(maxima)))
-    same_place = " AND ".join(f"{name} <=> _carried.{name}" for name in ("_chunk", *group))
+    carried = materialize(_carried_into_chunks(terms, group, list(sums), list(maxima)))
     completed = {name: F.greatest(name, f"_carried.{name}") for name in maxima}
     for name in sums:
         type_ = within.schema[name].dataType
         completed[name] = (F.col(name) + or_zero(f"_carried.{name}").cast(type_)).cast(type_)
-    return within.join(carried, F.expr(same_place), "left").withColumns(completed).drop("_carried")
+    joined = lookup(within, carried, place, keys_from=chunks, nulls_match=True)
+    return joined.withColumns(completed).drop("_position", "_chunk", "_carried")
+
+
+def running_in_mixed_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """`running` for many small groups and a few hot ones, where only the hot ones are chunked.
+
+    The others are shuffled once and not stored. In return `rows` is scanned several times.
+    """
+    hot = HotKeys(rows.select(*group))
+    small = running_in_small_groups(rows.where(~hot.include(group)), group, order, sums, maxima)
+    if not hot:
+        return small
+    return small.unionByName(running(rows.where(hot.include(group)), group, order, sums, maxima))
 
 
 def running_in_small_groups(
@@ -72,7 +93,7 @@ def running_in_small_groups(
 def _carried_into_chunks(
     chunks: DataFrame, group: Sequence[str], sums: list[str], maxima: list[str]
 ) -> DataFrame:
-    """For each chunk that continues a group, what the group's earlier chunks add up to."""
+    """What a group's earlier chunks add up to, for the one group that each chunk can continue."""
     combined = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
     earlier = Window.partitionBy(*group).orderBy("_chunk")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
@@ -86,7 +107,7 @@ def _carried_into_chunks(
             *(value.over(earlier).alias(name) for name, value in combined.items()),
         )
         .where("_earlier_chunks > 0")
-        .select(F.struct("*").alias("_carried"))
+        .select("_chunk", *group, F.struct(*combined).alias("_carried"))
     )
 
 

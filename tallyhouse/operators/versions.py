@@ -7,6 +7,7 @@ per start date, so a window over one entity is bounded by the calendar.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -47,6 +48,21 @@ class Versions:
         age = F.datediff(F.lit(day), self.start)
         return self._first(self.rows, age < 0, F.abs(age))
 
+    def nearest_each(self, days: Sequence[date], name: str) -> DataFrame:
+        """`nearest` for several days in one pass, with the day in the column `name`."""
+        history = f"OVER (PARTITION BY {self.entity} ORDER BY {self.start})"
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        return (
+            self.rows.selectExpr(
+                "*",
+                f"lag({self.start}) {history} AS _previous",
+                f"lead({self.start}) {history} AS _next",
+            )
+            .selectExpr("*", f"explode(array({listed})) AS {name}")
+            .where(f"({self.start} <= {name} OR _previous IS NULL) AND nvl({name} < _next, true)")
+            .drop("_previous", "_next")
+        )
+
     def successive(self, *attributes: str) -> DataFrame:
         """Periods, as in `periods`, in which each version lasts until the next, whatever its end."""
         next_start = f"lead({self.start}) OVER (PARTITION BY {self.entity} ORDER BY {self.start})"

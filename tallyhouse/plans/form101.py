@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,25 +25,32 @@ _PARTS = {"rub": "is_ruble", "val": "NOT is_ruble", "total": "true"}
 
 
 class Marts(NamedTuple):
-    """The mart rows that a report reads: a period's turnover, and balances on its eve and end."""
+    """Report periods and the mart rows they need: their turnover, and balances on eve and end."""
 
+    periods: Sequence[DayRange]
     turnover: DataFrame
     balances: DataFrame
 
+    @property
+    def period_ends(self) -> list[date]:
+        return [period.last for period in self.periods]
+
     @classmethod
-    def derived(cls, ledger: Ledger, period: DayRange) -> Marts:
-        """Computed from the detail layer on the fly, opening with the snapshots on the eve."""
+    def derived(cls, ledger: Ledger, report_date: date) -> Marts:
+        """The month before `report_date`, computed on the fly from the snapshots on its eve."""
+        period = DayRange.month_before(report_date)
         moved = turnover(ledger, period)
         opening = opening_balances(ledger, period.eve)
         spans = balance_spans(ledger.snapshots.nearest(period.eve), moved, ledger.accounts, period)
         closing = daily_balances(spans, ledger.rates, DayRange.single(period.last))
-        return cls(moved, union_all(rows.select(*BALANCES.columns) for rows in (opening, closing)))
+        balances = union_all(rows.select(*BALANCES.columns) for rows in (opening, closing))
+        return cls([period], moved, balances)
 
 
 def form101(
-    marts: Marts, ledger: Ledger, period: DayRange, ruble_codes: Sequence[str] = RUBLE_CODES
+    marts: Marts, ledger: Ledger, ruble_codes: Sequence[str] = RUBLE_CODES
 ) -> DataFrame:
-    """The report's rows for one period: one per ledger account in the chart and account type.
+    """The report's rows: one per period, ledger account in the chart and account type.
 
     All amounts are in rubles. Sums without values are null, as are the reserved `r_` columns.
     """
@@ -51,61 +59,76 @@ def form101(
         for measure in REPORT_MEASURES
         for part, covered in _PARTS.items()
     )
-    lines = account_figures(marts, ledger, period, ruble_codes).groupBy(*REPORT_LINE).agg(*sums)
-    values = {"from_date": f"DATE '{period.first}'", "to_date": f"DATE '{period.last}'"}
+    lines = account_figures(marts, ledger, ruble_codes).groupBy("to_date", *REPORT_LINE).agg(*sums)
+    values = {"from_date": "add_months(to_date + 1, -1)"}
     for name in REPORT_AMOUNTS:
         values |= {name: f"CAST({name} AS {MONEY})", f"r_{name}": f"CAST(NULL AS {MONEY})"}
-    return in_chart(lines, ledger, period, "chapter").selectExpr(
+    return in_chart(lines, marts, ledger, "chapter").selectExpr(
         *(f"{values.get(name, name)} AS {name}" for name in REPORT.columns)
     )
 
 
 def account_figures(
-    marts: Marts, ledger: Ledger, period: DayRange, ruble_codes: Sequence[str] = RUBLE_CODES
+    marts: Marts, ledger: Ledger, ruble_codes: Sequence[str] = RUBLE_CODES
 ) -> DataFrame:
-    """What each account, idle or not, brings to the report, in its currency and in rubles.
+    """What each account, idle or not, brings to each period, in its currency and in rubles.
 
-    An account is classified by its version nearest to the period's end. Unless it has balance
-    rows on both the eve and the last day (`has_balances`), both balances are null; its turnover
-    counts regardless.
+    An account is classified by its version nearest to the period's end, `to_date`. Unless it has
+    balance rows on both the eve and that day (`has_balances`), both balances are null; its
+    turnover counts regardless. The marts are scanned once, however many periods overlap.
     """
 
-    def measure(name: str, source: str) -> tuple[str, str]:
-        return f"{source} AS {name}", f"{source}_rub AS {name}_rub"
-
-    ends = {"balance_in": period.eve, "balance_out": period.last}
-    balances = [
-        marts.balances.where(f"on_date = DATE '{day}'").selectExpr(
-            "account_rk", "true AS is_balance", *measure(name, "balance_out")
+    def measure(name: str, source: str, when: str = "true") -> list[str]:
+        return [f"if({when}, {source}{unit}, NULL) AS {name}{unit}" for unit in ("", "_rub")]
+
+    bounds = ", ".join(f"struct(DATE '{p.eve}', DATE '{p.last}')" for p in marts.periods)
+    each_period = f"inline(array({bounds})) AS (eve, to_date)"
+    balances = (
+        marts.balances.selectExpr("*", each_period)
+        .where("on_date IN (eve, to_date)")
+        .selectExpr(
+            "account_rk",
+            "to_date",
+            "true AS is_balance",
+            *measure("balance_in", "balance_out", "on_date = eve"),
+            *measure("balance_out", "balance_out", "on_date = to_date"),
+        )
+    )
+    moved = (
+        marts.turnover.selectExpr("*", each_period)
+        .where("on_date > eve AND on_date <= to_date")
+        .selectExpr(
+            "account_rk",
+            "to_date",
+            *measure("turn_deb", "debet_amount"),
+            *measure("turn_cre", "credit_amount"),
         )
-        for name, day in ends.items()
-    ]
-    moved = marts.turnover.where(period.holds("on_date")).selectExpr(
-        "account_rk", *measure("turn_deb", "debet_amount"), *measure("turn_cre", "credit_amount")
     )
     has_balances = "count(is_balance) = 2"
     sums = (
-        F.expr(f"if({has_balances if name in ends else 'true'}, sum({column}), NULL) AS {column}")
-        for name in REPORT_MEASURES
-        for column in (name, f"{name}_rub")
+        F.expr(f"if({has_balances if 'balance' in name else 'true'}, sum({name}), NULL) AS {name}")
+        for name in (*REPORT_MEASURES, *(f"{name}_rub" for name in REPORT_MEASURES))
     )
     figures = (
-        union_all([*balances, moved])
-        .groupBy("account_rk")
+        union_all([balances, moved])
+        .groupBy("account_rk", "to_date")
         .agg(F.expr(f"{has_balances} AS has_balances"), *sums)
     )
-    accounts = ledger.accounts.nearest(period.last).select(
+    accounts = ledger.accounts.nearest_each(marts.period_ends, "to_date").select(
         "account_rk",
+        "to_date",
         "account_number",
         ledger_prefix().alias("ledger_account"),
         F.col("char_type").alias("characteristic"),
         is_ruble(codes=ruble_codes).alias("is_ruble"),
     )
-    return accounts.join(figures, "account_rk", "left").fillna({"has_balances": False})
+    joined = accounts.join(figures, ["account_rk", "to_date"], "left")
+    return joined.fillna({"has_balances": False})
 
 
-def in_chart(rows: DataFrame, ledger: Ledger, period: DayRange, *columns: str) -> DataFrame:
-    """Keep the rows whose ledger_account is in the chart, adding the chart's `columns`."""
-    chart = ledger.chart.nearest(period.last).selectExpr("ledger_account AS _key", *columns)
+def in_chart(rows: DataFrame, marts: Marts, ledger: Ledger, *columns: str) -> DataFrame:
+    """Keep the rows whose ledger_account is in the chart, adding its `columns` as of to_date."""
+    versions = ledger.chart.nearest_each(marts.period_ends, "to_date")
+    chart = versions.selectExpr("ledger_account AS _key", "to_date", *columns)
     keyed = rows.withColumn("_key", ledger_key("ledger_account"))
-    return lookup(keyed, chart, ["_key"], "inner").drop("_key")
+    return lookup(keyed, chart, ["_key", "to_date"], "inner").drop("_key")

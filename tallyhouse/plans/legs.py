@@ -17,10 +17,9 @@ def legs(postings: DataFrame) -> DataFrame:
     The amount, which is in the account's own currency, is repeated in credit_amount or
     debet_amount; the other of the two is null.
     """
-    accounts = [F.col(f"{side}_account_rk").alias(side) for side in SIDES]
-    return postings.unpivot(postings.columns, accounts, "side", "account_rk").selectExpr(
+    return postings.selectExpr("*", f"explode(array{SIDES}) AS side").selectExpr(
         "oper_date AS on_date",
-        "account_rk",
+        "if(side = 'credit', credit_account_rk, debet_account_rk) AS account_rk",
         "side",
         "if(side = 'credit', debet_account_rk, credit_account_rk) AS counter_account_rk",
         "if(side = 'credit', credit_amount, debet_amount) AS amount",

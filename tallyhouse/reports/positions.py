@@ -19,7 +19,8 @@ from tallyhouse.sources.ledger import Ledger
 
 def average_daily_balance(ledger: Ledger, days: DayRange) -> DataFrame:
     """Each account's mean, lowest and highest closing balance per month, over days that have one."""
-    peak = "max(struct(balance_out, -unix_date(on_date) AS earliness, on_date))"
+    # The day breaks ties below the eighth place. Ordering by a struct would make Spark sort.
+    earliest_peak = "max_by(on_date, balance_out - day(on_date) * 0.0000000001)"
     return (
         _daily(ledger, days)
         .groupBy("account_rk", F.trunc("on_date", "month").alias("month_start"))
@@ -28,9 +29,9 @@ def average_daily_balance(ledger: Ledger, days: DayRange) -> DataFrame:
             F.avg("balance_out").cast(MONEY).alias("avg_balance"),
             F.avg("balance_out_rub").cast(MONEY).alias("avg_balance_rub"),
             F.min("balance_out").alias("min_balance"),
-            F.expr(f"{peak} FILTER (WHERE balance_out IS NOT NULL) AS peak"),
+            F.max("balance_out").alias("max_balance"),
+            F.expr(earliest_peak).alias("max_date"),
         )
-        .selectExpr("* EXCEPT (peak)", "peak.balance_out AS max_balance", "peak.on_date AS max_date")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.days import DayRange
-from tallyhouse.defaults import JANUARY, OPENING_DAY, QUARTER
+from tallyhouse.defaults import JANUARY, OPENING_DAY, QUARTER, REPORT_DATE
 from tallyhouse.plans.form101 import Marts
 from tallyhouse.plans.rates import RateRule
 from tallyhouse.plans.turnover import turnover
@@ -47,13 +47,13 @@ def turnover_interval_rate(spark: SparkSession, folder: str) -> DataFrame:
 def account_turnover_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """January's report, account by account."""
     ledger = Ledger.from_folder(spark, folder)
-    return trial_balance.turnover_sheet(Marts.derived(ledger, JANUARY), ledger, JANUARY)
+    return trial_balance.turnover_sheet(Marts.derived(ledger, REPORT_DATE), ledger).drop("to_date")
 
 
 def form101_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """January's report subtotalled by three-digit account, section and chapter, and in all."""
     ledger = Ledger.from_folder(spark, folder)
-    return trial_balance.rollup(Marts.derived(ledger, JANUARY), ledger, JANUARY)
+    return trial_balance.rollup(Marts.derived(ledger, REPORT_DATE), ledger).drop("to_date")
 
 
 def ledger_daily_balances(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.days import DayRange
 from tallyhouse.functions.accounts import ASSET, SIDES, debit_sign
 from tallyhouse.functions.money import SUM, as_totals, or_zero, sum_or_zero
-from tallyhouse.operators.joins import HotKeys, lookup
-from tallyhouse.operators.ordered import running
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.ordered import running_in_mixed_groups
 from tallyhouse.operators.scratch import materialize
 from tallyhouse.plans.journal import journal
 from tallyhouse.plans.legs import legs
@@ -45,15 +45,18 @@ def account_statements(ledger: Ledger, opening_day: date) -> DataFrame:
     entries = legs(ledger.postings.where(F.col("oper_date") > opening_day)).selectExpr(
         "account_rk", "on_date AS oper_date", "side", "counter_account_rk", "amount"
     )
-    numbered = running(
-        entries,
+    # An account's opening has no date, so it sorts first and is carried down its entries.
+    numbered = running_in_mixed_groups(
+        union_all([entries, materialize(account_openings(ledger, opening_day))]),
         ["account_rk"],
         ["oper_date", "side", "counter_account_rk", F.asc_nulls_last("amount")],
-        {"entry_no": F.lit(1), "net_debits": F.expr("if(side = 'debet', amount, -amount)")},
+        sums={
+            "entry_no": F.expr("int(side IS NOT NULL)"),
+            "net_debits": F.expr("if(side = 'debet', amount, -amount)"),
+        },
+        maxima={"opening": F.col("opening"), "sign": F.col("sign")},
     )
-    openings = materialize(account_openings(ledger, opening_day))
-    hot = HotKeys(entries.select("account_rk"))
-    return lookup(numbered, openings, ["account_rk"], "inner", hot=hot).selectExpr(
+    return numbered.where("entry_no > 0 AND opening IS NOT NULL").selectExpr(
         "account_rk",
         "entry_no",
         *entries.columns[1:],

@@ -15,6 +15,12 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "366",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A close runs several hundred generated classes, many of them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state per account outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

@@ -1,7 +1,7 @@
 """Extract files on disk, read as numbered lines.
 
-A delivery is a folder. It holds each extract either as `<table>.csv` or as a folder `<table>/`
-of files, which count in name order. Files may be compressed.
+A delivery is a folder. It holds each extract either as `<table>.csv`, perhaps compressed, or as a
+folder `<table>` or `extract_name=<table>` of files, which count in name order.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from tallyhouse.sources.dataset import BYTE_LINES
 from tallyhouse.sources.extracts import ALL_EXTRACTS, Extract
 from tallyhouse.sources.files import Location
 
+_NAMES = "{,extract_name=}%s{,.csv,.csv.gz,.csv.bz2}"
 _BLOCK = ("delivery_no", "extract_name", "path", "block_start")
 
 
@@ -36,7 +37,7 @@ def read_deliveries(
         _scan(source, delivery_no, extract)
         for delivery_no, folder in enumerate(folders, first_delivery_no)
         for extract in extracts
-        for source in Location(spark, folder).glob(f"{extract.name}{{,.csv,.csv.gz,.csv.bz2}}")
+        for source in Location(spark, folder).glob(_NAMES % extract.name)
     ]
     if not scans:
         return literal_rows(spark, [], BYTE_LINES.ddl)

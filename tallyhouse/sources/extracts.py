@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions import fields
-from tallyhouse.operators.joins import HotKeys, fits_broadcast, lookup
+from tallyhouse.operators.joins import fits_broadcast, lookup
 from tallyhouse.operators.scratch import materialize
 from tallyhouse.schemas import Field, TableSpec
 
@@ -112,7 +112,7 @@ def split_lines(
     if not fits_broadcast(headers):
         # Spark takes the headers to be as large as all lines until they are stored on their own.
         headers = materialize(headers)
-    return lookup(split.where("line_no <> 1"), headers, FILE, hot=HotKeys(lines.select(*FILE)))
+    return lookup(split.where("line_no <> 1"), headers, FILE, keys_from=lines)
 
 
 def parse(lines: DataFrame, extract: Extract) -> DataFrame:

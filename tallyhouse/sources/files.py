@@ -65,8 +65,12 @@ class Location:
             file_system.delete(draft_path, False)
             raise FileExistsError(self.path)
 
+    def _hadoop(self, class_name: str):
+        # Asking for the full name spares a search of the class path at every dot.
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._hadoop("Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def _matches(self, pattern: str):
@@ -87,10 +91,12 @@ class OwnFolder(Location):
         """Give the one matching file its final name in one step, superseding an older file."""
         (written,) = self.glob(pattern)
         file_system, source = written._resolve()
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        rename_option = self._hadoop("Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename_option, 1)
+        options[0] = rename_option.OVERWRITE
+        context = self._hadoop("FileContext").getFileContext(
+            file_system.getUri(), file_system.getConf()
+        )
         context.rename(source, target._resolve()[1], options)
 
     def discard(self) -> None:

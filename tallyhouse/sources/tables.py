@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.constraints import enforce
 from tallyhouse.operators.frames import literal_rows, union_all
@@ -72,7 +72,7 @@ class Table:
         version = self._current()
         wanted = None if slices is None else sorted(set(map(str, slices)))
         reader = self._spark.read.schema(version.ddl)
-        parts = [literal_rows(self._spark, [], version.ddl)]
+        parts = []
         if version.attached:
             attached = reader.parquet(version.attached)
             if version.hidden_in_attached:
@@ -84,8 +84,9 @@ class Table:
             for write in version.writes.get(value, [])
         ]
         if folders:
-            parts.append(reader.option("basePath", self._data.path).parquet(*folders).drop("write"))
-        return union_all(parts)
+            written = reader.option("basePath", self._data.path).parquet(*folders)
+            parts.append(written.selectExpr(StructType.fromDDL(version.ddl).names))
+        return union_all(parts) if parts else literal_rows(self._spark, [], version.ddl)
 
     def row_counts(self, slices: Iterable[object]) -> dict[object, int]:
         """The number of stored rows in each of the given slices."""
@@ -197,9 +198,10 @@ class Table:
                 for f in self.spec.fields
             )
         )
+        sized = conformed.coalesce(1) if rows.isLocal() else conformed.hint("rebalance", *slice_by)
         folder = OwnFolder(self._data, "write=")
         try:
-            conformed.hint("rebalance", *slice_by).write.partitionBy(slice_by).parquet(folder.path)
+            sized.write.partitionBy(slice_by).parquet(folder.path)
             values = [f.name.split("=")[1] for f in folder.glob("*=*")] if slice_by else [_WHOLE]
             if allowed is not None and (stray := sorted(set(values) - allowed)):
                 raise ValueError(f"rows for {self.spec.full_name} lie in other slices: {stray}")
