@@ -41,7 +41,8 @@ def account_profiles(postings: DataFrame) -> DataFrame:
 def segment_accounts(postings: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Account profiles with a `segment`, from k-means on the standardised profiles."""
     profiles = materialize(account_profiles(postings))
-    if profiles.isEmpty():
+    segments = profiles.drop("account_rk").distinct().limit(segments).count()
+    if segments < 2:
         return profiles.withColumn("segment", F.lit(0))
     raw = _with_features(profiles, _PROFILE_FEATURES)
     scaled = StandardScaler(inputCol="features", outputCol="scaled").fit(raw).transform(raw)

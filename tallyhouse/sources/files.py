@@ -90,14 +90,19 @@ class OwnFolder(Location):
     def hand_over(self, pattern: str, target: Location) -> None:
         """Give the one matching file its final name in one step, superseding an older file."""
         (written,) = self.glob(pattern)
-        file_system, source = written._resolve()
+        (file_system, source), (_, destination) = written._resolve(), target._resolve()
+        if file_system.getScheme() == "file":
+            # Hadoop's local checksum file stays behind, or the file could never be edited.
+            if not file_system.getRawFileSystem().rename(source, destination):
+                raise OSError(f"cannot write {target}")
+            return
         rename_option = self._hadoop("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename_option, 1)
         options[0] = rename_option.OVERWRITE
         context = self._hadoop("FileContext").getFileContext(
             file_system.getUri(), file_system.getConf()
         )
-        context.rename(source, target._resolve()[1], options)
+        context.rename(source, destination, options)
 
     def discard(self) -> None:
         file_system, path = self._resolve()
