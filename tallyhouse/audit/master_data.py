@@ -48,11 +48,16 @@ def version_issues(ledger: Ledger) -> DataFrame:
 def ambiguous_account_days(ledger: Ledger, days: DayRange) -> DataFrame:
     """The account-days for which overlapping versions or rates offer more than one balance row."""
     rates_in_force = _covered_days(ledger.rates, days).groupBy("currency_rk", "on_date").count()
-    # Bringing an account's versions together first spares shuffling one row per version and day.
-    accounts = ledger.accounts.touching(days).rows.repartition("account_rk")
-    account_days = _covered_days(Versions(accounts, "account_rk"), days)
+    versions = ledger.accounts.touching(days).rows.selectExpr(
+        "*", "count(*) OVER (PARTITION BY account_rk) > 1 AS has_rivals"
+    )
+    rivals = _covered_days(Versions(versions.where("has_rivals"), "account_rk"), days)
+    # Most accounts have one version, which needs a row only for the days on which rates overlap.
+    covers = F.expr("on_date BETWEEN data_actual_date AND data_actual_end_date")
+    clashes = rates_in_force.where("count > 1")
+    alone = lookup(versions.where("NOT has_rivals"), clashes, ["currency_rk"], "inner", where=covers)
     return (
-        lookup(account_days, rates_in_force, ["currency_rk", "on_date"])
+        union_all([alone, lookup(rivals, rates_in_force, ["currency_rk", "on_date"])])
         .groupBy("on_date", "account_rk")
         .agg(F.count("*").alias("version_count"), F.expr("sum(nvl(count, 1)) AS candidate_rows"))
         .where("candidate_rows > 1")

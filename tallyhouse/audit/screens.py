@@ -99,7 +99,8 @@ def monetary_unit_sample(
     totals = {"row_no": F.lit(1), "cumulative_rub": F.col("debet_amount_rub")}
 
     def points_up_to(rubles: str) -> str:
-        return f"(({rubles} + {interval_rub - first_point_rub}) div {interval_rub})"
+        """Points lie on whole rubles, so kopecks can go, which spares a slow decimal division."""
+        return f"((bigint({rubles}) + {interval_rub - first_point_rub}) div {interval_rub})"
 
     hits = f"{points_up_to('cumulative_rub')} - {points_up_to('cumulative_rub - debet_amount_rub')}"
     return (

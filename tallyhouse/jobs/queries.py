@@ -104,38 +104,30 @@ def opening_balance(spark: SparkSession, folder: str) -> DataFrame:
 def balance_day(spark: SparkSession, folder: str) -> DataFrame:
     """The balances of 1 January, rolled forward from the stored opening balances."""
     day = DayRange.single(JANUARY.first)
-    return _with_marts(spark, folder, day).read(schemas.BALANCES, day)
+    return with_marts(spark, folder, day).read(schemas.BALANCES, day)
 
 
 def balance_range(spark: SparkSession, folder: str) -> DataFrame:
     """The balance mart filled for January, opening rows included."""
-    return _with_marts(spark, folder, JANUARY).read(schemas.BALANCES)
+    return with_marts(spark, folder, JANUARY).read(schemas.BALANCES)
 
 
 def form101(spark: SparkSession, folder: str) -> DataFrame:
     """January's trial balance, built from the stored marts."""
-    return _with_marts(spark, folder, JANUARY, [REPORT_DATE]).read(schemas.REPORT)
+    return with_marts(spark, folder, JANUARY, [REPORT_DATE]).read(schemas.REPORT)
 
 
 def form101_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The report table filled for four periods of the quarter, two of them overlapping."""
-    return _with_marts(spark, folder, QUARTER, QUARTER_REPORT_DATES).read(schemas.REPORT)
+    return with_marts(spark, folder, QUARTER, QUARTER_REPORT_DATES).read(schemas.REPORT)
 
 
 def form101_export(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the file to which the quarter's reports are exported."""
-    warehouse = _with_marts(spark, folder, QUARTER, QUARTER_REPORT_DATES)
+    warehouse = with_marts(spark, folder, QUARTER, QUARTER_REPORT_DATES)
     return read_records(spark, exchange.export_report(warehouse))
 
 
-def form101_import(spark: SparkSession, folder: str) -> DataFrame:
-    """The copy table after the quarter's exported file has replaced January's older copy."""
-    warehouse = _with_marts(spark, folder, QUARTER, QUARTER_REPORT_DATES)
-    warehouse.table(schemas.REPORT_COPY).create(warehouse.read(schemas.REPORT, [JANUARY.last]))
-    exchange.import_report(warehouse, exchange.export_report(warehouse))
-    return warehouse.read(schemas.REPORT_COPY)
-
-
 def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
     """The imported copy of January's report after a whole close, starting from raw extracts."""
     warehouse = Warehouse.over_dataset(spark, folder)
@@ -151,7 +143,7 @@ def turnover_restatement(spark: SparkSession, folder: str) -> DataFrame:
 
 def balance_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Per account, how January's balances change when the postings are delivered again."""
-    warehouse = _with_marts(spark, folder, JANUARY)
+    warehouse = with_marts(spark, folder, JANUARY)
     return restatement.restate_balances(warehouse, waiting_lines(spark, folder), JANUARY)
 
 
@@ -175,7 +167,7 @@ def posting_redelivery_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_mart_runs(spark: SparkSession, folder: str) -> DataFrame:
     """What building January's marts and report leaves in the log: a row per day or period."""
-    log = _with_marts(spark, folder, JANUARY, [REPORT_DATE]).read(schemas.LOG)
+    log = with_marts(spark, folder, JANUARY, [REPORT_DATE]).read(schemas.LOG)
     argument = "date(regexp_substr(message, '[0-9]{4}-[0-9]{2}-[0-9]{2}')) AS argument_date"
     return log.selectExpr("table_name", argument, "records_count", "status", "method", "message")
 
@@ -209,9 +201,10 @@ def _with_turnover(spark: SparkSession, folder: str, days: DayRange) -> Warehous
     return warehouse
 
 
-def _with_marts(
+def with_marts(
     spark: SparkSession, folder: str, days: DayRange, report_dates: Sequence[date] = ()
 ) -> Warehouse:
+    """A new warehouse over the dataset, with both marts and the given reports filled."""
     warehouse = Warehouse.over_dataset(spark, folder)
     marts.rebuild_marts(warehouse, days)
     marts.fill_form101(warehouse, report_dates)

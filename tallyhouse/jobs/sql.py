@@ -119,7 +119,6 @@ BALANCE_DAY = f"WITH RECURSIVE {marts('2018-01-01')} {_BALANCE_ROWS} WHERE on_da
 
 FORM101 = f"WITH RECURSIVE {_JANUARY} SELECT * FROM report"
 FORM101_BACKFILL = f"WITH RECURSIVE {_QUARTER} SELECT * FROM report"
-FORM101_IMPORT = FORM101_BACKFILL
 
 FORM101_EXPORT = f"""WITH RECURSIVE {_QUARTER}
 SELECT '{";".join(schemas.REPORT.columns)}' AS record_text, true AS is_header

@@ -14,6 +14,7 @@ from tallyhouse.operators.scratch import Scratch, materialize
 from tallyhouse.plans.legs import transfers
 
 _MONTH = ["month_start"]
+_FURTHER_STEPS = 3
 
 
 def linked_groups(postings: DataFrame) -> DataFrame:
@@ -53,16 +54,18 @@ def linked_groups(postings: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
-    """For each node, the node to merge it into: two steps towards lower-ranked neighbours."""
+    """For each node, the node to merge it into: a few steps towards lower-ranked neighbours."""
     rank = f"xxhash64({seed}, {{}})".format
-    nearest = scratch.store(
+    downhill = scratch.store(
         both_ways(edges)
         .groupBy(F.col("source").alias("node"))
         .agg(F.expr(f"min_by(target, {rank('target')}) AS best"))
         .selectExpr("node", f"if({rank('best')} < {rank('node')}, best, node) AS leader")
     )
-    steps = nearest.selectExpr("node AS origin", "leader AS node")
-    return scratch.store(lookup(steps, nearest, ["node"]).selectExpr("origin AS node", "leader"))
+    walks = downhill.selectExpr("node AS origin", "leader AS node")
+    for _ in range(_FURTHER_STEPS):
+        walks = lookup(walks, downhill, ["node"]).selectExpr("origin", "leader AS node")
+    return scratch.store(walks.selectExpr("origin AS node", "node AS leader"))
 
 
 def circular_groups(postings: DataFrame) -> DataFrame:

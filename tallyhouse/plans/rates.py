@@ -46,7 +46,7 @@ def with_last_known_rate(rows: DataFrame, rates: Versions) -> DataFrame:
 
 
 def _with_period(rows: DataFrame, periods: DataFrame, day: str, currency: str) -> DataFrame:
-    """Join on a block of days too, which leaves a row a month of rates to test, not all of them."""
+    """Join on a block of days too, which leaves a row a week of rates to test, not all of them."""
     blocks = f"explode(sequence({_block('valid_from')}, {_block('valid_to')})) AS _block"
     placed = rows.selectExpr("*", f"{_block(day)} AS _block")
     on = [currency, "_block"]
@@ -55,5 +55,5 @@ def _with_period(rows: DataFrame, periods: DataFrame, day: str, currency: str) -
 
 
 def _block(day: str) -> str:
-    """A day's block of 32. Far-off days share one, so an open-ended rate spans few blocks."""
-    return f"unix_date(least(greatest({day}, DATE '1990-01-01'), DATE '2060-01-01')) div 32"
+    """A day's block of eight. Far-off days share one, so an open-ended rate spans few blocks."""
+    return f"unix_date(least(greatest({day}, DATE '1990-01-01'), DATE '2060-01-01')) div 8"

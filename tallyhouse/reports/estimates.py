@@ -12,6 +12,9 @@ from tallyhouse.sources.ledger import Ledger
 
 _QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+# Up to here an amount has at most 15 digits, all of which a double keeps.
+_EXACT_AS_DOUBLE = 10**7
+
 
 def active_accounts(postings: DataFrame, log2_registers: int = 14) -> DataFrame:
     """Postings and estimated distinct accounts per day, week and month, and overall.
@@ -62,7 +65,8 @@ def amount_quantiles(ledger: Ledger, rank_error: float = 0.0005) -> DataFrame:
     )
     # The summary holds doubles. The few amounts with more digits than a double keeps are looked
     # up again, so that what is reported is always an amount that was really posted.
-    long_amounts = debits.where(f"CAST(approximate AS {MONEY}) <> debet_amount")
+    is_large = f"debet_amount NOT BETWEEN -{_EXACT_AS_DOUBLE} AND {_EXACT_AS_DOUBLE}"
+    long_amounts = debits.where(f"{is_large} AND CAST(approximate AS {MONEY}) <> debet_amount")
     exact = (
         F.expr(
             f"nvl(min(debet_amount) FILTER (WHERE approximate = q[{i}]), CAST(q[{i}] AS {MONEY}))"

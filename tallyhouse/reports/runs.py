@@ -18,7 +18,7 @@ def newest_first(log: DataFrame) -> DataFrame:
 def job_stats(log: DataFrame) -> DataFrame:
     """Runs, outcomes, rows and durations per day and table. Negative durations are ignored."""
     group = ["run_date", "table_name"]
-    micros = "timestampdiff(MICROSECOND, start_time, end_time)"
+    micros = "(end_time - start_time) div INTERVAL '0.000001' SECOND"
     runs = log.selectExpr(
         "date(start_time) AS run_date",
         "table_name",

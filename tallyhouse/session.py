@@ -10,6 +10,8 @@ SETTINGS = {
     # An amount that overflows its column must stop the job instead of becoming null.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
+    # Where a dimension's partitions turn out this small, the facts need not be sorted to join it.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # Listing a year of daily folders is quicker than starting a Spark job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "366",

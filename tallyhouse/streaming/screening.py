@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.audit.postings import possibly_mirrored, reversible
 from tallyhouse.days import ONE_DAY
+from tallyhouse.operators.frames import union_all
 from tallyhouse.schemas import POSTINGS, Field, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import Batch, start_stream
@@ -49,7 +51,8 @@ def alert_on_reversals(
     def apply(batch: Batch) -> None:
         nearby = seen.read({day + n * ONE_DAY for day in seen.slices_of(batch.rows) for n in offsets})
         new = batch.scratch.store(_unseen(batch.rows, nearby))
-        known = nearby.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+        pool = union_all([nearby, new.withColumn("is_new", F.lit(True))])
+        known = batch.scratch.store(possibly_mirrored(pool, batch.scratch))
         mirrors = known.selectExpr(
             "oper_date AS reversed_on",
             "debet_account_rk AS credit_account_rk",
@@ -65,8 +68,7 @@ def alert_on_reversals(
         # This goes last: until the alerts are out, a replay must still find these postings new.
         batch.append(seen, new)
 
-    reversible = "debet_account_rk <> credit_account_rk AND credit_amount > 0 AND debet_amount > 0"
-    return start_stream(warehouse, "reversal_alerts", postings.where(reversible), apply, every)
+    return start_stream(warehouse, "reversal_alerts", reversible(postings), apply, every)
 
 
 def _unseen(postings: DataFrame, seen: DataFrame) -> DataFrame:
