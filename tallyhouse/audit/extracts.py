@@ -28,9 +28,12 @@ def duplicate_keys(lines: DataFrame, extracts: Sequence[Extract] = ALL_EXTRACTS)
     return (
         union_all(keys(extract) for extract in extracts if extract.table.key)
         .groupBy(*_EXTRACT, "key_id", "key_date")
-        .agg(F.count("*").alias("line_count"), F.expr("max(struct(file_no, line_no)) AS last"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.expr("max(struct(file_no AS last_file_no, line_no AS last_line_no)) AS last"),
+        )
         .where("line_count > 1")
-        .selectExpr("* EXCEPT (last)", "last.file_no AS last_file_no", "last.line_no AS last_line_no")
+        .selectExpr("* EXCEPT (last)", "last.*")
     )
 
 
@@ -44,10 +47,11 @@ def profile(lines: DataFrame, extracts: Sequence[Extract] = ALL_EXTRACTS) -> Dat
         names = [extract.name for extract in extracts if extract.encoding == encoding]
         return split_lines(lines.where(F.col("extract_name").isin(names)), encoding)
 
+    usable_header = "if(array_size(fields) <= array_size(header), header, NULL)"
     cells = (
         union_all(map(split, sorted({extract.encoding for extract in extracts})))
-        .selectExpr("*", "posexplode(header) AS (place, column_name)")
-        .where("if(array_position(header, column_name) = place + 1, size(fields), NULL) <= size(header)")
+        .selectExpr("*", f"posexplode({usable_header}) AS (place, column_name)")
+        .where("array_position(header, column_name) = place + 1")
         .selectExpr(*_EXTRACT, "column_name", "get(fields, place) AS field")
     )
     return (

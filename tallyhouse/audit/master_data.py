@@ -54,8 +54,8 @@ def ambiguous_account_days(ledger: Ledger, days: DayRange) -> DataFrame:
     rivals = _covered_days(Versions(versions.where("has_rivals"), "account_rk"), days)
     # Most accounts have one version, which needs a row only for the days on which rates overlap.
     covers = F.expr("on_date BETWEEN data_actual_date AND data_actual_end_date")
-    clashes = rates_in_force.where("count > 1")
-    alone = lookup(versions.where("NOT has_rivals"), clashes, ["currency_rk"], "inner", where=covers)
+    single, clashes = versions.where("NOT has_rivals"), rates_in_force.where("count > 1")
+    alone = lookup(single, clashes, ["currency_rk"], "inner", where=covers)
     return (
         union_all([alone, lookup(rivals, rates_in_force, ["currency_rk", "on_date"])])
         .groupBy("on_date", "account_rk")
@@ -79,8 +79,9 @@ def account_issues(ledger: Ledger) -> DataFrame:
     snapshots = ledger.snapshots.rows.groupBy("account_rk").agg(
         F.expr("struct(min(currency_rk) AS low, max(currency_rk) AS high) AS reported")
     )
-    facts = versions.withColumn("ledger_account", ledger_key()).join(snapshots, "account_rk", "left")
-    facts = lookup(lookup(facts, chart, ["ledger_account"]), codes, ["currency_rk"])
+    facts = versions.join(snapshots, "account_rk", "left")
+    facts = lookup(facts.withColumn("ledger_account", ledger_key()), chart, ["ledger_account"])
+    facts = lookup(facts, codes, ["currency_rk"])
     facts = lookup(facts, shared_numbers, ["account_number"], keys_from=versions)
     issues = {
         "bad_type": debit_sign().isNull(),

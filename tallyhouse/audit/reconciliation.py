@@ -66,11 +66,12 @@ def snapshots_against_postings(ledger: Ledger) -> DataFrame:
         "account_rk", "on_date", "nvl(debet_amount, 0) - nvl(credit_amount, 0) AS net_debit"
     )
     history = Window.partitionBy("account_rk").orderBy("on_date", F.asc_nulls_first("is_snapshot"))
+    previous_snapshot = F.lag(F.struct("on_date", "reported_balance", "debited")).over(history)
     intervals = (
         union_all([snapshots, moved])
         .withColumn("debited", or_zero(F.sum("net_debit").over(history)).cast(SUM))
         .where("is_snapshot")
-        .withColumn("before", F.lag(F.struct("on_date", "reported_balance", "debited")).over(history))
+        .withColumn("before", previous_snapshot)
         .where("before IS NOT NULL")
     )
     types = ledger.accounts.periods("char_type").withColumnRenamed("account_rk", "typed_rk")

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import ledger_prefix
 from tallyhouse.functions.money import as_totals, sum_or_zero
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running, values_at_ranks
-from tallyhouse.operators.versions import in_period
+from tallyhouse.operators.period_lookup import PeriodLookup
 from tallyhouse.plans.journal import journal
 from tallyhouse.plans.legs import daily_movements, legs
 from tallyhouse.sources.ledger import Ledger
@@ -29,7 +28,10 @@ def turnover_spikes(postings: DataFrame, deviations: int = 20, min_days: int = 1
     histories = (
         daily_movements(postings, sum_or_zero(F.abs("amount")).alias("volume"))
         .groupBy("account_rk")
-        .agg(F.expr("collect_list(struct(on_date, volume)) AS days"), F.expr("count(*) AS active_days"))
+        .agg(
+            F.collect_list(F.struct("on_date", "volume")).alias("days"),
+            F.count("*").alias("active_days"),
+        )
         .where(f"active_days >= {min_days}")
     )
     distances = "transform(days.volume, volume -> abs(volume - median_volume))"
@@ -49,9 +51,8 @@ def turnover_spikes(postings: DataFrame, deviations: int = 20, min_days: int = 1
 
 def amount_percentiles(ledger: Ledger) -> DataFrame:
     """Exact percentiles of leg amounts per currency and side; each is an amount that occurs."""
-    periods = ledger.accounts.periods("currency_rk")
     entries = legs(ledger.postings).select("account_rk", "on_date", "side", "amount")
-    priced = lookup(entries, periods, ["account_rk"], "inner", where=in_period("on_date"))
+    priced = PeriodLookup(ledger.accounts, ["currency_rk"]).join(entries, "on_date", "inner")
     percentiles = {name: f"(n * {share} + 999) div 1000" for name, share in _PER_MILLE.items()}
     ranks = {"min_amount": "1", **percentiles, "max_amount": "n"}
     found = values_at_ranks(priced, ["currency_rk", "side"], "amount", ranks)

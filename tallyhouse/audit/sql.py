@@ -108,7 +108,8 @@ _ACCOUNT_ISSUES = {
     "shared_number": """EXISTS (FROM md_account_d o
         WHERE o.account_number = a.account_number AND o.account_rk <> a.account_rk)""",
     "not_in_chart": """account_number[:5] NOT IN (
-        SELECT printf('%05d', ledger_account) FROM md_ledger_account_s WHERE ledger_account >= 0)""",
+        SELECT printf('%05d', ledger_account) FROM md_ledger_account_s
+        WHERE ledger_account >= 0)""",
     "unknown_currency": "currency_rk NOT IN (SELECT currency_rk FROM md_currency_d)",
     "code_mismatch": """currency_rk IN (SELECT currency_rk FROM md_currency_d) AND NOT EXISTS (
         FROM md_currency_d c
@@ -129,7 +130,7 @@ DUPLICATE_POSTINGS = """SELECT *, count(*) AS copies,
 FROM ft_posting_f GROUP BY 1, 2, 3, 4, 5 HAVING copies > 1"""
 
 ORPHAN_LEGS = f"""WITH {LEGS},
-judged AS (
+classified AS (
     SELECT *, CASE
         WHEN account_rk NOT IN (SELECT account_rk FROM ft_balance_f) THEN 'no_snapshot'
         WHEN account_rk NOT IN (SELECT account_rk FROM md_account_d) THEN 'no_account'
@@ -138,7 +139,7 @@ judged AS (
 SELECT account_rk, reason, count(*) AS legs, sum(amount) FILTER (side = 'credit') AS credit_amount,
        sum(amount) FILTER (side = 'debet') AS debet_amount,
        min(oper_date) AS first_date, max(oper_date) AS last_date
-FROM judged WHERE reason IS NOT NULL GROUP BY ALL"""
+FROM classified WHERE reason IS NOT NULL GROUP BY ALL"""
 
 UNBALANCED_POSTINGS = f"""WITH {JOURNAL}
 SELECT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount, CASE

@@ -38,7 +38,7 @@ def _run(warehouse: Warehouse, args: Namespace) -> list[loads.LoadStep]:
         case "turnover":
             marts.fill_turnover(warehouse, _days(args), args.rate_rule)
         case "seed":
-            marts.seed_balances(warehouse, args.opening_day)
+            marts.seed_balances(warehouse, args.opening_day, args.rate_rule)
         case "balances":
             fill = marts.backfill_balances if args.resume else marts.fill_balances
             fill(warehouse, _days(args))
@@ -54,6 +54,8 @@ def _run(warehouse: Warehouse, args: Namespace) -> list[loads.LoadStep]:
             )
         case "tables":
             warehouse.inventory().show(truncate=False)
+        case "compact-log":
+            warehouse.table(LOG).compact()
         case "log":
             warehouse.read(LOG).orderBy("log_id", ascending=False).show(args.entries, 80)
     return []
@@ -85,10 +87,10 @@ def _parser() -> ArgumentParser:
     load.add_argument("--first-delivery-no", type=int, default=1, help="the first folder's number")
 
     turnover = add("turnover", "fill the turnover mart", takes_days=True)
-    turnover.add_argument("--rate-rule", type=RateRule, choices=RateRule, default=RateRule.START)
-
     seed = add("seed", "empty the balance mart and start it from the snapshots")
     seed.add_argument("opening_day", type=day)
+    for command in (turnover, seed):
+        command.add_argument("--rate-rule", type=RateRule, choices=RateRule, default=RateRule.START)
 
     balances = add("balances", "fill the balance mart", takes_days=True)
     balances.add_argument("--resume", action="store_true", help="skip days that are complete")
@@ -106,5 +108,6 @@ def _parser() -> ArgumentParser:
     close.add_argument("--export-folder")
 
     add("tables", "count the rows of each table")
+    add("compact-log", "merge the log's many small files; run it while no job does")
     add("log", "show the newest log entries").add_argument("--entries", type=int, default=20)
     return parser

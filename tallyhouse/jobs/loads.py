@@ -200,7 +200,8 @@ def _decide(
     steps: list[LoadStep] = []
     for load in loads:
         is_reached = all(step.status == SUCCESS for step in steps)
-        steps.append(load.add_step(delivery_no, (delivery_no, load.extract.name) in sent, is_reached))
+        was_sent = (delivery_no, load.extract.name) in sent
+        steps.append(load.add_step(delivery_no, was_sent, is_reached))
     return steps
 
 

@@ -33,10 +33,10 @@ def fill_turnover(warehouse: Warehouse, days: DayRange, rule: RateRule = RateRul
         _log_days(run, mart, days)
 
 
-def seed_balances(warehouse: Warehouse, opening_day: date) -> None:
+def seed_balances(warehouse: Warehouse, opening_day: date, rule: RateRule = RateRule.START) -> None:
     """Empty the balance mart and start it from the snapshots. Only a failure is logged."""
     with warehouse.log.run(BALANCES, MART_JOB):
-        opening = opening_balances(warehouse.ledger(), opening_day)
+        opening = opening_balances(warehouse.ledger(), opening_day, rule)
         warehouse.table(BALANCES).overwrite(opening, {_COMPLETE_THROUGH: str(opening_day)})
 
 
@@ -77,8 +77,10 @@ def backfill_balances(warehouse: Warehouse, days: DayRange, step_days: int = 45)
 
 def rebuild_marts(warehouse: Warehouse, days: DayRange) -> None:
     """Fill both marts for `days`, starting the balances afresh from the snapshots on the eve."""
-    independent = [partial(fill_turnover, warehouse, days), partial(seed_balances, warehouse, days.eve)]
-    side_by_side(warehouse.spark, independent)
+    side_by_side(
+        warehouse.spark,
+        [partial(fill_turnover, warehouse, days), partial(seed_balances, warehouse, days.eve)],
+    )
     fill_balances(warehouse, days)
 
 

@@ -8,7 +8,7 @@ from tallyhouse.sources.sql import REJECTS, sound_lines
 
 # One row per delivery and table: whether the extract is sound, and its status in a whole load.
 _STEPS = f"""{REJECTS},
-judged AS (
+checked AS (
     SELECT *, (delivery_no, extract_name) IN (
         SELECT (delivery_no, extract_name) FROM lines
         EXCEPT SELECT (delivery_no, extract_name) FROM rejects) AS is_sound
@@ -17,7 +17,7 @@ judged AS (
              AS kinds(place, extract_name)),
 steps AS (
     SELECT *, CASE WHEN place > min(place) FILTER (NOT is_sound) OVER (PARTITION BY delivery_no)
-        THEN 'skipped' WHEN is_sound THEN 'success' ELSE 'error' END AS status FROM judged)"""
+        THEN 'skipped' WHEN is_sound THEN 'success' ELSE 'error' END AS status FROM checked)"""
 
 
 def _applied(extract: Extract, accepted: str) -> str:

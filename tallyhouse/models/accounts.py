@@ -46,15 +46,15 @@ def segment_accounts(postings: DataFrame, segments: int = 8, seed: int = 1) -> D
         return profiles.withColumn("segment", F.lit(0))
     raw = _with_features(profiles, _PROFILE_FEATURES)
     scaled = StandardScaler(inputCol="features", outputCol="scaled").fit(raw).transform(raw)
-    clusters = KMeans(k=segments, seed=seed, tol=0.01, featuresCol="scaled", predictionCol="segment")
-    return clusters.fit(scaled).transform(scaled).select(*profiles.columns, "segment")
+    k_means = KMeans(k=segments, seed=seed, tol=0.01, featuresCol="scaled", predictionCol="segment")
+    return k_means.fit(scaled).transform(scaled).select(*profiles.columns, "segment")
 
 
 def predict_dormancy(postings: DataFrame, month_start: date) -> DataFrame:
     """For the accounts active in the month before `month_start`, the chance that they fall silent.
 
     The model learns from the same question one month earlier. `went_dormant` is what then really
-    happened; it is there to judge the score by and has no influence on it.
+    happened; it is there to test the score and has no influence on it.
     """
     training_month, scored_month = add_months(month_start, -2), add_months(month_start, -1)
     days = DayRange(training_month, add_months(month_start, 1) - ONE_DAY)

@@ -51,6 +51,7 @@ def score_postings(ledger: Ledger) -> DataFrame:
         lookup(routes.select(*_ROUTE, F.struct(*_MOMENTS).alias("route")), accounts, _ROUTE[:1])
     )
 
+    typical_use = "account.log_use / account.postings"
     strongest = ", ".join(f"struct({name}_surprise AS nats, '{name}' AS name)" for name in _ASPECTS)
     return (
         lookup(sized, usual, _ROUTE, "inner", keys_from=ledger.postings)
@@ -58,7 +59,7 @@ def score_postings(ledger: Ledger) -> DataFrame:
             *POSTINGS.columns,
             "debet_amount_rub",
             f"{_amount_surprise(bank)} AS amount_surprise",
-            "greatest(account.log_use / account.postings - ln(route.postings), 0) AS route_surprise",
+            f"greatest({typical_use} - ln(route.postings), 0) AS route_surprise",
             f"{_weekday_surprise(bank)} AS weekday_surprise",
         )
         .selectExpr(
@@ -78,7 +79,7 @@ def _route_statistics(sized: DataFrame) -> DataFrame:
         F.expr("nvl(var_pop(size) * count(size), 0) AS scatter"),
         F.expr("greatest(count(size) - 1, 0) AS repeats"),
         F.expr("count(*) * ln(count(*)) AS log_use"),
-        *(F.expr(f"count_if(weekday(oper_date) = {n}) AS {day}") for n, day in enumerate(_WEEKDAYS)),
+        *(F.expr(f"count_if(weekday(oper_date) = {n}) AS {_WEEKDAYS[n]}") for n in range(7)),
     )
 
 

@@ -10,7 +10,7 @@ from tallyhouse.sources.ledger import Ledger
 
 
 def account_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts in eight segments, by how often, how widely, how much and on which side they post."""
+    """Accounts in eight segments, by how often, widely and much they post, and on which side."""
     return accounts.segment_accounts(Ledger.from_folder(spark, folder).postings)
 
 

@@ -28,18 +28,17 @@ def forecast_volume(ledger: Ledger, days: DayRange, half_life_days: float = 14)
     Only earlier postings inform the forecast. In a ledger account's share, a posting counts half
     as much for every `half_life_days` of its age.
     """
-    numbers = ledger.accounts.earliest().select("account_rk", ledger_prefix().alias("ledger_account"))
     counts = materialize(
         ledger.postings.selectExpr("debet_account_rk AS account_rk", "oper_date AS on_date")
         .where(F.col("on_date") <= days.last)
         .groupBy("account_rk", "on_date")
         .count()
-        .join(numbers, "account_rk")
-        .groupBy("ledger_account", "on_date")
+        .join(ledger.accounts.earliest(), "account_rk")
+        .groupBy(ledger_prefix().alias("ledger_account"), "on_date")
         .agg(F.sum("count").alias("postings"))
     )
-    decay = F.pow(0.5, F.datediff(F.lit(days.eve), "on_date") / half_life_days)
-    history = counts.where(F.col("on_date") < days.first).withColumn("weight", decay * F.col("postings"))
+    weight = F.col("postings") * F.pow(0.5, F.datediff(F.lit(days.eve), "on_date") / half_life_days)
+    history = counts.where(F.col("on_date") < days.first).withColumn("weight", weight)
     bank_days = history.groupBy("on_date").sum("postings", "weight").collect()
     bank = forecast_bank_volume({day: postings for day, postings, _ in bank_days}, days)
     total_weight = sum(weight for _, _, weight in bank_days) or 1.0
@@ -67,11 +66,12 @@ def forecast_bank_volume(history: Mapping[date, int], days: DayRange) -> list[fl
     if not history:
         return [0.0] * len(days)
     past = list(DayRange(min(history), days.eve))[-_RHYTHM_DAYS:]
+    volumes = {day: history.get(day, 0) for day in past}
     usual = [
-        median([history.get(day, 0) for day in past if day.weekday() == weekday] or history.values())
+        median([n for day, n in volumes.items() if day.weekday() == weekday] or volumes.values())
         for weekday in range(7)
     ]
-    ratios = {day: history.get(day, 0) / usual[day.weekday()] for day in past if usual[day.weekday()]}
+    ratios = {day: n / usual[day.weekday()] for day, n in volumes.items() if usual[day.weekday()]}
     level = median([ratios[day] for day in past[-_LEVEL_DAYS:] if day in ratios] or [1.0])
     surge = median([ratio for day, ratio in ratios.items() if _closes_month(day)] or [1.0])
     return [usual[day.weekday()] * level * (surge if _closes_month(day) else 1.0) for day in days]

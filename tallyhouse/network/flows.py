@@ -112,12 +112,18 @@ def round_trips(postings: DataFrame) -> DataFrame:
         .where("incoming BETWEEN 1 AND degree - 1")
         .drop("incoming")
     )
+
+    def step(edges: DataFrame, start: str, end: str) -> DataFrame:
+        names = {"source": start, "target": end, "amount": f"from_{start}"}
+        return edges.select(*day, *names).withColumnsRenamed(names)
+
     ranked = label_ends(flows, corners, day)
     to_busier = F.expr("array(source_degree, source) < array(target_degree, target)")
-    a_to_b = ranked.where(to_busier).selectExpr(*day, "source AS a", "target AS b", "amount AS from_a")
-    c_to_a = ranked.where(~to_busier).selectExpr(*day, "source AS c", "target AS a", "amount AS from_c")
-    b_to_c = flows.selectExpr(*day, "source AS b", "target AS c", "amount AS from_b")
-    triangles = a_to_b.join(c_to_a, [*day, "a"]).join(b_to_c, [*day, "b", "c"])
+    triangles = (
+        step(ranked.where(to_busier), "a", "b")
+        .join(step(ranked.where(~to_busier), "c", "a"), [*day, "a"])
+        .join(step(flows, "b", "c"), [*day, "b", "c"])
+    )
 
     start = "int(array_position(array(a, b, c), least(a, b, c))) - 1 AS start"
     columns = {"account_rk": "array(a, b, c)", "amount": "array(from_a, from_b, from_c)"}

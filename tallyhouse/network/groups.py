@@ -25,8 +25,9 @@ def linked_groups(postings: DataFrame) -> DataFrame:
     chain of any length takes a logarithmic number of passes.
     """
     with Scratch(postings.sparkSession) as scratch:
-        weighted, remaining = scratch.store_measured(links(postings), F.expr("count_if(source < target)"))
-        edges = weighted.where("source < target").drop("weight")
+        is_link = F.expr("source < target")
+        weighted, remaining = scratch.store_measured(links(postings), F.count_if(is_link))
+        edges = weighted.where(is_link).drop("weight")
         merges = []
         while remaining:
             merges.append(_leaders(edges, len(merges), scratch))
@@ -76,11 +77,15 @@ def circular_groups(postings: DataFrame) -> DataFrame:
     group at least learn the same pair, so edges between different pairs are dropped and the rest
     is searched again. Ranks are hashes, which makes that happen a logarithmic number of times.
     """
-    flows = transfers(postings).selectExpr("trunc(oper_date, 'month') AS month_start", "payer", "payee")
+    # On 64-bit integers xxhash64 is a permutation, so a rank identifies its account.
+    flows = transfers(postings).selectExpr(
+        "trunc(oper_date, 'month') AS month_start",
+        "payer",
+        "xxhash64(payer) AS source",
+        "xxhash64(payee) AS target",
+    )
     with Scratch(postings.sparkSession) as scratch:
-        # On 64-bit integers xxhash64 is a permutation, so a rank identifies its account.
-        ranked = flows.distinct().selectExpr("*", "xxhash64(payer) AS source", "xxhash64(payee) AS target")
-        edges, remaining = _without_dead_ends(scratch.store(ranked.drop("payee")), scratch)
+        edges, remaining = _without_dead_ends(scratch.store(flows.distinct()), scratch)
         payers = edges.selectExpr(*_MONTH, "payer AS account_rk", "source AS node").distinct()
         found = [edges.selectExpr(*_MONTH, "source AS node", "source AS upstream").limit(0)]
         while remaining:
@@ -90,7 +95,8 @@ def circular_groups(postings: DataFrame) -> DataFrame:
             undecided = label_ends(edges, reach.where("upstream <> downstream"), _MONTH).where(
                 "source_upstream = target_upstream AND source_downstream = target_downstream"
             )
-            edges, remaining = _without_dead_ends(scratch.store(undecided), scratch)
+            undecided = scratch.store(undecided.select(edges.columns))
+            edges, remaining = _without_dead_ends(undecided, scratch)
         members = materialize(payers.join(union_all(found), [*_MONTH, "node"]).drop("node"))
     return _described(members, [*_MONTH, "upstream"]).where("group_size > 1").drop("upstream")
 
@@ -104,7 +110,8 @@ def _without_dead_ends(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, i
         .where("passes_on")
         .drop("passes_on")
     )
-    return scratch.store_measured(label_ends(edges, scratch.store(passing_on), _MONTH), F.count("*"))
+    kept = label_ends(edges, scratch.store(passing_on), _MONTH)
+    return scratch.store_measured(kept, F.count("*"))
 
 
 def _lowest_in_reach(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -135,7 +142,7 @@ def _lowest_in_reach(edges: DataFrame, scratch: Scratch) -> DataFrame:
             known = state.selectExpr(*search, "node", "lowest AS known")
             from_neighbours = outgoing.leaving(state.where("is_new"))
             pointers = state.selectExpr(*search, "node AS target", "lowest AS node")
-            from_lowest = lookup(pointers, state, [*search, "node"], "inner")
+            from_lowest = lookup(pointers, state.where("lowest < node"), [*search, "node"], "inner")
             heard = union_all(
                 news.selectExpr(*search, "target AS node", "lowest")
                 for news in (from_neighbours, from_lowest)

@@ -10,7 +10,7 @@ from tallyhouse.sources.dataset import read_table
 
 
 def account_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of accounts linked by postings, which expose circles closed to the rest of the bank."""
+    """Groups of accounts linked by postings, exposing circles closed to the rest of the bank."""
     return groups.linked_groups(read_table(spark, folder, POSTINGS))
 
 

@@ -10,7 +10,9 @@ from tallyhouse.operators.ordered import running
 from tallyhouse.operators.scratch import materialize
 
 
-def similar_accounts(postings: DataFrame, min_percent: int = 60, min_parties: int = 10) -> DataFrame:
+def similar_accounts(
+    postings: DataFrame, min_percent: int = 60, min_parties: int = 10
+) -> DataFrame:
     """All pairs of accounts with at least `min_parties` counterparties each, of which they share
     at least `min_percent` (Jaccard similarity).
 
@@ -19,8 +21,9 @@ def similar_accounts(postings: DataFrame, min_percent: int = 60, min_parties: in
     2008; Wang, Li and Feng, 2012). House accounts come last and so propose no pairs, yet none is
     missed. Proposals are verified by joins, so no account's list has to fit in memory.
     """
-    edges = materialize(both_ways(links(postings).where("source < target")).select("source", "target"))
-    sizes = materialize(edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("size")))
+    pairs = links(postings).where("source < target")
+    edges = materialize(both_ways(pairs).select("source", "target"))
+    sizes = materialize(edges.groupBy("source").count().toDF("node", "size"))
     lists = label_ends(edges, sizes).where(f"source_size >= {min_parties}")
     ordered = running(lists, ["source"], ["target_size", "target"], {"place": F.lit(1)})
 
@@ -32,8 +35,8 @@ def similar_accounts(postings: DataFrame, min_percent: int = 60, min_parties: in
         return f"({shared}) * {100 + min_percent} >= ({sizes_together}) * {min_percent}"
 
     def front(name: str, condition: str) -> DataFrame:
-        columns = (f"source AS {name}", f"source_size AS {name}_size", f"{attainable} AS {name}_most")
-        return ordered.where(condition).selectExpr("target", *columns)
+        entries = ordered.where(condition).selectExpr("target", "source", "source_size", attainable)
+        return entries.toDF("target", name, f"{name}_size", f"{name}_most")
 
     both = "small_size + large_size"
     pair = ["small", "small_size", "large", "large_size"]

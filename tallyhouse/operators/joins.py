@@ -64,10 +64,10 @@ class HotKeys:
         """For the hash of each hot key, the number of pieces to split it into."""
         quarters = 4 * shuffle_partitions(self._keys)
         sample = self._keys.sample(_SAMPLED_SHARE, seed=0).select(F.xxhash64("*").alias("hash"))
-        largest = sample.rollup("hash").count().orderBy(F.desc("count"))
+        largest = sample.rollup("hash").count().orderBy(F.desc("count"), "hash")
         counts = dict(largest.take(1 + min(quarters, _MAX_HOT_KEYS)))
-        total = counts.pop(None, 0)
-        return {key: ceil(n * quarters / total) for key, n in counts.items() if n * quarters > total}
+        piece_size = counts.pop(None, 0) / quarters
+        return {key: ceil(n / piece_size) for key, n in counts.items() if n > piece_size}
 
     def _with_pieces(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         pieces = literal_rows(rows.sparkSession, self._pieces.items(), "_hash long, _pieces int")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions.money import SUM, or_zero
+from tallyhouse.operators.frames import shuffle_partitions
 from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.operators.scratch import materialize
 
@@ -32,16 +33,19 @@ def running(
     tie in `order` follow each other in some order.
     """
     sums, maxima = dict(sums or {}), dict(maxima or {})
+    # Stating the number keeps Spark from merging partitions of copies, which compress to nothing.
+    partitions = shuffle_partitions(rows)
     # The input partition breaks ties, so even identical rows spread over several tasks. Range
     # bounds come from a sample; storing the rows makes both readers below see the same chunks.
     chunks = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*group, *order, "_origin")
+        .repartitionByRange(partitions, *group, *order, "_origin")
         .sortWithinPartitions(*group, *order)
         .select(*rows.columns, F.monotonically_increasing_id().alias("_position"))
     ).selectExpr("*", f"_position div {_ROWS_PER_CHUNK} AS _chunk")
     place = ["_chunk", *group]
-    within = running_in_small_groups(chunks, place, ["_position"], sums, maxima)
+    dealt_out = chunks.repartition(partitions, "_chunk")
+    within = running_in_small_groups(dealt_out, place, ["_position"], sums, maxima)
 
     terms = chunks.withColumns(sums | maxima)
     carried = materialize(_carried_into_chunks(terms, group, list(sums), list(maxima)))

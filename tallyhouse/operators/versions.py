@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.days import DayRange
 
+_PAGE = 64
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -64,7 +66,7 @@ class Versions:
         )
 
     def successive(self, *attributes: str) -> DataFrame:
-        """Periods, as in `periods`, in which each version lasts until the next, whatever its end."""
+        """Like `periods`, but each version lasts until the next starts, whatever its end."""
         next_start = f"lead({self.start}) OVER (PARTITION BY {self.entity} ORDER BY {self.start})"
         return self.rows.selectExpr(
             self.entity,
@@ -76,33 +78,30 @@ class Versions:
     def periods(self, *attributes: str) -> DataFrame:
         """Resolve overlaps into disjoint periods: entity, valid_from, valid_to and `attributes`.
 
-        A version accounts for the days from its start to the next start. It fills them itself
-        as far as it reaches; older versions that outlast it fill the rest, youngest first. Only
-        a version that outlasts its successor can apply again, so only those are carried along.
+        The winner can change only where a version starts or has just ended, so it is looked up at
+        those cuts. A history is searched in pages, which keeps thousands of versions cheap: of the
+        pages that span a day, all but the last are sure to hold a version that covers it.
         """
-        carried = ", ".join((f"{self.end} AS ends", *attributes))
-        versions = self.rows.where(f"{self.start} <= {self.end}").selectExpr(
-            self.entity, f"{self.start} AS starts", f"struct({carried}) AS version"
-        )
-        history = f"OVER (PARTITION BY {self.entity} ORDER BY starts)"
-        linked = versions.selectExpr(
-            "*",
-            f"lead(starts) {history} - 1 AS superseded_after",
-            f"version.ends > lead(version.ends) {history} AS outlasts_next",
-        )
-        older = f"collect_list(if(outlasts_next, version, NULL)) {history}"
-        stacked = linked.selectExpr("*", f"{older} AS older").selectExpr(
-            "*",
-            "array_prepend(reverse(filter(older, v -> v.ends > version.ends)), version) AS stack",
-        )
-        pieces = """inline(transform(stack, (v, depth) -> struct(
-            coalesce(array_max(slice(stack.ends, 1, depth)) + 1, starts) AS valid_from,
-            least(v.ends, superseded_after) AS valid_to,
-            v AS version)))"""
+        version = f"""struct({self.start} AS first, {self.end} AS last,
+            struct({", ".join(attributes)}) AS attributes)"""
+        cuts = "sort_array(array_union(history.first, transform(history.last, day -> day + 1)))"
+        pages = f"""transform(
+            transform(sequence(1, size(history), {_PAGE}), n -> slice(history, n, {_PAGE})),
+            page -> struct(page[0].first AS first, array_max(page.last) AS last, page))"""
+        spanning = "reverse(filter(pages, p -> p.first <= cut AND cut <= p.last))"
+        candidates = f"flatten(slice({spanning}, 1, 2).page)"
+        winner = f"array_max(filter({candidates}, v -> v.first <= cut AND cut <= v.last))"
+        pieces = f"""transform(cuts, (cut, n) -> struct(
+            cut AS first, get(cuts, n + 1) - 1 AS last, {winner}.attributes AS attributes))"""
         return (
-            stacked.selectExpr(self.entity, pieces)
-            .where("valid_from <= valid_to")
-            .select(self.entity, "valid_from", "valid_to", *(f"version.{a}" for a in attributes))
+            self.rows.where(f"{self.start} <= {self.end}")
+            .repartition(self.entity)
+            .groupBy(self.entity)
+            .agg(F.expr(f"sort_array(collect_list({version})) AS history"))
+            .selectExpr("*", f"{cuts} AS cuts", f"{pages} AS pages")
+            .selectExpr(self.entity, f"inline(if(size(history) = 1, history, {pieces}))")
+            .where("attributes IS NOT NULL")
+            .selectExpr(self.entity, "first AS valid_from", "last AS valid_to", "attributes.*")
         )
 
     def _first(self, rows: DataFrame, *order: Column) -> DataFrame:

@@ -26,10 +26,10 @@ from tallyhouse.schemas import BALANCES, MONEY
 from tallyhouse.sources.ledger import Ledger
 
 
-def opening_balances(ledger: Ledger, day: date) -> DataFrame:
+def opening_balances(ledger: Ledger, day: date, rule: RateRule = RateRule.START) -> DataFrame:
     """The mart's first rows, and their `rate`: every account's snapshot nearest to `day`."""
     snapshots = ledger.snapshots.nearest(day).withColumn("on_date", F.lit(day))
-    return _in_rubles(snapshots, ledger.rates, RateRule.START)
+    return _in_rubles(snapshots, ledger.rates, rule)
 
 
 def roll_forward(

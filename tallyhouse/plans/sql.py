@@ -57,7 +57,7 @@ def nearest_first(start: str, day: str) -> str:
 
 
 def turnover(last: str | None, rate=starting_rate, schema: str = "") -> str:
-    """`turnover`: the mart's rows and their currency, from 2018-01-01 to `last` or for all dates."""
+    """`turnover`: mart rows and their currency, from 2018-01-01 to `last` or for all dates."""
     dates = f"oper_date BETWEEN '2018-01-01' AND '{last}'" if last else "true"
     credits, debits = (
         f"""(SELECT oper_date AS on_date, {side}_account_rk AS account_rk,
@@ -65,7 +65,8 @@ def turnover(last: str | None, rate=starting_rate, schema: str = "") -> str:
              FROM {schema}ft_posting_f WHERE {dates} GROUP BY ALL)"""
         for side in ("credit", "debet")
     )
-    return f"""{schema}sides AS (SELECT * FROM {credits} FULL JOIN {debits} USING (on_date, account_rk)),
+    return f"""{schema}sides AS (
+        SELECT * FROM {credits} FULL JOIN {debits} USING (on_date, account_rk)),
     {schema}with_currency AS (
         SELECT DISTINCT ON (m.on_date, m.account_rk) m.*, s.currency_rk
         FROM {schema}sides m JOIN {schema}ft_balance_f s USING (account_rk)
@@ -83,7 +84,8 @@ def opening(schema: str = "") -> str:
     return f"""{schema}opening AS (
         SELECT DISTINCT ON (account_rk) account_rk, balance_out,
                {starting_rate("s.currency_rk", "'2017-12-31'", schema)} AS rate
-        FROM {schema}ft_balance_f s ORDER BY account_rk, {nearest_first("on_date", "'2017-12-31'")})"""
+        FROM {schema}ft_balance_f s
+        ORDER BY account_rk, {nearest_first("on_date", "'2017-12-31'")})"""
 
 
 def marts(last: str, schema: str = "") -> str:

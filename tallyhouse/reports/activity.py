@@ -55,7 +55,8 @@ def top_accounts(ledger: Ledger, places: int = 10) -> DataFrame:
         .join(numbers, "account_rk")
     )
     # With nothing but a rank and its limit in the window, each task sends on only its own leaders.
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("turnover_rub"), "account_rk"))
+    rivals = Window.partitionBy(group).orderBy(F.desc("turnover_rub"), "account_rk")
+    rank = F.row_number().over(rivals)
     leaders = monthly.withColumn("rank_no", rank).where(f"rank_no <= {places}")
     totals = monthly.groupBy(group).agg(F.sum("turnover_rub").alias("total"))
     return leaders.join(totals, group).selectExpr(

@@ -59,10 +59,8 @@ def amount_quantiles(ledger: Ledger, rank_error: float = 0.0005) -> DataFrame:
         "debet_amount",
         F.col("debet_amount").cast("double").alias("approximate"),
     )
-    estimates = debits.groupBy(group).agg(
-        F.count("*").alias("postings"),
-        F.percentile_approx("approximate", [*_QUANTILES.values()], round(1 / rank_error)).alias("q"),
-    )
+    quantiles = F.percentile_approx("approximate", list(_QUANTILES.values()), round(1 / rank_error))
+    estimates = debits.groupBy(group).agg(F.count("*").alias("postings"), quantiles.alias("q"))
     # The summary holds doubles. The few amounts with more digits than a double keeps are looked
     # up again, so that what is reported is always an amount that was really posted.
     is_large = f"debet_amount NOT BETWEEN -{_EXACT_AS_DOUBLE} AND {_EXACT_AS_DOUBLE}"

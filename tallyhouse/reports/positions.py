@@ -18,7 +18,7 @@ from tallyhouse.sources.ledger import Ledger
 
 
 def average_daily_balance(ledger: Ledger, days: DayRange) -> DataFrame:
-    """Each account's mean, lowest and highest closing balance per month, over days that have one."""
+    """Each account's mean, lowest and highest closing balance per month; null days do not count."""
     # The day breaks ties below the eighth place. Ordering by a struct would make Spark sort.
     earliest_peak = "max_by(on_date, balance_out - day(on_date) * 0.0000000001)"
     return (
@@ -83,7 +83,9 @@ def fx_revaluation(ledger: Ledger, days: DayRange) -> DataFrame:
         .where("rate_changes > 0")
         .selectExpr("*", "change_rub - revaluation_rub AS movement_rub")
         .select(
-            "account_rk", "rate_changes", *as_totals("change_rub", "revaluation_rub", "movement_rub")
+            "account_rk",
+            "rate_changes",
+            *as_totals("change_rub", "revaluation_rub", "movement_rub"),
         )
     )
 
@@ -141,9 +143,9 @@ def balance_concentration(
         {"rank_no": F.lit(1), "held_so_far": F.col("balance_out_rub")},
     )
     # Only the two known account types have balances, so there are at most two totals.
-    totals = F.broadcast(held.groupBy("characteristic").agg(F.sum("balance_out_rub").alias("total")))
+    totals = held.groupBy("characteristic").agg(F.sum("balance_out_rub").alias("total"))
     passed = (f"int((held_so_far - balance_out_rub) * 100 >= total * {p})" for p in tier_percents)
-    return ranked.join(totals, "characteristic").selectExpr(
+    return ranked.join(F.broadcast(totals), "characteristic").selectExpr(
         "characteristic",
         "rank_no",
         "account_rk",

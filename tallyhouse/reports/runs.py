@@ -44,7 +44,8 @@ def job_stats(log: DataFrame) -> DataFrame:
 
 def outages(log: DataFrame) -> DataFrame:
     """Each streak of failed runs of a table, and when the next success ended it."""
-    outcomes = log.where(f"table_name IS NOT NULL AND status IN ('{SUCCESS}', '{ERROR}')").selectExpr(
+    is_outcome = f"table_name IS NOT NULL AND status IN ('{SUCCESS}', '{ERROR}')"
+    outcomes = log.where(is_outcome).selectExpr(
         "table_name",
         "start_time",
         "log_id",

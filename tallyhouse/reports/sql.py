@@ -215,7 +215,11 @@ SELECT month_start, ledger_account,
        turnover_rub::DOUBLE / nullif(sum(turnover_rub) OVER rivals, 0)::DOUBLE AS turnover_share
 FROM monthly WINDOW rivals AS (PARTITION BY month_start, ledger_account) QUALIFY rank_no <= 10"""
 
-_ROLLING_STARTS = {"7d": "on_date - 6", "30d": "on_date - 29", "mtd": "date_trunc('month', on_date)"}
+_ROLLING_STARTS = {
+    "7d": "on_date - 6",
+    "30d": "on_date - 29",
+    "mtd": "date_trunc('month', on_date)",
+}
 _ROLLING_SUMS = ", ".join(
     f"coalesce(sum(amount) FILTER (side = '{side}' AND oper_date >= {start}), 0) AS {side}_{name}"
     for name, start in _ROLLING_STARTS.items()

@@ -10,6 +10,8 @@ SETTINGS = {
     # An amount that overflows its column must stop the job instead of becoming null.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
+    # A balance row becomes a row per day after its shuffle, so even small partitions are work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Where a dimension's partitions turn out this small, the facts need not be sorted to join it.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",

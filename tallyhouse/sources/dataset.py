@@ -32,11 +32,14 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.ddl).parquet(table_path(folder, spec))
 
 
-def stream_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """A table as a stream of its files."""
+def stream_table(
+    spark: SparkSession, folder: str, spec: TableSpec, batch_bytes: int = 2**36
+) -> DataFrame:
+    """A table as a stream of its files, in batches of about `batch_bytes` at most."""
     # A stream must be given a folder or a pattern, and the table may be a single file.
     pattern = posixpath.join(str(folder), f"{spec.name}.{{parquet}}")
-    return spark.readStream.schema(spec.ddl).parquet(pattern)
+    reader = spark.readStream.schema(spec.ddl).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(pattern)
 
 
 def as_raw_lines(text_lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The rules for reading extracts in plain DuckDB SQL, which the tests hold the loads to.
 
-Unlike the Spark plan, it judges one cell at a time and then pivots the cells back into rows.
+Unlike the Spark plan, it checks one cell at a time and then pivots the cells back into rows.
 """
 
 from tallyhouse.sources.extracts import ALL_EXTRACTS, Extract

@@ -57,6 +57,11 @@ class Warehouse:
         tables = map(self.table, schemas.WAREHOUSE_TABLES)
         side_by_side(self.spark, [partial(table.create, rows.get(table.spec)) for table in tables])
 
+    def create_views(self) -> None:
+        """Offer the tables, as they are now, to `spark.sql` under their names."""
+        for spec in schemas.WAREHOUSE_TABLES:
+            self.read(spec).createOrReplaceTempView(spec.name)
+
     def inventory(self) -> DataFrame:
         """The number of columns and rows of each existing table."""
         stored = {s: self.read(s) for s in schemas.WAREHOUSE_TABLES if self.table(s).exists()}

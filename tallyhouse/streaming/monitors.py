@@ -22,6 +22,7 @@ from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import Batch, start_stream
 
+# Null for rows that precede every batch: openings, and what is left after folding.
 _BATCH_NO = Field("batch_no", "bigint")
 
 BALANCE_CHANGES = TableSpec(
@@ -59,6 +60,11 @@ def current_rows(changes: Table) -> DataFrame:
     return fold_history(changes.read(), spec.key, values, [_BATCH_NO.name])
 
 
+def fold_changes(changes: Table) -> None:
+    """Shrink a change log to its latest rows. Run it while the log's stream is stopped."""
+    changes.overwrite(current_rows(changes))
+
+
 def track_balances(
     warehouse: Warehouse, postings: DataFrame, opening_day: date, every: str | None = None
 ) -> StreamingQuery:
@@ -88,7 +94,9 @@ def track_balances(
     return start_stream(warehouse, "balances", movements, apply, every, mode="update")
 
 
-def watch_log_errors(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
+def watch_log_errors(
+    warehouse: Warehouse, log: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Publish to `ERROR_HOURS` the clock hours in which runs for a table failed."""
     failed = f"status = '{ERROR}'"
     hours = log.groupBy(F.window("start_time", "1 hour"), "table_name").agg(

@@ -49,7 +49,8 @@ def alert_on_reversals(
     offsets = range(-within_days, within_days + 1)
 
     def apply(batch: Batch) -> None:
-        nearby = seen.read({day + n * ONE_DAY for day in seen.slices_of(batch.rows) for n in offsets})
+        days = seen.slices_of(batch.rows)
+        nearby = seen.read(day + offset * ONE_DAY for day in days for offset in offsets)
         new = batch.scratch.store(_unseen(batch.rows, nearby))
         pool = union_all([nearby, new.withColumn("is_new", F.lit(True))])
         known = batch.scratch.store(possibly_mirrored(pool, batch.scratch))

@@ -16,6 +16,7 @@ KEYS = [-5, 0, 2**62, *range(1, 58)]
 CURRENCY_CODES = {1: "643", 2: "840", 3: "007", 4: "81 ", 5: "810"}
 PREFIXES = ["30102"] * 6 + ["40702"] * 4 + ["01234", "99999", "3010", "3010x", "+1234", "３０１０２"]
 ODD_TYPES = ["A", "а", " ", "", ";", '"', "\n", "\r"]
+JUNK = ["", '"x', '"x"y', "1,5", "1e3", " 1", "9" * 21, "2018-02-30", "30.02.2018", ";;"]
 FAR_OFF = [date(2099, 12, 31), date(2099, 12, 31), date(9999, 12, 30)]
 
 
@@ -44,8 +45,8 @@ def postings(random: Random, count: int) -> list[tuple]:
     rows = []
     while len(rows) < count:
         day = jan(random.choice([9, 9, 31, 90, *random.sample(range(-10, 96), 30)]))
-        credited = HOUSE if random.random() < 0.33 else random.choice(KEYS[: random.choice([12, 54])])
-        debited, amount = random.choice(KEYS[: random.choice([12, 54])]), _amount(random)
+        credited = HOUSE if random.random() < 0.33 else _moving_account(random)
+        debited, amount = _moving_account(random), _amount(random)
         other = amount if random.random() < 0.8 else _amount(random)
         rows += [(day, credited, debited, amount, other)] * random.choice([1] * 12 + [2, 5])
         if random.random() < 0.1:
@@ -55,6 +56,10 @@ def postings(random: Random, count: int) -> list[tuple]:
     return rows
 
 
+def _moving_account(random: Random) -> int:
+    return random.choice(KEYS[: random.choice([12, 54])])
+
+
 def _amount(random: Random) -> Decimal | None:
     usual = Decimal(random.randint(1, 10**random.randint(1, 14))).scaleb(-8)
     return random.choice([usual] * 12 + [-usual, None, Decimal(0), Decimal(100), usual * 1001])
@@ -87,9 +92,9 @@ def _accounts(random: Random) -> list[tuple]:
 
 def _currencies(random: Random) -> list[tuple]:
     return [
-        (key, jan(start), random.choice([None, jan(start + 20)]), code, random.choice(["QAa", None]))
+        (key, jan(day), random.choice([None, jan(day + 20)]), code, random.choice(["QAa", None]))
         for key, code in [*CURRENCY_CODES.items(), (6, None)]
-        for start in random.sample(range(-30, 30), 2)
+        for day in random.sample(range(-30, 30), 2)
     ]
 
 
@@ -134,8 +139,8 @@ def _deliveries(random: Random, stored: dict) -> list[tuple]:
             for file_no in (1, 2, 10):
                 rows = make(random) + stored[extract.table][file_no::3]
                 texts = _file(random, extract, random.choices(rows, k=len(rows) // 2), is_spoiled)
-                first_line = 2 if is_spoiled and file_no == 10 else 1
-                lines += [(delivery, extract.name, file_no, *line) for line in enumerate(texts, first_line)]
+                numbered = enumerate(texts, 2 if is_spoiled and file_no == 10 else 1)
+                lines += [(delivery, extract.name, file_no, *line) for line in numbered]
     random.shuffle(lines)
     return lines
 
@@ -150,8 +155,7 @@ def _file(random: Random, extract: extracts.Extract, rows: list, is_spoiled: boo
         values = {"remark": random.choice([None, 'a;"b" ']), **values}
         cells = [_quoted(random, _text(random, values.get(name), extract)) for name in names]
         if is_spoiled and random.random() < 0.5:
-            junk = ["", '"x', '"x"y', "1,5", "1e3", " 1", "9" * 21, "2018-02-30", "30.02.2018", ";;"]
-            cells[random.randrange(len(cells))] = random.choice(junk)
+            cells[random.randrange(len(cells))] = random.choice(JUNK)
         line = ";".join(cells).rstrip(random.choice(["", ";"])).encode(extract.encoding)
         is_bytes = extract in (extracts.CURRENCIES, extracts.RATES, extracts.CHART)
         lines.append(line + b"\x81" if is_spoiled and is_bytes and random.random() < 0.2 else line)

@@ -54,7 +54,10 @@ def test_turnover_can_use_the_rate_in_force(spark):
 
 def test_a_days_sum_is_rounded_once_and_away_from_zero(spark):
     tiny = Decimal("0.00000001")
-    changed = {POSTINGS: [(jan(9), 3, 3, tiny, -tiny)] * 3, RATES: [(jan(9), None, 35, "0.5", None)]}
+    changed = {
+        POSTINGS: [(jan(9), 3, 3, tiny, -tiny)] * 3,
+        RATES: [(jan(9), None, 35, "0.5", None)],
+    }
     (row,) = turnover(ledger_of(spark, TABLES | changed)).collect()
     assert (row.credit_amount_rub, row.debet_amount_rub) == (2 * tiny, -2 * tiny)
 
@@ -106,7 +109,8 @@ def test_the_report_matches_the_hand_computed_one(spark):
 
 def test_an_account_without_a_closing_balance_brings_only_its_turnover(spark):
     one, two, three = TABLES[ACCOUNTS]
-    line = figures(report(spark, {ACCOUNTS: [one, (jan(1), jan(20), *two[2:]), three]}))["30111", "П"]
+    closed_early = (jan(1), jan(20), *two[2:])
+    line = figures(report(spark, {ACCOUNTS: [one, closed_early, three]}))["30111", "П"]
     assert line[2::3] == [None, 58, 100, None]
 
 

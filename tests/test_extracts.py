@@ -1,6 +1,7 @@
 """Reading extracts. The corrupted lines here are made up for the tests."""
 
 import gzip
+from codecs import BOM_UTF8
 from datetime import date
 from decimal import Decimal
 
@@ -73,7 +74,8 @@ def test_columns_bind_by_name_and_the_first_of_a_repeated_name_counts(spark):
 def test_a_file_without_a_usable_header_is_rejected_line_by_line(spark):
     full = "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT"
     for header in (None, "", full.lower(), full[:-12], f'{full};"', full.encode() + b";\xff"):
-        assert outcomes(spark, extracts.SNAPSHOTS, header, ["5.1.2018;1"]) == {"5.1.2018;1": "layout"}
+        found = outcomes(spark, extracts.SNAPSHOTS, header, ["5.1.2018;1"])
+        assert list(found.values()) == ["layout"]
 
 
 def test_currency_files_are_windows_1252_with_codes_cut_to_size(spark):
@@ -98,7 +100,7 @@ def test_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_pat
     second.mkdir()
     lines = [b"" if n == 5 else b"line %d \xff" % n for n in range(1, 2001)]
     (first / "ft_posting_f" / "b.csv").write_bytes(b"\r\n".join(lines))
-    (first / "ft_posting_f" / "a.csv").write_bytes(b"\xef\xbb\xbf" + b"\n".join(lines[:900]) + b"\n")
+    (first / "ft_posting_f" / "a.csv").write_bytes(BOM_UTF8 + b"\n".join(lines[:900]) + b"\n")
     (second / "md_account_d.csv.gz").write_bytes(gzip.compress(b"\n".join(lines[:3])))
     (second / "notes.csv").write_bytes(b"not an extract")
 

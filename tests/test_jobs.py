@@ -59,10 +59,12 @@ def test_the_command_line_takes_files_to_the_imported_report(spark, warehouse, t
         f"export {exported.parent}",
         f"import {exported}",
         "tables",
+        "compact-log",
         "log --entries 1",
     ):
         assert cli.main(["--warehouse", warehouse.root.path, *command.split()], spark) == 0
-    assert small_bank.figures(warehouse.read(REPORT_COPY)) == small_bank.REPORT
+    warehouse.create_views()
+    assert small_bank.figures(spark.sql("SELECT * FROM dm_f101_round_f_v2")) == small_bank.REPORT
     assert "imported 2 rows" in capsys.readouterr().out
     entries = log_entries(warehouse)
     assert len({entry.log_id for entry in entries}) == 6 + 31 + 31 + 3
@@ -71,8 +73,10 @@ def test_the_command_line_takes_files_to_the_imported_report(spark, warehouse, t
 
 
 def test_a_missing_delivery_folder_fails_the_command(spark, warehouse, tmp_path):
-    assert cli.main(["--warehouse", warehouse.root.path, "load", str(tmp_path / "nope")], spark) == 1
-    assert [entry.message for entry in log_entries(warehouse)] == ["delivery 1: the extract is absent"]
+    command = ["--warehouse", warehouse.root.path, "load", str(tmp_path / "nowhere")]
+    assert cli.main(command, spark) == 1
+    (entry,) = log_entries(warehouse)
+    assert entry.message == "delivery 1: the extract is absent"
 
 
 def test_a_bad_extract_stops_its_delivery_and_keeps_the_stored_rows(warehouse, tmp_path):

@@ -1,4 +1,4 @@
-"""Models are judged on data they did not learn from, against simple rules of thumb."""
+"""Models are measured on data they did not learn from, against simple rules of thumb."""
 
 from random import Random
 
@@ -59,7 +59,8 @@ def test_dormancy_is_predicted_without_looking_at_the_month_itself(ledger, folde
     rule_of_thumb = area_under_curve(-both.february, both.silent)
     assert area_under_curve(both.score, both.silent) >= rule_of_thumb - 0.02
 
-    blind = accounts.predict_dormancy(ledger.postings.where("oper_date < '2018-03-01'"), MARCH.first)
+    past = ledger.postings.where("oper_date < '2018-03-01'")
+    blind = accounts.predict_dormancy(past, MARCH.first)
     blind_scores = dict(blind.select("account_rk", "score").collect())
     assert blind_scores == pytest.approx(dict(zip(found.account_rk, found.score)))
 
@@ -82,7 +83,8 @@ def test_account_types_are_learned_without_the_held_out_ones(ledger):
 
 def test_classifiers_fall_back_to_the_base_rate_when_there_is_nothing_to_learn(spark):
     ledger = ledger_of(spark, {POSTINGS: [(jan(40), 1, 2, None, None)]})
-    assert {row.score for row in accounts.predict_dormancy(ledger.postings, jan(60)).collect()} == {0.5}
+    dormancy = accounts.predict_dormancy(ledger.postings, MARCH.first)
+    assert {row.score for row in dormancy.collect()} == {0.5}
     assert {row.asset_score for row in accounts.suggest_account_types(ledger).collect()} == {0.5}
 
 

@@ -1,6 +1,7 @@
 """The building blocks, against brute force in plain Python."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 from itertools import accumulate
 from math import ceil
@@ -17,10 +18,12 @@ from tallyhouse.operators import constraints, ordered
 from tallyhouse.operators.joins import SALT, HotKeys, lookup
 from tallyhouse.operators.matching import match_in_order
 from tallyhouse.operators.merge import upsert
+from tallyhouse.operators.period_lookup import PeriodLookup
 from tallyhouse.operators.versions import Versions
 from tests import support
 from tests.support import frame, jan, plan_of, rows_of
 
+cells = st.none() | st.integers(0, 9)
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 
@@ -44,7 +47,8 @@ def test_periods_give_each_day_the_covering_version_that_started_last(spark):
         expected |= {(entity, day): start for day in range(start, -1 if end is None else end + 1)}
 
     rows = [(entity, jan(s), None if e is None else jan(e), s) for entity, s, e in versions]
-    table = Versions(frame(spark, "id long, since date, until date, tag int", rows), "id", "since", "until")
+    layout = "id long, since date, until date, tag int"
+    table = Versions(frame(spark, layout, rows), "id", "since", "until")
     found = [
         ((entity, day), tag)
         for entity, first, last, tag in table.periods("tag").collect()
@@ -53,6 +57,37 @@ def test_periods_give_each_day_the_covering_version_that_started_last(spark):
     assert sorted(found) == sorted(expected.items())
 
 
+def test_periods_of_thousands_of_nested_versions(spark):
+    depth = 3000
+    rows = [(1, jan(-n), jan(n), n) for n in range(depth)]
+    layout = "id long, since date, until date, tag int"
+    periods = Versions(frame(spark, layout, rows), "id", "since", "until").periods("tag")
+    expected = [(1, jan(n), jan(n), abs(n)) for n in range(1 - depth, depth)]
+    assert sorted(rows_of(periods)) == expected
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_period_lookups_cope_with_long_and_short_histories(spark, request, how):
+    if how == "inner":
+        request.getfixturevalue("nothing_is_small")
+    random = Random(10)
+    versions = [
+        (entity, jan(start), jan(start + random.choice([0, 1, 2, 3, 40])), start)
+        for entity, length in ((1, 300), (2, 33), (3, 4))
+        for start in random.sample(range(900), length)
+    ] + [(1, jan(900), date.max, 900)]
+    facts = [(entity, jan(day)) for entity in (1, 1, 2, 3, 4) for day in range(-5, 1000)]
+    expected = Counter(
+        (entity, day, max(tags, default=None))
+        for entity, day in facts
+        for tags in [[tag for e, a, b, tag in versions if e == entity and a <= day <= b]]
+        if tags or how == "left"
+    )
+    rows = frame(spark, "id long, since date, until date, tag int", versions)
+    periods = PeriodLookup(Versions(rows, "id", "since", "until"), ["tag"])
+    assert rows_of(periods.join(frame(spark, "id long, day date", facts), "day", how)) == expected
+
+
 def test_nearest_is_the_last_version_started_or_else_the_first(spark):
     rows = frame(spark, "id long, since date", [(1, jan(5)), (1, jan(10)), (1, jan(20))])
     table = Versions(rows, "id", "since", None)
@@ -69,7 +104,9 @@ def test_nearest_is_the_last_version_started_or_else_the_first(spark):
 def test_running_totals_carry_across_chunks(spark, scan):
     random = Random(2)
     values = [None, *(Decimal(n).scaleb(-8) for n in range(-50, 50))]
-    rows = [(random.choice(["hot", None, str(n % 300)]), n, random.choice(values)) for n in range(3000)]
+    rows = [
+        (random.choice(["hot", None, str(n % 300)]), n, random.choice(values)) for n in range(3000)
+    ]
     rows += [("hot", 3000, Decimal(1))] * 1500
     groups = defaultdict(list)
     for row in rows:
@@ -85,7 +122,8 @@ def test_running_totals_carry_across_chunks(spark, scan):
     )
     shuffled = frame(spark, "name string, place int, value decimal(23,8)", rows).repartition(5)
     sums = {"number": F.lit(1), "total": F.col("value")}
-    assert rows_of(scan(shuffled, ["name"], ["place"], sums, {"peak": F.expr("place % 977")})) == expected
+    maxima = {"peak": F.expr("place % 977")}
+    assert rows_of(scan(shuffled, ["name"], ["place"], sums, maxima)) == expected
 
 
 @pytest.mark.usefixtures("many_chunks")
@@ -97,7 +135,8 @@ def test_values_at_ranks_are_exact(spark):
         None: [0, 0, -1],
         "single": [5],
     }
-    rows = [(name, v) for name, values in groups.items() for v in [*values, None]] + [("void", None)]
+    rows = [(name, v) for name, values in groups.items() for v in [*values, None]]
+    rows.append(("void", None))
     ranks = {"least": "1", "p90": "ceil(0.9 * n)", "most": "n"}
     found = ordered.values_at_ranks(frame(spark, "name string, v long", rows), ["name"], "v", ranks)
     assert rows_of(found) == Counter(
@@ -114,7 +153,7 @@ def test_matching_in_order_equals_pairing_unit_by_unit(spark, scan):
     entries.append((9, True, 0, 5))
 
     def units(group, side):
-        return [item for g, s, item, size in entries if (g, s) == (group, side) for _ in range(size)]
+        return [item for g, s, item, n in entries if (g, s) == (group, side) for _ in range(n)]
 
     expected = Counter((g, *pair) for g in (0, 1) for pair in zip(units(g, True), units(g, False)))
     rows = frame(spark, "g int, is_left boolean, item int, quantity long", entries)
@@ -124,16 +163,17 @@ def test_matching_in_order_equals_pairing_unit_by_unit(spark, scan):
 
 @few_examples
 @given(
-    stored=st.dictionaries(st.integers(0, 5), st.tuples(*[st.none() | st.integers(0, 9)] * 3)),
-    changes=st.lists(st.tuples(st.integers(0, 8), *[st.none() | st.integers(0, 9)] * 2), min_size=5),
+    stored=st.dictionaries(st.integers(0, 5), st.tuples(cells, cells, cells)),
+    changes=st.lists(st.tuples(st.integers(0, 8), cells, cells), min_size=5),
 )
 def test_an_upsert_equals_applying_changes_one_by_one(spark, stored, changes):
     expected = dict(stored)
     for key, kept, updated in changes:
         kept, _, absent = expected.get(key, (kept, None, None))
         expected[key] = (kept, updated, absent)
-    table = frame(spark, "k int, kept int, updated int, absent int", [(k, *v) for k, v in stored.items()])
-    batch = frame(spark, "n int, k int, kept int, updated int", [(n, *c) for n, c in enumerate(changes)])
+    layout = "k int, kept int, updated int"
+    table = frame(spark, f"{layout}, absent int", [(k, *v) for k, v in stored.items()])
+    batch = frame(spark, f"n int, {layout}", [(n, *change) for n, change in enumerate(changes)])
     once = upsert(table, batch, ["k"], ["updated"], ["n"])
     twice = upsert(once, batch, ["k"], ["updated"], ["n"])
     assert rows_of(once) == rows_of(twice) == Counter((k, *v) for k, v in expected.items())
@@ -168,19 +208,20 @@ def test_a_large_total_times_a_rate_is_exact(spark):
     random = Random(5)
     with localcontext(prec=60):
         pairs = [
-            tuple(Decimal(random.randint(-(10**digits), 10**digits)).scaleb(-8) for digits in (28, 13))
+            tuple(Decimal(random.randint(-(10**n), 10**n)).scaleb(-8) for n in (28, 13))
             for _ in range(300)
         ] + [(Decimal("-3.00000001"), Decimal("0.5"))]
         expected = [(a * b).quantize(Decimal("1e-8"), ROUND_HALF_UP) for a, b in pairs]
     rows = frame(spark, "a decimal(38,8), b decimal(15,8)", pairs)
-    assert [row[0] for row in rows.select(scale_total(F.col("a"), F.col("b"))).collect()] == expected
+    products = rows.select(scale_total(F.col("a"), F.col("b")))
+    assert [row[0] for row in products.collect()] == expected
 
 
 def test_constraints_count_every_kind_of_violation(spark):
     rows = frame(
         spark,
         schemas.RATES.ddl.replace(schemas.RATE, "double"),
-        [(jan(1), None, 1, 1e6, "АБВ"), (jan(1), None, 1, 1.0, "АБВГ"), (None, None, 2, None, None)],
+        [(jan(1), None, 1, 1e6, "АБВ"), (jan(1), None, 1, 1.0, "АБВГ"), {"currency_rk": 2}],
     )
     with pytest.raises(constraints.ConstraintError) as raised:
         constraints.enforce(rows, schemas.RATES)

@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql, queries_with_sql
+from tests.support import assert_matches_sql, queries_with_sql, settings
 
 QUERIES = {
     name: pair
@@ -28,6 +28,16 @@ def test_on_sample_books(spark, datasets, name):
     assert_matches_sql(query(spark, folder), folder, sql)
 
 
+@pytest.mark.parametrize(
+    "name", ["extract_profile", "first_digit_test", "log_job_stats", "stream_log_errors"]
+)
+def test_without_ansi_mode_and_across_a_clock_change(spark, odd_dataset, name):
+    query, sql = QUERIES[name]
+    lax = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Europe/Berlin"}
+    with settings(spark, lax):
+        assert_matches_sql(query(spark, odd_dataset), odd_dataset, sql)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(
     "name", ["load_accounts", "postings_enriched", "account_reference_check", "log_job_stats"]

@@ -11,7 +11,7 @@ from tallyhouse import Warehouse
 from tallyhouse.schemas import POSTINGS, SNAPSHOTS, TURNOVER
 from tallyhouse.sources.dataset import RUN_LOG, TEXT_LINES, as_raw_lines, table_path
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming import extracts, monitors, screening, sql, totals
+from tallyhouse.streaming import extracts, monitors, queries, screening, sql, totals
 from tests.support import assert_matches_sql, jan
 
 
@@ -59,7 +59,8 @@ def test_shuffled_batches_with_a_crash_after_every_write(
 
     def work_off():
         stream = spark.readStream.schema(source.ddl).parquet(str(tmp_path))
-        start(warehouse, as_raw_lines(stream) if source is TEXT_LINES else stream).awaitTermination()
+        query = start(warehouse, as_raw_lines(stream) if source is TEXT_LINES else stream)
+        query.awaitTermination()
 
     publish, crashes = Table._publish, []
 
@@ -80,8 +81,17 @@ def test_shuffled_batches_with_a_crash_after_every_write(
                 break
             except StreamingQueryException as error:
                 assert "OSError: executor lost" in str(error)
+    if name == "balances":
+        monitors.fold_changes(warehouse.table(monitors.BALANCE_CHANGES))
     arrive(2)
     work_off()
 
     assert crashes
     assert_matches_sql(result(warehouse), odd_dataset, getattr(sql, f"STREAM_{name.upper()}"))
+
+
+def test_a_dataset_table_may_be_a_folder_of_files(spark, odd_dataset, tmp_path):
+    postings = spark.read.parquet(table_path(odd_dataset, POSTINGS))
+    postings.repartition(3).write.parquet(table_path(tmp_path, POSTINGS))
+    distinct = queries.stream_distinct_postings(spark, str(tmp_path))
+    assert_matches_sql(distinct, odd_dataset, sql.STREAM_DISTINCT_POSTINGS)
