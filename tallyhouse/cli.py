@@ -104,7 +104,7 @@ def _parser() -> ArgumentParser:
     close = add("close", "do all of the above for the month before a date")
     close.add_argument("report_date", type=day)
     close.add_argument("folders", nargs="*")
-    close.add_argument("--opening-day", type=day, help="by default the day before the month")
+    close.add_argument("--opening-day", type=day, help="rebuild balances from this day's snapshots")
     close.add_argument("--export-folder")
 
     add("tables", "count the rows of each table")

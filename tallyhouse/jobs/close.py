@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.days import ONE_DAY, DayRange
 from tallyhouse.jobs.exchange import export_report, import_report
 from tallyhouse.jobs.loads import LoadStep, load_deliveries, load_folders
-from tallyhouse.jobs.marts import fill_form101, rebuild_marts
+from tallyhouse.jobs.marts import extend_marts, fill_form101, rebuild_marts
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -26,18 +26,21 @@ def close_month(
 ) -> list[LoadStep]:
     """Load `deliveries`, given as folders or as lines, and report the month before `report_date`.
 
-    Balances start from the snapshots of `opening_day`, by default the eve of that month. Failed
-    deliveries do not stop the close; they are logged, and show in the returned steps.
+    Balances go on from the previous close, or on a first close from the snapshots on the month's
+    eve. Giving `opening_day` rebuilds them from that day's snapshots instead. Failed deliveries do
+    not stop the close; they are logged, and show in the returned steps.
     """
     period = DayRange.month_before(report_date)
-    opening_day = opening_day or period.eve
-    if opening_day > period.eve:
+    if opening_day and opening_day > period.eve:
         raise ValueError(f"balances must open by {period.eve}, not on {opening_day}")
     warehouse.create()
     warehouse.log.migrate()
     load = load_deliveries if isinstance(deliveries, DataFrame) else load_folders
     steps = load(warehouse, deliveries)
-    rebuild_marts(warehouse, DayRange(opening_day + ONE_DAY, period.last))
+    if opening_day:
+        rebuild_marts(warehouse, DayRange(opening_day + ONE_DAY, period.last))
+    else:
+        extend_marts(warehouse, period)
     fill_form101(warehouse, [report_date])
     import_report(warehouse, export_report(warehouse, export_folder))
     return steps

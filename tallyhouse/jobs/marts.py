@@ -22,6 +22,7 @@ from tallyhouse.sources.run_log import MART_JOB, Run
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
+_OPENED_ON = "opened_on"
 _COMPLETE_THROUGH = "complete_through"
 
 
@@ -37,7 +38,8 @@ def seed_balances(warehouse: Warehouse, opening_day: date, rule: RateRule = Rate
     """Empty the balance mart and start it from the snapshots. Only a failure is logged."""
     with warehouse.log.run(BALANCES, MART_JOB):
         opening = opening_balances(warehouse.ledger(), opening_day, rule)
-        warehouse.table(BALANCES).overwrite(opening, {_COMPLETE_THROUGH: str(opening_day)})
+        marks = dict.fromkeys((_OPENED_ON, _COMPLETE_THROUGH), str(opening_day))
+        warehouse.table(BALANCES).overwrite(opening, marks)
 
 
 def fill_balances(warehouse: Warehouse, days: DayRange) -> None:
@@ -57,8 +59,7 @@ def fill_balances(warehouse: Warehouse, days: DayRange) -> None:
 
 def balances_complete_through(warehouse: Warehouse) -> date | None:
     """The last day of the unbroken run of days that were filled since the mart was seeded."""
-    mark = warehouse.table(BALANCES).marks().get(_COMPLETE_THROUGH)
-    return date.fromisoformat(mark) if mark else None
+    return _marked_day(warehouse, _COMPLETE_THROUGH)
 
 
 def backfill_balances(warehouse: Warehouse, days: DayRange, step_days: int = 45) -> None:
@@ -66,10 +67,7 @@ def backfill_balances(warehouse: Warehouse, days: DayRange, step_days: int = 45)
 
     After a stop, the same call goes on from the last complete day.
     """
-    complete = balances_complete_through(warehouse)
-    if complete is None or complete < days.eve:
-        with warehouse.log.run(BALANCES, MART_JOB):
-            raise ValueError(f"the balances of {days.eve} are not complete; seed or fill them")
+    complete = _require_complete(warehouse, days.eve)
     if complete < days.last:
         for step in DayRange(complete + ONE_DAY, days.last).split(step_days):
             fill_balances(warehouse, step)
@@ -84,6 +82,20 @@ def rebuild_marts(warehouse: Warehouse, days: DayRange) -> None:
     fill_balances(warehouse, days)
 
 
+def extend_marts(warehouse: Warehouse, days: DayRange) -> None:
+    """Fill both marts for `days`, going on from stored balances if they were opened before the eve.
+
+    Otherwise there is no history to build on, and they are rebuilt from the snapshots.
+    """
+    opened_on = _marked_day(warehouse, _OPENED_ON)
+    if opened_on is None or opened_on >= days.eve:
+        rebuild_marts(warehouse, days)
+        return
+    _require_complete(warehouse, days.eve)
+    fill_turnover(warehouse, days)
+    fill_balances(warehouse, days)
+
+
 def stored_marts(warehouse: Warehouse, report_dates: Iterable[date]) -> Marts:
     """The slices of the two marts that reports on the month before each date read."""
     periods = [DayRange.month_before(day) for day in sorted(set(report_dates))]
@@ -106,6 +118,20 @@ def fill_form101(
             run.succeeded(stored, f"filled the month before {last_day + ONE_DAY}")
 
 
+def _marked_day(warehouse: Warehouse, mark: str) -> date | None:
+    day = warehouse.table(BALANCES).marks().get(mark)
+    return date.fromisoformat(day) if day else None
+
+
+def _require_complete(warehouse: Warehouse, day: date) -> date:
+    """The last complete day. It is an error, and logged as one, if that is before `day`."""
+    with warehouse.log.run(BALANCES, MART_JOB):
+        complete = balances_complete_through(warehouse)
+        if complete is None or complete < day:
+            raise ValueError(f"the balances of {day} are not complete; seed or fill them")
+    return complete
+
+
 def _log_days(run: Run, mart: Table, days: DayRange) -> None:
     for day, stored in mart.row_counts(days).items():
         run.succeeded(stored, f"filled {day}")

@@ -9,6 +9,7 @@ from tallyhouse import DayRange, cli
 from tallyhouse.jobs import exchange, loads, marts
 from tallyhouse.jobs.close import close_month
 from tallyhouse.schemas import (
+    ACCOUNTS,
     BALANCES,
     DETAIL_TABLES,
     LOG,
@@ -124,6 +125,21 @@ def test_a_close_that_stopped_midway_is_finished_by_running_it_again(
     assert errors == [("ds.ft_posting_f", "OSError: disk lost")]
 
 
+def test_the_next_close_goes_on_from_the_stored_balances(spark, warehouse):
+    small_bank.store(warehouse)
+    still_open = [(start, jan(99), *rest) for start, _, *rest in small_bank.TABLES[ACCOUNTS]]
+    warehouse.table(ACCOUNTS).overwrite(frame(spark, ACCOUNTS, still_open))
+    marts.extend_marts(warehouse, JANUARY)
+    warehouse.table(POSTINGS).overwrite(frame(spark, POSTINGS, [(jan(40), 2, 1, 8, 8)]))
+
+    with pytest.raises(ValueError, match="2018-02-28 are not complete"):
+        marts.extend_marts(warehouse, DayRange.month_before(date(2018, 4, 1)))
+    close_month(warehouse, [], date(2018, 3, 1))
+
+    liabilities = small_bank.figures(warehouse.read(REPORT_COPY))["30111", "П"]
+    assert liabilities[2::3] == [542, None, 8, 550]
+
+
 def test_a_rerun_clears_days_that_lost_their_postings(spark, warehouse):
     small_bank.store(warehouse)
     marts.fill_turnover(warehouse, JANUARY)
