@@ -66,7 +66,7 @@ def _move_nodes(graph: DataFrame, total_weight: int, sweeps: int, scratch: Scrat
     others_volume = "volume - if(option = community, degree, 0)"
     gain = f"weight - degree / {total_weight} * ({others_volume})"
     may_move = f"pmod(dice, 100) < {_PERCENT_MOVING}"
-    with Edges(graph.where("source <> target")) as outgoing:
+    with Edges(graph.where("source <> target"), scratch) as outgoing:
         for _ in range(sweeps):
             offers = outgoing.leaving(state).selectExpr("target AS node", "community", "weight")
             options = (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import SALT, HotKeys, fits_broadcast, lookup
+from tallyhouse.operators.scratch import Scratch
 
 
 def links(postings: DataFrame) -> DataFrame:
@@ -40,16 +41,17 @@ def label_ends(edges: DataFrame, nodes: DataFrame, within: Sequence[str] = ()) -
 
 
 class Edges:
-    """Stored edges that meet new node state on every pass. Use it in a `with` block.
+    """Edges that meet new node state on every pass. Use it in a `with` block.
 
-    Small state is broadcast. For large state the edges are shuffled once, with hubs salted, and
-    cached in that arrangement, so that each pass shuffles only the state.
+    Small state is broadcast, and since the edges are stored by target, each task combines what a
+    node receives before anything is shuffled. For large state the edges are shuffled once more, by
+    source with hubs salted, and cached in that arrangement.
     """
 
-    def __init__(self, rows: DataFrame, within: Sequence[str] = ()) -> None:
-        self._rows = rows
+    def __init__(self, rows: DataFrame, scratch: Scratch, within: Sequence[str] = ()) -> None:
+        self.rows = scratch.store(rows.hint("rebalance", *within, "target"))
         self._on = [*within, "source"]
-        self._hubs = HotKeys(rows.select(self._on))
+        self._hubs = HotKeys(self.rows.select(self._on))
         self._arranged: DataFrame | None = None
 
     def __enter__(self) -> Edges:
@@ -63,9 +65,9 @@ class Edges:
         """The edges whose source is a `node` of `state`, with that node's other columns."""
         state = state.withColumnRenamed("node", "source")
         if fits_broadcast(state):
-            return self._rows.join(F.broadcast(state), self._on)
+            return self.rows.join(F.broadcast(state), self._on)
         keys = [*self._on, SALT]
         if self._arranged is None:
-            salted = self._hubs.split(self._rows, self._on)
+            salted = self._hubs.split(self.rows, self._on)
             self._arranged = salted.repartition(*keys).sortWithinPartitions(keys).persist()
         return self._arranged.join(self._hubs.copy(state, self._on).hint("merge"), keys).drop(SALT)

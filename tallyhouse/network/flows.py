@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.network.edges import Edges, both_ways, label_ends
 from tallyhouse.operators.frames import literal_rows, union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.scratch import Scratch, materialize
 from tallyhouse.plans.legs import transfers
 from tallyhouse.schemas import TOTAL
@@ -32,7 +33,7 @@ def page_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
             F.count("*"),
         )
         scores = nodes.withColumn("score", F.lit(1 / max(count, 1)))
-        with Edges(edges.where("weight > 0")) as outgoing:
+        with Edges(edges.where("weight > 0"), scratch) as outgoing:
             for _ in range(iterations if count else 0):
                 shares = outgoing.leaving(scores).selectExpr(
                     "target AS node", "score * weight / paid AS received"
@@ -58,30 +59,25 @@ def trace_funds(postings: DataFrame, source: int | None) -> DataFrame:
     """The accounts that transfers in date order lead to from `source`: how soon, in how few steps.
 
     Pass k finds the earliest arrivals over chains of at most k transfers. Only accounts whose
-    arrival has just improved pay on, and the search ends when none has.
+    arrival has just improved pay on, and the search ends when none has. Now and then, transfers
+    too late to improve their payee's arrival are dropped, which leaves few for the long tail.
     """
     spark = postings.sparkSession
     steps = transfers(postings).selectExpr("payer AS source", "payee AS target", "oper_date")
+    steps = steps.distinct()
     ddl = "node bigint, earliest_date date, min_hops int, improved boolean"
     reached, improved, hops = literal_rows(spark, [(source, date.min, 0, True)], ddl), 1, 0
-    with Scratch(spark) as scratch, Edges(scratch.store(steps.distinct())) as outgoing:
+    with Scratch(spark) as scratch:
         while improved:
-            hops += 1
-            arrivals = (
-                outgoing.leaving(reached.where("improved"))
-                .where("oper_date >= earliest_date")
-                .selectExpr("target AS node", "oper_date AS arrival")
-            )
-            reached, improved = scratch.store_measured(
-                union_all([reached, arrivals])
-                .groupBy("node")
-                .agg(
-                    F.expr("least(min(earliest_date), min(arrival)) AS earliest_date"),
-                    F.expr(f"nvl(min(min_hops), {hops}) AS min_hops"),
-                    F.expr("count(min_hops) = 0 OR min(arrival) < min(earliest_date) AS improved"),
-                ),
-                F.count_if("improved"),
-            )
+            with Edges(steps, scratch) as outgoing:
+                next_pruning = 4 * max(hops, 1)
+                while improved and hops < next_pruning:
+                    hops += 1
+                    further = _one_hop_further(reached, outgoing, hops)
+                    reached, improved = scratch.store_measured(further, F.count_if("improved"))
+            arrivals = reached.selectExpr("node AS target", "earliest_date")
+            too_late = F.expr("oper_date >= earliest_date")
+            steps = lookup(outgoing.rows, arrivals, ["target"], "left_anti", where=too_late)
         return materialize(
             reached.where("min_hops > 0").select(
                 F.lit(source).cast("bigint").alias("source_account_rk"),
@@ -92,6 +88,23 @@ def trace_funds(postings: DataFrame, source: int | None) -> DataFrame:
         )
 
 
+def _one_hop_further(reached: DataFrame, outgoing: Edges, hops: int) -> DataFrame:
+    arrivals = (
+        outgoing.leaving(reached.where("improved"))
+        .where("oper_date >= earliest_date")
+        .selectExpr("target AS node", "oper_date AS arrival")
+    )
+    return (
+        union_all([reached, arrivals])
+        .groupBy("node")
+        .agg(
+            F.expr("least(min(earliest_date), min(arrival)) AS earliest_date"),
+            F.expr(f"nvl(min(min_hops), {hops}) AS min_hops"),
+            F.expr("count(min_hops) = 0 OR min(arrival) < min(earliest_date) AS improved"),
+        )
+    )
+
+
 def round_trips(postings: DataFrame) -> DataFrame:
     """Money that goes around three accounts within a day, starting from the smallest key.
 

@@ -121,32 +121,29 @@ def _lowest_in_reach(edges: DataFrame, scratch: Scratch) -> DataFrame:
     its current lowest node knows, which crosses long rings in a logarithmic number of passes.
     """
     search = [*_MONTH, "is_reversed"]
-    paths = both_ways(edges)
-    heard = paths.selectExpr(*search, "target AS node", "least(source, target) AS lowest").union(
-        paths.selectExpr(*search, "source", "source")
-    )
-    known = heard.selectExpr(*search, "node", "lowest AS known").limit(0)
-    with Edges(paths, search) as outgoing:
-        while True:
+    with Edges(both_ways(edges), scratch, search) as paths:
+        heard = paths.rows.selectExpr(*search, "explode(array(source, target)) AS node", "source")
+        state = scratch.store(
+            heard.groupBy(*search, "node").agg(F.min("source").alias("lowest"))
+        ).withColumn("is_new", F.expr("lowest < node"))
+        changes = 1
+        while changes:
+            pointers = state.selectExpr(*search, "node AS target", "lowest AS node")
+            from_lowest = lookup(pointers, state.where("lowest < node"), [*search, "node"], "inner")
+            from_neighbours = paths.leaving(state.where("is_new"))
+            offers = (
+                news.selectExpr(*search, "target AS node", "lowest AS offer")
+                for news in (from_neighbours, from_lowest)
+            )
             state, changes = scratch.store_measured(
-                union_all([heard, known])
+                union_all([state, *offers])
                 .groupBy(*search, "node")
                 .agg(
-                    F.expr("least(min(lowest), min(known)) AS lowest"),
-                    F.expr("min(known) IS NULL OR min(lowest) < min(known) AS is_new"),
+                    F.expr("least(min(lowest), min(offer)) AS lowest"),
+                    F.expr("min(offer) < min(lowest) AS is_new"),
                 ),
                 F.count_if("is_new"),
             )
-            if not changes:
-                break
-            known = state.selectExpr(*search, "node", "lowest AS known")
-            from_neighbours = outgoing.leaving(state.where("is_new"))
-            pointers = state.selectExpr(*search, "node AS target", "lowest AS node")
-            from_lowest = lookup(pointers, state.where("lowest < node"), [*search, "node"], "inner")
-            heard = union_all(
-                news.selectExpr(*search, "target AS node", "lowest")
-                for news in (from_neighbours, from_lowest)
-            )
     return state.groupBy(*_MONTH, "node").agg(
         F.expr("min(lowest) FILTER (WHERE NOT is_reversed) AS upstream"),
         F.expr("min(lowest) FILTER (WHERE is_reversed) AS downstream"),

@@ -47,7 +47,7 @@ class HotKeys:
     def include(self, on: Sequence[str]) -> Column:
         """Whether the key in the columns `on` is hot."""
         hashes = ", ".join(map(str, self._pieces))
-        return F.expr(f"xxhash64({', '.join(on)}) IN ({hashes})" if hashes else "false")
+        return F.expr(f"{self._hash(on)} IN ({hashes})" if hashes else "false")
 
     def split(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
         """Salt by input partition, which parts identical rows and is the same in a retried task."""
@@ -69,9 +69,14 @@ class HotKeys:
         piece_size = counts.pop(None, 0) / quarters
         return {key: ceil(n / piece_size) for key, n in counts.items() if n > piece_size}
 
+    def _hash(self, on: Sequence[str]) -> str:
+        """Equal keys must hash alike on both sides of a join, even if their types differ."""
+        types = (type_ for _, type_ in self._keys.dtypes)
+        return f"xxhash64({', '.join(f'try_cast({c} AS {t})' for c, t in zip(on, types))})"
+
     def _with_pieces(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         pieces = literal_rows(rows.sparkSession, self._pieces.items(), "_hash long, _pieces int")
-        marked = rows.join(F.broadcast(pieces), F.xxhash64(*on) == F.col("_hash"), "left")
+        marked = rows.join(F.broadcast(pieces), F.expr(f"{self._hash(on)} = _hash"), "left")
         return marked.fillna({"_pieces": 1})
 
 

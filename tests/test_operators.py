@@ -193,7 +193,8 @@ def test_a_key_with_a_third_of_the_rows_is_split_into_small_pieces(spark):
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
-    facts, dimension = skewed_facts(spark), spark.range(-1, 500).selectExpr("id AS k", "-id AS v")
+    facts = skewed_facts(spark)
+    dimension = spark.range(-1, 500).selectExpr("int(id) AS k", "-id AS v")
     salted = lookup(facts, dimension, ["k"], how)
     assert SALT in plan_of(salted)
     assert rows_of(salted) == rows_of(facts.join(dimension, "k", how))
