@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.network.edges import Edges, both_ways, label_ends
 from tallyhouse.operators.frames import literal_rows, union_all
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.scratch import Scratch, materialize
 from tallyhouse.plans.legs import transfers
 from tallyhouse.schemas import TOTAL
@@ -59,25 +58,17 @@ def trace_funds(postings: DataFrame, source: int | None) -> DataFrame:
     """The accounts that transfers in date order lead to from `source`: how soon, in how few steps.
 
     Pass k finds the earliest arrivals over chains of at most k transfers. Only accounts whose
-    arrival has just improved pay on, and the search ends when none has. Now and then, transfers
-    too late to improve their payee's arrival are dropped, which leaves few for the long tail.
+    arrival has just improved pay on, and the search ends when none has.
     """
     spark = postings.sparkSession
     steps = transfers(postings).selectExpr("payer AS source", "payee AS target", "oper_date")
-    steps = steps.distinct()
     ddl = "node bigint, earliest_date date, min_hops int, improved boolean"
     reached, improved, hops = literal_rows(spark, [(source, date.min, 0, True)], ddl), 1, 0
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, Edges(steps.distinct(), scratch) as outgoing:
         while improved:
-            with Edges(steps, scratch) as outgoing:
-                next_pruning = 4 * max(hops, 1)
-                while improved and hops < next_pruning:
-                    hops += 1
-                    further = _one_hop_further(reached, outgoing, hops)
-                    reached, improved = scratch.store_measured(further, F.count_if("improved"))
-            arrivals = reached.selectExpr("node AS target", "earliest_date")
-            too_late = F.expr("oper_date >= earliest_date")
-            steps = lookup(outgoing.rows, arrivals, ["target"], "left_anti", where=too_late)
+            hops += 1
+            further = _one_hop_further(reached, outgoing, hops)
+            reached, improved = scratch.store_measured(further, F.count_if("improved"))
         return materialize(
             reached.where("min_hops > 0").select(
                 F.lit(source).cast("bigint").alias("source_account_rk"),

@@ -40,7 +40,7 @@ def linked_groups(postings: DataFrame) -> DataFrame:
             )
             edges, remaining = scratch.store_measured(contracted, F.count("*"))
 
-        accounts = (
+        accounts = scratch.store(
             both_ways(weighted)
             .groupBy(F.col("source").alias("account_rk"))
             .agg(F.sum("weight").alias("legs"))
@@ -56,12 +56,12 @@ def linked_groups(postings: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     """For each node, the node to merge it into: a few steps towards lower-ranked neighbours."""
-    rank = f"xxhash64({seed}, {{}})".format
+    best_is_lower = f"xxhash64({seed}, best) < xxhash64({seed}, node)"
     downhill = scratch.store(
         both_ways(edges)
         .groupBy(F.col("source").alias("node"))
-        .agg(F.expr(f"min_by(target, {rank('target')}) AS best"))
-        .selectExpr("node", f"if({rank('best')} < {rank('node')}, best, node) AS leader")
+        .agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS best"))
+        .selectExpr("node", f"if({best_is_lower}, best, node) AS leader")
     )
     walks = downhill.selectExpr("node AS origin", "leader AS node")
     for _ in range(_FURTHER_STEPS):

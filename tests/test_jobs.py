@@ -103,6 +103,18 @@ def test_a_bad_extract_stops_its_delivery_and_keeps_the_stored_rows(warehouse, t
     ]
 
 
+def test_a_snapshot_load_rewrites_only_the_days_it_has_however_far_off(warehouse, tmp_path):
+    small_bank.store(warehouse)
+    untouched = set(warehouse.read(SNAPSHOTS).inputFiles())
+    lines = ["ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT", "1.1.0001;1;34;1", "31.12.9999;1;34;2"]
+    (tmp_path / "ft_balance_f.csv").write_text("\n".join(lines))
+    for _ in range(2):
+        loads.load_folders(warehouse, [str(tmp_path)], [extracts.SNAPSHOTS])
+    expected = [(date.min, 1, 34, 1), *small_bank.TABLES[SNAPSHOTS], (date.max, 1, 34, 2)]
+    assert sorted(warehouse.read(SNAPSHOTS).collect()) == expected
+    assert untouched < set(warehouse.read(SNAPSHOTS).inputFiles())
+
+
 def test_a_close_that_stopped_midway_is_finished_by_running_it_again(
     spark, warehouse, tmp_path, monkeypatch
 ):
