@@ -19,6 +19,7 @@ from tallyhouse.operators.frames import literal_rows, side_by_side, union_all
 from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.scratch import Scratch
 from tallyhouse.schemas import QUARANTINE
+from tallyhouse.sources.dataset import TEXT_LINES
 from tallyhouse.sources.deliveries import read_deliveries
 from tallyhouse.sources.extracts import ALL_EXTRACTS, FILE_ORDER, Extract, parse, rejected, sound
 from tallyhouse.sources.run_log import ERROR, FILE_JOB, SUCCESS, Run
@@ -50,10 +51,14 @@ def load_folders(
     first_delivery_no: int = 1,
     count_rows: bool = False,
 ) -> list[LoadStep]:
-    """Load delivery folders of extract files, in the order given."""
+    """Load delivery folders of extract files, in the order given.
+
+    A file that cannot be read at all is logged and raised before anything is loaded.
+    """
     numbers = range(first_delivery_no, first_delivery_no + len(folders))
     with Scratch(warehouse.spark) as scratch:
-        lines = read_deliveries(warehouse.spark, folders, scratch, extracts, first_delivery_no)
+        with warehouse.log.run(TEXT_LINES, FILE_JOB):
+            lines = read_deliveries(warehouse.spark, folders, scratch, extracts, first_delivery_no)
         return load_deliveries(warehouse, lines, extracts, numbers, count_rows)
 
 

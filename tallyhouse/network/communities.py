@@ -22,12 +22,12 @@ from tallyhouse.operators.scratch import Scratch, materialize
 _PERCENT_MOVING = 70
 
 
-def communities(postings: DataFrame, sweeps: Sequence[int] = (6, 4, 3)) -> DataFrame:
+def communities(postings: DataFrame, sweeps: Sequence[int] = (8, 4, 3)) -> DataFrame:
     """Each account's community_id (its smallest key), community_size and `inside_share`, the
     share of the account's legs whose other side is in the same community.
 
     Each entry of `sweeps` is a level: nodes move that many times, then each community becomes one
-    node of the next level. More sweeps or levels give slightly better communities.
+    node of the next level. Sweeps on the first level matter most.
     """
     with Scratch(postings.sparkSession) as scratch:
         accounts_graph, legs = scratch.store_measured(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import fits_broadcast, lookup
 
 
 def upsert(
@@ -20,10 +21,19 @@ def upsert(
     """Insert the new keys of `changes`; for known keys, overwrite only the `updated` columns.
 
     `order` names the columns of `changes` that say which came first. Stored columns that
-    `changes` lacks keep their values, and are null for new keys.
+    `changes` lacks keep their values, and are null for new keys. If the changed keys are few
+    enough to broadcast, the other stored rows pass through without being sorted or shuffled.
     """
-    history = union_all([stored, changes]).select(*stored.columns, *order)
-    return fold_history(history, key, updated, order)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        history = union_all([rows, changes]).select(*stored.columns, *order)
+        return fold_history(history, key, updated, order)
+
+    changed_keys = changes.select(*key).distinct()
+    if not fits_broadcast(changed_keys):
+        return merged(stored)
+    untouched = lookup(stored, changed_keys, key, "left_anti")
+    return merged(lookup(stored, changed_keys, key, "left_semi")).unionByName(untouched)
 
 
 def fold_history(

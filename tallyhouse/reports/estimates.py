@@ -60,23 +60,26 @@ def amount_quantiles(ledger: Ledger, rank_error: float = 0.0005) -> DataFrame:
         F.col("debet_amount").cast("double").alias("approximate"),
     )
     quantiles = F.percentile_approx("approximate", list(_QUANTILES.values()), round(1 / rank_error))
-    estimates = debits.groupBy(group).agg(F.count("*").alias("postings"), quantiles.alias("q"))
+    estimates = (
+        debits.groupBy(group)
+        .agg(F.count("*").alias("postings"), quantiles.alias("quantiles"))
+        .selectExpr("*", "posexplode(quantiles) AS (place, approximate)")
+    )
     # The summary holds doubles. The few amounts with more digits than a double keeps are looked
     # up again, so that what is reported is always an amount that was really posted.
     is_large = f"debet_amount NOT BETWEEN -{_EXACT_AS_DOUBLE} AND {_EXACT_AS_DOUBLE}"
-    long_amounts = debits.where(f"{is_large} AND CAST(approximate AS {MONEY}) <> debet_amount")
-    exact = (
-        F.expr(
-            f"nvl(min(debet_amount) FILTER (WHERE approximate = q[{i}]), CAST(q[{i}] AS {MONEY}))"
-        ).alias(name)
-        for i, name in enumerate(_QUANTILES)
+    long_amounts = (
+        debits.where(f"{is_large} AND CAST(approximate AS {MONEY}) <> debet_amount")
+        .groupBy(*group, "approximate")
+        .agg(F.min("debet_amount").alias("in_full"))
     )
-    return (
-        estimates.join(long_amounts, group, "left")
-        .groupBy(*group, "postings", "q")
-        .agg(*exact)
-        .drop("q")
+    amount = f"nvl(in_full, CAST(approximate AS {MONEY}))"
+    columns = (
+        F.expr(f"min({amount}) FILTER (WHERE place = {place})").alias(name)
+        for place, name in enumerate(_QUANTILES)
     )
+    restored = estimates.join(long_amounts, [*group, "approximate"], "left")
+    return restored.groupBy(*group, "postings").agg(*columns)
 
 
 def heavy_routes(postings: DataFrame, one_in: int = 2000) -> DataFrame:

@@ -170,7 +170,10 @@ class Table:
         self.overwrite(rows)
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the current version does not use, for a retention policy to expire."""
+        """Data folders that the current version does not use, for a retention policy to expire.
+
+        Expire only old ones: a running job may still be writing or reading a recent one.
+        """
         used = {write for writes in self._current().writes.values() for write in writes}
         return [folder.path for folder in self._data.glob("write=*") if folder.name not in used]
 

@@ -81,11 +81,11 @@ def upsert_snapshots(
 
     def apply(batch: Batch, changes: DataFrame) -> None:
         days = snapshots.slices_of(changes)
-        stored = snapshots.read(days)
-        first_changed = stored.join(changes, key, "semi").join(history.read(days), key, "anti")
+        stored, touched = snapshots.read(days), changes.select(key).distinct()
+        first_changed = stored.join(touched, key, "semi").join(history.read(days), key, "anti")
         batch.append(history, union_all([first_changed, changes]))
         changed = fold_history(history.read(days), key, SNAPSHOTS.updated, FILE_ORDER)
-        merged = stored.join(changes, key, "anti").unionByName(changed.join(changes, key, "semi"))
+        merged = stored.join(touched, key, "anti").unionByName(changed.join(touched, key, "semi"))
         batch.replace(snapshots, merged, days)
 
     return _stream_extract(warehouse, lines, SNAPSHOTS, apply, every)

@@ -80,6 +80,16 @@ def test_a_missing_delivery_folder_fails_the_command(spark, warehouse, tmp_path)
     assert entry.message == "delivery 1: the extract is absent"
 
 
+def test_an_unreadable_file_is_logged_and_loads_nothing(warehouse, tmp_path):
+    folder = Path(write_delivery(tmp_path / "in"))
+    # The broken archive is made up for the test.
+    (folder / "ft_posting_f.csv.gz").write_text("not an archive")
+    with pytest.raises(Exception, match="ft_posting_f.csv.gz"):
+        loads.load_folders(warehouse, [str(folder)])
+    assert [entry.status for entry in log_entries(warehouse)] == ["error"]
+    assert not warehouse.table(SNAPSHOTS).exists()
+
+
 def test_a_bad_extract_stops_its_delivery_and_keeps_the_stored_rows(warehouse, tmp_path):
     small_bank.store(warehouse)
     folder = Path(write_delivery(tmp_path / "in"))
