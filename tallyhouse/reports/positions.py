@@ -9,6 +9,7 @@ from tallyhouse.days import DayRange
 from tallyhouse.functions.accounts import ASSET, LIABILITY, debit_sign
 from tallyhouse.functions.money import as_totals, exact_sum, rate_or_par, sum_or_zero
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.scratch import materialize
 from tallyhouse.plans.balances import daily_balances, opening_balances, spans_from_postings
@@ -61,9 +62,18 @@ def currency_position(ledger: Ledger, days: DayRange) -> DataFrame:
 
 def fx_revaluation(ledger: Ledger, days: DayRange) -> DataFrame:
     """For accounts whose rate changed, the change in rubles split into rates and movements."""
+    # Most accounts only ever hold currencies without rates, and need no daily rows here.
+    held = union_all(
+        table.rows.select("account_rk", "currency_rk")
+        for table in (ledger.accounts, ledger.snapshots)
+    )
+    rated = ledger.rates.rows.select("currency_rk").distinct()
+    exposed = lookup(held, rated, ["currency_rk"], "left_semi").select("account_rk").distinct()
+    spans = spans_from_postings(ledger, days).join(exposed, "account_rk", "left_semi")
+    daily = daily_balances(spans, ledger.rates, days)
     rows = union_all(
         balances.select(*BALANCES.columns, rate_or_par("rate").alias("rate"))
-        for balances in (opening_balances(ledger, days.eve), _daily(ledger, days))
+        for balances in (opening_balances(ledger, days.eve), daily)
     )
     history = "OVER (PARTITION BY account_rk ORDER BY on_date)"
     # Subtracting two exact products keeps the 16 places that multiplying by a difference loses.
