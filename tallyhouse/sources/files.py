@@ -51,12 +51,15 @@ class Location:
             stream.close()
 
     def create_text(self, content: str) -> None:
+        self.create(content.encode())
+
+    def create(self, content: bytes) -> None:
         """Make a file that appears whole or not at all. Raises if the name is taken."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
         file_system, draft_path = draft._resolve()
         stream = file_system.create(draft_path, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         with _NAMING:
