@@ -38,9 +38,13 @@ class Scratch:
     def __exit__(self, *exception: object) -> None:
         self._folder.discard()
 
+    def new_folder(self) -> str:
+        """A fresh path inside this folder."""
+        return OwnFolder(self._folder, "rows-").path
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them without their lineage."""
-        path = OwnFolder(self._folder, "rows-").path
+        path = self.new_folder()
         rows.write.parquet(path)
         return self._folder.spark.read.schema(rows.schema).parquet(path)
 
