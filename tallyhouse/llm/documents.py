@@ -67,7 +67,7 @@ class SampleBound:
 
 
 def labelled_sample(examples: DataFrame, bound: SampleBound) -> pa.Table:
-    """Distinct (`text`, `label`) rows drawn by hash, so the same ones in any partitioning."""
+    """Distinct rows with a `label`, drawn by the hash of `text`, so alike in any partitioning."""
     examples = examples.where("label IS NOT NULL")
     counts = examples.groupBy("label").count().take(bound.rows + 1)
     if len(counts) > bound.rows:
@@ -80,7 +80,7 @@ def labelled_sample(examples: DataFrame, bound: SampleBound) -> pa.Table:
         f"label {examples.schema['label'].dataType.simpleString()}, cutoff long",
     )
     drawn = (
-        examples.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)).alias("draw"))
+        examples.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
         .join(F.broadcast(cutoffs), "label")
         .where("draw < cutoff")
         .distinct()
@@ -89,4 +89,4 @@ def labelled_sample(examples: DataFrame, bound: SampleBound) -> pa.Table:
     earlier = F.sum(F.length("text")).over(order) - F.length("text")
     fits = (F.row_number().over(order) <= rows) & (earlier < characters)
     sample = drawn.withColumn("fits", fits).where("fits").toArrow()
-    return sample.sort_by([("draw", "ascending"), ("label", "ascending")]).select(["text", "label"])
+    return sample.sort_by([("draw", "ascending"), ("label", "ascending")]).select(examples.columns)
