@@ -7,7 +7,7 @@ import sys
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from tallyhouse.llm.arrays import ranges, starts_of, sums
 
 # Thai, kana and Han, which are written without spaces between words.
-_UNSPACED = re.compile("[฀-๿぀-ヿ㐀-鿿]")
+_UNSPACED = re.compile(r"[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]")
 _FIRST_UNSPACED = 0x0E00
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
@@ -96,9 +96,13 @@ class CharacterGrams:
                 rows.append(rolling * (room >= order))
         return cls(np.stack(rows), lengths)
 
+    @cached_property
+    def starts(self) -> np.ndarray:
+        return starts_of(self.lengths)
+
     def take(self, words: np.ndarray) -> CharacterGrams:
         lengths = self.lengths[words]
-        positions = ranges(starts_of(self.lengths)[words], lengths)
+        positions = ranges(self.starts[words], lengths)
         return CharacterGrams(self.hashes.take(positions, axis=1), lengths)
 
     def totals(self, table: np.ndarray) -> np.ndarray:
