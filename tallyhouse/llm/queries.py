@@ -8,12 +8,25 @@ from __future__ import annotations
 
 import os
 import posixpath
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import decontamination, exact_dedup, language_id, packing, simhash
+from tallyhouse.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    extraction,
+    language_id,
+    lm_scoring,
+    packing,
+    simhash,
+    toxicity,
+    warc,
+)
+from tallyhouse.operators.scratch import Scratch, materialize
 
 END_ID = 2
 
@@ -32,12 +45,58 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages, fetch every URL back through the index, and describe what came back."""
+    pages = read_table(spark, folder, "pages")
+    with Scratch(spark) as scratch:
+        archive = scratch.new_folder()
+        warc.write_archive(pages, archive, datetime.now(UTC))
+        described = warc.fetch(pages, archive).select(
+            "page_id",
+            F.length("payload").cast("long").alias("payload_bytes"),
+            F.sha2("payload", 256).alias("payload_digest"),
+            "record_type",
+            "refers_to",
+        )
+        return materialize(described)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, by a model trained on a sample of the pages themselves."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    extractor = extraction.train_extractor(extraction.self_labelled_examples(pages))
+    return extraction.extract_main_text(pages, extractor).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint of 4-word shingles, and its group of those within 4 bits."""
     components = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the `held_out` fifth."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    model = toxicity.train_toxicity_model(toxicity.labelled_texts(documents, labels))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        F.expr("int(score >= 0.5) AS predicted"),
+        "worst_window_word",
+    )
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under a trigram model of all but the `held_out` seventh."""
+    held_out = in_fold(7, 2)
+    scores = lm_scoring.score_documents(read_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that has not seen the `held_out` fifth."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
@@ -63,6 +122,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contamination(read_table(spark, folder, "documents"), items)
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as ChatML, after the cheapest repair of its order of roles."""
+    return chat.format_conversations(read_table(spark, folder, "conversations"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that is kept of all with the same text."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
