@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import cached_property, reduce
-from math import ceil
+from math import ceil, inf
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal_rows, shuffle_partitions
+from tallyhouse.sources.files import Location
 
 BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
+_MEMORY_FACTOR, _ROW_OVERHEAD = 8, 32
+_MOST_FOOTERS = 16
+_ADDS_ROWS = re.compile("Generate|Expand|Join|Union|Arrow|Pandas|Python")
 
 SALT = "_salt"
 _SAMPLED_SHARE = 0.01
@@ -21,10 +27,26 @@ _MAX_HOT_KEYS = 10_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size Spark derives from the files behind `rows` is within the limit."""
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= int(limit)
+    """Whether `rows` are within the limit as stored, and within eight times that in memory.
+
+    Regular keys compress to almost nothing, so the size of their files alone proves nothing.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    if int(str(plan.stats().sizeInBytes())) > limit:
+        return False
+    most_rows = _MEMORY_FACTOR * limit // (_ROW_OVERHEAD + plan.schema().defaultSize())
+    return _known_row_bound(rows, plan) <= most_rows or rows.count() <= most_rows
+
+
+def _known_row_bound(rows: DataFrame, plan) -> float:
+    """A bound that takes no Spark job: the plan's own, or from the footers of a few files."""
+    if plan.maxRows().isDefined():
+        return plan.maxRows().get()
+    files = [] if _ADDS_ROWS.search(plan.toString()) else rows.inputFiles()
+    if 0 < len(files) <= _MOST_FOOTERS and all(file.endswith(".parquet") for file in files):
+        return sum(Location(rows.sparkSession, unquote(file)).parquet_rows() for file in files)
+    return inf
 
 
 class HotKeys:

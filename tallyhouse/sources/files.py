@@ -50,6 +50,17 @@ class Location:
         finally:
             stream.close()
 
+    def parquet_rows(self) -> int:
+        """The number of rows that a Parquet file's footer states."""
+        file_system, path = self._resolve()
+        jvm, package = self.spark._jvm, "org.apache.parquet.hadoop"
+        file = getattr(jvm, f"{package}.util.HadoopInputFile").fromPath(path, file_system.getConf())
+        reader = getattr(jvm, f"{package}.ParquetFileReader").open(file)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def create_text(self, content: str) -> None:
         self.create(content.encode())
 
