@@ -8,7 +8,7 @@ of the whole enters and leaves it in. So the repair is exact, and no task holds
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -32,7 +32,6 @@ _ROLE_NAMES = {
     ASSISTANT: ("assistant", "bot", "gpt", "model"),
     TOOL: ("tool", "function"),
 }
-_ROLES = {name: role for role, names in _ROLE_NAMES.items() for name in names}
 _RENDERED = (
     "part long, text string, roles array<string>, assistant_spans array<struct<start:long,end:long>>"
     ", n_turns int, merges int, relabels int, insertions int, cost double"
@@ -73,7 +72,9 @@ def format_conversations(
     """
     if part_turns < 2:
         raise ValueError("a part must hold at least two turns")
-    role = F.lower(F.trim(or_empty("role"))).alias("role")
+    given = F.lower(F.trim("role"))
+    known = (F.when(given.isin(*names), role) for role, names in _ROLE_NAMES.items())
+    role = F.coalesce(*known).alias("role")
     turn = F.struct(F.isnull("turn").alias("is_last"), "turn", role, or_empty("text").alias("text"))
     # Inside a struct, a null id joins like any other.
     rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
@@ -104,7 +105,7 @@ def _whole(parts: DataFrame) -> DataFrame:
     return parts.withColumns({"entry": F.lit(START), "exit": F.lit(None).cast("string")})
 
 
-def _with_costs(parts: DataFrame, costs_of, scratch: Scratch) -> DataFrame:
+def _with_costs(parts: DataFrame, costs_of: Callable, scratch: Scratch) -> DataFrame:
     """Replace each part's `members` by its `costs` between states."""
 
     def costed(records: Iterator[Record]) -> Iterator[Record]:
@@ -145,8 +146,7 @@ def _handed_down(repair: RoleRepair, groups: Iterator[Record]) -> Iterator[Recor
 def _rendered(repair: RoleRepair, template: Template, parts: Iterator[Record]) -> Iterator[Record]:
     for part in parts:
         turns, page = part["members"], _Page(template, part["entry"])
-        roles = [_ROLES.get(turn["role"]) for turn in turns]
-        moves = repair.moves(roles, part["entry"], part["exit"])
+        moves = repair.moves([turn["role"] for turn in turns], part["entry"], part["exit"])
         for turn, move in zip(turns, moves):
             page.insert(move.inserted)
             page.say(move.role, template.defused(turn["text"]), move.merged)
