@@ -64,6 +64,7 @@ class _Layout:
     def __init__(self, words: list[str], random: Random) -> None:
         self._words, self._random, self._lines = words, random, []
         self._marking = random.choice(["tags", "tags", "names", "names", "none"])
+        self._box = random.choice(["<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</table>"])
 
     def example(self) -> Example:
         article = self._article() if self._chance(0.95) else ""
@@ -116,7 +117,7 @@ class _Layout:
         for region in (region for region in regions if self._chance(chance)):
             is_unmarked = self._marking == "none" or (may_be_unmarked and self._chance(0.15))
             body = self._aside_body(region, is_unmarked)
-            parts.append(f"<div>{body}</div>" if is_unmarked else self._marked(region, body))
+            parts.append(self._box.format(body) if is_unmarked else self._marked(region, body))
         return "".join(parts)
 
     def _aside_body(self, region: str, is_unmarked: bool) -> str:
@@ -139,7 +140,7 @@ class _Layout:
 
     def _marked(self, region: str, body: str) -> str:
         if self._marking == "none":
-            return f"<div>{body}</div>"
+            return self._box.format(body)
         if self._marking == "tags" and region in REGION_TAGS:
             tags = REGION_TAGS[region]
             return "<{0}>{1}</{0}>".format(self._random.choice([tags[0], *tags]), body)
