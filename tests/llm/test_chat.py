@@ -75,7 +75,7 @@ def test_each_repair_is_rendered_and_only_real_answers_are_trained_on(spark):
     repairs = {n: (row.merges, row.relabels, row.insertions, row.cost) for n, row in found.items()}
     assert repairs == {1: (0, 0, 0, 0), 2: (2, 0, 0, 8), 3: (0, 1, 1, 13), None: (0, 2, 1, 20)}
     assert trained_text(found[2]) == ["C\n\nC<|im_end|>\n"]
-    assert trained_text(found[3]) == ["B<|im_end|>\n"]
+    assert trained_text(found[3]) == ["B<|im_end|>\n", "D<|im_end|>\n"]
 
 
 def test_a_conversation_in_parts_is_repaired_as_it_would_be_whole(spark):
