@@ -99,5 +99,7 @@ def account_issues(ledger: Ledger) -> DataFrame:
 
 def _covered_days(versions: Versions, days: DayRange) -> DataFrame:
     """Each version once for every one of `days` that it covers, overlaps and all."""
-    each_day = versions.touching(days).rows.withColumn("on_date", days.each_day())
-    return each_day.where(f"on_date BETWEEN {versions.start} AND {versions.end}")
+    first = F.greatest(versions.start, F.lit(days.first))
+    last = F.least(versions.end, F.lit(days.last))
+    covering = versions.touching(days).rows.where(first <= last)
+    return covering.withColumn("on_date", F.explode(F.sequence(first, last)))

@@ -7,12 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.audit import extracts, master_data, postings, reconciliation, screens
-from tallyhouse.defaults import JANUARY, REPORT_DATE
+from tallyhouse.defaults import JANUARY, MONTHLY_REPORT_DATES, REPORT_DATE
 from tallyhouse.operators import constraints
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.form101 import Marts
 from tallyhouse.schemas import DETAIL_TABLES, TableSpec
-from tallyhouse.sources.dataset import read_table, waiting_lines
+from tallyhouse.sources.dataset import table_path, waiting_lines
 from tallyhouse.sources.extracts import ACCOUNTS, POSTINGS, SNAPSHOTS
 from tallyhouse.sources.ledger import Ledger
 
@@ -94,6 +94,12 @@ def form101_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return residuals.drop("to_date")
 
 
+def form101_continuity(spark: SparkSession, folder: str) -> DataFrame:
+    """Why a line of February's or March's report does not open where the month before closed."""
+    ledger = Ledger.from_folder(spark, folder)
+    return reconciliation.form101_continuity(Marts.derived(ledger, *MONTHLY_REPORT_DATES), ledger)
+
+
 def missing_rate_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """January's foreign turnover that was converted at 1 for want of a rate."""
     return reconciliation.missing_rate_exposure(Ledger.from_folder(spark, folder), JANUARY)
@@ -122,4 +128,6 @@ def monetary_unit_sample(spark: SparkSession, folder: str) -> DataFrame:
 def _on_detail_tables(
     spark: SparkSession, folder: str, check: Callable[[DataFrame, TableSpec], DataFrame]
 ) -> DataFrame:
-    return union_all(check(read_table(spark, folder, spec), spec) for spec in DETAIL_TABLES)
+    """Check the tables in their files' own types, which may be wider than the warehouse's."""
+    tables = {spec: spark.read.parquet(table_path(folder, spec)) for spec in DETAIL_TABLES}
+    return union_all(check(rows, spec) for spec, rows in tables.items())

@@ -116,6 +116,40 @@ def form101_residuals(marts: Marts, ledger: Ledger) -> DataFrame:
     )
 
 
+def form101_continuity(marts: Marts, ledger: Ledger) -> DataFrame:
+    """From each line's closing balance to its opening in the period that follows, by cause.
+
+    An account counts in a line if it has both balances of the period. Between two periods it may
+    move to another line, drop out or enter, and takes the balance of the day between them along.
+    """
+    joints = [period.first for period in marts.periods if period.eve in marts.period_ends]
+    sides = """stack(2, to_date + 1, true, balance_out_rub,
+        add_months(to_date + 1, -1), false, balance_in_rub) AS (from_date, closes, amount)"""
+    both_sides = "OVER (PARTITION BY account_rk, from_date)"
+    line = f"struct({', '.join(REPORT_LINE)})"
+    causes = {
+        "previous_closing": "closes",
+        "moved_out": "closes AND before <> after",
+        "dropped": "closes AND after IS NULL",
+        "moved_in": "NOT closes AND before <> after",
+        "entered": "NOT closes AND before IS NULL",
+        "opening": "NOT closes",
+    }
+    return (
+        in_chart(account_figures(marts, ledger), marts, ledger)
+        .selectExpr("account_rk", *REPORT_LINE, "has_balances", sides)
+        .where(F.col("from_date").isin(joints))
+        .selectExpr(
+            "*",
+            f"max(if(has_balances AND closes, {line}, NULL)) {both_sides} AS before",
+            f"max(if(has_balances AND NOT closes, {line}, NULL)) {both_sides} AS after",
+        )
+        .groupBy("from_date", *REPORT_LINE)
+        .agg(*(sum_or_zero(F.expr(f"if({c}, amount, NULL)")).alias(n) for n, c in causes.items()))
+        .select("from_date", *REPORT_LINE, *as_totals(*causes))
+    )
+
+
 def missing_rate_exposure(ledger: Ledger, days: DayRange) -> DataFrame:
     """Foreign turnover that the mart converts at 1 because no rate starts on its day.
 

@@ -209,6 +209,30 @@ SELECT ledger_account, characteristic, sum(if(has_balances, 0, residual)) AS res
        sum(residual) AS residual_total, count(*) FILTER (residual <> 0) AS accounts_off
 FROM residuals GROUP BY ALL"""
 
+FORM101_CONTINUITY = f"""WITH RECURSIVE {marts("2018-03-31")},
+{report("2018-02-01", "2018-03-01", "2018-04-01")},
+counted AS (SELECT *, [ledger_account, characteristic] AS line FROM sheet WHERE has_balances),
+flows(from_date, line, amount, cause) AS (
+    SELECT e.to_date + 1, e.line, e.balance_out_rub,
+           CASE WHEN l.line IS NULL THEN 'dropped' WHEN l.line = e.line THEN 'left' ELSE 'out' END
+    FROM counted e LEFT JOIN counted l ON l.account_rk = e.account_rk AND l.from_date = e.to_date + 1
+    UNION ALL
+    SELECT l.from_date, l.line, l.balance_in_rub,
+           CASE WHEN e.line IS NULL THEN 'entered' WHEN l.line = e.line THEN 'came' ELSE 'in' END
+    FROM counted l LEFT JOIN counted e ON l.account_rk = e.account_rk AND l.from_date = e.to_date + 1
+    UNION ALL
+    SELECT to_date + 1, [ledger_account, characteristic], balance_out_total, 'closing' FROM report
+    UNION ALL
+    SELECT from_date, [ledger_account, characteristic], balance_in_total, 'opening' FROM report)
+SELECT from_date, line[1] AS ledger_account, line[2] AS characteristic,
+       coalesce(sum(amount) FILTER (cause = 'closing'), 0) AS previous_closing,
+       coalesce(sum(amount) FILTER (cause = 'out'), 0) AS moved_out,
+       coalesce(sum(amount) FILTER (cause = 'dropped'), 0) AS dropped,
+       coalesce(sum(amount) FILTER (cause = 'in'), 0) AS moved_in,
+       coalesce(sum(amount) FILTER (cause = 'entered'), 0) AS entered,
+       coalesce(sum(amount) FILTER (cause = 'opening'), 0) AS opening
+FROM flows WHERE from_date IN ('2018-02-01', '2018-03-01') GROUP BY ALL"""
+
 MISSING_RATE_EXPOSURE = f"""WITH {turnover("2018-01-31")},
 unrated AS (
     SELECT on_date, currency_rk, count(*) AS accounts,

@@ -9,10 +9,10 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tallyhouse.days import DayRange
-from tallyhouse.jobs import exchange, loads, marts
+from tallyhouse.jobs import exchange, inserts, loads, marts
 from tallyhouse.jobs.close import close_month
 from tallyhouse.plans.rates import RateRule
-from tallyhouse.schemas import LOG
+from tallyhouse.schemas import DETAIL_TABLES, LOG, MARTS, TABLES_BY_NAME
 from tallyhouse.session import build_session
 from tallyhouse.sources.extracts import ALL_EXTRACTS
 from tallyhouse.sources.run_log import ERROR
@@ -34,7 +34,10 @@ def _run(warehouse: Warehouse, args: Namespace) -> list[loads.LoadStep]:
             warehouse.log.migrate()
         case "load":
             extracts = [e for e in ALL_EXTRACTS if not args.table or e.name in args.table]
-            return loads.load_folders(warehouse, args.folders, extracts, args.first_delivery_no)
+            return loads.load_folders(warehouse, args.folders, extracts)
+        case "insert":
+            rows = warehouse.spark.read.parquet(args.path)
+            print(f"inserted {inserts.insert(warehouse, args.table, rows)} rows")
         case "turnover":
             marts.fill_turnover(warehouse, _days(args), args.rate_rule)
         case "seed":
@@ -54,6 +57,15 @@ def _run(warehouse: Warehouse, args: Namespace) -> list[loads.LoadStep]:
             )
         case "tables":
             warehouse.inventory().show(truncate=False)
+        case "show":
+            warehouse.read_named(args.table, args.slice).show(args.rows, truncate=False)
+        case "reset":
+            for name in args.marts:
+                marts.reset_mart(warehouse, name)
+        case "superseded":
+            for spec in TABLES_BY_NAME.values():
+                for folder in warehouse.table(spec).superseded_folders():
+                    print(folder)
         case "compact-log":
             warehouse.table(LOG).compact()
         case "log":
@@ -84,7 +96,10 @@ def _parser() -> ArgumentParser:
     load.add_argument("folders", nargs="+")
     names = [extract.name for extract in ALL_EXTRACTS]
     load.add_argument("--table", action="append", choices=names, help="load only this table")
-    load.add_argument("--first-delivery-no", type=int, default=1, help="the first folder's number")
+
+    insert = add("insert", "add the rows of a Parquet file, unless any breaks a rule of the table")
+    insert.add_argument("table", choices=[spec.name for spec in DETAIL_TABLES])
+    insert.add_argument("path")
 
     turnover = add("turnover", "fill the turnover mart", takes_days=True)
     seed = add("seed", "empty the balance mart and start it from the snapshots")
@@ -108,6 +123,13 @@ def _parser() -> ArgumentParser:
     close.add_argument("--export-folder")
 
     add("tables", "count the rows of each table")
+    show = add("show", "print rows of a table")
+    show.add_argument("table", choices=TABLES_BY_NAME)
+    show.add_argument("--slice", action="append", help="only this day, period end or delivery")
+    show.add_argument("--rows", type=int, default=20)
+    reset = add("reset", "empty marts and forget which of their days were filled")
+    reset.add_argument("marts", nargs="+", choices=[spec.name for spec in MARTS])
+    add("superseded", "list the data folders that no table uses any more")
     add("compact-log", "merge the log's many small files; run it while no job does")
     add("log", "show the newest log entries").add_argument("--entries", type=int, default=20)
     return parser

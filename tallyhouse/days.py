@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import calendar
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +41,13 @@ class DayRange:
         """The period a report dated `report_date` covers. The date need not start a month."""
         return cls(add_months(report_date, -1), report_date - ONE_DAY)
 
+    @classmethod
+    def runs(cls, days: Iterable[date]) -> list[DayRange]:
+        """The fewest ranges that make up these days."""
+        numbered = enumerate(sorted(set(days)))
+        runs = groupby(numbered, key=lambda pair: pair[1].toordinal() - pair[0])
+        return [cls(run[0][1], run[-1][1]) for run in (list(pairs) for _, pairs in runs)]
+
     @property
     def eve(self) -> date:
         """The day before the range, whose closing balances open it."""

@@ -14,4 +14,5 @@ FIRST_BUSINESS_DAY = date(2018, 1, 9)
 
 MARCH = DayRange(date(2018, 3, 1), date(2018, 3, 31))
 QUARTER = DayRange(JANUARY.first, MARCH.last)
+MONTHLY_REPORT_DATES = (REPORT_DATE, date(2018, 3, 1), date(2018, 4, 1))
 QUARTER_REPORT_DATES = (REPORT_DATE, date(2018, 2, 15), date(2018, 3, 1), date(2018, 4, 1))

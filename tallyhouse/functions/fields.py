@@ -60,13 +60,15 @@ def unquoted(field: str) -> str:
     END"""
 
 
-def typed(value: str, type_: str, date_format: str = ISO_DATE) -> str:
+def typed(value: str, type_: str, date_format: str = ISO_DATE, exponents: bool = False) -> str:
     """Text as a value of a column's type. Decimals round half away from zero."""
     if type_ == "string":
         return value
     if type_ == "date":
         return _date(value, date_format)
-    shape = r"-?[0-9]+(?:\.[0-9]+)?" if type_.startswith("decimal") else "-?[0-9]+"
+    shape = "-?[0-9]+"
+    if type_.startswith("decimal"):
+        shape += r"(?:\.[0-9]+)?" + ("(?:[eE][-+]?[0-9]{1,3})?" if exponents else "")
     return f"if({_matches(value, shape)}, try_cast({value} AS {type_}), NULL)"
 
 

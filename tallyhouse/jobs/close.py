@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 from tallyhouse.days import ONE_DAY, DayRange
 from tallyhouse.jobs.exchange import export_report, import_report
 from tallyhouse.jobs.loads import LoadStep, load_deliveries, load_folders
-from tallyhouse.jobs.marts import extend_marts, fill_form101, rebuild_marts
+from tallyhouse.jobs.marts import (
+    catch_up_balances,
+    extend_marts,
+    fill_form101,
+    rebuild_marts,
+    reports_to_refresh,
+)
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -27,8 +33,9 @@ def close_month(
     """Load `deliveries`, given as folders or as lines, and report the month before `report_date`.
 
     Balances go on from the previous close, or on a first close from the snapshots on the month's
-    eve. Giving `opening_day` rebuilds them from that day's snapshots instead. Failed deliveries do
-    not stop the close; they are logged, and show in the returned steps.
+    eve. Giving `opening_day` rebuilds them from that day's snapshots instead. Months that were
+    closed after this one are brought up to date too. Failed deliveries do not stop the close; they
+    are logged, and show in the returned steps.
     """
     period = DayRange.month_before(report_date)
     if opening_day and opening_day > period.eve:
@@ -37,10 +44,20 @@ def close_month(
     warehouse.log.migrate()
     load = load_deliveries if isinstance(deliveries, DataFrame) else load_folders
     steps = load(warehouse, deliveries)
-    if opening_day:
-        rebuild_marts(warehouse, DayRange(opening_day + ONE_DAY, period.last))
-    else:
-        extend_marts(warehouse, period)
-    fill_form101(warehouse, [report_date])
+    close_books(warehouse, report_date, opening_day)
     import_report(warehouse, export_report(warehouse, export_folder))
     return steps
+
+
+def close_books(warehouse: Warehouse, report_date: date, opening_day: date | None = None) -> None:
+    """Fill the marts and the report for the month before `report_date`, from the stored tables.
+
+    If the month was closed before, later days keep their turnover, while their balances and the
+    stored reports on them are computed again, so that they carry any correction.
+    """
+    days = DayRange.month_before(report_date)
+    if opening_day:
+        days = DayRange(opening_day + ONE_DAY, days.last)
+    (rebuild_marts if opening_day else extend_marts)(warehouse, days)
+    catch_up_balances(warehouse)
+    fill_form101(warehouse, {report_date, *reports_to_refresh(warehouse, days.first)})

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from tallyhouse.schemas import REPORT, REPORT_COPY
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.constraints import check_domain, enforce
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.scratch import Scratch
+from tallyhouse.schemas import REPORT, REPORT_AMOUNTS, REPORT_COPY
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.report_file import read_file, write_file
 from tallyhouse.sources.run_log import FILE_JOB
@@ -30,8 +36,24 @@ def import_report(warehouse: Warehouse, path: str) -> int:
     A file with a malformed value, over-long text or a repeated report line changes nothing.
     """
     copy = warehouse.table(REPORT_COPY)
-    with warehouse.log.run(REPORT_COPY, FILE_JOB) as run:
-        copy.overwrite(read_file(warehouse.spark, path, REPORT_COPY), check=True)
+    with warehouse.log.run(REPORT_COPY, FILE_JOB) as run, Scratch(warehouse.spark) as scratch:
+        rows = scratch.store(read_file(warehouse.spark, path, REPORT_COPY))
+        enforce(check_domain(rows, REPORT_COPY))
+        copy.overwrite(rows)
         imported = copy.read().count()
         run.succeeded(imported, f"imported from {path}")
     return imported
+
+
+def compare_with_copy(warehouse: Warehouse) -> DataFrame:
+    """Every figure of the report beside that of its copy, and whether the two differ.
+
+    A figure is null in a table that lacks its line, and null equals only null.
+    """
+    tables = {"report_value": REPORT, "copy_value": REPORT_COPY}
+    figures = union_all(
+        warehouse.read(spec).unpivot(REPORT.key, REPORT_AMOUNTS, "measure", name)
+        for name, spec in tables.items()
+    )
+    paired = figures.groupBy(*REPORT.key, "measure").agg(*(F.max(n).alias(n) for n in tables))
+    return paired.selectExpr("*", "report_value IS DISTINCT FROM copy_value AS differs")

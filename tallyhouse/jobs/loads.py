@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ from tallyhouse.schemas import QUARANTINE
 from tallyhouse.sources.dataset import TEXT_LINES
 from tallyhouse.sources.deliveries import read_deliveries
 from tallyhouse.sources.extracts import ALL_EXTRACTS, FILE_ORDER, Extract, parse, rejected, sound
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.run_log import ERROR, FILE_JOB, SUCCESS, Run
+from tallyhouse.sources.tables import Promise
 from tallyhouse.sources.warehouse import Warehouse
 
 SKIPPED = "skipped"
@@ -48,18 +51,35 @@ def load_folders(
     warehouse: Warehouse,
     folders: Sequence[str],
     extracts: Sequence[Extract] = ALL_EXTRACTS,
-    first_delivery_no: int = 1,
     count_rows: bool = False,
 ) -> list[LoadStep]:
     """Load delivery folders of extract files, in the order given.
 
-    A file that cannot be read at all is logged and raised before anything is loaded.
+    A folder keeps its delivery number for good, so loading it again replaces its own bad lines in
+    the quarantine and no others. A file that cannot be read at all is logged and raised.
     """
-    numbers = range(first_delivery_no, first_delivery_no + len(folders))
-    with Scratch(warehouse.spark) as scratch:
-        with warehouse.log.run(TEXT_LINES, FILE_JOB):
-            lines = read_deliveries(warehouse.spark, folders, scratch, extracts, first_delivery_no)
-        return load_deliveries(warehouse, lines, extracts, numbers, count_rows)
+    numbers, steps = delivery_numbers(warehouse, folders), []
+    # Deliveries that are loaded together apply by number, so an earlier one starts a new load.
+    restarts = [at for at in range(1, len(numbers)) if numbers[at] <= numbers[at - 1]]
+    for part in map(slice, [0, *restarts], [*restarts, None]):
+        with Scratch(warehouse.spark) as scratch:
+            with warehouse.log.run(TEXT_LINES, FILE_JOB):
+                read = partial(read_deliveries, warehouse.spark, folders[part], scratch)
+                lines = read(extracts, numbers[part])
+            steps += load_deliveries(warehouse, lines, extracts, numbers[part], count_rows)
+    return steps
+
+
+def delivery_numbers(warehouse: Warehouse, folders: Sequence[str]) -> list[int]:
+    """Each folder's number. A new folder gets the next free one, noted with the quarantine."""
+    quarantine = warehouse.table(QUARANTINE)
+    known = quarantine.marks()
+    paths = [Location(warehouse.spark, folder).absolute() for folder in folders]
+    next_free = 1 + max(map(int, [*known.values(), *quarantine.slices()]), default=0)
+    new = dict(zip(dict.fromkeys(path for path in paths if path not in known), count(next_free)))
+    if new:
+        quarantine.mark(new)
+    return [{**known, **new}[path] for path in paths]
 
 
 def load_table(warehouse: Warehouse, lines: DataFrame, extract: Extract) -> list[LoadStep]:
@@ -174,9 +194,9 @@ class _TableLoad:
         slices = table.slices_of(changes) if spec.slice_by else None
         merged = upsert(table.read(slices), changes, spec.key, self.extract.updated, FILE_ORDER)
         if slices is None:
-            table.overwrite(merged)
+            table.overwrite(merged, promise=Promise.DISTINCT_KEYS)
         else:
-            table.replace(merged, slices)
+            table.replace(merged, slices, promise=Promise.DISTINCT_KEYS)
 
     def _count_rows(self, changes: DataFrame) -> None:
         """Work out the table's size after each step, from the delivery that first has each key."""

@@ -7,30 +7,38 @@ it logs the error, raises it and leaves its table as it was.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import suppress
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tallyhouse.days import ONE_DAY, DayRange
 from tallyhouse.functions.accounts import RUBLE_CODES
-from tallyhouse.operators.frames import side_by_side
+from tallyhouse.jobs import progress
+from tallyhouse.jobs.progress import BalanceProgress, IncompleteMart
+from tallyhouse.operators.frames import side_by_side, union_all
 from tallyhouse.plans.balances import opening_balances, roll_forward
 from tallyhouse.plans.form101 import Marts, form101
 from tallyhouse.plans.rates import RateRule
 from tallyhouse.plans.turnover import turnover
-from tallyhouse.schemas import BALANCES, REPORT, TURNOVER
+from tallyhouse.schemas import BALANCES, MARTS, REPORT, TABLES_BY_NAME, TOTAL, TURNOVER
 from tallyhouse.sources.run_log import MART_JOB, Run
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Promise, Table
 from tallyhouse.sources.warehouse import Warehouse
 
-_OPENED_ON = "opened_on"
-_COMPLETE_THROUGH = "complete_through"
-
 
 def fill_turnover(warehouse: Warehouse, days: DayRange, rule: RateRule = RateRule.START) -> None:
-    """Compute the turnover of `days` from the stored postings."""
+    """Compute the turnover of `days` from the stored postings.
+
+    From the first of them on, balances no longer count as complete.
+    """
     mart = warehouse.table(TURNOVER)
     with warehouse.log.run(TURNOVER, MART_JOB) as run:
-        mart.replace(turnover(warehouse.ledger(), days, rule), days)
+        progress.outdate_balances(warehouse, days)
+        marks = progress.turnover_marks(warehouse, days)
+        mart.replace(turnover(warehouse.ledger(), days, rule), days, marks, Promise.DISTINCT_KEYS)
         _log_days(run, mart, days)
 
 
@@ -38,46 +46,74 @@ def seed_balances(warehouse: Warehouse, opening_day: date, rule: RateRule = Rate
     """Empty the balance mart and start it from the snapshots. Only a failure is logged."""
     with warehouse.log.run(BALANCES, MART_JOB):
         opening = opening_balances(warehouse.ledger(), opening_day, rule)
-        marks = dict.fromkeys((_OPENED_ON, _COMPLETE_THROUGH), str(opening_day))
-        warehouse.table(BALANCES).overwrite(opening, marks)
+        marks = BalanceProgress(opening_day, opening_day, opening_day).marks()
+        warehouse.table(BALANCES).overwrite(opening, marks, Promise.DISTINCT_KEYS)
+
+
+def reopen_balances(warehouse: Warehouse, opening_day: date) -> None:
+    """Like `seed_balances`, but other days keep their rows. Later ones become incomplete."""
+    with warehouse.log.run(BALANCES, MART_JOB):
+        before = progress.of_balances(warehouse)
+        furthest = max(before.furthest, opening_day) if before else opening_day
+        marks = BalanceProgress(opening_day, opening_day, furthest).marks()
+        opening = opening_balances(warehouse.ledger(), opening_day)
+        warehouse.table(BALANCES).replace(opening, [opening_day], marks, Promise.DISTINCT_KEYS)
 
 
 def fill_balances(warehouse: Warehouse, days: DayRange) -> None:
     """Roll the stored balances of the day before forward through the stored turnover of `days`.
 
+    They count as complete only if that day does, and only as far as their turnover was filled.
     Later days keep their rows, but no longer count as complete, since they build on these.
     """
     mart = warehouse.table(BALANCES)
     with warehouse.log.run(BALANCES, MART_JOB) as run:
+        marks = progress.balance_marks(warehouse, days)
         moved = warehouse.read(TURNOVER, days)
         balances = roll_forward(mart.read([days.eve]), moved, warehouse.ledger(), days)
-        complete = balances_complete_through(warehouse)
-        follows_on = complete is not None and days.eve <= complete
-        mart.replace(balances, days, {_COMPLETE_THROUGH: str(days.last)} if follows_on else None)
+        mart.replace(balances, days, marks, Promise.DISTINCT_KEYS | Promise.SIZED_PARTITIONS)
         _log_days(run, mart, days)
 
 
 def balances_complete_through(warehouse: Warehouse) -> date | None:
-    """The last day of the unbroken run of days that were filled since the mart was seeded."""
-    return _marked_day(warehouse, _COMPLETE_THROUGH)
+    """The last day up to which the balances follow from their opening and the stored turnover."""
+    balances = progress.of_balances(warehouse)
+    return balances.complete_through if balances else None
 
 
 def backfill_balances(warehouse: Warehouse, days: DayRange, step_days: int = 45) -> None:
     """Fill those of `days` that are not complete yet, publishing after every `step_days`.
 
-    After a stop, the same call goes on from the last complete day.
+    After a stop, or after turnover was filled again, the same call goes on from the last complete
+    day. It is an error if the turnover of any day to be filled is missing.
     """
-    complete = _require_complete(warehouse, days.eve)
-    if complete < days.last:
-        for step in DayRange(complete + ONE_DAY, days.last).split(step_days):
-            fill_balances(warehouse, step)
+    with warehouse.log.run(BALANCES, MART_JOB):
+        complete = progress.require_balances(warehouse, days.eve)
+        steps = []
+        if complete < days.last:
+            remaining = DayRange(complete + ONE_DAY, days.last)
+            progress.require_turnover(warehouse, remaining)
+            steps = remaining.split(step_days)
+    for step in steps:
+        fill_balances(warehouse, step)
+
+
+def catch_up_balances(warehouse: Warehouse) -> None:
+    """Fill again the days that were complete once, as far as their turnover is still there."""
+    balances = progress.of_balances(warehouse)
+    if balances and balances.complete_through < balances.furthest:
+        outdated = DayRange(balances.complete_through + ONE_DAY, balances.furthest)
+        if (last := progress.turnover_filled_through(warehouse, outdated)) >= outdated.first:
+            backfill_balances(warehouse, DayRange(outdated.first, last))
 
 
 def rebuild_marts(warehouse: Warehouse, days: DayRange) -> None:
     """Fill both marts for `days`, starting the balances afresh from the snapshots on the eve."""
+    # Done first, so that only one of the two jobs below writes to the balance mart.
+    progress.outdate_balances(warehouse, days)
     side_by_side(
         warehouse.spark,
-        [partial(fill_turnover, warehouse, days), partial(seed_balances, warehouse, days.eve)],
+        [partial(fill_turnover, warehouse, days), partial(reopen_balances, warehouse, days.eve)],
     )
     fill_balances(warehouse, days)
 
@@ -87,15 +123,47 @@ def extend_marts(warehouse: Warehouse, days: DayRange) -> None:
 
     Otherwise there is no history to build on, and they are rebuilt from the snapshots.
     """
-    opened_on = _marked_day(warehouse, _OPENED_ON)
-    if opened_on is None or opened_on >= days.eve:
+    balances = progress.of_balances(warehouse)
+    if balances is None or balances.opened_on >= days.eve:
         rebuild_marts(warehouse, days)
         return
-    _require_complete(warehouse, days.eve)
+    with warehouse.log.run(BALANCES, MART_JOB):
+        progress.require_balances(warehouse, days.eve)
     fill_turnover(warehouse, days)
     fill_balances(warehouse, days)
 
 
+def reset_mart(warehouse: Warehouse, name: str) -> None:
+    """Empty the named mart and forget which of its days were filled."""
+    spec = TABLES_BY_NAME.get(name)
+    if spec not in MARTS:
+        raise ValueError(f"{name} is not a mart")
+    with warehouse.log.run(spec, MART_JOB) as run:
+        if spec is TURNOVER:
+            progress.outdate_balances(warehouse, progress.turnover_days(warehouse))
+        warehouse.table(spec).truncate()
+        run.succeeded(0, "emptied")
+
+
+def mart_contents(warehouse: Warehouse) -> DataFrame:
+    """The rows and a ruble total of each day of both marts and of each period of the report.
+
+    An empty table has one row, without a date.
+    """
+    totals = {TURNOVER: "debet_amount_rub", BALANCES: "balance_out_rub", REPORT: "balance_out_total"}
+    parts = []
+    for spec, amount in totals.items():
+        rows = warehouse.read(spec)
+        slices = rows.groupBy([] if rows.isEmpty() else [spec.slice_by]).agg(
+            F.lit(spec.name).alias("table_name"),
+            F.max(spec.slice_by).alias("slice_date"),
+            F.count("*").alias("row_count"),
+            F.sum(amount).cast(TOTAL).alias("amount_rub"),
+        )
+        parts.append(slices.drop(spec.slice_by))
+    return union_all(parts)
+
+
 def stored_marts(warehouse: Warehouse, report_dates: Iterable[date]) -> Marts:
     """The slices of the two marts that reports on the month before each date read."""
     periods = [DayRange.month_before(day) for day in sorted(set(report_dates))]
@@ -107,29 +175,35 @@ def stored_marts(warehouse: Warehouse, report_dates: Iterable[date]) -> Marts:
 def fill_form101(
     warehouse: Warehouse, report_dates: Collection[date], ruble_codes: Sequence[str] = RUBLE_CODES
 ) -> None:
-    """Compute the report for the month before each date, from the stored marts, in one write."""
+    """Compute the report for the month before each date, from the stored marts, in one write.
+
+    It is an error if either mart is not complete for any of these months.
+    """
     if not report_dates:
         return
     report = warehouse.table(REPORT)
     with warehouse.log.run(REPORT, MART_JOB) as run:
         marts = stored_marts(warehouse, report_dates)
-        report.replace(form101(marts, warehouse.ledger(), ruble_codes), marts.period_ends)
+        for period in marts.periods:
+            progress.require_marts(warehouse, period)
+        lines = form101(marts, warehouse.ledger(), ruble_codes)
+        report.replace(lines, marts.period_ends, promise=Promise.DISTINCT_KEYS)
         for last_day, stored in report.row_counts(marts.period_ends).items():
             run.succeeded(stored, f"filled the month before {last_day + ONE_DAY}")
 
 
-def _marked_day(warehouse: Warehouse, mark: str) -> date | None:
-    day = warehouse.table(BALANCES).marks().get(mark)
-    return date.fromisoformat(day) if day else None
-
+def reports_to_refresh(warehouse: Warehouse, changed_from: date) -> list[date]:
+    """The dates of the stored reports that build on days from `changed_from` on.
 
-def _require_complete(warehouse: Warehouse, day: date) -> date:
-    """The last complete day. It is an error, and logged as one, if that is before `day`."""
-    with warehouse.log.run(BALANCES, MART_JOB):
-        complete = balances_complete_through(warehouse)
-        if complete is None or complete < day:
-            raise ValueError(f"the balances of {day} are not complete; seed or fill them")
-    return complete
+    One whose marts are no longer complete cannot be refreshed. It is left out and logged as an error.
+    """
+    ends = map(date.fromisoformat, warehouse.table(REPORT).slices())
+    report_dates = []
+    for report_date in (end + ONE_DAY for end in ends if end >= changed_from):
+        with suppress(IncompleteMart), warehouse.log.run(REPORT, MART_JOB):
+            progress.require_marts(warehouse, DayRange.month_before(report_date))
+            report_dates.append(report_date)
+    return report_dates
 
 
 def _log_days(run: Run, mart: Table, days: DayRange) -> None:

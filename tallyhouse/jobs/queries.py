@@ -17,13 +17,15 @@ from tallyhouse.days import DayRange
 from tallyhouse.defaults import (
     FIRST_BUSINESS_DAY,
     JANUARY,
+    MONTHLY_REPORT_DATES,
     OPENING_DAY,
     QUARTER,
     QUARTER_REPORT_DATES,
     REPORT_DATE,
 )
-from tallyhouse.jobs import exchange, loads, marts, restatement
-from tallyhouse.jobs.close import close_month
+from tallyhouse.jobs import exchange, inserts, loads, marts, restatement
+from tallyhouse.jobs.close import close_books, close_month
+from tallyhouse.operators.frames import union_all
 from tallyhouse.sources import extracts
 from tallyhouse.sources.dataset import FORMER_RUN_LOG, RUN_LOG, read_table, waiting_lines
 from tallyhouse.sources.report_file import read_records
@@ -84,6 +86,12 @@ def extract_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return quarantined.drop("line_bytes")
 
 
+def constrained_insert(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each waiting extract when it is inserted outright, with nothing updated."""
+    warehouse = Warehouse.over_dataset(spark, folder)
+    return inserts.insert_extracts(warehouse, waiting_lines(spark, folder))
+
+
 def turnover_day(spark: SparkSession, folder: str) -> DataFrame:
     """The turnover mart filled for the year's first business day."""
     return _with_turnover(spark, folder, DayRange.single(FIRST_BUSINESS_DAY)).read(schemas.TURNOVER)
@@ -135,6 +143,26 @@ def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(schemas.REPORT_COPY)
 
 
+def closed_month_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarter's monthly reports, after January's postings were replaced once all were closed."""
+    warehouse = Warehouse.over_dataset(spark, folder)
+    for report_date in MONTHLY_REPORT_DATES:
+        close_books(warehouse, report_date)
+    return restatement.correct_month(warehouse, load_postings(spark, folder), REPORT_DATE)
+
+
+def mart_reset(spark: SparkSession, folder: str) -> DataFrame:
+    """What the marts hold when filled for the quarter, emptied, and rebuilt for January alone."""
+    warehouse = with_marts(spark, folder, QUARTER, QUARTER_REPORT_DATES)
+    stages = {"filled": marts.mart_contents(warehouse)}
+    for spec in (schemas.REPORT, schemas.BALANCES, schemas.TURNOVER):
+        marts.reset_mart(warehouse, spec.name)
+    stages["emptied"] = marts.mart_contents(warehouse)
+    close_books(warehouse, REPORT_DATE)
+    stages["rebuilt"] = marts.mart_contents(warehouse)
+    return union_all(rows.selectExpr(f"'{stage}' AS stage", "*") for stage, rows in stages.items())
+
+
 def turnover_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of January's turnover that change when the postings are delivered again."""
     warehouse = _with_turnover(spark, folder, JANUARY)

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.days import DayRange
+from tallyhouse.jobs import progress
+from tallyhouse.jobs.close import close_books
 from tallyhouse.jobs.loads import load_deliveries, load_table
-from tallyhouse.jobs.marts import fill_balances, fill_turnover
+from tallyhouse.jobs.marts import catch_up_balances, fill_turnover
 from tallyhouse.plans.form101 import REPORT_LINE, Marts, form101
-from tallyhouse.schemas import ACCOUNTS, BALANCES, POSTINGS, REPORT_AMOUNTS, TOTAL, TURNOVER
+from tallyhouse.schemas import ACCOUNTS, BALANCES, POSTINGS, REPORT, REPORT_AMOUNTS, TOTAL, TURNOVER
 from tallyhouse.sources import extracts
+from tallyhouse.sources.run_log import FILE_JOB, MART_JOB
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -40,11 +43,16 @@ def restate_turnover(warehouse: Warehouse, lines: DataFrame, days: DayRange) ->
 
 def restate_balances(warehouse: Warehouse, lines: DataFrame, days: DayRange) -> DataFrame:
     """Restate turnover, refill balances from the first day it changed, and sum up per account."""
+    with warehouse.log.run(BALANCES, MART_JOB):
+        progress.require_marts(warehouse, days)
+    before = progress.of_balances(warehouse)
     first_change = restate_turnover(warehouse, lines, days).agg(F.min("on_date")).first()[0]
     affected = DayRange(first_change, days.last) if first_change else []
     old = warehouse.read(BALANCES, affected).drop("balance_out_rub")
-    if affected:
-        fill_balances(warehouse, affected)
+    # Up to the first change the turnover came out the same, so those balances still hold.
+    still_good = before._replace(complete_through=affected.eve) if affected else before
+    warehouse.table(BALANCES).mark(still_good.marks())
+    catch_up_balances(warehouse)
     new = warehouse.read(BALANCES, affected).drop("balance_out_rub")
     largest_change = F.max(F.abs(F.col("new.balance_out") - F.col("old.balance_out")))
     return (
@@ -84,6 +92,23 @@ def restate_form101(warehouse: Warehouse, lines: DataFrame, report_date: date) -
     )
 
 
+def correct_month(warehouse: Warehouse, postings: DataFrame, report_date: date) -> DataFrame:
+    """Replace a closed month's postings by its rows of `postings`, and close it again.
+
+    The result is the whole report table, with `restated` true where any amount of a line moved.
+    """
+    month, table = DayRange.month_before(report_date), warehouse.table(POSTINGS)
+    amounts = F.struct(*REPORT_AMOUNTS)
+    old = warehouse.read(REPORT).select(*REPORT.key, amounts.alias("old"))
+    with warehouse.log.run(POSTINGS, FILE_JOB) as run:
+        progress.outdate_turnover(warehouse, month)
+        table.replace(postings.where(month.holds("oper_date")), month)
+        run.succeeded(table.read(month).count(), f"replaced the month before {report_date}")
+    close_books(warehouse, report_date)
+    compared = warehouse.read(REPORT).join(old, list(REPORT.key), "left")
+    return compared.select(*REPORT.columns, (~amounts.eqNullSafe(F.col("old"))).alias("restated"))
+
+
 def load_accounts_with_trail(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Load the account extracts and list their net effect, one row per changed value."""
     old = warehouse.read(ACCOUNTS)

@@ -4,7 +4,7 @@ from tallyhouse import schemas
 from tallyhouse.plans.sql import calendar, marts, opening, report, rubles, turnover
 from tallyhouse.sources import extracts
 from tallyhouse.sources.extracts import ALL_EXTRACTS, Extract
-from tallyhouse.sources.sql import REJECTS, sound_lines
+from tallyhouse.sources.sql import REJECTS, RULES, columns_that_are, sound_lines
 
 # One row per delivery and table: whether the extract is sound, and its status in a whole load.
 _STEPS = f"""{REJECTS},
@@ -13,7 +13,7 @@ checked AS (
         SELECT (delivery_no, extract_name) FROM lines
         EXCEPT SELECT (delivery_no, extract_name) FROM rejects) AS is_sound
     FROM (SELECT delivery_no FROM extract_lines UNION SELECT delivery_no FROM refdata_lines),
-         (VALUES {", ".join(f"({n}, '{e.name}')" for n, e in enumerate(ALL_EXTRACTS))})
+         (VALUES {", ".join(f"({n}, '{name}')" for n, name in enumerate(RULES))})
              AS kinds(place, extract_name)),
 steps AS (
     SELECT *, CASE WHEN place > min(place) FILTER (NOT is_sound) OVER (PARTITION BY delivery_no)
@@ -28,19 +28,20 @@ def _applied(extract: Extract, accepted: str) -> str:
 def _loaded(extract: Extract, accepted: str = "is_sound") -> str:
     """A table after the extracts whose steps meet `accepted` are applied."""
     spec = extract.table
-    if not spec.key:
+    key, updated = (columns_that_are(flag, spec.name) for flag in ("key", "updated"))
+    if not key:
         last = f"""(SELECT max(delivery_no) FROM steps
             WHERE extract_name = '{spec.name}' AND {accepted})"""
         return f"""SELECT {", ".join(spec.columns)} FROM {sound_lines(extract)}
             WHERE delivery_no = {last} UNION ALL SELECT * FROM {spec.name} WHERE {last} IS NULL"""
     order = "ORDER BY delivery_no NULLS FIRST, file_no, line_no"
     columns = ", ".join(
-        f"{'last' if name in extract.updated else 'first'}(h.{name} {order}) AS {name}"
+        f"{'last' if name in updated else 'first'}(h.{name} {order}) AS {name}"
         for name in spec.columns
     )
     return f"""SELECT {columns}
         FROM (FROM {spec.name} UNION ALL BY NAME FROM {_applied(extract, accepted)}) h
-        GROUP BY {", ".join(f"h.{name}" for name in spec.key)}"""
+        GROUP BY {", ".join(f"h.{name}" for name in key)}"""
 
 
 def _new_ledger(loaded: tuple[Extract, ...], accepted: str) -> str:
@@ -54,7 +55,7 @@ def _new_ledger(loaded: tuple[Extract, ...], accepted: str) -> str:
 
 def _table_rows(extract: Extract) -> str:
     """A table's size after each delivery's step."""
-    name, key = extract.name, ", ".join(extract.table.key)
+    name, key = extract.name, ", ".join(columns_that_are("key", extract.name))
     if key:
         size = f"""(SELECT count(DISTINCT ({key})) FROM (
             FROM {name} UNION ALL BY NAME FROM {_applied(extract, "status = 'success'")}) h
@@ -67,6 +68,41 @@ def _table_rows(extract: Extract) -> str:
         {size} AS table_rows FROM counted s WHERE extract_name = '{name}'"""
 
 
+def _inserted_batches(extract: Extract) -> str:
+    """A key that is not stored goes in with the first delivery that has it exactly once."""
+    name, key = extract.name, ", ".join(columns_that_are("key", extract.name))
+    return f"""(WITH offered AS (
+            SELECT delivery_no, {key}, count(*) AS copies FROM {sound_lines(extract)} GROUP BY ALL),
+        judged AS (
+            SELECT delivery_no, copies, CASE
+                WHEN ({key}) IN (SELECT ({key}) FROM {name}) OR delivery_no >
+                    min(delivery_no) FILTER (copies = 1) OVER (PARTITION BY {key}) THEN 'stored'
+                WHEN copies > 1 THEN 'repeated' ELSE 'new' END AS fate FROM offered
+            UNION ALL SELECT delivery_no, 1, 'null' FROM rejects
+            WHERE extract_name = '{name}' AND reason = 'missing')
+        SELECT delivery_no, '{name}' AS table_name, sum(copies)::BIGINT AS offered_rows,
+               sum(if(fate = 'null', copies, 0))::BIGINT AS null_rows,
+               sum(if(fate = 'stored', copies, 0))::BIGINT AS stored_key_rows,
+               sum(if(fate = 'repeated', copies, 0))::BIGINT AS repeated_key_rows,
+               count(*) FILTER (fate = 'new') AS new_rows, (SELECT count(*) FROM {name}) AS given
+        FROM judged GROUP BY delivery_no)"""
+
+
+def _mart_contents(stage: str, last: str) -> str:
+    amounts = {
+        "dm_account_turnover_f": "on_date, debet_amount_rub FROM turnover",
+        "dm_account_balance_f": "on_date, balance_out_rub FROM balances",
+        "dm_f101_round_f": "to_date, balance_out_total FROM report",
+    }
+    return " UNION ALL ".join(
+        f"""SELECT '{stage}' AS stage, '{name}' AS table_name, slice_date, count(*) AS row_count,
+                   sum(amount)::DECIMAL(38, 8) AS amount_rub
+            FROM (SELECT {rows}) AS t(slice_date, amount) WHERE slice_date <= '{last}'
+            GROUP BY ROLLUP (slice_date) HAVING slice_date IS NOT NULL OR count(*) = 0"""
+        for name, rows in amounts.items()
+    )
+
+
 def _cell(field: schemas.Field) -> str:
     name = field.name
     if field.type != "string":
@@ -107,6 +143,18 @@ counted AS (
 
 EXTRACT_REJECTS = f"WITH {REJECTS} SELECT * FROM rejects"
 
+_KEYED = [extract for extract in ALL_EXTRACTS if columns_that_are("key", extract.name)]
+
+CONSTRAINED_INSERT = f"""WITH {REJECTS},
+batches AS ({" UNION ALL ".join(map(_inserted_batches, _KEYED))}),
+grown AS (
+    SELECT *, (given + sum(new_rows) OVER (PARTITION BY table_name ORDER BY delivery_no))::BIGINT
+        AS table_rows FROM batches)
+SELECT * EXCLUDE (new_rows, given, table_rows),
+       if(new_rows = offered_rows, 'accepted', 'refused') AS status,
+       table_rows - if(new_rows = offered_rows, 0, new_rows) AS rows_after_offer, table_rows
+FROM grown"""
+
 TURNOVER_RANGE = f"WITH {turnover('2018-01-31')} SELECT * EXCLUDE (currency_rk) FROM turnover"
 TURNOVER_DAY = f"{TURNOVER_RANGE} WHERE on_date = '2018-01-09'"
 
@@ -127,6 +175,21 @@ SELECT concat_ws(';', {", ".join(map(_cell, schemas.REPORT.fields))}), false FRO
 
 MONTH_END_CLOSE = f"WITH RECURSIVE {_AFTER_ALL_LOADS} SELECT * FROM new_report"
 
+CLOSED_MONTH_CORRECTION = f"""WITH RECURSIVE {_QUARTER}, {_STEPS},
+{", ".join(f"new_{extract.name} AS (FROM {extract.name})" for extract in _KEYED)},
+new_ft_posting_f AS (
+    FROM ft_posting_f WHERE date_trunc('month', oper_date) <> '2018-01-01'
+    UNION ALL
+    FROM ({_loaded(extracts.POSTINGS)}) WHERE date_trunc('month', oper_date) = '2018-01-01'),
+{marts("2018-03-31", "new_")}, {report("2018-02-01", "2018-03-01", "2018-04-01", schema="new_")}
+SELECT n.*, n IS DISTINCT FROM o AS restated
+FROM new_report n JOIN report o USING (to_date, ledger_account, characteristic)"""
+
+MART_RESET = f"""WITH RECURSIVE {_QUARTER}
+{_mart_contents("filled", "2018-03-31")}
+UNION ALL {_mart_contents("emptied", "0001-01-01")}
+UNION ALL {_mart_contents("rebuilt", "2018-01-31")}"""
+
 TURNOVER_RESTATEMENT = f"""WITH RECURSIVE {turnover("2018-01-31")}, {_AFTER_POSTING_LOAD}
 SELECT on_date, account_rk,
        CASE WHEN o.on_date IS NULL THEN 'added' WHEN n.on_date IS NULL THEN 'removed'

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ _FINDINGS = "table_name string, rule string, columns string, rows_checked bigint
 class ConstraintError(ValueError):
     """Rows break a rule of the table they are meant for."""
 
+    def __init__(self, table_name: str, violations: Mapping[str, int]) -> None:
+        details = (f"{rule}: {rows} rows" for rule, rows in violations.items())
+        super().__init__(f"rows for {table_name} break its rules: {'; '.join(details)}")
+
 
 def check_unique_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Count the rows that repeat the key of another row."""
@@ -42,13 +48,11 @@ def check_domain(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return _findings(rows, spec, "domain", misfits)
 
 
-def enforce(rows: DataFrame, spec: TableSpec) -> None:
-    """Raise `ConstraintError`, naming every broken rule, unless `rows` keeps them all."""
-    checks = (check_unique_key, check_not_null, check_domain)
-    broken = union_all(check(rows, spec) for check in checks).where("violations > 0").collect()
-    if broken:
-        details = "; ".join(f"{b.rule} on {b.columns}: {b.violations} rows" for b in broken)
-        raise ConstraintError(f"rows for {spec.full_name} break its rules: {details}")
+def enforce(*findings: DataFrame) -> None:
+    """Raise `ConstraintError`, naming every broken rule, unless the checks found nothing."""
+    if broken := union_all(findings).where("violations > 0").collect():
+        violations = {f"{b.rule} on {b.columns}": b.violations for b in broken}
+        raise ConstraintError(broken[0].table_name, violations)
 
 
 def _findings(

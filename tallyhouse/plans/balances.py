@@ -35,9 +35,28 @@ def opening_balances(ledger: Ledger, day: date, rule: RateRule = RateRule.START)
 def roll_forward(
     previous: DataFrame, turnover: DataFrame, ledger: Ledger, days: DayRange
 ) -> DataFrame:
-    """The mart's rows for `days`, given those of the day before and the turnover mart's."""
-    spans = balance_spans(previous, turnover, ledger.accounts, days)
-    return daily_balances(spans, ledger.rates, days).select(*BALANCES.columns)
+    """The mart's rows for `days`, given those of the day before and the turnover mart's.
+
+    They come partitioned for writing. Spans are cut into weeks and dealt out by week before their
+    days are spelled out, so a task writes a few large files and no daily row is ever shuffled.
+    """
+    first_week, last_week = (
+        f"int(datediff({end}, DATE '{days.first}') div 7)" for end in ("span_from", "span_to")
+    )
+    weekly = (
+        balance_spans(previous, turnover, ledger.accounts, days)
+        .selectExpr("*", f"explode(sequence({first_week}, {last_week})) AS week")
+        .selectExpr(
+            "account_rk",
+            "currency_rk",
+            "balance_out",
+            "week",
+            f"greatest(span_from, DATE '{days.first}' + 7 * week) AS span_from",
+            f"least(span_to, DATE '{days.first}' + 7 * week + 6) AS span_to",
+        )
+        .hint("rebalance", "week")
+    )
+    return daily_balances(weekly, ledger.rates, days).select(*BALANCES.columns)
 
 
 def spans_from_postings(ledger: Ledger, days: DayRange, *attributes: str) -> DataFrame:
@@ -116,6 +135,12 @@ def daily_balances(spans: DataFrame, rates: Versions, days: DayRange) -> DataFra
     return _in_rubles(rows, rates, RateRule.INTERVAL)
 
 
+def balances_on(spans: DataFrame, rates: Versions, days: Sequence[date]) -> DataFrame:
+    """`daily_balances` for a few single days."""
+    rows = spans.withColumn("on_date", F.explode(F.lit(list(days))))
+    return _in_rubles(rows.where("on_date BETWEEN span_from AND span_to"), rates, RateRule.INTERVAL)
+
+
 def _in_rubles(balances: DataFrame, rates: Versions, rule: RateRule) -> DataFrame:
     rated = with_rate(balances, rates, rule)
     return rated.withColumn("balance_out_rub", to_rubles("balance_out", "rate"))

@@ -13,7 +13,7 @@ from tallyhouse.days import DayRange
 from tallyhouse.functions.accounts import RUBLE_CODES, is_ruble, ledger_key, ledger_prefix
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.balances import balance_spans, daily_balances, opening_balances
+from tallyhouse.plans.balances import balance_spans, balances_on, opening_balances
 from tallyhouse.plans.turnover import turnover
 from tallyhouse.schemas import BALANCES, MONEY, REPORT, REPORT_AMOUNTS, REPORT_MEASURES
 from tallyhouse.sources.ledger import Ledger
@@ -36,15 +36,15 @@ class Marts(NamedTuple):
         return [period.last for period in self.periods]
 
     @classmethod
-    def derived(cls, ledger: Ledger, report_date: date) -> Marts:
-        """The month before `report_date`, computed on the fly from the snapshots on its eve."""
-        period = DayRange.month_before(report_date)
-        moved = turnover(ledger, period)
-        opening = opening_balances(ledger, period.eve)
-        spans = balance_spans(ledger.snapshots.nearest(period.eve), moved, ledger.accounts, period)
-        closing = daily_balances(spans, ledger.rates, DayRange.single(period.last))
-        balances = union_all(rows.select(*BALANCES.columns) for rows in (opening, closing))
-        return cls([period], moved, balances)
+    def derived(cls, ledger: Ledger, *report_dates: date) -> Marts:
+        """The month before each date, computed on the fly from the snapshots on the first eve."""
+        periods = [DayRange.month_before(day) for day in sorted(set(report_dates))]
+        days = DayRange(periods[0].first, periods[-1].last)
+        moved = turnover(ledger, days)
+        spans = balance_spans(ledger.snapshots.nearest(days.eve), moved, ledger.accounts, days)
+        ends = {day for period in periods for day in (period.eve, period.last)} - {days.eve}
+        parts = opening_balances(ledger, days.eve), balances_on(spans, ledger.rates, sorted(ends))
+        return cls(periods, moved, union_all(rows.select(*BALANCES.columns) for rows in parts))
 
 
 def form101(

@@ -215,7 +215,6 @@ LOG = TableSpec(
     "logs",
     "logs",
     (*_RUN_FIELDS, Field("message", "string"), text("table_name", 50), text("method", 50)),
-    key=("log_id",),
 )
 
 FORMER_LOG = replace(LOG, fields=(*_RUN_FIELDS, Field("error_message", "string")))
@@ -228,6 +227,17 @@ LINE_ORIGIN = (
     required("line_no", "bigint"),
 )
 
+REFUSED_ROWS = TableSpec(
+    "quarantine",
+    "refused_rows",
+    (
+        required("table_name", "string"),
+        required("refused_at", "timestamp_ntz"),
+        required("rule", "string"),
+        required("row_json", "string"),
+    ),
+)
+
 QUARANTINE = TableSpec(
     "quarantine",
     "rejected_lines",
@@ -237,4 +247,6 @@ QUARANTINE = TableSpec(
 )
 
 DETAIL_TABLES = (SNAPSHOTS, POSTINGS, ACCOUNTS, CURRENCIES, RATES, CHART)
-WAREHOUSE_TABLES = (*DETAIL_TABLES, LOG, TURNOVER, BALANCES, REPORT, REPORT_COPY)
+MARTS = (TURNOVER, BALANCES, REPORT, REPORT_COPY)
+WAREHOUSE_TABLES = (*DETAIL_TABLES, LOG, *MARTS)
+TABLES_BY_NAME = {spec.name: spec for spec in (*WAREHOUSE_TABLES, QUARANTINE, REFUSED_ROWS)}

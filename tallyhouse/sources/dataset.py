@@ -10,9 +10,12 @@ import posixpath
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.operators.frames import union_all
 from tallyhouse.schemas import LINE_ORIGIN, TableSpec, required
+from tallyhouse.sources.files import Location
 
 TEXT_LINES = TableSpec("inbox", "extract_lines", (*LINE_ORIGIN, required("line_text", "string")))
 BYTE_LINES = TableSpec("inbox", "refdata_lines", (*LINE_ORIGIN, required("line_bytes", "binary")))
@@ -36,10 +39,12 @@ def stream_table(
     spark: SparkSession, folder: str, spec: TableSpec, batch_bytes: int = 2**36
 ) -> DataFrame:
     """A table as a stream of its files, in batches of about `batch_bytes` at most."""
-    # A stream must be given a folder or a pattern, and the table may be a single file.
-    pattern = posixpath.join(str(folder), f"{spec.name}.{{parquet}}")
+    path = table_path(folder, spec)
+    if not Location(spark, path).is_folder():
+        # A stream must be given a folder or a pattern, so a single file is named by a pattern.
+        path = posixpath.join(str(folder), f"{spec.name}.{{parquet}}")
     reader = spark.readStream.schema(spec.ddl).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    return reader.parquet(path).select(spec.columns)
 
 
 def as_raw_lines(text_lines: DataFrame) -> DataFrame:
@@ -48,9 +53,16 @@ def as_raw_lines(text_lines: DataFrame) -> DataFrame:
 
 
 def waiting_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all waiting deliveries, leaving out any that lie in the wrong table."""
+    """The lines of all waiting deliveries.
+
+    Those that lie in the wrong table get the extract name `misplaced`. No load takes them, but
+    their delivery is not overlooked.
+    """
     large = as_raw_lines(read_table(spark, folder, TEXT_LINES))
     small = read_table(spark, folder, BYTE_LINES)
-    return large.where(f"extract_name NOT IN {_SENT_AS_BYTES}").unionByName(
-        small.where(f"extract_name NOT IN {_SENT_AS_TEXT}")
-    )
+    parts = []
+    for lines, foreign in ((large, _SENT_AS_BYTES), (small, _SENT_AS_TEXT)):
+        is_misplaced = F.col("extract_name").isin(*foreign)
+        renamed = lines.where(is_misplaced).withColumn("extract_name", F.lit("misplaced"))
+        parts += [lines.where(~is_misplaced), renamed]
+    return union_all(parts)

@@ -7,6 +7,7 @@ folder `<table>` or `extract_name=<table>` of files, which count in name order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,15 +28,15 @@ def read_deliveries(
     folders: Sequence[str],
     scratch: Scratch,
     extracts: Sequence[Extract] = ALL_EXTRACTS,
-    first_delivery_no: int = 1,
+    numbers: Sequence[int] | None = None,
 ) -> DataFrame:
-    """The lines of the given delivery folders, which are numbered in the order given.
+    """The lines of the given delivery folders, under their `numbers` or counted from 1.
 
     The lines are copied to `scratch`, so a file that changes later cannot affect a running load.
     """
     scans = [
         _scan(source, delivery_no, extract)
-        for delivery_no, folder in enumerate(folders, first_delivery_no)
+        for delivery_no, folder in zip(numbers or count(1), folders)
         for extract in extracts
         for source in Location(spark, folder).glob(_NAMES % extract.name)
     ]

@@ -33,6 +33,15 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_folder(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.isDirectory(path)
+
+    def absolute(self) -> str:
+        """One spelling for all ways of writing this path."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def glob(self, pattern: str) -> list[Location]:
         """The matching children, in name order."""
         return [self._child(status) for status in self._matches(pattern)]

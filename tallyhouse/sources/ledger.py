@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.versions import Versions
 from tallyhouse.schemas import TableSpec
 from tallyhouse.sources.dataset import read_table
@@ -29,6 +30,19 @@ class Ledger:
         """The tables stored as `<folder>/<table>.parquet`."""
         return cls(lambda spec: read_table(spark, folder, spec))
 
+    def for_accounts(self, accounts: DataFrame) -> Ledger:
+        """With only the snapshots and account versions of the distinct keys in `account_rk`.
+
+        A few keys are broadcast, so the other accounts' rows are never shuffled or sorted.
+        """
+
+        def read(spec: TableSpec) -> DataFrame:
+            rows = self.read(spec)
+            is_per_account = "account_rk" in spec.key
+            return lookup(rows, accounts, ["account_rk"], "left_semi") if is_per_account else rows
+
+        return Ledger(read)
+
     @cached_property
     def postings(self) -> DataFrame:
         return self.read(schemas.POSTINGS)

@@ -1,6 +1,7 @@
 """A table as one `;`-separated UTF-8 file that reads back without loss.
 
-Null is an empty field and empty text is `""`. Amounts are plain decimals with all their places.
+Null is an empty field and empty text is `""`. Amounts are written as plain decimals with all their
+places. They are also read with an exponent, such as `0E-8`, as other tools write them.
 """
 
 from __future__ import annotations
@@ -75,4 +76,5 @@ def _cell(field: Field) -> str:
 def _strictly_typed(field: Field) -> str:
     name = field.name
     complaint = f"raise_error(concat('{name} is not a valid {field.type}: ', {name}))"
-    return f"if({name} IS NULL, NULL, coalesce({typed(name, field.type)}, {complaint}))"
+    value = typed(name, field.type, exponents=True)
+    return f"if({name} IS NULL, NULL, coalesce({value}, {complaint}))"

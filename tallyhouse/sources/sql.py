@@ -1,21 +1,89 @@
 """The rules for reading extracts in plain DuckDB SQL, which the tests hold the loads to.
 
-Unlike the Spark plan, it checks one cell at a time and then pivots the cells back into rows.
+Unlike the Spark plan, it checks one cell at a time and then pivots the cells back into rows. The
+rules are written out here a second time on purpose: a test could not catch a mistake in them if it
+took them from the code that it tests.
 """
 
-from tallyhouse.sources.extracts import ALL_EXTRACTS, Extract
+from tallyhouse.sources.extracts import Extract
 
 _FIELD = """("([^"]|"")*"|[^;"][^;]*|)"""
-_STRPTIME = {"d.M.yyyy": "%d.%m.%Y", "d-M-yyyy": "%d-%m-%Y", "yyyy-M-d": "%Y-%m-%d"}
 _UPPER_HALF = [bytes([byte]).decode("cp1252", "ignore") for byte in range(0x80, 0xA0)]
+_ISO_DATE = "%Y-%m-%d"
+_OTHER_DATES = {"ft_balance_f": "%d.%m.%Y", "ft_posting_f": "%d-%m-%Y"}
+
+# The columns of each extract: a type or the most characters, then any of `key`, `required`,
+# `updated` (for a known key) and `repaired` (cut or emptied instead of being rejected).
+RULES = {
+    "ft_balance_f": {
+        "on_date": "date key required",
+        "account_rk": "bigint key required",
+        "currency_rk": "bigint",
+        "balance_out": "decimal(23,8) updated",
+    },
+    "ft_posting_f": {
+        "oper_date": "date required",
+        "credit_account_rk": "bigint required",
+        "debet_account_rk": "bigint required",
+        "credit_amount": "decimal(23,8)",
+        "debet_amount": "decimal(23,8)",
+    },
+    "md_account_d": {
+        "data_actual_date": "date key required",
+        "data_actual_end_date": "date required",
+        "account_rk": "bigint key required",
+        "account_number": "20 required updated",
+        "char_type": "1 required updated",
+        "currency_rk": "bigint required updated",
+        "currency_code": "3 required updated",
+    },
+    "md_currency_d": {
+        "currency_rk": "bigint key required",
+        "data_actual_date": "date key required",
+        "data_actual_end_date": "date",
+        "currency_code": "3 updated repaired",
+        "code_iso_char": "3 updated repaired",
+    },
+    "md_exchange_rate_d": {
+        "data_actual_date": "date key required",
+        "data_actual_end_date": "date",
+        "currency_rk": "bigint key required",
+        "reduced_cource": "decimal(14,8) updated",
+        "code_iso_num": "3 updated",
+    },
+    "md_ledger_account_s": {
+        "chapter": "1 updated",
+        "chapter_name": "16 updated",
+        "section_number": "int updated",
+        "section_name": "22 updated",
+        "subsection_name": "21 updated",
+        "ledger1_account": "int updated",
+        "ledger1_account_name": "47 updated",
+        "ledger_account": "bigint key required",
+        "ledger_account_name": "153 updated",
+        "characteristic": "1 updated",
+        "start_date": "date key required",
+        "end_date": "date updated repaired",
+    },
+}
+
+
+def columns_that_are(flag: str, table: str) -> list[str]:
+    return [name for name, rule in RULES[table].items() if flag in rule.split()]
+
+
+def _type_and_length(rule: str) -> tuple[str, str]:
+    kind = rule.split()[0]
+    return ("string", kind) if kind.isdigit() else (kind, "NULL")
 
 
 def _column_rules() -> str:
     rules = (
-        f"('{e.name}', '{f.name}', '{f.type}', {f.required}, {f.max_length or 'NULL'},"
-        f" '{_STRPTIME[e.date_format]}', {f.name in e.truncated + e.lenient})"
-        for e in ALL_EXTRACTS
-        for f in e.fields
+        f"('{table}', '{name}', '{type_}', {'required' in rule}, {max_length},"
+        f" '{_OTHER_DATES.get(table, _ISO_DATE)}', {'repaired' in rule})"
+        for table, columns in RULES.items()
+        for name, rule in columns.items()
+        for type_, max_length in [_type_and_length(rule)]
     )
     return ", ".join(rules)
 
@@ -51,7 +119,7 @@ cells AS (
         WHEN type = 'date' THEN CASE WHEN NOT contains(sent, '0000') AND regexp_full_match(sent,
             regexp_replace(replace(replace(format, '.', '[.]'), '%Y', '[0-9]{{4}}'),
                            '%[dm]', '[0-9][0-9]?', 'g'))
-            THEN try_strptime(sent, {list(_STRPTIME.values())})::DATE::VARCHAR END
+            THEN try_strptime(sent, {[_ISO_DATE, *_OTHER_DATES.values()]})::DATE::VARCHAR END
         WHEN NOT regexp_full_match(sent, if(type LIKE '%int', '-?[0-9]+', '-?[0-9]+([.][0-9]+)?'))
             THEN NULL
         WHEN type = 'int' THEN try_cast(sent AS INT)::VARCHAR
@@ -75,8 +143,8 @@ rejects AS (
 def sound_lines(extract: Extract) -> str:
     """A subquery for the typed sound lines of one kind of extract, on top of `REJECTS`."""
     columns = ", ".join(
-        f"(any_value(value) FILTER (name = '{f.name}'))::{f.type} AS {f.name}"
-        for f in extract.fields
+        f"(any_value(value) FILTER (name = '{name}'))::{_type_and_length(rule)[0]} AS {name}"
+        for name, rule in RULES[extract.name].items()
     )
     return f"""(SELECT delivery_no, extract_name, file_no, line_no, {columns}
         FROM cells ANTI JOIN rejects USING (delivery_no, extract_name, file_no, line_no)

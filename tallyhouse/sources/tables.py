@@ -8,7 +8,7 @@ file then says which folders make up the table:
     <root>/<layer>/<table>/versions/0000000007.json
 
 Published files never change, so a DataFrame keeps showing the table as it was when it was read.
-A table takes one writer at a time, apart from appends.
+A table takes one writer at a time, apart from appends that cannot share a key.
 """
 
 from __future__ import annotations
@@ -16,11 +16,18 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from enum import Flag, auto
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.constraints import enforce
+from tallyhouse.operators.constraints import (
+    ConstraintError,
+    check_not_null,
+    check_unique_key,
+    enforce,
+)
 from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.schemas import TableSpec
 from tallyhouse.sources.files import Location, OwnFolder
@@ -29,7 +36,17 @@ Marks = Mapping[str, str | int]
 
 # The one slice of a table that has no slice column.
 _WHOLE = ""
-_PUBLISH_ATTEMPTS = 5
+_PUBLISH_ATTEMPTS = 20
+# Later versions go into subfolders of this many, so finding the last never lists them all.
+_VERSIONS_PER_FOLDER = 1000
+
+
+class Promise(Flag):
+    """What a job's plan already ensures, which spares its write the work."""
+
+    NOTHING = 0
+    DISTINCT_KEYS = auto()
+    SIZED_PARTITIONS = auto()
 
 
 class LayoutError(RuntimeError):
@@ -53,6 +70,9 @@ class Table:
 
     A write may carry `marks`: notes of progress, such as the last complete day or micro-batch,
     that are published in the same step as the rows.
+
+    Any write that would repeat a key or leave a required column null raises `ConstraintError` and
+    changes nothing.
     """
 
     def __init__(self, root: Location, spec: TableSpec) -> None:
@@ -67,6 +87,10 @@ class Table:
     def marks(self) -> Marks:
         return self._current().marks
 
+    def mark(self, marks: Marks) -> None:
+        """Publish marks without changing any row."""
+        self._publish(lambda version: None, marks)
+
     def read(self, slices: Iterable[object] | None = None) -> DataFrame:
         """The table, or only the given slices, whose folders are then the only ones listed."""
         version = self._current()
@@ -101,6 +125,16 @@ class Table:
         """The slices that `rows` fall into: days or deliveries, so always a short list."""
         return [value for (value,) in rows.select(self.spec.slice_by).distinct().collect()]
 
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's columns and types. Columns bind by name, and absent ones are null."""
+        given = set(rows.columns)
+        return rows.selectExpr(
+            *(
+                f"CAST({f.name if f.name in given else 'NULL'} AS {f.type}) AS {f.name}"
+                for f in self.spec.fields
+            )
+        )
+
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or holding `rows`, unless it exists."""
         if self.exists():
@@ -110,29 +144,38 @@ class Table:
         else:
             self.overwrite(rows)
 
-    def attach(self, path: str) -> None:
+    def attach(self, path: str, check: bool = True) -> None:
         """Create the table over existing Parquet data, which is neither copied nor ever changed."""
         if self.exists():
             raise FileExistsError(f"{self.spec.full_name} already exists")
+        if check:
+            rows = self._spark.read.schema(self.spec.ddl).parquet(path)
+            enforce(check_unique_key(rows, self.spec), check_not_null(rows, self.spec))
         self._publish(lambda version: setattr(version, "attached", path))
 
-    def overwrite(self, rows: DataFrame, marks: Marks | None = None, check: bool = False) -> None:
-        """Replace all rows. With `check`, publish only if they keep the table's constraints."""
-        written = self._write(rows, check=check)
+    def overwrite(
+        self, rows: DataFrame, marks: Marks | None = None, promise: Promise = Promise.NOTHING
+    ) -> None:
+        """Replace all rows, and forget the marks that described the old ones."""
+        written = self._write(rows, promise)
 
         def change(version: _Version) -> None:
-            version.ddl, version.writes = self.spec.ddl, written
+            version.ddl, version.writes, version.marks = self.spec.ddl, written, {}
             version.attached, version.hidden_in_attached = None, []
 
         self._publish(change, marks)
 
     def replace(
-        self, rows: DataFrame, slices: Iterable[object], marks: Marks | None = None
+        self,
+        rows: DataFrame,
+        slices: Iterable[object],
+        marks: Marks | None = None,
+        promise: Promise = Promise.NOTHING,
     ) -> None:
         """Replace exactly the given slices. One that gets no rows is left empty."""
         replaced = set(map(str, slices))
         self._require_current_layout()
-        written = self._write(rows, allowed=replaced)
+        written = self._write(rows, promise, allowed=replaced)
 
         def change(version: _Version) -> None:
             kept = {value: w for value, w in version.writes.items() if value not in replaced}
@@ -142,9 +185,11 @@ class Table:
 
         self._publish(change, marks)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def append(
+        self, rows: DataFrame, marks: Marks | None = None, promise: Promise = Promise.NOTHING
+    ) -> None:
         self._require_current_layout()
-        written = self._write(rows)
+        written = self._write(rows, promise, joins_stored=True)
 
         def change(version: _Version) -> None:
             for value, writes in written.items():
@@ -153,12 +198,12 @@ class Table:
         self._publish(change, marks)
 
     def truncate(self) -> None:
-        self.overwrite(literal_rows(self._spark, [], self.spec.ddl))
+        self.overwrite(literal_rows(self._spark, [], self.spec.ddl), None, Promise.DISTINCT_KEYS)
 
     def compact(self) -> None:
         """Rewrite the table as one write, after many small appends."""
         self._require_current_layout()
-        self.overwrite(self.read())
+        self.overwrite(self.read(), self.marks(), Promise.DISTINCT_KEYS)
 
     def evolve(self, renamed: Mapping[str, str]) -> None:
         """Bring a table stored in a former layout to the specified one; new columns are null."""
@@ -167,7 +212,7 @@ class Table:
         rows = self.read().withColumnsRenamed(dict(renamed))
         if lost := [name for name in rows.columns if name not in self.spec.columns]:
             raise LayoutError(f"the new layout of {self.spec.full_name} has no place for {lost}")
-        self.overwrite(rows)
+        self.overwrite(rows, self.marks())
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to expire.
@@ -178,38 +223,47 @@ class Table:
         return [folder.path for folder in self._data.glob("write=*") if folder.name not in used]
 
     def _current(self) -> _Version:
-        latest = self._versions.last("*.json")
-        return _Version(**json.loads(latest.read_text())) if latest else _Version(self.spec.ddl)
+        for folder in reversed([self._versions, *self._versions.glob("from-*")]):
+            if latest := folder.last("*.json"):
+                return _Version(**json.loads(latest.read_text()))
+        return _Version(self.spec.ddl)
 
     def _require_current_layout(self) -> None:
         if self._current().ddl != self.spec.ddl:
             raise LayoutError(f"{self.spec.full_name} is stored in a former layout; migrate it")
 
     def _write(
-        self, rows: DataFrame, allowed: set[str] | None = None, check: bool = False
+        self,
+        rows: DataFrame,
+        promise: Promise,
+        allowed: set[str] | None = None,
+        joins_stored: bool = False,
     ) -> dict[str, list[str]]:
         """Write rows to a new folder, unpublished, and name that write under each of its slices.
 
-        Columns bind by name, and those that `rows` lacks are null. Rebalancing gives files of even
-        size, splitting a slice that is too large for one task.
+        Rebalancing gives files of even size, splitting a slice that is too large for one task.
         """
-        given = set(rows.columns)
         slice_by = [self.spec.slice_by] if self.spec.slice_by else []
-        conformed = rows.selectExpr(
-            *(
-                f"CAST({f.name if f.name in given else 'NULL'} AS {f.type}) AS {f.name}"
-                for f in self.spec.fields
-            )
-        )
-        sized = conformed.coalesce(1) if rows.isLocal() else conformed.hint("rebalance", *slice_by)
+        conformed = self.conformed(rows)
+        if rows.isLocal():
+            conformed = conformed.coalesce(1)
+        elif Promise.SIZED_PARTITIONS not in promise:
+            conformed = conformed.hint("rebalance", *slice_by)
+        required, nulls = [f.name for f in self.spec.fields if f.required], Observation()
+        counters = (F.expr(f"count_if({name} IS NULL) AS {name}") for name in required)
+        observed = conformed.observe(nulls, *counters) if required else conformed
         folder = OwnFolder(self._data, "write=")
         try:
-            sized.write.partitionBy(slice_by).parquet(folder.path)
+            observed.write.partitionBy(slice_by).parquet(folder.path)
+            if missing := {f"not_null on {name}": n for name in required if (n := nulls.get[name])}:
+                raise ConstraintError(self.spec.name, missing)
             values = [f.name.split("=")[1] for f in folder.glob("*=*")] if slice_by else [_WHOLE]
             if allowed is not None and (stray := sorted(set(values) - allowed)):
                 raise ValueError(f"rows for {self.spec.full_name} lie in other slices: {stray}")
-            if check:
-                enforce(self._spark.read.schema(self.spec.ddl).parquet(folder.path), self.spec)
+            if self.spec.key and Promise.DISTINCT_KEYS not in promise:
+                new = self._spark.read.schema(self.spec.ddl).parquet(folder.path)
+                stored = [self.read(values if slice_by else None)] if joins_stored else []
+                enforce(check_unique_key(union_all([new, *stored]), self.spec))
         except Exception:
             folder.discard()
             raise
@@ -223,7 +277,9 @@ class Table:
             version.number += 1
             version.marks.update(marks or {})
             try:
-                target = self._versions / f"{version.number:010d}.json"
+                first = version.number - version.number % _VERSIONS_PER_FOLDER
+                folder = self._versions / f"from-{first:010d}" if first else self._versions
+                target = folder / f"{version.number:010d}.json"
                 return target.create_text(json.dumps(asdict(version)))
             except FileExistsError:
                 if not attempts_left:

@@ -30,10 +30,13 @@ class Warehouse:
     def over_dataset(
         cls, spark: SparkSession, folder: str, specs: Iterable[TableSpec] = schemas.DETAIL_TABLES
     ) -> Warehouse:
-        """A new warehouse in the shared folder whose tables `specs` start as a dataset's."""
+        """A new warehouse in the shared folder whose tables `specs` start as a dataset's.
+
+        It is meant for one job on tables that are known to be sound, so they are not checked.
+        """
         warehouse = cls.temporary(spark)
         for spec in specs:
-            warehouse.table(spec).attach(table_path(folder, spec))
+            warehouse.table(spec).attach(table_path(folder, spec), check=False)
         return warehouse
 
     @classmethod
@@ -47,6 +50,9 @@ class Warehouse:
     def read(self, spec: TableSpec, slices: Iterable[object] | None = None) -> DataFrame:
         return self.table(spec).read(slices)
 
+    def read_named(self, name: str, slices: Iterable[object] | None = None) -> DataFrame:
+        return self.read(schemas.TABLES_BY_NAME[name], slices)
+
     def ledger(self) -> Ledger:
         """The detail layer, for marts and reports to read."""
         return Ledger(self.read)

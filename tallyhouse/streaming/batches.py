@@ -1,7 +1,8 @@
 """Running a stream into warehouse tables, with every micro-batch applied exactly once.
 
 After a stop, Spark replays the last batch. Each write therefore marks its table with the batch's
-number, in the same step that publishes the rows, and a table that has a batch ignores it.
+number, in the same step that publishes the rows, and a table that has a batch ignores it. Numbers
+mean nothing under another checkpoint, so a stream that finds another's marks stops with an error.
 
 No stream sets a watermark, because a posting counts however late it is. State that would then
 grow for ever is kept in sliced tables, of which a batch reads only the slices it touches.
@@ -9,6 +10,7 @@ grow for ever is kept in sliced tables, of which a batch reads only the slices i
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.scratch import Scratch
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Marks, Promise, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -26,19 +28,35 @@ class Batch:
 
     rows: DataFrame
     stream: str
+    query_id: str
     number: int
     scratch: Scratch
 
     def is_in(self, table: Table) -> bool:
-        return table.marks().get(self.stream, -1) >= self.number
-
-    def append(self, table: Table, rows: DataFrame) -> None:
+        marks = table.marks()
+        if marks.get(f"{self.stream}.query_id", self.query_id) != self.query_id:
+            raise RuntimeError(
+                f"{table.spec.full_name} was fed by the stream {self.stream!r} under another"
+                " checkpoint, whose batches were different; restore it or empty the table"
+            )
+        return marks.get(self.stream, -1) >= self.number
+
+    def append(self, table: Table, rows: DataFrame, promise: Promise = Promise.NOTHING) -> None:
         if not self.is_in(table):
-            table.append(rows, {self.stream: self.number})
-
-    def replace(self, table: Table, rows: DataFrame, slices: Iterable[object]) -> None:
+            table.append(rows, self._marks(), promise)
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        slices: Iterable[object],
+        promise: Promise = Promise.NOTHING,
+    ) -> None:
         if not self.is_in(table):
-            table.replace(rows, slices, {self.stream: self.number})
+            table.replace(rows, slices, self._marks(), promise)
+
+    def _marks(self) -> Marks:
+        return {self.stream: self.number, f"{self.stream}.query_id": self.query_id}
 
 
 def start_stream(
@@ -54,15 +72,17 @@ def start_stream(
     With an interval such as "1 minute" for `every` the stream keeps running. Without one, it
     works off what has arrived and stops. Progress is saved under the warehouse's root.
     """
+    checkpoint = warehouse.root / "streams" / name
 
     def handle(batch_rows: DataFrame, number: int) -> None:
+        query_id = json.loads((checkpoint / "metadata").read_text())["id"]
         with Scratch(warehouse.spark) as scratch:
-            apply(Batch(batch_rows, name, number, scratch))
+            apply(Batch(batch_rows, name, query_id, number, scratch))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", (warehouse.root / "streams" / name).path)
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .foreachBatch(handle)
         .start()

@@ -18,7 +18,7 @@ from tallyhouse.plans.legs import legs
 from tallyhouse.reports.statements import account_openings
 from tallyhouse.schemas import TOTAL, Field, TableSpec, optional
 from tallyhouse.sources.run_log import ERROR
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Promise, Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import Batch, start_stream
 
@@ -35,7 +35,7 @@ BALANCE_CHANGES = TableSpec(
         Field("last_posting_date", "date"),
         _BATCH_NO,
     ),
-    key=("account_rk",),
+    key=("account_rk", _BATCH_NO.name),
 )
 
 ERROR_HOURS = TableSpec(
@@ -49,20 +49,21 @@ ERROR_HOURS = TableSpec(
         Field("last_message", "string"),
         _BATCH_NO,
     ),
-    key=("hour_start", "table_name"),
+    key=("hour_start", "table_name", _BATCH_NO.name),
 )
 
 
 def current_rows(changes: Table) -> DataFrame:
     """The latest row for each key of a change log."""
     spec = changes.spec
-    values = [name for name in spec.columns if name not in (*spec.key, _BATCH_NO.name)]
-    return fold_history(changes.read(), spec.key, values, [_BATCH_NO.name])
+    *key, order = spec.key
+    values = [name for name in spec.columns if name not in spec.key]
+    return fold_history(changes.read(), key, values, [order])
 
 
 def fold_changes(changes: Table) -> None:
     """Shrink a change log to its latest rows. Run it while the log's stream is stopped."""
-    changes.overwrite(current_rows(changes))
+    changes.overwrite(current_rows(changes), changes.marks(), Promise.DISTINCT_KEYS)
 
 
 def track_balances(
@@ -88,8 +89,10 @@ def track_balances(
     )
 
     def apply(batch: Batch) -> None:
-        openings = account_openings(warehouse.ledger(), opening_day)
-        batch.append(table, _changes(batch).join(openings, "account_rk").selectExpr("*", balance))
+        changes = _changes(batch)
+        ledger = warehouse.ledger().for_accounts(changes.select("account_rk"))
+        opened = changes.join(account_openings(ledger, opening_day), "account_rk")
+        batch.append(table, opened.selectExpr("*", balance), Promise.DISTINCT_KEYS)
 
     return start_stream(warehouse, "balances", movements, apply, every, mode="update")
 
@@ -108,7 +111,7 @@ def watch_log_errors(
     def apply(batch: Batch) -> None:
         troubled = _changes(batch).where("errors > 0")
         rows = troubled.selectExpr("*", "window.start AS hour_start", "errors / runs AS error_rate")
-        batch.append(warehouse.table(ERROR_HOURS), rows)
+        batch.append(warehouse.table(ERROR_HOURS), rows, Promise.DISTINCT_KEYS)
 
     return start_stream(warehouse, "log_errors", hours, apply, every, mode="update")
 

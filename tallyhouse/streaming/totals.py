@@ -1,12 +1,14 @@
 """Tables of totals kept current from a stream of postings.
 
 Each table is its own state: a batch is summed up, merged with the slices it touches, and written
-back. A late posting costs one old slice, not a pass over the table.
+back. A late posting costs one old slice, not a pass over the table, and only the batch's own
+accounts take part in any join, window or aggregate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +17,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.days import ONE_DAY
 from tallyhouse.functions.accounts import SIDES, ledger_prefix
 from tallyhouse.functions.money import or_zero
+from tallyhouse.jobs.progress import outdate_balances
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.versions import in_period
 from tallyhouse.plans.legs import daily_movements, side_sums
 from tallyhouse.plans.turnover import value_movements
-from tallyhouse.schemas import POSTINGS, TOTAL, TURNOVER, Field, TableSpec, optional
+from tallyhouse.schemas import TOTAL, TURNOVER, Field, TableSpec, optional
+from tallyhouse.sources.ledger import Ledger
+from tallyhouse.sources.tables import Promise
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import Batch, start_stream
 
@@ -57,14 +63,25 @@ ACTIVITY_SPELLS = TableSpec(
 def maintain_turnover(
     warehouse: Warehouse, postings: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Add streamed postings to the turnover mart. Ruble amounts are rounded from the new sums."""
+    """Add streamed postings to the turnover mart. Ruble amounts are rounded from the new sums.
+
+    A stream cannot know when a day is over; `progress.cut_off_turnover` declares that. A later
+    posting for such a day still counts, and makes the balances from that day on incomplete.
+    """
     mart = warehouse.table(TURNOVER)
 
     def apply(batch: Batch) -> None:
-        days = warehouse.table(POSTINGS).slices_of(batch.rows)
-        together = union_all([mart.read(days), daily_movements(batch.rows)])
-        movements = together.groupBy(*TURNOVER.key).agg(*side_sums())
-        batch.replace(mart, value_movements(movements, warehouse.ledger()), days)
+        if batch.is_in(mart):
+            return
+        added, days, ledger = _summed_up(batch, warehouse)
+        untouched, touched = (
+            lookup(mart.read(days), added.select(*TURNOVER.key), TURNOVER.key, how)
+            for how in ("left_anti", "left_semi")
+        )
+        movements = union_all([touched, added]).groupBy(*TURNOVER.key).agg(*side_sums())
+        rows = union_all([untouched, value_movements(movements, ledger)])
+        outdate_balances(warehouse, days)
+        batch.replace(mart, rows, days, Promise.DISTINCT_KEYS)
 
     return start_stream(warehouse, "turnover", postings, apply, every)
 
@@ -77,12 +94,11 @@ def maintain_ledger_windows(
     line = ["ledger_account", "currency_rk"]
 
     def apply(batch: Batch) -> None:
-        days = warehouse.table(POSTINGS).slices_of(batch.rows)
+        movements, days, ledger = _summed_up(batch, warehouse)
         months = {(day + n * ONE_DAY).replace(day=1) for day in days for n in range(window_days)}
-        periods = warehouse.ledger().accounts.periods("account_number", "currency_rk")
+        periods = ledger.accounts.periods("account_number", "currency_rk")
         classified = (
-            daily_movements(batch.rows)
-            .join(periods, "account_rk")
+            movements.join(periods, "account_rk")
             .where(in_period("on_date"))
             .withColumn("ledger_account", ledger_prefix())
         )
@@ -94,7 +110,7 @@ def maintain_ledger_windows(
             f"window_end - {window_days - 1} AS window_start",
             "trunc(window_end, 'month') AS end_month",
         )
-        batch.replace(table, windows, months)
+        batch.replace(table, windows, months, Promise.DISTINCT_KEYS)
 
     return start_stream(warehouse, "ledger_windows", postings, apply, every)
 
@@ -111,28 +127,49 @@ def maintain_activity_spells(
     reach = f"max(last_date) OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
     def apply(batch: Batch) -> None:
-        days = warehouse.table(POSTINGS).slices_of(batch.rows)
-        if not days:
+        movements, days, _ = _summed_up(batch, warehouse)
+        if not days or batch.is_in(table):
             return
         earliest = str((min(days) - max_gap_days * ONE_DAY).replace(day=1))
-        months = {month for month in table.slices() if month >= earliest}
-        months.update(str(day.replace(day=1)) for day in days)
-        active_days = daily_movements(batch.rows).selectExpr(
-            "*", "on_date AS first_date", "on_date AS last_date"
-        )
+        in_reach = table.read(month for month in table.slices() if month >= earliest)
+        accounts = movements.select("account_rk").distinct()
+        active_days = movements.selectExpr("*", "on_date AS first_date", "on_date AS last_date")
         numbered = (
-            union_all([table.read(months), active_days])
+            union_all([lookup(in_reach, accounts, ["account_rk"], "left_semi"), active_days])
             .selectExpr("*", f"datediff(first_date, {reach}) > {max_gap_days} AS follows_gap")
             .selectExpr("*", f"count_if(follows_gap) OVER ({history}) AS spell")
         )
-        bounds = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
-        spells = _summed(numbered, ["account_rk", "spell"], *bounds).withColumns(
-            {f"{side}_amount": or_zero(f"{side}_amount") for side in SIDES}
+        extent = (
+            "min(first_date) AS first_date",
+            "max(last_date) AS last_date",
+            "collect_set(end_month) AS former_months",
+            "count(on_date) AS new_days",
         )
-        batch.replace(table, spells.withColumn("end_month", F.trunc("last_date", "month")), months)
+        changed = batch.scratch.store(
+            _summed(numbered, ["account_rk", "spell"], *map(F.expr, extent))
+            .where("new_days > 0")
+            .withColumns({f"{side}_amount": or_zero(f"{side}_amount") for side in SIDES})
+            .withColumn("end_month", F.trunc("last_date", "month"))
+        )
+        months = table.slices_of(
+            changed.selectExpr("explode(array_append(former_months, end_month)) AS end_month")
+        )
+        spans = changed.selectExpr("account_rk", "first_date AS valid_from", "last_date AS valid_to")
+        is_absorbed = in_period("first_date")
+        kept = lookup(table.read(months), spans, ["account_rk"], "left_anti", where=is_absorbed)
+        batch.replace(table, union_all([kept, changed]), months, Promise.DISTINCT_KEYS)
 
     return start_stream(warehouse, "activity_spells", postings, apply, every)
 
 
+def _summed_up(batch: Batch, warehouse: Warehouse) -> tuple[DataFrame, list[date], Ledger]:
+    """A batch's movements per account and day, their days, and the ledger of their accounts."""
+    movements, days = batch.scratch.store_measured(
+        daily_movements(batch.rows), F.collect_set("on_date")
+    )
+    accounts = movements.select("account_rk").distinct()
+    return movements, days, warehouse.ledger().for_accounts(accounts)
+
+
 def _summed(rows: DataFrame, key: Sequence[str], *others: Column) -> DataFrame:
     return rows.groupBy(*key).agg(F.sum("legs").alias("legs"), *side_sums(), *others)

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -99,3 +100,16 @@ def settings(spark, changed):
 def plan_of(result) -> str:
     """The physical plan as text; after an action, the plan that really ran."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def written_plans(monkeypatch, spec) -> list[str]:
+    """A list that gets the physical plan of whatever is written to a table from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        if f"/{spec.name}/" in path:
+            plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

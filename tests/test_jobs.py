@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import DayRange, cli
-from tallyhouse.jobs import exchange, loads, marts
+from tallyhouse.jobs import exchange, inserts, loads, marts
 from tallyhouse.jobs.close import close_month
+from tallyhouse.operators.constraints import ConstraintError
 from tallyhouse.schemas import (
     ACCOUNTS,
     BALANCES,
@@ -23,7 +24,7 @@ from tallyhouse.schemas import (
 from tallyhouse.sources import extracts
 from tallyhouse.sources.tables import Table
 from tests import small_bank
-from tests.support import frame, jan, rows_of
+from tests.support import frame, jan, rows_of, write_dataset
 
 JANUARY = DayRange(jan(1), jan(31))
 
@@ -232,6 +233,8 @@ def test_an_edited_export_is_imported_unless_it_is_malformed(spark, warehouse, t
     malformed = [
         edited.replace("2.5", "2,5"),
         edited.replace("2.5", "2.5;"),
+        edited.replace("2.5", "2.5E"),
+        edited.replace("2.5", "1E+15"),
         edited.replace("2018-01-31", "2018-02-31"),
         edited.replace("30102", "301020"),
         edited.replace("chapter", "volume"),
@@ -246,3 +249,71 @@ def test_an_edited_export_is_imported_unless_it_is_malformed(spark, warehouse, t
     assert [row.balance_in_rub for row in warehouse.read(REPORT_COPY).collect()] == [2.5]
     statuses = [entry.status for entry in log_entries(warehouse)]
     assert statuses == ["success"] * 2 + ["error"] * len(malformed)
+
+
+def test_amounts_with_exponents_are_imported_exactly_and_compared(spark, warehouse, tmp_path):
+    amounts = {"balance_in_rub": 0, "balance_in_val": "-12.5", "turn_deb_rub": "0.00000004"}
+    warehouse.table(REPORT).create(frame(spark, REPORT, [{"to_date": jan(31), **amounts}]))
+    path = Path(exchange.export_report(warehouse, tmp_path))
+    text = path.read_text().replace("-12.50000000", "-1.25E+1")
+    path.write_text(text.replace("0.00000000", "0E-8").replace("0.00000004", "3e-8"))
+    exchange.import_report(warehouse, str(path))
+    compared = exchange.compare_with_copy(warehouse).collect()
+    assert len(compared) == 12
+    assert [(r.measure, str(r.copy_value)) for r in compared if r.differs] == [("turn_deb_rub", "3E-8")]
+
+
+def test_each_folder_keeps_its_number_and_its_bad_lines(warehouse, tmp_path):
+    def deliver(day: str, line: str) -> str:
+        (tmp_path / day).mkdir()
+        header = "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT"
+        (tmp_path / day / "ft_balance_f.csv").write_text(f"{header}\n{line}")
+        return str(tmp_path / day)
+
+    def load(*folders: str) -> list[int]:
+        steps = loads.load_folders(warehouse, folders, [extracts.SNAPSHOTS])
+        return [step.delivery_no for step in steps]
+
+    # The bad lines are made up for the test.
+    monday, tuesday = deliver("monday", "bad;1;34;1"), deliver("tuesday", "1.1.2018;1;34;2")
+    assert load(monday) + load(tuesday) + load(f"{monday}/") == [1, 2, 1]
+    later = deliver("wednesday", "worse;1;34;1"), deliver("thursday", "1.1.2018;1;34;4")
+    assert load(*later, tuesday) == [3, 4, 2]
+    quarantined = warehouse.read(QUARANTINE).select("delivery_no", "line_bytes")
+    assert sorted(quarantined.collect()) == [(1, b"bad;1;34;1"), (3, b"worse;1;34;1")]
+    assert warehouse.read(SNAPSHOTS).collect() == [(jan(1), 1, 34, 2)]
+
+
+def test_the_command_line_inserts_shows_and_resets(spark, warehouse, tmp_path, capsys):
+    def run(command: str) -> str:
+        assert cli.main(["--warehouse", warehouse.root.path, *command.split()], spark) == 0
+        return capsys.readouterr().out
+
+    small_bank.store(warehouse)
+    write_dataset(tmp_path, {POSTINGS: [(jan(20), 2, 1, 777, 777)]})
+    assert run(f"insert ft_posting_f {tmp_path}/ft_posting_f.parquet") == "inserted 1 rows\n"
+    marts.fill_turnover(warehouse, JANUARY)
+    shown = run("show dm_account_turnover_f --slice 2018-01-20")
+    assert "777" in shown and "2018-01-09" not in shown and not run("superseded")
+
+    logged = len(log_entries(warehouse))
+    run("reset dm_account_turnover_f")
+    emptied = warehouse.read(TURNOVER)
+    assert emptied.isEmpty() and emptied.columns == TURNOVER.columns
+    assert (warehouse.read(POSTINGS).count(), len(log_entries(warehouse))) == (5, logged + 1)
+    assert [TURNOVER.name in folder for folder in run("superseded").split()] == [True]
+    with pytest.raises(ValueError, match="not a mart"):
+        marts.reset_mart(warehouse, POSTINGS.name)
+
+
+def test_a_refused_insert_changes_nothing_and_adds_to_the_quarantine(spark, warehouse):
+    small_bank.store(warehouse)
+    sound = (jan(5), 1, 34, 0)
+    batches = [[sound, (jan(0), 1, 34, 0), (None, 7, 34, 0)], [sound, *[(jan(6), 1, 34, 0)] * 2]]
+    for rows in batches:
+        with pytest.raises(ConstraintError):
+            inserts.insert(warehouse, SNAPSHOTS.name, frame(spark, SNAPSHOTS, rows))
+    assert sorted(warehouse.read(SNAPSHOTS).collect()) == small_bank.TABLES[SNAPSHOTS]
+    rules = sorted(row.rule for row in warehouse.read_named("refused_rows").collect())
+    assert rules == ["not_null", "repeated_key", "repeated_key", "stored_key"]
+    assert [entry.status for entry in log_entries(warehouse)] == ["error", "error"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions.money import scale_total
 from tallyhouse.operators import constraints, ordered
-from tallyhouse.operators.joins import SALT, HotKeys, lookup
+from tallyhouse.operators.joins import SALT, HotKeys, fits_broadcast, lookup
 from tallyhouse.operators.matching import match_in_order
 from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.period_lookup import PeriodLookup
@@ -232,3 +232,13 @@ def test_constraints_count_every_kind_of_violation(spark):
         "domain on reduced_cource: 1 rows",
         "domain on code_iso_num: 1 rows",
     }
+
+
+def test_keys_that_merely_compress_well_are_not_broadcast(spark, tmp_path):
+    keys = spark.range(8_000_000).selectExpr("int(id div 1000) AS day", "id % 1000 AS account_rk")
+    keys.write.parquet(str(tmp_path / "many keys"))
+    stored = spark.read.parquet(str(tmp_path / "many keys"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 3_000_000
+    assert not fits_broadcast(stored)
+    assert fits_broadcast(stored.where("day = 0"))
+    assert not fits_broadcast(spark.range(2000).selectExpr("explode(sequence(1, 2000))"))

@@ -7,13 +7,12 @@ import pytest
 from tallyhouse import DayRange, Ledger
 from tallyhouse.audit import queries as audit
 from tallyhouse.jobs import marts
-from tallyhouse.plans.balances import roll_forward
 from tallyhouse.plans.form101 import Marts, form101
 from tallyhouse.plans.turnover import turnover
 from tallyhouse.reports import queries as reports
-from tallyhouse.schemas import BALANCES, TURNOVER
+from tallyhouse.schemas import BALANCES
 from tests import small_bank
-from tests.support import jan, plan_of
+from tests.support import jan, plan_of, written_plans
 
 JANUARY = DayRange(jan(1), jan(31))
 
@@ -36,16 +35,21 @@ def test_a_report_from_the_detail_layer_aggregates_postings_once(spark, odd_data
     assert len(posting_scans(plan_of(report))) == 1
 
 
-def test_stored_marts_are_read_by_slice_and_idle_days_are_never_shuffled(warehouse):
+def test_stored_marts_are_read_by_slice(warehouse):
     small_bank.store(warehouse)
     marts.rebuild_marts(warehouse, JANUARY)
     files = form101(marts.stored_marts(warehouse, [jan(32)]), warehouse.ledger()).inputFiles()
     balance_days = {path.split("on_date=")[1][:10] for path in files if BALANCES.name in path}
     assert balance_days == {"2017-12-31", "2018-01-31"}
 
-    previous, moved = warehouse.read(BALANCES, [jan(0)]), warehouse.read(TURNOVER)
-    plan = plan_of(roll_forward(previous, moved, warehouse.ledger(), JANUARY))
-    assert "Exchange" not in plan.split("Generate explode(sequence(unix_date")[0]
+
+def test_balances_are_written_without_shuffling_their_days(warehouse, monkeypatch):
+    small_bank.store(warehouse)
+    plans = written_plans(monkeypatch, BALANCES)
+    marts.rebuild_marts(warehouse, JANUARY)
+    after_expanding, _ = plans[-1].split("Generate explode(sequence(unix_date")
+    assert "Exchange" not in after_expanding
+    assert len(warehouse.read(BALANCES, JANUARY).inputFiles()) == len(JANUARY)
 
 
 @pytest.mark.parametrize("module", [reports, audit])

@@ -1,18 +1,24 @@
 """Streams must end the same whatever the arrival order, the batches and the crashes."""
 
+import re
 from functools import partial
+from itertools import pairwise
 from random import Random
+from shutil import copytree, ignore_patterns
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse import Warehouse
-from tallyhouse.schemas import POSTINGS, SNAPSHOTS, TURNOVER
+from tallyhouse import DayRange, Warehouse
+from tallyhouse.jobs import marts, progress
+from tallyhouse.schemas import DETAIL_TABLES, POSTINGS, SNAPSHOTS, TURNOVER
 from tallyhouse.sources.dataset import RUN_LOG, TEXT_LINES, as_raw_lines, table_path
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import extracts, monitors, queries, screening, sql, totals
-from tests.support import assert_matches_sql, jan
+from tests import small_bank
+from tests.support import arrow_table, assert_matches_sql, jan, written_plans
 
 
 def stored(spec):
@@ -95,3 +101,62 @@ def test_a_dataset_table_may_be_a_folder_of_files(spark, odd_dataset, tmp_path):
     postings.repartition(3).write.parquet(table_path(tmp_path, POSTINGS))
     distinct = queries.stream_distinct_postings(spark, str(tmp_path))
     assert_matches_sql(distinct, odd_dataset, sql.STREAM_DISTINCT_POSTINGS)
+
+
+@pytest.mark.parametrize("name", ["stream_turnover", "stream_balances"])
+def test_a_dataset_table_may_be_partitioned_by_date(spark, odd_dataset, tmp_path, name):
+    for spec in DETAIL_TABLES:
+        rows = pq.read_table(table_path(odd_dataset, spec))
+        pq.write_to_dataset(rows, table_path(tmp_path, spec), ["oper_date"] * (spec is POSTINGS))
+    result = getattr(queries, name)(spark, str(tmp_path))
+    assert_matches_sql(result, odd_dataset, getattr(sql, name.upper()))
+
+
+def feed(warehouse, start, folder, rows) -> None:
+    """Let postings arrive as one more file, and work it off."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(POSTINGS.ddl, rows), folder / f"{uuid4().hex}.parquet")
+    stream = warehouse.spark.readStream.schema(POSTINGS.ddl).parquet(str(folder))
+    start(warehouse, stream).awaitTermination()
+
+
+def test_a_stream_with_a_new_checkpoint_refuses_tables_that_the_old_one_fed(warehouse, tmp_path):
+    small_bank.store(warehouse)
+    feed(warehouse, totals.maintain_turnover, tmp_path / "feed", small_bank.TABLES[POSTINGS])
+    copytree(warehouse.root.path, tmp_path / "restored", ignore=ignore_patterns("streams"))
+    restored = Warehouse(warehouse.spark, tmp_path / "restored")
+    with pytest.raises(StreamingQueryException, match="under another checkpoint"):
+        feed(restored, totals.maintain_turnover, tmp_path / "feed", [(jan(20), 2, 1, 5, 5)])
+
+
+def test_a_small_batch_outdates_balances_and_shuffles_only_its_accounts(
+    warehouse, tmp_path, monkeypatch
+):
+    small_bank.store(warehouse)
+    feed(warehouse, totals.maintain_turnover, tmp_path / "feed", small_bank.TABLES[POSTINGS])
+    january = DayRange(jan(1), jan(31))
+    progress.cut_off_turnover(warehouse, january)
+    marts.seed_balances(warehouse, january.eve)
+    marts.backfill_balances(warehouse, january)
+
+    plans = written_plans(monkeypatch, TURNOVER)
+    feed(warehouse, totals.maintain_turnover, tmp_path / "feed", [(jan(10), 99, 1, 5, 5)])
+    assert marts.balances_complete_through(warehouse) == jan(9)
+    # The snapshots, and the mart's rows of that day, are thinned before their first shuffle.
+    scans = re.findall(r"(Exchange|LeftSemi|LeftAnti|FileScan parquet \[\S*)", plans[-1])
+    wanted = re.compile(r"FileScan.*(credit_amount_rub|write#|account_rk#\d+L,currency_rk)")
+    above = [before for before, node in pairwise(scans) if wanted.match(node) and "account" in node]
+    assert sorted(above) == ["LeftAnti", "LeftSemi", "LeftSemi"]
+
+
+def test_a_late_posting_rewrites_only_the_months_whose_spells_change(warehouse, tmp_path):
+    postings = [(jan(day), n, n, 1, 1) for n in (1, 2) for day in (5, 10, 45, 75)]
+    feed(warehouse, totals.maintain_activity_spells, tmp_path / "feed", postings)
+    before = set(warehouse.read(totals.ACTIVITY_SPELLS).inputFiles())
+    feed(warehouse, totals.maintain_activity_spells, tmp_path / "feed", [(jan(8), 1, 1, 1, 1)])
+    spells = warehouse.read(totals.ACTIVITY_SPELLS)
+    (rewritten,) = before - set(spells.inputFiles())
+    assert "end_month=2018-01-01" in rewritten
+    january = spells.where("end_month = '2018-01-01'").collect()
+    expected = [(1, jan(5), jan(10), 6), (2, jan(5), jan(5), 2), (2, jan(10), jan(10), 2)]
+    assert sorted(row[:4] for row in january) == expected

@@ -1,5 +1,6 @@
 """Warehouse tables publish all or nothing, and never change what was published."""
 
+from datetime import datetime
 from functools import partial
 from types import SimpleNamespace
 
@@ -52,13 +53,47 @@ def test_failed_writes_leave_neither_rows_nor_files(spark, table):
     with pytest.raises(ValueError, match="other slices"):
         table.replace(rows, [jan(1)])
     with pytest.raises(ConstraintError, match="unique_key"):
-        table.overwrite(rows.union(rows), check=True)
+        table.overwrite(rows.union(rows))
     with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
         table.append(table.read().withColumn("balance_out", F.expr("balance_out * 1e15")))
     assert stored(table) == ROWS
     assert table.superseded_folders() == []
 
 
+@pytest.mark.parametrize(
+    "rule, rows",
+    [
+        ("unique_key", [(jan(4), 1, 34, 0), (jan(4), 1, 35, 1)]),
+        ("not_null on account_rk", [(jan(4), None, 34, 0)]),
+    ],
+)
+def test_no_kind_of_write_can_break_a_rule(spark, warehouse, tmp_path, rule, rows):
+    table, broken = warehouse.table(SNAPSHOTS), frame(spark, SNAPSHOTS, rows)
+    writes = (table.create, table.overwrite, table.append, partial(table.replace, slices=[jan(4)]))
+    for write in writes:
+        with pytest.raises(ConstraintError, match=rule):
+            write(broken)
+    with pytest.raises(ConstraintError, match=rule):
+        table.attach(table_path(write_dataset(tmp_path, {SNAPSHOTS: rows}), SNAPSHOTS))
+    assert not table.exists()
+
+
+def test_a_stored_key_cannot_be_appended(spark, table):
+    with pytest.raises(ConstraintError, match="unique_key"):
+        table.append(frame(spark, SNAPSHOTS, [(jan(9), 1, 34, 0), (jan(2), 1, 35, 0)]))
+    assert stored(table) == ROWS
+
+
+def test_marks_survive_compaction_and_many_versions_but_not_emptying(table, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.tables._VERSIONS_PER_FOLDER", 3)
+    for number in range(10):
+        table.mark({"done": number})
+    table.compact()
+    assert (stored(table), table.marks()) == (ROWS, {"done": 9})
+    table.truncate()
+    assert table.marks() == {}
+
+
 def test_a_stop_just_before_publishing_changes_nothing(table, monkeypatch):
     def stop(*arguments):
         raise KeyboardInterrupt
@@ -86,7 +121,7 @@ def test_simultaneous_appends_all_arrive(spark, warehouse):
 
 def test_a_former_layout_must_be_migrated_once_before_new_rows_go_in(spark, warehouse):
     log = warehouse.table(schemas.LOG)
-    entry = {"log_id": 1, "error_message": " why\n"}
+    entry = {"log_id": 1, "start_time": datetime(2017, 12, 1), "error_message": " why\n"}
     warehouse.table(schemas.FORMER_LOG).create(frame(spark, schemas.FORMER_LOG, [entry]))
     with pytest.raises(LayoutError):
         log.append(frame(spark, schemas.LOG, []))
