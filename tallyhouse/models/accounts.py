@@ -15,8 +15,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.days import ONE_DAY, DayRange, add_months
+from tallyhouse.days import add_months
 from tallyhouse.functions.accounts import ASSET, debit_sign
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.scratch import materialize
 from tallyhouse.plans.legs import daily_movements, legs
 from tallyhouse.sources.ledger import Ledger
@@ -53,16 +54,14 @@ def segment_accounts(postings: DataFrame, segments: int = 8, seed: int = 1) -> D
 def predict_dormancy(postings: DataFrame, month_start: date) -> DataFrame:
     """For the accounts active in the month before `month_start`, the chance that they fall silent.
 
-    The model learns from the same question one month earlier. `went_dormant` is what then really
-    happened; it is there to test the score and has no influence on it.
+    The model learns from the same question one month earlier. It sees an account's last month, and
+    its whole history up to then as a monthly rate. `went_dormant` is what then really happened; it
+    is there to test the score and has no influence on it.
     """
     training_month, scored_month = add_months(month_start, -2), add_months(month_start, -1)
-    days = DayRange(training_month, add_months(month_start, 1) - ONE_DAY)
-    next_active = "lead(month) OVER (PARTITION BY account_rk ORDER BY month)"
-    months = materialize(
-        daily_movements(postings.where(days.holds("oper_date")))
+    activity = materialize(
+        daily_movements(postings.where(F.col("oper_date") < add_months(month_start, 1)))
         .selectExpr("*", "datediff(last_day(on_date), on_date) AS days_left")
-        .repartition("account_rk")
         .groupBy("account_rk", F.trunc("on_date", "month").alias("month"))
         .agg(
             F.sum("legs").alias("legs"),
@@ -71,10 +70,22 @@ def predict_dormancy(postings: DataFrame, month_start: date) -> DataFrame:
             F.expr("sum(if(days_left < 7, legs, 0)) AS last_week_legs"),
             F.expr("sum(if(days_left < 14, legs, 0)) AS last_fortnight_legs"),
         )
-        .selectExpr("*", f"{next_active} IS DISTINCT FROM add_months(month, 1) AS went_dormant")
     )
-    counts = ("legs", "active_days", "idle_days", "last_week_legs", "last_fortnight_legs")
-    features = ["idle_days", *(f"log1p({name})" for name in counts)]
+    # A history is measured in months of the bank's present volume, so thin early months do not
+    # dilute it, and it means the same in the month that is learned and the month that is scored.
+    bank = activity.groupBy("month").agg(F.sum("legs").alias("legs"))
+    lengths = bank.selectExpr("month", "sum(legs) OVER (ORDER BY month) / legs AS history")
+    own = "OVER (PARTITION BY account_rk ORDER BY month)"
+    months = materialize(
+        lookup(activity, materialize(lengths), ["month"]).selectExpr(
+            "*",
+            f"sum(legs) {own} / history AS usual_legs",
+            f"sum(active_days) {own} / history AS usual_days",
+            f"lead(month) {own} IS DISTINCT FROM add_months(month, 1) AS went_dormant",
+        )
+    )
+    recent = ("legs", "active_days", "idle_days", "last_week_legs", "last_fortnight_legs")
+    features = ["idle_days", *(f"log1p({name})" for name in (*recent, "usual_legs", "usual_days"))]
     training, scored = (months.where(F.col("month") == m) for m in (training_month, scored_month))
     score = _learn_probability(training, features, "went_dormant")
     return scored.select("account_rk", score.alias("score"), "went_dormant")

@@ -6,19 +6,20 @@ from the whole bank, and each ledger account contributes only its recent share o
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import date
-from statistics import median
 
+import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.days import ONE_DAY, DayRange
 from tallyhouse.functions.accounts import ledger_prefix
 from tallyhouse.operators.scratch import materialize
+from tallyhouse.sources.ledger import Ledger
 
-_RHYTHM_DAYS = 56
-_LEVEL_DAYS = 14
 _FRIDAY = 4
 
 
@@ -57,23 +58,43 @@ def forecast_volume(ledger: Ledger, days: DayRange, half_life_days: float = 14)
     )
 
 
-def forecast_bank_volume(history: Mapping[date, int], days: DayRange) -> list[float]:
-    """The bank's postings on each of `days`, from its earlier daily totals.
+def forecast_bank_volume(
+    history: Mapping[date, int],
+    days: DayRange,
+    level_half_life: float = 7,
+    weekday_half_life: float = 28,
+    surge_half_life: float = 365,
+) -> list[float]:
+    """The bank's postings on each of `days`, from all its earlier daily totals.
 
-    A day is its weekday's usual volume, times the level of the last two weeks, times the usual
-    surge if it is a month's last working day. Medians keep holidays from distorting any of these.
+    A day is its weekday's usual volume, times the recent level, times the usual surge if it is a
+    month's last working day. Each is a median, which holidays do not distort, and in each a day's
+    weight halves with every half-life of its age in days. A surge is measured against its own
+    month and also weighs as much as that month was busy, so neither growth nor stray dates bend it.
     """
     if not history:
         return [0.0] * len(days)
-    past = list(DayRange(min(history), days.eve))[-_RHYTHM_DAYS:]
-    volumes = {day: history.get(day, 0) for day in past}
-    usual = [
-        median([n for day, n in volumes.items() if day.weekday() == weekday] or volumes.values())
-        for weekday in range(7)
-    ]
+    volumes = {day: history.get(day, 0) for day in DayRange(min(history), days.eve)}
+
+    def typical(values: Mapping[date, float], half_life: float, sizes: ArrayLike = 1) -> float:
+        if not values:
+            return 1.0
+        ordinals = np.array([day.toordinal() for day in values])
+        weights = 0.5 ** ((ordinals.max() - ordinals) / half_life) * sizes
+        return float(np.quantile(list(values.values()), 0.5, weights=weights, method="inverted_cdf"))
+
+    by_weekday, by_month = defaultdict(dict), defaultdict(list)
+    for day, volume in volumes.items():
+        by_weekday[day.weekday()][day] = volume
+    usual = [typical(by_weekday[weekday] or volumes, weekday_half_life) for weekday in range(7)]
     ratios = {day: n / usual[day.weekday()] for day, n in volumes.items() if usual[day.weekday()]}
-    level = median([ratios[day] for day in past[-_LEVEL_DAYS:] if day in ratios] or [1.0])
-    surge = median([ratio for day, ratio in ratios.items() if _closes_month(day)] or [1.0])
+    level = typical(ratios, level_half_life)
+
+    for day, ratio in ratios.items():
+        by_month[day.replace(day=1)].append(ratio)
+    levels = {day: np.median(by_month[day.replace(day=1)]) for day in filter(_closes_month, ratios)}
+    surges = {day: ratios[day] / own for day, own in levels.items() if own}
+    surge = typical(surges, surge_half_life, [levels[day] for day in surges])
     return [usual[day.weekday()] * level * (surge if _closes_month(day) else 1.0) for day in days]
 
 

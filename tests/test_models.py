@@ -111,6 +111,23 @@ def test_the_bank_forecast_learns_weekdays_and_month_ends_but_not_holidays():
     assert [forecast[jan(59 + day)] for day in (1, 3, 29, 30, 31)] == [100, 10, 100, 150, 10]
 
 
+def test_month_ends_of_a_year_ago_still_move_the_bank_forecast():
+    recent = dict.fromkeys(DayRange(jan(1), jan(59)), 100)
+    month_ends = pd.date_range("2017-01-01", "2017-12-31", freq="BME").date
+    older = dict.fromkeys(DayRange(jan(-364), jan(0)), 50) | dict.fromkeys(month_ends, 150)
+    assert volume.forecast_bank_volume(recent, MARCH)[28:] == [100, 100, 100]
+    assert volume.forecast_bank_volume(older | recent, MARCH)[28:] == [100, 300, 100]
+
+
+def test_an_account_with_a_long_history_is_judged_by_it(spark):
+    """Steady accounts and passing ones look alike in their last month; only earlier ones differ."""
+    steady = [(jan(day), n, n, 1, 1) for n in range(30) for day in (-100, -70, -40, 15, 43)]
+    passing = [(jan(day), n + 10 * day, n + 10 * day, 1, 1) for n in range(30) for day in (15, 43)]
+    found = accounts.predict_dormancy(frame(spark, POSTINGS, steady + passing), MARCH.first)
+    scores = dict(found.select("account_rk", "score").collect())
+    assert scores[0] < 0.2 and scores[430] > 0.8
+
+
 def test_planted_anomalies_score_highest_and_for_the_right_reason(spark):
     random = Random(9)
     working_days = [day for day in DayRange(jan(1), jan(90)) if day.weekday() < 5]
