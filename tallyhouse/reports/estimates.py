@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import SIDES, ledger_prefix
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.scratch import Scratch, materialize
 from tallyhouse.plans.journal import with_accounts
 from tallyhouse.schemas import MONEY
 from tallyhouse.sources.ledger import Ledger
@@ -14,6 +17,7 @@ _QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # Up to here an amount has at most 15 digits, all of which a double keeps.
 _EXACT_AS_DOUBLE = 10**7
+_PARTITIONS_PER_SUMMARY = 64
 
 
 def active_accounts(postings: DataFrame, log2_registers: int = 14) -> DataFrame:
@@ -60,40 +64,67 @@ def amount_quantiles(ledger: Ledger, rank_error: float = 0.0005) -> DataFrame:
         F.col("debet_amount").cast("double").alias("approximate"),
     )
     quantiles = F.percentile_approx("approximate", list(_QUANTILES.values()), round(1 / rank_error))
-    estimates = (
+    estimates = materialize(
         debits.groupBy(group)
         .agg(F.count("*").alias("postings"), quantiles.alias("quantiles"))
-        .selectExpr("*", "posexplode(quantiles) AS (place, approximate)")
+        .selectExpr(*group, "postings", "posexplode(quantiles) AS (place, estimate)")
     )
-    # The summary holds doubles. The few amounts with more digits than a double keeps are looked
-    # up again, so that what is reported is always an amount that was really posted.
-    is_large = f"debet_amount NOT BETWEEN -{_EXACT_AS_DOUBLE} AND {_EXACT_AS_DOUBLE}"
-    long_amounts = (
-        debits.where(f"{is_large} AND CAST(approximate AS {MONEY}) <> debet_amount")
-        .groupBy(*group, "approximate")
-        .agg(F.min("debet_amount").alias("in_full"))
-    )
-    amount = f"nvl(in_full, CAST(approximate AS {MONEY}))"
+    is_exact = F.abs("estimate") < _EXACT_AS_DOUBLE
+    amounts = estimates.where(is_exact).withColumn("amount", F.col("estimate").cast(MONEY))
+    if not estimates.where(~is_exact).isEmpty():
+        amounts = union_all([amounts, _in_full(estimates.where(~is_exact), debits, group)])
     columns = (
-        F.expr(f"min({amount}) FILTER (WHERE place = {place})").alias(name)
+        F.expr(f"min(amount) FILTER (WHERE place = {place})").alias(name)
         for place, name in enumerate(_QUANTILES)
     )
-    restored = estimates.join(long_amounts, [*group, "approximate"], "left")
-    return restored.groupBy(*group, "postings").agg(*columns)
+    return amounts.groupBy(*group, "postings").agg(*columns)
+
+
+def _in_full(estimates: DataFrame, debits: DataFrame, group: list[str]) -> DataFrame:
+    """Of the amounts that share an estimate's double, those that reach its rank, or the greatest.
+
+    The summary holds doubles, and one double may stand for many large amounts. Smaller amounts are
+    only counted, so a window holds no more rows than a double has amounts.
+    """
+    quantile = [*group, "postings", "place"]
+    up_to = F.expr("approximate <= estimate")
+    ascending = f"OVER (PARTITION BY {', '.join(quantile)} ORDER BY amount NULLS FIRST)"
+    rank = f"postings * array{tuple(_QUANTILES.values())}[place]"
+    return (
+        lookup(debits, estimates, group, "inner", where=up_to)
+        .groupBy(*quantile, F.expr("if(approximate = estimate, debet_amount, NULL) AS amount"))
+        .count()
+        .selectExpr("*", f"sum(count) {ascending} AS reached", f"lead(amount) {ascending} AS next")
+        .where(f"reached >= {rank} OR next IS NULL")
+    )
 
 
 def heavy_routes(postings: DataFrame, one_in: int = 2000) -> DataFrame:
     """The pairs of debited and credited account that carry at least one posting in `one_in`.
 
-    A frequent-items summary, which can only err by naming too many, nominates routes; a second
-    scan counts just those. The counts are exact, and no shuffle grows with the number of routes.
+    Each few input partitions merge a frequent-items summary of their own and count their postings.
+    The summaries' estimates are then added up by route, so no task merges them all. Routes that
+    come anywhere near the share are counted in a second scan, which makes the result exact.
     """
     route = ["debet_account_rk", "credit_account_rk"]
     hashed = postings.select(*route, F.xxhash64(*route).alias("hash"))
-    (nominees,) = hashed.stat.freqItems(["hash"], 1 / (2 * one_in)).first()
-    total = postings.count()
+    # At these sizes a summary overlooks less than three quarters of the share of any route.
+    summary = F.expr(f"approx_top_k(hash, {2 * one_in}, {12 * one_in}) AS frequent")
+    with Scratch(postings.sparkSession) as scratch:
+        summaries, total = scratch.store_measured(
+            hashed.withColumn("part", F.expr(f"spark_partition_id() div {_PARTITIONS_PER_SUMMARY}"))
+            .groupBy("part")
+            .agg(summary, F.count("*").alias("postings")),
+            F.expr("nvl(sum(postings), 0)"),
+        )
+        nominees = materialize(
+            summaries.selectExpr("inline(frequent) AS (hash, estimate)")
+            .groupBy("hash")
+            .agg(F.sum("estimate").alias("estimate"))
+            .where(f"estimate * {4 * one_in} >= {total}")
+        )
     return (
-        hashed.where(f"hash IN ({', '.join(map(str, nominees)) or 'NULL'})")
+        lookup(hashed, nominees, ["hash"], "left_semi")
         .groupBy(route)
         .agg(F.count("*").alias("estimated_postings"))
         .where(f"estimated_postings * {one_in} >= {total}")

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.audit.screens import monetary_unit_sample
 from tallyhouse.plans.sql import JOURNAL, LEGS
 from tallyhouse.reports import estimates, queries
 from tallyhouse.schemas import POSTINGS
@@ -72,8 +73,23 @@ def test_quantiles_keep_digits_that_a_double_would_lose(spark):
     assert estimates.amount_quantiles(ledger).first()[3:] == (3, amount, amount, amount)
 
 
-def test_heavy_routes_are_found_among_many_light_ones(spark):
-    postings = spark.range(200_000, numPartitions=7).selectExpr(
+def test_quantiles_tell_apart_amounts_that_share_a_double(spark):
+    amounts = [10**14 + Decimal(n).scaleb(-8) for n in range(1, 1001)]
+    postings = [(jan(9), 2, 1, amount, amount) for amount in amounts]
+    found = estimates.amount_quantiles(ledger_of(spark, small_bank.TABLES | {POSTINGS: postings}))
+    assert found.first()[3:] == (1000, amounts[499], amounts[949], amounts[989])
+
+
+def test_a_sample_is_drawn_from_more_rubles_than_a_long_integer_holds(spark):
+    amount = 99 * 10**13
+    ledger = ledger_of(spark, small_bank.TABLES | {POSTINGS: [(jan(9), 2, 1, 1, amount)] * 10_000})
+    sample = monetary_unit_sample(ledger).selectExpr("max(cumulative_rub)", "collect_set(hits)")
+    assert tuple(sample.first()) == (10_000 * amount, [amount // 5_000_000])
+
+
+@pytest.mark.parametrize("partitions", [7, 140])
+def test_heavy_routes_are_found_among_many_light_ones(spark, partitions):
+    postings = spark.range(200_000, numPartitions=partitions).selectExpr(
         "CASE WHEN id % 2000 = 1 THEN -2 WHEN id % 4001 = 2 THEN -3 WHEN id % 4 = 0 THEN -1"
         " ELSE id END AS debet_account_rk",
         "7L AS credit_account_rk",
