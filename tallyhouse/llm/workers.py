@@ -11,6 +11,7 @@ from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import slices_within
 from tallyhouse.operators.scratch import shared_folder
-from tallyhouse.sources.files import OwnFolder
+from tallyhouse.sources.files import Location, OwnFolder
 
 Columns = Mapping[str, Sequence]
 Record = dict[str, Any]
@@ -31,7 +32,10 @@ _equipped: WeakSet = WeakSet()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let workers import this package, by way of an archive in the shared folder."""
+    """Let workers import this package, by way of an archive that must last as long as the session.
+
+    On a cluster it lies in the shared folder. A local session keeps it among its own files.
+    """
     context = spark.sparkContext
     if context in _equipped:
         return
@@ -41,7 +45,10 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        target = OwnFolder(shared_folder(spark), "code-") / f"{package.name}-workers.zip"
+        is_local = context.master.split("[")[0] == "local"
+        home = Location(spark, SparkFiles.getRootDirectory()) if is_local else shared_folder(spark)
+        folder = OwnFolder(home, "code-")
+        target = folder / f"{folder.name}.zip"
         target.create(content.getvalue())
         context.addPyFile(target.path)
     _equipped.add(context)
