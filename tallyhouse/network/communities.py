@@ -8,7 +8,7 @@ label propagation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,24 +20,27 @@ from tallyhouse.operators.scratch import Scratch, materialize
 
 # If all nodes moved at once, neighbours would keep swapping places.
 _PERCENT_MOVING = 70
+# One sweep without gain may be down to which nodes were allowed to move.
+_IDLE_SWEEPS = 2
 
 
-def communities(postings: DataFrame, sweeps: Sequence[int] = (8, 4, 3)) -> DataFrame:
+def communities(postings: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """Each account's community_id (its smallest key), community_size and `inside_share`, the
     share of the account's legs whose other side is in the same community.
 
-    Each entry of `sweeps` is a level: nodes move that many times, then each community becomes one
-    node of the next level. Sweeps on the first level matter most.
+    Nodes move until modularity stops rising by `min_gain`. Then each community becomes one node of
+    the next level, until a whole level gains no more than that.
     """
     with Scratch(postings.sparkSession) as scratch:
         accounts_graph, legs = scratch.store_measured(
             both_ways(links(postings)).drop("is_reversed"), F.sum("weight")
         )
-        graph, levels = accounts_graph, []
-        for count in sweeps:
+        graph, levels, gained = accounts_graph, [], inf
+        while gained > min_gain:
             if levels:
                 graph = scratch.store(_contracted(graph, levels[-1]))
-            levels.append(_move_nodes(graph, legs or 1, count, scratch))
+            members, gained = _move_nodes(graph, legs or 1, min_gain, scratch)
+            levels.append(members)
 
         members = levels.pop()
         for finer in reversed(levels):
@@ -59,15 +62,23 @@ def communities(postings: DataFrame, sweeps: Sequence[int] = (8, 4, 3)) -> DataF
     )
 
 
-def _move_nodes(graph: DataFrame, total_weight: int, sweeps: int, scratch: Scratch) -> DataFrame:
-    """Start every node alone, and let nodes join the neighbouring community that gains most."""
+def _move_nodes(
+    graph: DataFrame, total_weight: int, min_gain: float, scratch: Scratch
+) -> tuple[DataFrame, float]:
+    """Start every node alone, and let nodes join the neighbouring community that gains most.
+
+    Return the best arrangement met and the modularity it added. What the nodes gain by staying adds
+    up to the modularity, so each sweep measures the arrangement that it starts from for free.
+    """
     degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     state = scratch.store(degrees.selectExpr("*", "node AS community", "xxhash64(node) AS dice"))
     others_volume = "volume - if(option = community, degree, 0)"
     gain = f"weight - degree / {total_weight} * ({others_volume})"
     may_move = f"pmod(dice, 100) < {_PERCENT_MOVING}"
+    met: list[tuple[float, DataFrame]] = []
+    to_beat, idle_sweeps = -inf, 0
     with Edges(graph.where("source <> target"), scratch) as outgoing:
-        for _ in range(sweeps):
+        while idle_sweeps < _IDLE_SWEEPS:
             offers = outgoing.leaving(state).selectExpr("target AS node", "community", "weight")
             options = (
                 union_all([offers, state.selectExpr("node", "community", "0L AS weight")])
@@ -77,14 +88,24 @@ def _move_nodes(graph: DataFrame, total_weight: int, sweeps: int, scratch: Scrat
             volumes = state.groupBy(F.col("community").alias("option")).agg(
                 F.sum("degree").alias("volume")
             )
-            state = scratch.store(
+            moved, staying = scratch.store_measured(
                 lookup(lookup(options, state, ["node"], "inner"), volumes, ["option"], "inner")
                 .where(f"option = community OR {may_move}")
                 .groupBy("node", "degree", "dice")
-                .agg(F.expr(f"max(struct({gain}, option)).option AS community"))
-                .selectExpr("node", "degree", "community", "xxhash64(dice) AS dice")
+                .agg(
+                    F.expr(f"sum({gain}) FILTER (WHERE option = community) AS staying"),
+                    F.expr(f"max(struct({gain}, option)).option AS community"),
+                )
+                .withColumn("dice", F.xxhash64("dice")),
+                F.sum("staying"),
             )
-    return state.select("node", "community")
+            modularity = round((staying or 0) / total_weight, 9)
+            met.append((modularity, state))
+            state, idle_sweeps = moved.drop("staying"), idle_sweeps + 1
+            if modularity > to_beat:
+                to_beat, idle_sweeps = modularity + min_gain, 0
+    highest, best = max(met, key=lambda arrangement: arrangement[0])
+    return best.select("node", "community"), highest - met[0][0]
 
 
 def _contracted(graph: DataFrame, members: DataFrame) -> DataFrame:
