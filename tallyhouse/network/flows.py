@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.network.edges import Edges, both_ways, label_ends
 from tallyhouse.operators.frames import literal_rows, union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.scratch import Scratch, materialize
 from tallyhouse.plans.legs import transfers
 from tallyhouse.schemas import TOTAL
 
+_MOST_NAMED_NODES = 100
+_MOST_FRONTIERS_APART = 16
+
 
 def page_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each account's PageRank `score`, with edges weighted by their number of postings.
@@ -57,42 +61,77 @@ def busiest_payer(postings: DataFrame) -> int | None:
 def trace_funds(postings: DataFrame, source: int | None) -> DataFrame:
     """The accounts that transfers in date order lead to from `source`: how soon, in how few steps.
 
-    Pass k finds the earliest arrivals over chains of at most k transfers. Only accounts whose
-    arrival has just improved pay on, and the search ends when none has.
+    An arrival at an account counts if no other is as early and as direct. A pass follows only the
+    arrivals that have just been found, stores only the new ones, and reads only the edges of their
+    accounts. The search ends when it finds none, however many steps that takes.
     """
     spark = postings.sparkSession
-    steps = transfers(postings).selectExpr("payer AS source", "payee AS target", "oper_date")
-    ddl = "node bigint, earliest_date date, min_hops int, improved boolean"
-    reached, improved, hops = literal_rows(spark, [(source, date.min, 0, True)], ddl), 1, 0
-    with Scratch(spark) as scratch, Edges(steps.distinct(), scratch) as outgoing:
-        while improved:
-            hops += 1
-            further = _one_hop_further(reached, outgoing, hops)
-            reached, improved = scratch.store_measured(further, F.count_if("improved"))
+    steps = transfers(postings).selectExpr("payer AS node", "payee AS target", "oper_date AS departs")
+    with Scratch(spark) as scratch:
+        edges = _with_shortcuts(steps.distinct(), scratch)
+        frontier = literal_rows(spark, [(source, date.min, 0)], "node long, since date, hops int")
+        found, size = [frontier], 1
+        while size:
+            further = _new_arrivals(frontier, _leaving(edges, frontier, size), union_all(found))
+            frontier, size = scratch.store_measured(further, F.count("*"))
+            found.append(frontier)
+            if len(found) > _MOST_FRONTIERS_APART:
+                found = [scratch.store(union_all(found))]
         return materialize(
-            reached.where("min_hops > 0").select(
-                F.lit(source).cast("bigint").alias("source_account_rk"),
-                F.col("node").alias("account_rk"),
-                "earliest_date",
-                "min_hops",
-            )
+            union_all(found)
+            .groupBy(F.lit(source).cast("bigint").alias("source_account_rk"), "node")
+            .agg(F.min("since").alias("earliest_date"), F.min("hops").alias("min_hops"))
+            .where("min_hops > 0")
+            .withColumnRenamed("node", "account_rk")
+        )
+
+
+def _with_shortcuts(steps: DataFrame, scratch: Scratch) -> DataFrame:
+    """The steps as edges, and edges that stand for 2, 4, 8 ... steps along unbranched stretches.
+
+    Money at an account with one payee has only one best way on, so doubling adds no more edges per
+    pass than such accounts have. A chain is then crossed in a logarithmic number of passes.
+    """
+    steps = scratch.store(steps.selectExpr("*", "departs AS arrives", "1 AS length").orderBy("node"))
+    one_payee = steps.groupBy("node").agg(F.expr("min(target) = max(target) AS is_unbranched"))
+    unbranched = scratch.store(one_payee.where("is_unbranched").select("node"))
+    jumps, count = scratch.store_measured(lookup(steps, unbranched, ["node"], "left_semi"), F.count("*"))
+    edges, length = [steps], 1
+    # A chain of twice the length holds more jumps than that length. Fewer can only go in circles.
+    while count > length:
+        onward = jumps.toDF("target", "beyond", "goes_on", "gets_there", "rest")
+        doubled = (
+            lookup(jumps, onward, ["target"], "inner", where=F.expr("goes_on >= arrives"))
+            .where("beyond <> node")
+            .groupBy("node", F.col("beyond").alias("target"), "departs")
+            .agg(F.min("gets_there").alias("arrives"), F.lit(2 * length).alias("length"))
         )
+        jumps, count = scratch.store_measured(doubled, F.count("*"))
+        edges.append(jumps)
+        length *= 2
+    return union_all(edges)
+
+
+def _leaving(edges: DataFrame, frontier: DataFrame, size: int) -> DataFrame:
+    """Name a small frontier's accounts in a filter, so the scan skips the other accounts' files."""
+    if size > _MOST_NAMED_NODES:
+        return edges
+    return edges.where(F.col("node").isin({row.node for row in frontier.collect()}))
 
 
-def _one_hop_further(reached: DataFrame, outgoing: Edges, hops: int) -> DataFrame:
+def _new_arrivals(frontier: DataFrame, edges: DataFrame, found: DataFrame) -> DataFrame:
     arrivals = (
-        outgoing.leaving(reached.where("improved"))
-        .where("oper_date >= earliest_date")
-        .selectExpr("target AS node", "oper_date AS arrival")
+        lookup(edges, frontier, ["node"], "inner", where=F.expr("departs >= since"))
+        .groupBy(F.col("target").alias("node"), F.col("arrives").alias("since"))
+        .agg(F.expr("min(hops + length) AS hops"), F.lit(True).alias("is_new"))
     )
+    earlier = """PARTITION BY node ORDER BY since, hops, is_new
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     return (
-        union_all([reached, arrivals])
-        .groupBy("node")
-        .agg(
-            F.expr("least(min(earliest_date), min(arrival)) AS earliest_date"),
-            F.expr(f"nvl(min(min_hops), {hops}) AS min_hops"),
-            F.expr("count(min_hops) = 0 OR min(arrival) < min(earliest_date) AS improved"),
-        )
+        union_all([arrivals, found.join(arrivals, "node", "left_semi")])
+        .withColumn("is_matched", F.expr(f"hops >= min(hops) OVER ({earlier})"))
+        .where("is_new AND is_matched IS NOT TRUE")
+        .select("node", "since", "hops")
     )
 
 
@@ -123,11 +162,9 @@ def round_trips(postings: DataFrame) -> DataFrame:
 
     ranked = label_ends(flows, corners, day)
     to_busier = F.expr("array(source_degree, source) < array(target_degree, target)")
-    triangles = (
-        step(ranked.where(to_busier), "a", "b")
-        .join(step(ranked.where(~to_busier), "c", "a"), [*day, "a"])
-        .join(step(flows, "b", "c"), [*day, "b", "c"])
-    )
+    outward, inward = step(ranked.where(to_busier), "a", "b"), step(ranked.where(~to_busier), "c", "a")
+    paths = outward.join(inward, [*day, "a"]).where("b <> c")
+    triangles = lookup(paths, step(flows, "b", "c"), [*day, "b", "c"], "inner")
 
     start = "int(array_position(array(a, b, c), least(a, b, c))) - 1 AS start"
     columns = {"account_rk": "array(a, b, c)", "amount": "array(from_a, from_b, from_c)"}

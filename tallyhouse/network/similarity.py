@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.network.edges import both_ways, label_ends, links
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running
-from tallyhouse.operators.scratch import materialize
+from tallyhouse.operators.scratch import Scratch, materialize
+
+_PARTIES_PER_SIGNATURE = 3
 
 
 def similar_accounts(
@@ -16,49 +22,86 @@ def similar_accounts(
     """All pairs of accounts with at least `min_parties` counterparties each, of which they share
     at least `min_percent` (Jaccard similarity).
 
-    Each account's counterparties are ordered from the least to the most widely used. Two similar
-    accounts must then meet twice near the front of both lists (prefix filtering: Xiao et al.,
-    2008; Wang, Li and Feng, 2012). House accounts come last and so propose no pairs, yet none is
-    missed. Proposals are verified by joins, so no account's list has to fit in memory.
+    Proposals are verified by joins, so no account's list has to fit in memory.
     """
-    pairs = links(postings).where("source < target")
-    edges = materialize(both_ways(pairs).select("source", "target"))
-    sizes = materialize(edges.groupBy("source").count().toDF("node", "size"))
-    lists = label_ends(edges, sizes).where(f"source_size >= {min_parties}")
-    ordered = running(lists, ["source"], ["target_size", "target"], {"place": F.lit(1)})
+    with Scratch(postings.sparkSession) as scratch:
+        pairs = links(postings).where("source < target")
+        edges = scratch.store(both_ways(pairs).select("source", "target"))
+        proposals = proposed_pairs(edges, min_percent, min_parties, scratch)
+        of_small, of_large = (edges.withColumnRenamed("source", end) for end in ("small", "large"))
+        of_large = lookup(of_large, proposals.select("large"), ["large"], "left_semi")
+        return materialize(
+            lookup(of_small, proposals, ["small"], "inner")
+            .join(of_large, ["large", "target"], "left_semi")
+            .groupBy("small", "large", "sizes")
+            .agg(F.count("*").alias("shared"))
+            .where(f"shared * 100 >= (sizes - shared) * {min_percent}")
+            .selectExpr(
+                "least(small, large) AS low_account_rk",
+                "greatest(small, large) AS high_account_rk",
+                "shared",
+                "shared / (sizes - shared) AS similarity",
+            )
+        )
 
-    meetings = 2 if min_parties * min_percent > 100 else 1
-    # If the lists meet for the last required time here, they can share at most this many.
-    attainable = f"source_size - place + {meetings}"
 
-    def suffices(shared: str, sizes_together: str) -> str:
-        return f"({shared}) * {100 + min_percent} >= ({sizes_together}) * {min_percent}"
+def proposed_pairs(
+    edges: DataFrame, min_percent: int, min_parties: int, scratch: Scratch
+) -> DataFrame:
+    """Pairs of a `small` and a `large` account, with their `sizes` added up. No similar pair lacks.
 
-    def front(name: str, condition: str) -> DataFrame:
-        entries = ordered.where(condition).selectExpr("target", "source", "source_size", attainable)
-        return entries.toDF("target", name, f"{name}_size", f"{name}_most")
+    Each account's counterparties are ordered from the least to the most widely used, and hashed
+    into groups of a handful. Two similar accounts meet so often near the front of their lists that
+    three of the meetings fall into one group (k-wise prefix filtering: Wang et al., 2016). So they
+    are joined on triples, which stay rare even if every single counterparty is popular. A crowded
+    triple is salted, never dropped.
+    """
+    sizes = scratch.store(edges.groupBy("source").count().toDF("node", "size"))
+    lists = label_ends(edges, sizes).where(f"source_size >= {min_parties}")
+    ordered = scratch.store(
+        running(lists, ["source"], ["target_size", "target"], {"place": F.lit(1)}).selectExpr(
+            "source", "source_size AS size", "target", "place"
+        )
+    )
+    together = min(_PARTIES_PER_SIGNATURE, max(ceil(min_parties * min_percent / 100), 1))
 
-    both = "small_size + large_size"
-    pair = ["small", "small_size", "large", "large_size"]
-    proposals = (
-        front("small", suffices(attainable, "2 * source_size"))
-        .join(front("large", f"({attainable}) * 100 >= source_size * {min_percent}"), "target")
-        .where("array(small_size, small) < array(large_size, large)")
-        .where(suffices("least(small_most, large_most, small_size)", both))
-        .groupBy(pair)
-        .count()
-        .where(f"count >= {meetings}")
+    def doublings(overlap: str) -> str:
+        """Groups come in powers of two, by the overlap that the large account needs."""
+        return f"length(bin({overlap} div {together + 1})) - 1"
+
+    # A small account must be ready for any large one whose needed overlap it could supply.
+    own, most = doublings(f"size * {min_percent} div 100"), doublings("size")
+    as_large = ordered.selectExpr("*", "true AS is_large", f"{own} AS doublings")
+    as_small = ordered.selectExpr(
+        "*", "false AS is_large", f"explode(sequence({own}, {most})) AS doublings"
     )
-    return (
-        proposals.join(edges.withColumnRenamed("source", "small"), "small")
-        .join(edges.withColumnRenamed("source", "large"), ["large", "target"], "left_semi")
-        .groupBy(pair)
-        .agg(F.count("*").alias("shared"))
-        .where(suffices("shared", both))
-        .selectExpr(
-            "least(small, large) AS low_account_rk",
-            "greatest(small, large) AS high_account_rk",
-            "shared",
-            f"shared / ({both} - shared) AS similarity",
+    # If the lists meet for the last required time here, they can share at most this many.
+    attainable = f"size - place + {together - 1} * groups + 1"
+    signatures = (
+        union_all([as_large, as_small])
+        .withColumn("groups", F.expr("shiftleft(1L, doublings)"))
+        .where(f"({attainable}) * if(is_large, 200, {100 + min_percent}) >= size * {2 * min_percent}")
+        .groupBy("source", "size", "is_large", "groups", F.expr("pmod(xxhash64(target), groups)"))
+        .agg(F.expr("sort_array(collect_list(target)) AS rest"))
+        .withColumn("signature", F.col("groups"))
+    )
+    for _ in range(together):
+        signatures = signatures.selectExpr("*", "posexplode(rest)").selectExpr(
+            "source",
+            "size",
+            "is_large",
+            "xxhash64(signature, col) AS signature",
+            "slice(rest, pos + 2, size(rest)) AS rest",
         )
+    signatures = scratch.store(signatures.drop("rest"))
+
+    small, large = (
+        signatures.where(side).selectExpr("signature", f"source AS {name}", f"size AS {name}_size")
+        for name, side in (("small", "NOT is_large"), ("large", "is_large"))
+    )
+    may_qualify = F.expr(
+        "array(small_size, small) < array(large_size, large)"
+        f" AND small_size * 100 >= large_size * {min_percent}"
     )
+    met = lookup(large, small, ["signature"], "inner", where=may_qualify)
+    return scratch.store(met.selectExpr("small", "large", "small_size + large_size AS sizes").distinct())

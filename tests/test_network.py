@@ -8,7 +8,9 @@ from random import Random
 import pytest
 
 from tallyhouse.network import communities, flows, groups, similarity
+from tallyhouse.operators.scratch import Scratch
 from tallyhouse.schemas import POSTINGS
+from tallyhouse.sources.dataset import read_table
 from tests.support import frame, jan, rows_of
 
 HUB = 0
@@ -100,7 +102,7 @@ def test_page_rank_with_state_too_large_to_broadcast(spark, postings):
     assert scores == pytest.approx(brute_force_rank(with_big_hub, 3), rel=1e-10)
 
 
-def test_tracing_funds(spark, postings):
+def brute_force_trace(postings) -> Counter:
     steps = transfers(postings)
     hops, queue = {(HUB, date.min): 0}, [(HUB, date.min)]
     for node, since in queue:
@@ -110,10 +112,29 @@ def test_tracing_funds(spark, postings):
     ways = defaultdict(list)
     for (node, day), count in hops.items():
         ways[node].append((day, count))
-    expected = Counter((HUB, node, *map(min, zip(*ways[node]))) for node in ways if node != HUB)
+    return Counter((HUB, node, *map(min, zip(*ways[node]))) for node in ways if node != HUB)
+
 
+def test_tracing_funds(spark, postings):
     rows = frame(spark, POSTINGS, postings)
-    assert rows_of(flows.trace_funds(rows, flows.busiest_payer(rows))) == expected
+    assert rows_of(flows.trace_funds(rows, flows.busiest_payer(rows))) == brute_force_trace(postings)
+
+
+def test_a_long_chain_is_traced_in_few_passes(spark, monkeypatch):
+    chain = [pay(n, n + 1, day) for n in range(1000) for day in (1 + n // 100, 20)]
+    postings = [*chain, pay(HUB, 600, 15), pay(1000, 990, 20), pay(800, 2000, 5)]
+    passes, new_arrivals = [], flows._new_arrivals
+    monkeypatch.setattr(flows, "_new_arrivals", lambda *on: passes.append(1) or new_arrivals(*on))
+    found = flows.trace_funds(frame(spark, POSTINGS, postings), HUB)
+    assert rows_of(found) == brute_force_trace(postings)
+    assert len(passes) <= 20
+
+
+def test_popular_counterparties_propose_few_pairs(spark):
+    random, accounts = Random(1), range(1000, 9000)
+    edges = [(account, party) for account in accounts for party in random.sample(range(200), 10)]
+    rows = frame(spark, "source long, target long", edges)
+    assert similarity.proposed_pairs(rows, 60, 10, Scratch(spark)).count() < len(edges)
 
 
 def test_similar_accounts_misses_no_pair(spark):
@@ -136,6 +157,25 @@ def test_similar_accounts_misses_no_pair(spark):
     assert rows_of(similarity.similar_accounts(frame(spark, POSTINGS, rows * 2))) == expected
 
 
+@pytest.mark.parametrize("percent, fewest", [(35, 3), (90, 10)])
+def test_similar_accounts_of_any_size_are_found_at_other_thresholds(spark, percent, fewest):
+    random, parties = Random(2), defaultdict(set)
+    for account in range(120):
+        pool = range(1000 * (1 + account % 6), 1000 * (1 + account % 6) + 5 * 2 ** (account % 6))
+        for party in random.sample(pool, round(len(pool) * random.choice([0.4, 0.6, 0.95, 1]))):
+            parties[account].add(party)
+            parties[party].add(account)
+    compared = sorted(account for account in parties if len(parties[account]) >= fewest)
+    expected = [
+        (a, b)
+        for a, b in combinations(compared, 2)
+        if 100 * len(parties[a] & parties[b]) >= percent * len(parties[a] | parties[b])
+    ]
+    rows = frame(spark, POSTINGS, [pay(a, b) for a in range(120) for b in parties[a]])
+    found = similarity.similar_accounts(rows, percent, fewest).collect()
+    assert sorted(row[:2] for row in found) == expected
+
+
 def test_communities_recover_planted_circles_despite_a_hub(spark):
     random = Random(8)
     members = [n for circle in range(1, 13) for n in range(100 * circle, 100 * circle + 20)]
@@ -150,6 +190,15 @@ def test_communities_recover_planted_circles_despite_a_hub(spark):
     assert len(pairings) == len({community for _, community in pairings}) == 12
 
 
+def test_communities_go_on_until_modularity_stops_rising(spark, datasets):
+    postings = read_table(spark, str(datasets / "sf0.01"), POSTINGS)
+    own = dict(communities.communities(postings).select("account_rk", "community_id").collect())
+    ends = [(own[a], own[b]) for _, a, b, *_ in postings.collect()]
+    volumes = Counter(end for pair in ends for end in pair)
+    expected_inside = sum((volume / 2 / len(ends)) ** 2 for volume in volumes.values())
+    assert sum(a == b for a, b in ends) / len(ends) - expected_inside >= 0.45
+
+
 def test_postings_that_move_nothing_give_empty_results(spark):
     rows = frame(spark, POSTINGS, [pay(1, 1), pay(1, 2, amount=None)])
     assert groups.circular_groups(rows).isEmpty()
