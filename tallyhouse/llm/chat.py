@@ -33,8 +33,9 @@ _ROLE_NAMES = {
     TOOL: ("tool", "function"),
 }
 _RENDERED = (
-    "part long, text string, roles array<string>, assistant_spans array<struct<start:long,end:long>>"
-    ", n_turns int, merges int, relabels int, insertions int, cost double"
+    "part long, text string, roles array<string>, "
+    "assistant_spans array<struct<start: long, end: long>>, "
+    "n_turns int, merges int, relabels int, insertions int, cost double"
 )
 
 
@@ -89,7 +90,8 @@ def format_conversations(
         numbered = running(long, ["conversation"], ["turn"], {"position": F.lit(1)})
         cut = numbered.withColumn("part", F.expr(f"(position - 1) div {part_turns}"))
         cut = scratch.store(_gathered(cut, "turn"))
-        costed = _with_costs(cut.withColumn("members", F.col("members.role")), repair.costs, scratch)
+        roles = cut.withColumn("members", F.col("members.role"))
+        costed = _with_costs(roles, repair.costs, scratch)
         states = _states(costed, ceil(longest / part_turns), repair, part_turns, scratch)
         parts = parts.unionByName(cut.join(states, ["conversation", "part"]))
     render = partial(_rendered, repair, template)

@@ -21,7 +21,7 @@ from tallyhouse.operators.scratch import Scratch
 def connected_components(
     links: DataFrame, scratch: Scratch, links_per_task: int = 2**20
 ) -> DataFrame:
-    """For each `node` of the 64-bit links (`source`, `target`), a `leader` that its component shares.
+    """For each `node` of the 64-bit links (`source`, `target`), the `leader` of its component.
 
     In a pass, each task reduces its share of the links to stars around randomly ranked roots, and
     every node is merged into the best root it was given. That removes a constant share of the

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import ranges, starts_of, windows
 from tallyhouse.llm.bm25 import Index
-from tallyhouse.llm.documents import id_and_text, keyed, or_empty, without
+from tallyhouse.llm.documents import id_and_text, keyed, without
 from tallyhouse.llm.words import split_terms
 from tallyhouse.llm.workers import Columns, map_batches, text_slices, type_of
 from tallyhouse.operators.frames import union_all
@@ -91,7 +91,7 @@ def find_leaks(
     items are all reported, other columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(documents, id_column, text_column)
-    items = items.select("item_id", *(or_empty(name).alias(name) for name in ("question", "answer")))
+    items = items.select("item_id", "question", "answer").fillna("", ["question", "answer"])
     size = items.selectExpr("sum(16 + octet_length(question) + octet_length(answer))").first()[0]
     shards = ceil((size or 1) / search.shard_bytes)
     layout = f"id {type_of(texts, 'id')}, item_id {type_of(items, 'item_id')}, "
@@ -136,7 +136,7 @@ def drop_contaminated(
     text_column: str = "text",
     search: LeakSearch = LeakSearch(),
 ) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, with all their columns, whatever their names."""
+    """The rows in which `find_leaks` finds nothing, with all their columns of any name."""
     rows = keyed(documents, id_column, text_column)
     return without(rows, find_leaks(rows, items, "key", "text", search).select("key"))
 

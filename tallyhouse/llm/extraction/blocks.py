@@ -14,7 +14,9 @@ _BLOCK_TAGS = frozenset(
     "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main "
     "menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # The open blocks that a tag ends without saying so. Every block ends a paragraph.
 _ENDED_BY = {
     "li": {"p", "li"},
@@ -52,6 +54,12 @@ class Element:
     is_linked: bool = False
     block: Element | None = None
 
+    def describe(self, attributes: str) -> None:
+        given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        self.names = " ".join(given.get(name, "") for name in ("class", "id", "role")).strip()
+        self.is_hidden |= "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
+        self.is_linked |= self.tag == "a" and "href" in given
+
 
 class Block(NamedTuple):
     """`element` holds the longest run of the block's text, and may be an inline one."""
@@ -101,10 +109,7 @@ class Page:
         element = Element(tag, parent, len(self.blocks), 0, "", parent.is_hidden, parent.is_linked)
         element.block = element if tag in _BLOCK_TAGS else parent.block
         if attributes:
-            given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-            element.names = " ".join(given.get(name, "") for name in ("class", "id", "role")).strip()
-            element.is_hidden |= "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
-            element.is_linked |= tag == "a" and "href" in given
+            element.describe(attributes)
         self.elements.append(element)
         self._open_tags[tag] += 1
         self._open = element

@@ -164,7 +164,7 @@ class _Layout:
         return "".join(f"<p>{self._text(2, longest)}</p>" for _ in range(count))
 
     def _text(self, fewest: int, most: int) -> str:
-        """Text outside the article. Its first mark keeps it from equalling a line of the article."""
+        """Text outside the article. Its first mark keeps it from equalling any line inside."""
         return "·" + escape(" ".join(self._run(fewest, most)))
 
     def _run(self, fewest: int, most: int) -> list[str]:

@@ -62,7 +62,8 @@ def train_extractor(examples: Iterable[Example]) -> Extractor:
         labels,
     )
     weights = crf.fit(crf.Chains(*(np.array(column, int) for column in columns)), len(numbers))
-    return Extractor(dict(zip(numbers, weights["emission"].tolist())), weights["transition"].tolist())
+    emission = dict(zip(numbers, weights["emission"].tolist()))
+    return Extractor(emission, weights["transition"].tolist())
 
 
 def extract_main_text(

@@ -23,7 +23,7 @@ REGION_TAGS = {
 }
 REGION_WORDS = {
     CONTENT: "article content entry main post prose story".split(),
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip".split(),
+    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination".split(),
     "header": "banner brand byline header logo masthead meta topbar".split(),
     "footer": "colophon contentinfo copyright foot footer legal".split(),
     "sidebar": "aside complementary popular rail recommended related side sidebar widget".split(),

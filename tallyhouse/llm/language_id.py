@@ -61,7 +61,7 @@ class LanguageModel:
     def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each row of margins: the nearest language, its probability, and its lead."""
         if not self.languages:
-            return np.full(len(margins), UNDETERMINED), np.zeros(len(margins)), np.ones(len(margins))
+            return tuple(np.full(len(margins), value) for value in (UNDETERMINED, 0.0, 1.0))
         distances = sum(
             np.logaddexp(0, -bit * margins.astype(float)) @ (self.trust * (self.code == bit)).T
             for bit in (1, -1)
@@ -154,7 +154,8 @@ class _Snippets:
         texts = self._by_language[starts_of(self._per_language)[languages] + choices]
         available = self._words.lengths[texts]
         sizes = np.minimum(self._random.choice(_SNIPPET_WORDS, len(texts)), available)
-        starts = starts_of(self._words.lengths)[texts] + self._random.integers(available - sizes + 1)
+        shifts = self._random.integers(available - sizes + 1)
+        starts = starts_of(self._words.lengths)[texts] + shifts
         return self._grams.take(self._words.ids[ranges(starts, sizes)]), sizes
 
 

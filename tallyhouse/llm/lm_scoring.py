@@ -1,4 +1,4 @@
-"""Scoring documents with an n-gram model smoothed by deleted interpolation (Jelinek and Mercer, 1980).
+"""Scoring documents by n-grams under deleted interpolation (Jelinek and Mercer, 1980).
 
 A token's probability mixes a uniform estimate with the maximum-likelihood estimate of each order.
 The mixture depends on a bucket: how long the longest context seen in training is, and how often it

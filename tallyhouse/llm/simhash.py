@@ -208,7 +208,7 @@ def _links(
 
 
 def _spanning_forest(prints: np.ndarray, sizes: np.ndarray, max_distance: int) -> Columns:
-    """Compare each member with those 1, 2, 3 ... places on, until its bucket is one tree or ends."""
+    """Compare each member with those 1, 2, 3 ... places on, until its bucket is one tree."""
     nodes, numbered = np.unique(prints, return_inverse=True)
     roots, firsts = np.arange(len(nodes)), starts_of(sizes)
     followers = np.repeat(sizes - 1, sizes) - ranges(0, sizes)

@@ -30,13 +30,15 @@ from tallyhouse.sources.files import Location
 
 _SHARD_LIST = "shards.json"
 _RANGE = "file string, offset long, length long"
-_CAPTURE = "page_id long, url string, date string, record_type string, refers_to long, payload binary"
+_CAPTURE = (
+    "page_id long, url string, date string, record_type string, refers_to long, payload binary"
+)
 _NEIGHBOURING_BYTES = 64 * 1024
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Copies of a payload become revisits from `min_revisit_bytes`; a revisit saves nothing below."""
+    """Copies of a payload become revisits from `min_revisit_bytes`, where that saves space."""
 
     min_revisit_bytes: int = 100
     file_bytes: int = 10**9
@@ -66,9 +68,8 @@ def write_archive(
         "*", "sha2(payload, 256) AS digest", "struct(id IS NULL AS is_last, id, url) AS seniority"
     )
     with Scratch(pages.sparkSession) as scratch:
-        digests = scratch.store(
-            rows.where(F.length("payload") >= layout.min_revisit_bytes).select("digest", "seniority")
-        )
+        large = rows.where(F.length("payload") >= layout.min_revisit_bytes)
+        digests = scratch.store(large.select("digest", "seniority"))
         originals = digests.groupBy("digest").agg(
             F.min("seniority").alias("original"), F.count("*").alias("copies")
         )

@@ -16,7 +16,9 @@ _VERSION = "WARC/1.1"
 _BLANK_LINE = b"\r\n\r\n"
 # The name that the standard gives to revisits of this kind.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 
 

@@ -20,7 +20,8 @@ CLASHING = (
 def prose(seed: object, words: int, language: str = "aa") -> str:
     random = Random(f"{seed} {language}")
     syllables = _SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    spelled = (random.choices(syllables, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def odd_rows() -> list[tuple]:

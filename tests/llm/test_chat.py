@@ -81,11 +81,11 @@ def test_each_repair_is_rendered_and_only_real_answers_are_trained_on(spark):
 def test_a_conversation_in_parts_is_repaired_as_it_would_be_whole(spark):
     random = Random(0)
     lengths = {None: 60, 1: 9, 2: 4}
-    rows = [(c, n, random.choice(ROLES), f"t{n}") for c, size in lengths.items() for n in range(size)]
+    rows = [(c, n, random.choice(ROLES), f"t{n}") for c in lengths for n in range(lengths[c])]
     parts = format_conversations(turns(spark, rows), part_turns=4).collect()
     assert max(part.n_turns for part in parts) == 4
     for whole in format_conversations(turns(spark, rows)).collect():
-        own = sorted((part for part in parts if part.conv_id == whole.conv_id), key=lambda p: p.part)
+        own = sorted((p for p in parts if p.conv_id == whole.conv_id), key=lambda p: p.part)
         assert all(second.part == first.part + 1 for first, second in pairwise(own))
         assert sum(part.cost for part in own) == whole.cost
         assert LEGAL.fullmatch("".join(role[0] for part in own for role in part.roles))

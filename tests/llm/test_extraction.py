@@ -28,7 +28,8 @@ LAYOUTS = {
         </h1></header>{BODY}<footer>{OTHER}</footer></article><aside><p>{OTHER}</aside></main>""",
     "names": f"""<body class="has-sidebar"><div class="cookieBar">{OTHER}</div><div id="top-menu">
         {LINKS}</div><div class="post tag-ads"><h1>{TITLE}</h1><div class="entry-content">{BODY}
-        </div></div><div id="sidebar"><h3>More</h3><p>{OTHER}</div><div id="footer">{OTHER}</div>""",
+        </div></div><div id="sidebar"><h3>More</h3><p>{OTHER}</div>
+        <div id="footer">{OTHER}</div>""",
     "interrupted": f"""<article><h1>{TITLE}</h1><div class="ad-slot">{OTHER}</div>{BODY}<form><p>
         {OTHER}</p><button>Send</button></form><section id="comments"><h2>Replies</h2>
         {f'<article class="comment"><div class="content"><p>{OTHER}</div></article>' * 30}""",
@@ -59,7 +60,7 @@ def test_markup_is_dropped_and_text_is_decoded_once():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' x", "<p>", "</p>", "<b>", "</b>", "<li>", "</div>", "<!--"])))
+@given(st.lists(st.sampled_from([*"<>/=\"' x", *"<p> </p> <b> </b> <li> </div> <!--".split()])))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     page = Page("".join(parts))
     assert all(block.text and block.text == block.text.strip() for block in page.blocks)
@@ -69,7 +70,8 @@ def test_any_tag_soup_gives_trimmed_blocks(parts):
 def test_decoding_and_gradients_match_enumerating_every_labelling():
     random = np.random.default_rng(0)
     for size in (1, 2, 6, 6, 6):
-        weights = {"emission": random.normal(size=size), "transition": random.normal(size=(2, 2, 2))}
+        shapes = {"emission": size, "transition": (2, 2, 2)}
+        weights = {name: random.normal(size=shape) for name, shape in shapes.items()}
         links, truth = random.integers(2, size=(2, size))
 
         def score(labels) -> float:
@@ -105,8 +107,8 @@ def test_odd_pages_are_read_whole_and_keep_their_columns(spark, extractor):
         f"<article>{'<div>' * 5000}{FIRST}": FIRST,
         "<article><p>" + "<p>".join(lines): "\n".join(lines),
     }
-    table = pages(spark, [(None, None, html) for html in expected] * 2).selectExpr("*", "html AS was")
-    found = extract_main_text(table, extractor).collect()
+    table = pages(spark, [(None, None, html) for html in expected] * 2)
+    found = extract_main_text(table.selectExpr("*", "html AS was"), extractor).collect()
     assert len(found) == 2 * len(expected) and {row.key for row in found} == {"mine"}
     assert {row.was: row.text for row in found} == expected
 

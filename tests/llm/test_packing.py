@@ -90,7 +90,8 @@ def test_odd_documents_come_back_out_of_their_sequences(spark):
 
 def test_rows_without_a_fitting_length_have_no_place_and_own_columns_survive(spark):
     lengths = [4, 4, None, 0, 9]
-    rows = frame(spark, "length int, offset int, rank int, row int", [(n, 7, 7, 7) for n in lengths])
+    layout = "length int, offset int, rank int, row int"
+    rows = frame(spark, layout, [(n, 7, 7, 7) for n in lengths])
     unplaced = [(length, 7, 7, None, None) for length in lengths[2:]]
     assert rows_of(pack(rows, Packing(8))) == Counter([(4, 7, 7, 0, 0), (4, 7, 7, 0, 4), *unplaced])
 

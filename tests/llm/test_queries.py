@@ -33,7 +33,8 @@ def test_the_main_text_is_that_of_the_article_element(spark, folder):
     expected = {}
     for page_id, page in duck(folder).sql("SELECT page_id, html FROM pages").fetchall():
         runs = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
-        expected[page_id] = "\n".join(filter(None, (" ".join(html.unescape(r).split()) for r in runs)))
+        lines = (" ".join(html.unescape(run).split()) for run in runs)
+        expected[page_id] = "\n".join(filter(None, lines))
     found = queries.page_main_text(spark, folder).collect()
     assert {row.page_id: row.text for row in found} == expected
     assert all(row.n_chars == len(row.text) for row in found)

@@ -47,7 +47,8 @@ def test_every_page_comes_back_whole_and_copies_revisit_the_smallest_id(spark, a
         for is_copy in [html == COPIED and n != 100]
     )
     found = fetch(pages(spark, PAGES), str(archive)).collect()
-    assert Counter((r.page_id, bytes(r.payload), r.record_type, r.refers_to) for r in found) == expected
+    captures = ((row.page_id, bytes(row.payload), row.record_type, row.refers_to) for row in found)
+    assert Counter(captures) == expected
 
 
 def test_the_files_are_plain_warc_that_reads_from_start_to_end(archive):
@@ -58,7 +59,8 @@ def test_the_files_are_plain_warc_that_reads_from_start_to_end(archive):
         while rest:
             head, rest = rest.split(b"\r\n\r\n", 1)
             fields = dict(re.findall(r"\r\n([\w-]+): ([^\r]*)", head.decode()))
-            block, rest = rest[: int(fields["Content-Length"])], rest[int(fields["Content-Length"]) :]
+            length = int(fields["Content-Length"])
+            block, rest = rest[:length], rest[length:]
             assert rest.startswith(b"\r\n\r\n")
             records.append((fields, block.partition(b"\r\n\r\n")[2]))
             rest = rest[4:]
@@ -105,7 +107,8 @@ def test_keys_reverse_the_host_and_ignore_what_does_not_name_the_page(spark):
         "http://[::1]/a b?": "[::1])/a%20b",
         None: ")/",
     }
-    assert dict(frame(spark, "url string", zip(keys)).select("url", url_key("url")).collect()) == keys
+    urls = frame(spark, "url string", zip(keys))
+    assert dict(urls.select("url", url_key("url")).collect()) == keys
 
 
 def test_an_archive_is_never_overwritten_and_may_be_empty(spark, tmp_path):
