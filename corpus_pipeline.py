@@ -30,8 +30,9 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest `doc_id`, of each group of fingerprints linked within 4 bits."""
-    return simhash.drop_near_duplicates(docs, method=simhash.SimHash(shingle_words=4, max_distance=4))
+    """Keep one row, with the smallest `doc_id`, of each group of linked fingerprints."""
+    method = simhash.SimHash(shingle_words=4, max_distance=4)
+    return simhash.drop_near_duplicates(docs, method=method)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
