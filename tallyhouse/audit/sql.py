@@ -215,11 +215,13 @@ counted AS (SELECT *, [ledger_account, characteristic] AS line FROM sheet WHERE
 flows(from_date, line, amount, cause) AS (
     SELECT e.to_date + 1, e.line, e.balance_out_rub,
            CASE WHEN l.line IS NULL THEN 'dropped' WHEN l.line = e.line THEN 'left' ELSE 'out' END
-    FROM counted e LEFT JOIN counted l ON l.account_rk = e.account_rk AND l.from_date = e.to_date + 1
+    FROM counted e
+    LEFT JOIN counted l ON l.account_rk = e.account_rk AND l.from_date = e.to_date + 1
     UNION ALL
     SELECT l.from_date, l.line, l.balance_in_rub,
            CASE WHEN e.line IS NULL THEN 'entered' WHEN l.line = e.line THEN 'came' ELSE 'in' END
-    FROM counted l LEFT JOIN counted e ON l.account_rk = e.account_rk AND l.from_date = e.to_date + 1
+    FROM counted l
+    LEFT JOIN counted e ON l.account_rk = e.account_rk AND l.from_date = e.to_date + 1
     UNION ALL
     SELECT to_date + 1, [ledger_account, characteristic], balance_out_total, 'closing' FROM report
     UNION ALL

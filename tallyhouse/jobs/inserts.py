@@ -29,7 +29,7 @@ _OUTCOME = (
 
 @dataclass(frozen=True)
 class Offer:
-    """What became of a batch: how many rows break each rule, and the `sound` rows that break none."""
+    """What became of a batch: how many rows break each rule, and the `sound` others."""
 
     offered_rows: int
     faults: dict[str, int]
@@ -57,7 +57,8 @@ def offer(warehouse: Warehouse, table_name: str, rows: DataFrame, scratch: Scrat
     with warehouse.log.run(table.spec, FILE_JOB) as run:
         counts = ", ".join(f"count_if(rule = '{rule}')" for rule in _RULES)
         judged, (offered, *faulty) = scratch.store_measured(
-            _judged(scratch.store(table.conformed(rows)), table), F.expr(f"array(count(*), {counts})")
+            _judged(scratch.store(table.conformed(rows)), table),
+            F.expr(f"array(count(*), {counts})"),
         )
         faults, sound = dict(zip(_RULES, faulty)), judged.where("rule IS NULL").drop("rule")
         if broken := {rule: n for rule, n in faults.items() if n}:
@@ -109,7 +110,7 @@ def _judged(rows: DataFrame, table: Table) -> DataFrame:
     """Add the first `rule` that each row breaks, if any."""
     spec, key = table.spec, list(table.spec.key)
     nulls = " OR ".join(f"{f.name} IS NULL" for f in spec.fields if f.required) or "false"
-    too_long = " OR ".join(f"length({f.name}) > {f.max_length}" for f in spec.fields if f.max_length)
+    too_long = (f"length({f.name}) > {f.max_length}" for f in spec.fields if f.max_length)
     signs = {"not_null": nulls}
     if key:
         stored = table.read(filter(None, table.slices_of(rows)) if spec.slice_by else None)
@@ -117,6 +118,6 @@ def _judged(rows: DataFrame, table: Table) -> DataFrame:
         clashes = keys.groupBy(key).agg(F.count("new").alias("offered"), F.count("*").alias("held"))
         rows = lookup(rows, clashes.where("offered > 0 AND held > 1"), key, nulls_match=True)
         signs |= {"stored_key": "held > offered", "repeated_key": "offered > 1"}
-    signs["length"] = too_long or "false"
+    signs["length"] = " OR ".join(too_long) or "false"
     cases = " ".join(f"WHEN {sign} THEN '{rule}'" for rule, sign in signs.items())
     return rows.selectExpr(*spec.columns, f"CASE {cases} END AS rule")

@@ -150,9 +150,9 @@ def mart_contents(warehouse: Warehouse) -> DataFrame:
 
     An empty table has one row, without a date.
     """
-    totals = {TURNOVER: "debet_amount_rub", BALANCES: "balance_out_rub", REPORT: "balance_out_total"}
+    sums = {TURNOVER: "debet_amount_rub", BALANCES: "balance_out_rub", REPORT: "balance_out_total"}
     parts = []
-    for spec, amount in totals.items():
+    for spec, amount in sums.items():
         rows = warehouse.read(spec)
         slices = rows.groupBy([] if rows.isEmpty() else [spec.slice_by]).agg(
             F.lit(spec.name).alias("table_name"),
@@ -195,7 +195,7 @@ def fill_form101(
 def reports_to_refresh(warehouse: Warehouse, changed_from: date) -> list[date]:
     """The dates of the stored reports that build on days from `changed_from` on.
 
-    One whose marts are no longer complete cannot be refreshed. It is left out and logged as an error.
+    One whose marts are no longer complete cannot be refreshed, and is only logged as an error.
     """
     ends = map(date.fromisoformat, warehouse.table(REPORT).slices())
     report_dates = []

@@ -64,7 +64,8 @@ def outdate_balances(warehouse: Warehouse, days: Iterable[date]) -> None:
 
 
 def turnover_days(warehouse: Warehouse) -> set[date]:
-    ranges = (text.split("/") for text in warehouse.table(TURNOVER).marks().get(_FILLED, "").split())
+    filled = warehouse.table(TURNOVER).marks().get(_FILLED, "")
+    ranges = (text.split("/") for text in filled.split())
     return {day for ends in ranges for day in DayRange(*map(date.fromisoformat, ends))}
 
 
@@ -74,7 +75,7 @@ def turnover_marks(warehouse: Warehouse, days: DayRange) -> Marks:
 
 
 def turnover_filled_through(warehouse: Warehouse, days: DayRange) -> date:
-    """The last of `days` before the first whose turnover is missing; the eve if that is the first."""
+    """The day before the first of `days` whose turnover is missing, or else the last of them."""
     return max(takewhile(turnover_days(warehouse).__contains__, days), default=days.eve)
 
 

@@ -144,7 +144,7 @@ def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closed_month_correction(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarter's monthly reports, after January's postings were replaced once all were closed."""
+    """The reports of three closed months, after January's postings were delivered again."""
     warehouse = Warehouse.over_dataset(spark, folder)
     for report_date in MONTHLY_REPORT_DATES:
         close_books(warehouse, report_date)

@@ -81,7 +81,7 @@ def forecast_bank_volume(
             return 1.0
         ordinals = np.array([day.toordinal() for day in values])
         weights = 0.5 ** ((ordinals.max() - ordinals) / half_life) * sizes
-        return float(np.quantile(list(values.values()), 0.5, weights=weights, method="inverted_cdf"))
+        return float(np.quantile([*values.values()], 0.5, weights=weights, method="inverted_cdf"))
 
     by_weekday, by_month = defaultdict(dict), defaultdict(list)
     for day, volume in volumes.items():

@@ -66,7 +66,9 @@ def trace_funds(postings: DataFrame, source: int | None) -> DataFrame:
     accounts. The search ends when it finds none, however many steps that takes.
     """
     spark = postings.sparkSession
-    steps = transfers(postings).selectExpr("payer AS node", "payee AS target", "oper_date AS departs")
+    steps = transfers(postings).selectExpr(
+        "payer AS node", "payee AS target", "oper_date AS departs", "oper_date AS arrives"
+    )
     with Scratch(spark) as scratch:
         edges = _with_shortcuts(steps.distinct(), scratch)
         frontier = literal_rows(spark, [(source, date.min, 0)], "node long, since date, hops int")
@@ -92,10 +94,11 @@ def _with_shortcuts(steps: DataFrame, scratch: Scratch) -> DataFrame:
     Money at an account with one payee has only one best way on, so doubling adds no more edges per
     pass than such accounts have. A chain is then crossed in a logarithmic number of passes.
     """
-    steps = scratch.store(steps.selectExpr("*", "departs AS arrives", "1 AS length").orderBy("node"))
+    steps = scratch.store(steps.selectExpr("*", "1 AS length").orderBy("node"))
     one_payee = steps.groupBy("node").agg(F.expr("min(target) = max(target) AS is_unbranched"))
     unbranched = scratch.store(one_payee.where("is_unbranched").select("node"))
-    jumps, count = scratch.store_measured(lookup(steps, unbranched, ["node"], "left_semi"), F.count("*"))
+    single = lookup(steps, unbranched, ["node"], "left_semi")
+    jumps, count = scratch.store_measured(single, F.count("*"))
     edges, length = [steps], 1
     # A chain of twice the length holds more jumps than that length. Fewer can only go in circles.
     while count > length:
@@ -162,7 +165,8 @@ def round_trips(postings: DataFrame) -> DataFrame:
 
     ranked = label_ends(flows, corners, day)
     to_busier = F.expr("array(source_degree, source) < array(target_degree, target)")
-    outward, inward = step(ranked.where(to_busier), "a", "b"), step(ranked.where(~to_busier), "c", "a")
+    outward = step(ranked.where(to_busier), "a", "b")
+    inward = step(ranked.where(~to_busier), "c", "a")
     paths = outward.join(inward, [*day, "a"]).where("b <> c")
     triangles = lookup(paths, step(flows, "b", "c"), [*day, "b", "c"], "inner")
 

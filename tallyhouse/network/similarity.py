@@ -77,10 +77,11 @@ def proposed_pairs(
     )
     # If the lists meet for the last required time here, they can share at most this many.
     attainable = f"size - place + {together - 1} * groups + 1"
+    needed = f"size * {2 * min_percent}"
     signatures = (
         union_all([as_large, as_small])
         .withColumn("groups", F.expr("shiftleft(1L, doublings)"))
-        .where(f"({attainable}) * if(is_large, 200, {100 + min_percent}) >= size * {2 * min_percent}")
+        .where(f"({attainable}) * if(is_large, 200, {100 + min_percent}) >= {needed}")
         .groupBy("source", "size", "is_large", "groups", F.expr("pmod(xxhash64(target), groups)"))
         .agg(F.expr("sort_array(collect_list(target)) AS rest"))
         .withColumn("signature", F.col("groups"))
@@ -104,4 +105,5 @@ def proposed_pairs(
         f" AND small_size * 100 >= large_size * {min_percent}"
     )
     met = lookup(large, small, ["signature"], "inner", where=may_qualify)
-    return scratch.store(met.selectExpr("small", "large", "small_size + large_size AS sizes").distinct())
+    pairs = met.selectExpr("small", "large", "small_size + large_size AS sizes")
+    return scratch.store(pairs.distinct())

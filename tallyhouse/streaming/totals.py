@@ -154,7 +154,9 @@ def maintain_activity_spells(
         months = table.slices_of(
             changed.selectExpr("explode(array_append(former_months, end_month)) AS end_month")
         )
-        spans = changed.selectExpr("account_rk", "first_date AS valid_from", "last_date AS valid_to")
+        spans = changed.selectExpr(
+            "account_rk", "first_date AS valid_from", "last_date AS valid_to"
+        )
         is_absorbed = in_period("first_date")
         kept = lookup(table.read(months), spans, ["account_rk"], "left_anti", where=is_absorbed)
         batch.replace(table, union_all([kept, changed]), months, Promise.DISTINCT_KEYS)

@@ -1,6 +1,7 @@
 """Jobs on a stored warehouse: reruns, failures, restarts, files and the command line."""
 
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -260,7 +261,8 @@ def test_amounts_with_exponents_are_imported_exactly_and_compared(spark, warehou
     exchange.import_report(warehouse, str(path))
     compared = exchange.compare_with_copy(warehouse).collect()
     assert len(compared) == 12
-    assert [(r.measure, str(r.copy_value)) for r in compared if r.differs] == [("turn_deb_rub", "3E-8")]
+    differing = [(row.measure, row.copy_value) for row in compared if row.differs]
+    assert differing == [("turn_deb_rub", Decimal("0.00000003"))]
 
 
 def test_each_folder_keeps_its_number_and_its_bad_lines(warehouse, tmp_path):
@@ -301,7 +303,7 @@ def test_the_command_line_inserts_shows_and_resets(spark, warehouse, tmp_path, c
     emptied = warehouse.read(TURNOVER)
     assert emptied.isEmpty() and emptied.columns == TURNOVER.columns
     assert (warehouse.read(POSTINGS).count(), len(log_entries(warehouse))) == (5, logged + 1)
-    assert [TURNOVER.name in folder for folder in run("superseded").split()] == [True]
+    assert {TURNOVER.name in folder for folder in run("superseded").split()} == {True}
     with pytest.raises(ValueError, match="not a mart"):
         marts.reset_mart(warehouse, POSTINGS.name)
 

@@ -23,7 +23,8 @@ ACCOUNT_LINES = [
 
 
 def dataset(folder, tables) -> str:
-    return write_dataset(folder, dict.fromkeys((*DETAIL_TABLES, TEXT_LINES, BYTE_LINES), []) | tables)
+    empty = dict.fromkeys((*DETAIL_TABLES, TEXT_LINES, BYTE_LINES), [])
+    return write_dataset(folder, empty | tables)
 
 
 def delivered(folder, spec, stored, lines) -> str:
@@ -102,7 +103,8 @@ def test_a_known_chart_entry_takes_all_carried_columns_and_keeps_the_others(spar
     stored = ("A", "old", 1, "old", "old", 301, "old", 30102, "old", "А", *flags, jan(1), jan(9))
     lines = [
         b"CHAPTER;CHAPTER_NAME;SECTION_NUMBER;SECTION_NAME;SUBSECTION_NAME;LEDGER1_ACCOUNT;"
-        b"LEDGER1_ACCOUNT_NAME;LEDGER_ACCOUNT;LEDGER_ACCOUNT_NAME;CHARACTERISTIC;START_DATE;END_DATE",
+        b"LEDGER1_ACCOUNT_NAME;LEDGER_ACCOUNT;LEDGER_ACCOUNT_NAME;CHARACTERISTIC;"
+        b"START_DATE;END_DATE",
         b'B;one ;2;"t;""wo";;302;three;30102;four;P;2018-01-01;2018-02-30',
         b";;;;;;;30103;;;2018-01-01;2050-12-31",
     ]
@@ -124,7 +126,8 @@ def test_the_table_checks_report_planted_violations(spark, tmp_path):
     wide = [schemas.Field(*column) for column in (*columns, ("balance_out", "double"))]
     snapshots = [("2018-02-30", 10**20, 1, 1e15), ("2018-01-01", None, 1, 1.0)]
     accounts = [STORED_ACCOUNTS[0], (*STORED_ACCOUNTS[0][:-1], "6430")]
-    folder = dataset(tmp_path, {replace(SNAPSHOTS, fields=tuple(wide)): snapshots, ACCOUNTS: accounts})
+    tables = {replace(SNAPSHOTS, fields=tuple(wide)): snapshots, ACCOUNTS: accounts}
+    folder = dataset(tmp_path, tables)
 
     checks = audit.check_unique_key, audit.check_not_null, audit.check_domain
     found = (row for check in checks for row in check(spark, folder).collect() if row.violations)

@@ -117,7 +117,8 @@ def brute_force_trace(postings) -> Counter:
 
 def test_tracing_funds(spark, postings):
     rows = frame(spark, POSTINGS, postings)
-    assert rows_of(flows.trace_funds(rows, flows.busiest_payer(rows))) == brute_force_trace(postings)
+    found = flows.trace_funds(rows, flows.busiest_payer(rows))
+    assert rows_of(found) == brute_force_trace(postings)
 
 
 def test_a_long_chain_is_traced_in_few_passes(spark, monkeypatch):

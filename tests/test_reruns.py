@@ -68,7 +68,7 @@ def test_balances_are_complete_only_over_days_whose_turnover_was_filled(books):
     assert marts.balances_complete_through(books) is None
 
 
-def test_closing_the_first_month_again_carries_a_correction_into_the_next(spark, books, monkeypatch):
+def test_closing_the_first_month_again_corrects_the_next_one_too(spark, books, monkeypatch):
     for report_date in (FEBRUARY.first, date(2018, 3, 1)):
         close_books(books, report_date)
     books.table(POSTINGS).append(frame(spark, POSTINGS, LATE_DEBIT))
