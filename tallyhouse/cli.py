@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.days import DayRange
 from tallyhouse.jobs import exchange, inserts, loads, marts
 from tallyhouse.jobs.close import close_month
+from tallyhouse.operators.scratch import scratch_scope
 from tallyhouse.plans.rates import RateRule
 from tallyhouse.schemas import DETAIL_TABLES, LOG, MARTS, TABLES_BY_NAME
 from tallyhouse.session import build_session
@@ -21,7 +22,9 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
-    steps = _run(Warehouse(spark or build_session(), args.warehouse), args)
+    spark = spark or build_session()
+    with scratch_scope(spark):
+        steps = _run(Warehouse(spark, args.warehouse), args)
     for step in steps:
         print(f"delivery {step.delivery_no} {step.table_name}: {step.status}, {step.message}")
     return int(any(step.status == ERROR for step in steps))

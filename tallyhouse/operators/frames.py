@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -38,5 +39,6 @@ def side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) ->
     All tasks finish before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        targets = (inheritable_thread_target(spark)(task) for task in tasks)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in running]

@@ -7,12 +7,17 @@ the result's true size, which decides whether it may be broadcast.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.sources.files import Location, OwnFolder
 
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without."""
@@ -26,11 +31,26 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block all intermediate results that were begun within it.
+
+    A DataFrame made in the block may read from these, so write or collect it before the end.
+    """
+    folder = OwnFolder(shared_folder(spark), "scope-")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.discard()
+
+
 class Scratch:
     """A folder of intermediate results. Used in a `with` block, it is removed at the end."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._folder = OwnFolder(shared_folder(spark), "scratch-")
+        self._folder = OwnFolder(_scope.get() or shared_folder(spark), "scratch-")
 
     def __enter__(self) -> Scratch:
         return self
@@ -56,5 +76,5 @@ class Scratch:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Store rows that a returned DataFrame goes on reading, so they are left in place."""
+    """Store rows that a returned DataFrame goes on reading. Only a `scratch_scope` ends them."""
     return Scratch(rows.sparkSession).store(rows)

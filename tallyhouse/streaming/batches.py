@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.scratch import Scratch
+from tallyhouse.operators.scratch import Scratch, scratch_scope
 from tallyhouse.sources.tables import Marks, Promise, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -76,8 +76,8 @@ def start_stream(
 
     def handle(batch_rows: DataFrame, number: int) -> None:
         query_id = json.loads((checkpoint / "metadata").read_text())["id"]
-        with Scratch(warehouse.spark) as scratch:
-            apply(Batch(batch_rows, name, query_id, number, scratch))
+        with scratch_scope(warehouse.spark):
+            apply(Batch(batch_rows, name, query_id, number, Scratch(warehouse.spark)))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

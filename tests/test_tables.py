@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.operators.constraints import ConstraintError
 from tallyhouse.operators.frames import side_by_side
-from tallyhouse.operators.scratch import Scratch, shared_folder
+from tallyhouse.operators.scratch import Scratch, materialize, scratch_scope, shared_folder
 from tallyhouse.schemas import SNAPSHOTS
 from tallyhouse.sources.dataset import table_path
 from tallyhouse.sources.files import Location
@@ -145,6 +145,16 @@ def test_scratch_lives_in_the_shared_folder_and_removes_only_itself(spark, tmp_p
     assert list(tmp_path.iterdir()) == [tmp_path / "neighbour"]
 
 
+def test_a_scope_removes_what_was_stored_within_it_and_nothing_else(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        within = side_by_side(spark, [partial(materialize, spark.range(3))] * 2)
+        files = [Location(spark, rows.inputFiles()[0]) for rows in within]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert earlier.count() == materialize(spark.range(3)).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
