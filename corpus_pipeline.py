@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import decontamination, exact_dedup, language_id, packing, simhash
 from tallyhouse.llm.queries import END_ID, in_fold, read_table, tokenizer_file
-from tallyhouse.operators.scratch import Scratch, materialize
+from tallyhouse.operators.scratch import Scratch, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the dataset's documents, storing each result in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    with Scratch(spark) as scratch:
-        for _, stage in filters:
-            docs = scratch.store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+    result = Scratch(spark)
+    with Scratch(spark) as between:
+        for number, (_, stage) in enumerate(STAGES, 1):
+            target = result if number == len(STAGES) else between
+            with scratch_scope(spark):
+                docs = target.store(stage(spark, docs, sf_dir))
+    return docs
