@@ -1,6 +1,6 @@
 """Finding benchmark items in training documents: BM25 retrieval, then a check of the overlap.
 
-The items are indexed in spans of a few dozen words. Every document is read as overlapping
+The items are indexed in short overlapping spans. Every document is read as overlapping
 passages, so long that any span fits into one of them, and every passage is a query. An item that
 is retrieved counts as leaked only if its question or answer is also there in word order.
 """
@@ -44,13 +44,13 @@ class LeakSearch:
 
     A passage retrieves a span if it has `min_score` of the span's own BM25 score. A question or
     answer overlaps if `min_overlap` of its words lie in shared runs of `run_words`. Either is a
-    leak on its own if it has `telling_words`; a shorter one needs the other too. Sharing a whole
-    `span_words` of an item is a leak however long the item is. Items are indexed and broadcast in
-    shards of about `shard_bytes`, and the documents are read once per shard.
+    leak on its own if it has `telling_words`; a shorter one needs the other too. That many words in
+    a row are a leak however long the item is. Items are indexed and broadcast in shards
+    of about `shard_bytes`, and the documents are read once per shard.
     """
 
-    span_words: int = 32
-    passage_words: int = 96
+    span_words: int = 16
+    passage_words: int = 64
     min_score: float = 0.5
     run_words: int = 4
     min_overlap: float = 0.6
@@ -160,15 +160,10 @@ class _Shard:
         pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist())
         self._fields = split_terms(pa.array([text for pair in pairs for text in pair], pa.string()))
         self._starts = starts_of(self._fields.lengths)
-
-        # A field that is no leak alone is found through the other, or else together with it.
-        lengths = self._fields.lengths.reshape(-1, 2)
-        indexed = np.where(lengths >= search.telling_words, lengths, 0)
-        indexed[:, 0] += np.where(indexed.any(axis=1), 0, lengths.sum(axis=1))
-        indexed = indexed.ravel()
-        fields, starts, sizes = windows(indexed, search.span_words, ceil(search.span_words / 2))
-        terms = self._fields.ids[ranges(self._starts, indexed)][ranges(starts, sizes)]
-        self._item_of_span = fields // 2
+        lengths = self._fields.lengths.reshape(-1, 2).sum(axis=1)
+        stride = ceil(search.span_words / 2)
+        self._item_of_span, starts, sizes = windows(lengths, search.span_words, stride)
+        terms = self._fields.ids[ranges(starts, sizes)]
         self._index = Index(terms, sizes) if len(sizes) else None
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple]:
@@ -196,16 +191,17 @@ class _Shard:
 
     def _verified(self, item: int, passages: list[list[int]]) -> list[float | None] | None:
         """The overlaps of question and answer with the passages, if they amount to a leak."""
-        search, overlaps, shared_words, telling = self._search, [], 0, False
+        search, overlaps, whole, telling = self._search, [], [], False
         for field in (2 * item, 2 * item + 1):
             start, length = self._starts[field], int(self._fields.lengths[field])
             terms = self._fields.ids[start : start + length].tolist()
             shared = _shared_words(terms, passages, min(search.run_words, length))
             overlaps.append(shared / length if length else None)
-            shared_words += shared
             telling |= length >= search.telling_words and shared >= search.min_overlap * length
+            whole += terms
         both = all(overlap >= search.min_overlap for overlap in overlaps if overlap is not None)
-        return overlaps if both or telling or shared_words >= search.span_words else None
+        is_leak = both or telling or _shared_words(whole, passages, search.telling_words)
+        return overlaps if is_leak else None
 
 
 def _shared_words(field: Sequence[int], passages: Sequence[Sequence[int]], run: int) -> int:

@@ -74,7 +74,9 @@ def test_leaks_are_found_wherever_they_lie_and_mere_shared_words_are_not(spark,
         planted(2, " ".join(reworded)),
         planted(3, "which moon of zorblat is largest - quennix"),
         planted(4, " ".join(long_words[100:150])),
+        planted(5, " ".join(long_words[203:216])),
         planted(None, ITEMS[4][1]),
+        planted(53, " ".join(long_words[203:215])),
         planted(50, " ".join(sorted(question.split()))),
         planted(51, "Which moon of Zorblat is largest? Nobody knows."),
         planted(52, answer),
@@ -87,6 +89,7 @@ def test_leaks_are_found_wherever_they_lie_and_mere_shared_words_are_not(spark,
         2: (1, 24 / 25, 0),
         3: (2, 1, 1),
         4: (3, 50 / 300, None),
+        5: (3, 13 / 300, None),
         None: (None, 1, None),
     }
 
