@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.scratch import Scratch, materialize
 
@@ -72,17 +71,17 @@ def labelled_sample(examples: DataFrame, bound: SampleBound) -> pa.Table:
     counts = examples.groupBy("label").count().take(bound.rows + 1)
     if len(counts) > bound.rows:
         raise ValueError(f"a sample of {bound.rows} rows cannot hold all the labels")
-    rows, characters = (limit // max(len(counts), 1) for limit in (bound.rows, bound.characters))
+    if not counts:
+        return examples.limit(0).toArrow()
+    rows, characters = bound.rows // len(counts), bound.characters // len(counts)
     # Thinning to a few times the share first keeps each label's sort small.
-    cutoffs = literal_rows(
-        examples.sparkSession,
-        [(label, min(_DRAWS * (4 * rows + 64) // count, _DRAWS)) for label, count in counts],
-        f"label {examples.schema['label'].dataType.simpleString()}, cutoff long",
+    cutoffs = F.map_from_arrays(
+        F.lit([label for label, _ in counts]),
+        F.lit([_DRAWS * min((4 * rows + 64) / count, 1.0) for _, count in counts]),
     )
     drawn = (
         examples.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
-        .join(F.broadcast(cutoffs), "label")
-        .where("draw < cutoff")
+        .where(F.col("draw") < F.try_element_at(cutoffs, "label"))
         .distinct()
     )
     order = Window.partitionBy("label").orderBy("draw", "text")
