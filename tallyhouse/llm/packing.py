@@ -91,7 +91,8 @@ def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
         "first_sequence + (rank - first_rank) div repeats AS sequence_id",
         "base + (rank - first_rank) % repeats * length AS offset",
     )
-    return lookup(stored, materialize(places), ["serial"]).select("row.*", "sequence_id", "offset")
+    placed = stored.join(places.hint("shuffle_hash"), "serial", "left")
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
