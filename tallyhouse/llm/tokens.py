@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import ranges, starts_of, sums
-from tallyhouse.llm.words import Words
+from tallyhouse.llm.arrays import starts_of, sums
+from tallyhouse.llm.words import Words, as_list
 
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
@@ -44,12 +44,13 @@ class Encoder:
         """The ids of non-null texts end to end, and how many each text has."""
         if not self._by_word:
             encode = self._tokenizer.encode
-            encodings = (encode(text, add_special_tokens=False) for text in texts.to_pylist())
-            return _joined([np.array(encoding.ids, "<u4").tobytes() for encoding in encodings])
+            encodings = (encode(text, add_special_tokens=False) for text in as_list(texts))
+            packed = [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+            return _joined(pa.array(packed, pa.large_binary()))
         words = _cut_after_words(texts)
-        ids, sizes = _joined(self._ids_of(words.vocabulary.to_pylist()))
-        lengths = sizes[words.ids]
-        return ids[ranges(starts_of(sizes)[words.ids], lengths)], sums(lengths, words.lengths)
+        packed = pa.array(self._ids_of(as_list(words.vocabulary)), pa.large_binary())
+        ids, lengths = _joined(packed.take(words.ids))
+        return ids, sums(lengths, words.lengths)
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
         found = list(map(self._known.get, words))
@@ -81,9 +82,10 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-    return np.frombuffer(b"".join(encoded), "<u4"), sizes
+def _joined(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in a fresh array of byte strings, end to end, and how many each string holds."""
+    sizes = pc.binary_length(packed).to_numpy() // 4
+    return np.frombuffer(packed.buffers()[2] or b"", "<u4", sizes.sum()), sizes
 
 
 def _stops_at_word_ends(definition: dict) -> bool:

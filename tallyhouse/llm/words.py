@@ -30,6 +30,11 @@ class Words:
     vocabulary: pa.Array
 
 
+def as_list(strings: pa.Array) -> list:
+    """Arrow strings or bytes as Python's. For short ones it is much faster than `to_pylist`."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split non-null texts at ASCII white space."""
     lists = pc.ascii_split_whitespace(texts)
@@ -86,7 +91,7 @@ class CharacterGrams:
     @classmethod
     def of(cls, vocabulary: pa.Array, orders: Sequence[int]) -> CharacterGrams:
         lengths = pc.utf8_length(vocabulary).to_numpy().astype(np.int64) + 1
-        points = _code_points(" " + " ".join(vocabulary.to_pylist()) + " " * max(orders))
+        points = _code_points(" " + " ".join(as_list(vocabulary)) + " " * max(orders))
         room = np.repeat(lengths + 1, lengths) - ranges(0, lengths)
         rolling, rows = np.zeros(len(room), np.uint32), []
         for order in range(1, max(orders) + 1):
