@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.audit import extracts, master_data, postings, reconciliation, screens
@@ -125,9 +123,7 @@ def monetary_unit_sample(spark: SparkSession, folder: str) -> DataFrame:
     return screens.monetary_unit_sample(Ledger.from_folder(spark, folder))
 
 
-def _on_detail_tables(
-    spark: SparkSession, folder: str, check: Callable[[DataFrame, TableSpec], DataFrame]
-) -> DataFrame:
+def _on_detail_tables(spark: SparkSession, folder: str, check: constraints.Check) -> DataFrame:
     """Check the tables in their files' own types, which may be wider than the warehouse's."""
     tables = {spec: spark.read.parquet(table_path(folder, spec)) for spec in DETAIL_TABLES}
     return union_all(check(rows, spec) for spec, rows in tables.items())

@@ -38,7 +38,7 @@ def import_report(warehouse: Warehouse, path: str) -> int:
     copy = warehouse.table(REPORT_COPY)
     with warehouse.log.run(REPORT_COPY, FILE_JOB) as run, Scratch(warehouse.spark) as scratch:
         rows = scratch.store(read_file(warehouse.spark, path, REPORT_COPY))
-        enforce(check_domain(rows, REPORT_COPY))
+        enforce(rows, REPORT_COPY, check_domain)
         copy.overwrite(rows)
         imported = copy.read().count()
         run.succeeded(imported, f"imported from {path}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.schemas import TableSpec
 
+Check = Callable[[DataFrame, TableSpec], DataFrame]
+
 _FINDINGS = "table_name string, rule string, columns string, rows_checked bigint, violations bigint"
 
 
@@ -48,11 +50,12 @@ def check_domain(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return _findings(rows, spec, "domain", misfits)
 
 
-def enforce(*findings: DataFrame) -> None:
-    """Raise `ConstraintError`, naming every broken rule, unless the checks found nothing."""
-    if broken := union_all(findings).where("violations > 0").collect():
-        violations = {f"{b.rule} on {b.columns}": b.violations for b in broken}
-        raise ConstraintError(broken[0].table_name, violations)
+def enforce(rows: DataFrame, spec: TableSpec, *checks: Check) -> None:
+    """Raise `ConstraintError`, naming every broken rule, unless `rows` pass the checks, or all."""
+    checks = checks or (check_unique_key, check_not_null, check_domain)
+    broken = union_all(check(rows, spec) for check in checks).where("violations > 0").collect()
+    if broken:
+        raise ConstraintError(spec.name, {f"{b.rule} on {b.columns}": b.violations for b in broken})
 
 
 def _findings(

@@ -150,7 +150,7 @@ class Table:
             raise FileExistsError(f"{self.spec.full_name} already exists")
         if check:
             rows = self._spark.read.schema(self.spec.ddl).parquet(path)
-            enforce(check_unique_key(rows, self.spec), check_not_null(rows, self.spec))
+            enforce(rows, self.spec, check_unique_key, check_not_null)
         self._publish(lambda version: setattr(version, "attached", path))
 
     def overwrite(
@@ -263,7 +263,7 @@ class Table:
             if self.spec.key and Promise.DISTINCT_KEYS not in promise:
                 new = self._spark.read.schema(self.spec.ddl).parquet(folder.path)
                 stored = [self.read(values if slice_by else None)] if joins_stored else []
-                enforce(check_unique_key(union_all([new, *stored]), self.spec))
+                enforce(union_all([new, *stored]), self.spec, check_unique_key)
         except Exception:
             folder.discard()
             raise
