@@ -27,13 +27,12 @@ from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.arrays import scrambled, starts_of
-from tallyhouse.llm.words import split_words
+from tallyhouse.llm.words import as_list, split_words
 from tallyhouse.llm.workers import Columns, Record, map_batches, text_slices, type_of
 from tallyhouse.operators.frames import shuffle_partitions, union_all
 from tallyhouse.operators.scratch import Scratch
 
-_BLOCK_BYTES = 8 * 1024 * 1024
-_TOKENS_PER_TASK = 2**21
+_TOKENS_PER_TASK = 2**20
 # No word holds a space, so no word can be taken for these marks.
 _START, _END = (np.uint64(xxh64_intdigest(mark)) for mark in (b" start", b" end"))
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -104,8 +103,8 @@ class CountedCorpus:
             .withColumn("order", F.lit(order))
         )
 
-    @staticmethod
     def _map(
+        self,
         blocks: DataFrame,
         answers: DataFrame,
         counts: str,
@@ -118,7 +117,9 @@ class CountedCorpus:
             return pa.Table.from_pydict(function(_counted(block, totals)), schema)
 
         answers = answers.select("block", "order", "shard", F.col(counts).alias("totals"))
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(on_block, ddl)
+        # A stated number of tasks, because blocks are packed far tighter than other rows.
+        own, totals = (rows.repartition(self._tasks, "block") for rows in (blocks, answers))
+        return own.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(on_block, ddl)
 
 
 @contextmanager
@@ -148,9 +149,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for role in Role:
             rows = batch.filter(pc.equal(batch["role"], role.value))
-            for part in text_slices(rows["text"], _BLOCK_BYTES):
+            for part in text_slices(rows["text"]):
                 words = split_words(pc.ascii_lower(rows["text"][part]))
-                spelled = words.vocabulary.cast(pa.binary()).to_pylist()
+                spelled = as_list(words.vocabulary.cast(pa.binary()))
                 hashes = np.append(np.fromiter(map(xxh64_intdigest, spelled), np.uint64), _END)
                 tokens = np.insert(words.ids, np.cumsum(words.lengths), len(spelled))
                 # Frequent words get small numbers, which pack better.
