@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import gru
 from tallyhouse.llm.adam import Adam
-from tallyhouse.llm.arrays import ranges, run_lengths, sigmoid, starts_of, windows
+from tallyhouse.llm.arrays import ranges, run_lengths, starts_of, windows
 from tallyhouse.llm.documents import SampleBound, id_and_text, labelled_sample
-from tallyhouse.llm.words import CharacterGrams, Words, slots, split_terms
+from tallyhouse.llm.words import CharacterGrams, Words, as_list, slots, split_terms
 from tallyhouse.llm.workers import Columns, text_function
 
 WINDOW_WORDS, STRIDE_WORDS = 32, 24
@@ -33,7 +33,7 @@ _PRIOR_DOCUMENTS = 1.0
 _FOLDS = 8
 _STEPS, _DOCUMENTS_PER_STEP, _TOXIC_PER_STEP = 160, 24, 8
 _LEARNING_RATE, _EMBEDDING_FLOOR = 0.02, 0.1
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE, _FEATURES_AT_ONCE = 512, 2**15
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class _Spelling:
 
     @classmethod
     def of(cls, vocabulary: pa.Array) -> _Spelling:
-        spelled = vocabulary.cast(pa.binary()).to_pylist()
+        spelled = as_list(vocabulary.cast(pa.binary()))
         hashes = np.fromiter(map(zlib.crc32, spelled), np.uint32, len(spelled))
         whole = CharacterGrams(hashes[None], np.ones(len(hashes), np.int64))
         return cls((whole, CharacterGrams.of(vocabulary, _ORDERS)))
@@ -59,8 +59,10 @@ class _Spelling:
         """Per word and view, the strongest evidence of any feature."""
         strongest = []
         for view in self.views:
-            by_feature = table.take(_two_rows(view.hashes, len(table))).min(axis=0)
-            strongest.append(np.maximum.reduceat(by_feature.max(axis=0), view.starts))
+            parts = np.array_split(view.hashes, view.hashes.size // _FEATURES_AT_ONCE + 1, axis=1)
+            by_feature = (table.take(_two_rows(part, len(table))).min(axis=0) for part in parts)
+            by_position = np.concatenate([part.max(axis=0) for part in by_feature])
+            strongest.append(np.maximum.reduceat(by_position, view.starts))
         return np.stack(strongest, axis=1)
 
     def embedded(self, table: np.ndarray) -> np.ndarray:
@@ -68,10 +70,10 @@ class _Spelling:
 
     def embedding_gradient(self, by_word: np.ndarray) -> np.ndarray:
         """Turn a gradient by the result of `embedded` into one by its table."""
-        by_feature = [
-            np.tile(np.repeat(part * self._scale(view), view.lengths, axis=0), (len(view.hashes), 1))
-            for view, part in zip(self.views, np.split(by_word, 2, axis=1))
-        ]
+        by_feature = []
+        for view, part in zip(self.views, np.split(by_word, 2, axis=1)):
+            by_position = np.repeat(part * self._scale(view), view.lengths, axis=0)
+            by_feature += [by_position] * len(view.hashes)
         features = slots(self.features(), _EMBEDDING_ROWS)
         columns = [np.bincount(features, part, _EMBEDDING_ROWS) for part in np.vstack(by_feature).T]
         gradient = np.stack(columns, axis=1, dtype=np.float32)
@@ -114,7 +116,7 @@ def labelled_texts(
     The ids are drawn first and broadcast, so no text is shuffled. Null ids and other labels are
     unused, and an id with both labels is toxic.
     """
-    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
+    known = labels.select(id_column, F.col(label_column).cast("int")).toDF("id", "label")
     known = known.where("id IS NOT NULL AND label IN (0, 1)")
     known = known.groupBy("id").agg(F.max("label").alias("label"))
     clean, toxic = (
@@ -178,7 +180,9 @@ def _two_rows(hashes: np.ndarray, size: int) -> np.ndarray:
     return slots(np.stack([hashes, (hashes ^ (hashes >> 16)) * _REHASH]), size)
 
 
-def _holders(words: Words, spelling: _Spelling, labels: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+def _holders(
+    words: Words, spelling: _Spelling, labels: np.ndarray, chosen: np.ndarray
+) -> np.ndarray:
     """Per label and feature, the number of `chosen` texts that have the feature."""
     holders, starts = np.zeros((2, _EVIDENCE_ROWS), np.float32), starts_of(words.lengths)
     for text in np.flatnonzero(chosen):
