@@ -45,7 +45,17 @@ def plan_bins(
     plan = []
     for sizes, copies in configurations(demand, capacity):
         plan.extend(_substituted(sizes, int(copies), members, capacity))
-    return best_fit(plan, sum(members.values(), rest), capacity)
+    rest = sum(members.values(), rest)
+
+    # Rounding leaves gaps that may be too narrow for any piece. Where small pieces abound, it is
+    # better to keep only the bins that came out full, and let best fit place all other pieces.
+    given_back = rest.copy()
+    for bins in (bins for bins in plan if bins.free):
+        for length, repeats in bins.contents:
+            given_back[length] += repeats * bins.copies
+    full = [bins for bins in plan if not bins.free]
+    endings = best_fit(plan, rest, capacity), best_fit(full, given_back, capacity)
+    return min(endings, key=lambda ending: sum(bins.copies for bins in ending))
 
 
 def rounded_up(counts: Mapping[int, int], groups: int) -> dict[int, Counter]:

@@ -61,6 +61,12 @@ def test_configurations_reach_the_optimum_where_best_fit_alone_is_worst():
     assert used(plan_bins(counts, 1000, 5, 0.2)) == 900
 
 
+def test_gaps_left_by_coarse_rounding_are_not_wasted():
+    lengths = np.random.default_rng(0).integers(20, 700, 20_000)
+    plan = plan_bins(Counter(lengths.tolist()), 1024, 16, 0.25)
+    assert used(plan) <= 1.002 * lengths.sum() / 1024
+
+
 def test_odd_documents_come_back_out_of_their_sequences(spark):
     capacity, tokenizer = 128, Tokenizer.from_file(str(tokenizer_file()))
     rows = odd_rows() + [(100 + n, " a" * n, "aa") for n in (126, 127, 128, 255)]
