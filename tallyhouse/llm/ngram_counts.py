@@ -3,6 +3,7 @@
 Documents are tokenized into blocks. A block sends its distinct n-grams, as sorted 64-bit hashes
 with their counts, to the shards that own these hash ranges. A shard adds them up and answers each
 block with the totals, in the order asked. However frequent an n-gram is, a block mentions it once.
+A row holds all that one block asks of one shard, so there is never more than a row per n-gram.
 """
 
 from __future__ import annotations
@@ -12,27 +13,29 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import partial
-from itertools import islice, pairwise
+from itertools import islice
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
-from tallyhouse.llm.arrays import scrambled, starts_of
+from tallyhouse.llm.arrays import run_lengths, scrambled, starts_of
+from tallyhouse.llm.varints import packed, unpacked
 from tallyhouse.llm.words import as_list, split_words
-from tallyhouse.llm.workers import Columns, Record, map_batches, text_slices, type_of
+from tallyhouse.llm.workers import Columns, map_batches, text_slices, type_of
 from tallyhouse.operators.frames import shuffle_partitions, union_all
 from tallyhouse.operators.scratch import Scratch
 
-_TOKENS_PER_TASK = 2**20
+_BLOCK_BYTES = 4 * 1024 * 1024
+_TOKENS_PER_SHARD = 2**20
+_MOST_ADDED_TASKS = 2**15
 # No word holds a space, so no word can be taken for these marks.
 _START, _END = (np.uint64(xxh64_intdigest(mark)) for mark in (b" start", b" end"))
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -72,7 +75,8 @@ class CountedCorpus:
         sizes = np.zeros((len(Role), 2), np.int64)
         for role, *size in by_role:
             sizes[role] = size
-        self._tasks = max(ceil(sizes[:, 1].sum() / _TOKENS_PER_TASK), shuffle_partitions(texts))
+        self._shards = max(ceil(sizes[:, 1].sum() / _TOKENS_PER_SHARD), shuffle_partitions(texts))
+        self._tasks = min(self._shards, shuffle_partitions(texts) + _MOST_ADDED_TASKS)
 
         with _shuffles_released(texts.sparkSession):
             answers = [scratch.store(self._exchange(n)) for n in range(1, order + 1)]
@@ -88,11 +92,11 @@ class CountedCorpus:
     def map_deleted(self, function: Callable[[CountedBlock], Columns], ddl: str) -> DataFrame:
         """Map the deleted part's blocks, with the counts of the retained part alone."""
         blocks = self._blocks.where(F.col("role") == Role.DELETED.value)
-        answers = self._answers.where("retained IS NOT NULL")
+        answers = self._answers.where("length(retained) > 0")
         return self._map(blocks, answers, "retained", function, ddl)
 
     def _exchange(self, order: int) -> DataFrame:
-        ask = partial(_questions, order=order, shards=self._tasks)
+        ask = partial(_questions, order=order, shards=self._shards)
         asked = "block long, role int, shard int, keys binary, counts binary"
         answered = "block long, shard int, trained binary, retained binary, "
         return (
@@ -133,23 +137,11 @@ def _shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Unsigned integers with like bytes side by side, where their leading zeros compress away."""
-    width = np.min_scalar_type(values.max(initial=0)).itemsize
-    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpacked(content: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(content[1:]), np.uint8).reshape(content[0], -1)
-    return np.stack(planes, axis=1).view(f"<u{content[0]}").ravel()
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for role in Role:
             rows = batch.filter(pc.equal(batch["role"], role.value))
-            for part in text_slices(rows["text"]):
+            for part in text_slices(rows["text"], _BLOCK_BYTES):
                 words = split_words(pc.ascii_lower(rows["text"][part]))
                 spelled = as_list(words.vocabulary.cast(pa.binary()))
                 hashes = np.append(np.fromiter(map(xxh64_intdigest, spelled), np.uint64), _END)
@@ -161,16 +153,20 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
                     "ids": pa.ListArray.from_arrays([0, len(words.lengths)], rows["id"][part]),
                     "documents": [len(words.lengths)],
                     "tokens": [len(tokens)],
-                    "lengths": [_packed(words.lengths + 1)],
+                    "lengths": packed(words.lengths + 1),
                     "words": [hashes[by_frequency].astype("<u8").tobytes()],
-                    "text": [_packed(np.argsort(by_frequency)[tokens])],
+                    "text": packed(np.argsort(by_frequency)[tokens]),
                 }
 
 
-def _ngram_hashes(block: Record) -> Iterator[np.ndarray]:
+def _lengths(block: pa.Table) -> np.ndarray:
+    return unpacked(block["lengths"])[0].astype(np.int64)
+
+
+def _ngram_hashes(block: pa.Table) -> Iterator[np.ndarray]:
     """For orders 1, 2, 3 ... the hash of the n-gram that ends at each token."""
-    tokens = np.frombuffer(block["words"], "<u8")[_unpacked(block["text"])]
-    starts, hashes = starts_of(_unpacked(block["lengths"]).astype(np.int64)), tokens
+    hashes = tokens = np.frombuffer(block["words"][0].as_py(), "<u8")[unpacked(block["text"])[0]]
+    starts = starts_of(_lengths(block))
     while True:
         yield hashes
         contexts = np.roll(hashes, 1)
@@ -179,57 +175,51 @@ def _ngram_hashes(block: Record) -> Iterator[np.ndarray]:
 
 
 def _questions(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[Columns]:
-    lowest_keys = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
-    for batch in batches:
-        for row in range(len(batch)):
-            (block,) = batch.slice(row, 1).to_pylist()
-            hashes = next(islice(_ngram_hashes(block), order - 1, None))
-            keys, counts = np.unique(hashes, return_counts=True)
-            bounds = pairwise([*np.searchsorted(keys, lowest_keys), len(keys)])
-            parts = {shard: slice(a, b) for shard, (a, b) in enumerate(bounds) if a < b}
-            gaps = (np.diff(keys[part], prepend=np.uint64(0)) for part in parts.values())
-            yield {
-                "block": [block["block"]] * len(parts),
-                "role": [block["role"]] * len(parts),
-                "shard": list(parts),
-                "keys": list(map(_packed, gaps)),
-                "counts": [_packed(counts[part]) for part in parts.values()],
-            }
+    for block in (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
+        hashes = next(islice(_ngram_hashes(block), order - 1, None))
+        keys, counts = np.unique(hashes, return_counts=True)
+        shard = (keys >> 32) * np.uint64(shards) >> 32
+        sizes = run_lengths(shard)
+        firsts, gaps = starts_of(sizes), np.diff(keys, prepend=np.uint64(0))
+        gaps[firsts] = keys[firsts]
+        yield {
+            "block": pa.repeat(block["block"][0], len(sizes)),
+            "role": pa.repeat(block["role"][0], len(sizes)),
+            "shard": shard[firsts],
+            "keys": packed(gaps, sizes),
+            "counts": packed(counts, sizes),
+        }
 
 
 def _answers(questions: pa.Table) -> pa.Table:
     """Add up one shard. The first answer also says how many distinct n-grams the shard has."""
-    keys = [np.cumsum(_unpacked(gaps), dtype=np.uint64) for gaps in questions["keys"].to_pylist()]
-    counts = np.concatenate(list(map(_unpacked, questions["counts"].to_pylist())))
-    sizes, roles = np.array(list(map(len, keys))), questions["role"].to_numpy()
-    _, numbered = np.unique(np.concatenate(keys), return_inverse=True)
+    (gaps, sizes), (counts, _) = unpacked(questions["keys"]), unpacked(questions["counts"])
+    keys = np.cumsum(gaps)
+    keys -= np.repeat((keys - gaps)[starts_of(sizes)], sizes)
+    _, numbered = np.unique(keys, return_inverse=True)
+    roles = questions["role"].to_numpy()
     trained, retained = (
-        np.bincount(numbered, counts * np.repeat(counted, sizes)).astype(np.uint64)
+        np.bincount(numbered, counts * np.repeat(counted, sizes))
         for counted in (roles != Role.UNSEEN, roles == Role.RETAINED)
     )
-    asked, others = np.split(numbered, starts_of(sizes)[1:]), [0] * (len(sizes) - 1)
-    for_deleted = [
-        _packed(retained[own]) if role == Role.DELETED else None for own, role in zip(asked, roles)
-    ]
+    is_deleted, is_first = roles == Role.DELETED, np.arange(len(sizes)) == 0
+    for_deleted = retained[numbered[np.repeat(is_deleted, sizes)]]
     return pa.table(
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            "trained": [_packed(trained[own]) for own in asked],
-            "retained": pa.array(for_deleted, pa.binary()),
-            "distinct_trained": [np.count_nonzero(trained), *others],
-            "distinct_retained": [np.count_nonzero(retained), *others],
+            "trained": packed(trained[numbered], sizes),
+            "retained": packed(for_deleted, sizes * is_deleted),
+            "distinct_trained": is_first * np.count_nonzero(trained),
+            "distinct_retained": is_first * np.count_nonzero(retained),
         }
     )
 
 
-def _counted(blocks: pa.Table, answers: pa.Table) -> CountedBlock:
-    (block,) = blocks.drop_columns("ids").to_pylist()
+def _counted(block: pa.Table, answers: pa.Table) -> CountedBlock:
     answers, counts = answers.sort_by("shard"), []
     orders = range(1, pc.max(answers["order"]).as_py() + 1)
     for order, hashes in zip(orders, _ngram_hashes(block)):
-        own = answers["totals"].filter(pc.equal(answers["order"], order)).to_pylist()
-        _, numbered = np.unique(hashes, return_inverse=True)
-        counts.append(np.concatenate(list(map(_unpacked, own)))[numbered])
-    lengths = _unpacked(block["lengths"]).astype(np.int64)
-    return CountedBlock(blocks["ids"][0].values, lengths, np.stack(counts, dtype=float))
+        totals, _ = unpacked(answers["totals"].filter(pc.equal(answers["order"], order)))
+        counts.append(totals[np.unique(hashes, return_inverse=True)[1]])
+    return CountedBlock(block["ids"][0].values, _lengths(block), np.stack(counts, dtype=float))

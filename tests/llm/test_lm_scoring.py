@@ -3,9 +3,13 @@ from math import log10
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import varints
 from tallyhouse.llm.lm_scoring import maximised_mixture, score_documents
 from tests.llm.support import documents, nulls_first, odd_rows
 
@@ -90,6 +94,15 @@ def test_word_order_matters_and_partitioning_does_not(spark):
     assert first == second
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2**64 - 1)), min_size=2))
+def test_packed_numbers_read_back_from_any_slice(sequences):
+    values = np.array([value for sequence in sequences for value in sequence], np.uint64)
+    strings = varints.packed(values, np.array(list(map(len, sequences))))
+    found, lengths = varints.unpacked(pa.chunked_array([strings[1:]]))
+    assert [part.tolist() for part in np.split(found, np.cumsum(lengths)[:-1])] == sequences[1:]
+
+
 def test_expectation_maximisation_recovers_a_known_mixture():
     components = np.array([[0.7, 0.1], [0.2, 0.3], [0.1, 0.6]])
     weights = maximised_mixture(components, 10**6 * components @ [0.25, 0.75])
