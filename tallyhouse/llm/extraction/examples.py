@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from html import escape
+from itertools import batched
 from random import Random
 from typing import NamedTuple
 
@@ -85,6 +86,8 @@ class _Layout:
         parts = [self._article_part() for _ in range(self._random.choice([1, 1, 2, 3, 5, 8, 13]))]
         if self._marking == "none":
             parts.insert(0, f"<p>{self._kept(30, 90)}</p><p>{self._kept(30, 90)}</p>")
+        if title and not is_title_outside and self._chance(0.3):
+            parts = [f"<div>{''.join(section)}</div>" for section in batched(parts, 2)]
         body = "".join(parts)
         if self._marking != "none" and self._chance(0.3):
             body = self._random.choice(["<div>{}</div>", "<section>{}</section>"]).format(body)
@@ -115,7 +118,7 @@ class _Layout:
     def _asides(self, chance: float, *regions: str, may_be_unmarked: bool = True) -> str:
         parts = []
         for region in (region for region in regions if self._chance(chance)):
-            is_unmarked = self._marking == "none" or (may_be_unmarked and self._chance(0.15))
+            is_unmarked = self._marking == "none" or (may_be_unmarked and self._chance(0.25))
             body = self._aside_body(region, is_unmarked)
             parts.append(self._box.format(body) if is_unmarked else self._marked(region, body))
         return "".join(parts)

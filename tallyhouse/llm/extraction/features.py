@@ -63,6 +63,7 @@ class Look(NamedTuple):
     has_rights_mark: bool
     outside_content: bool
     in_main_container: bool
+    under_its_title: bool
     follows_sibling: bool
 
     def features(self) -> list[str]:
@@ -75,13 +76,15 @@ class Look(NamedTuple):
             f"nearest={self.ancestry.nearest}",
             f"zone={zone}",
             f"zone={zone} outside={self.outside_content} main={self.in_main_container}",
+            f"zone={zone} outside={self.outside_content} titled={self.under_its_title}",
             f"zone={zone} linked={self.linked_quarters}",
             f"title={self.tag == 'h1' and regions} outside={self.outside_content}",
         ]
 
 
 def looks(page: Page) -> list[Look]:
-    ancestries = _ancestries(page)
+    titles = [0, *accumulate(block.element.block.tag == "h1" for block in page.blocks)]
+    ancestries = _ancestries(page, titles)
     own = [ancestries[block.element] for block in page.blocks]
     # An article tag is a stronger claim to be the content than a main tag or a class name.
     claims = [(CONTENT in a.regions) + ("article" in a.tags) for a in own]
@@ -94,7 +97,8 @@ def looks(page: Page) -> list[Look]:
             holder = block.element.block
             container = holder if holder.last - holder.first > 1 else parent
             prose[container] += len(block.text) * (1 - block.linked_share)
-    main = max(prose, key=prose.get, default=None)
+    main = max(prose, key=prose.get, default=Element("", None))
+    titled = _with_title(main, titles)
 
     return [
         Look(
@@ -105,16 +109,26 @@ def looks(page: Page) -> list[Look]:
             block.text[-1] in ".!?。",
             "©" in block.text,
             claims[at] < best_claim,
-            main is not None and main.first <= at < main.last,
+            main.first <= at < main.last,
+            titled.first <= at < titled.last,
             at > 0 and parents[at] is parents[at - 1],
         )
         for at, block in enumerate(page.blocks)
     ]
 
 
-def _ancestries(page: Page) -> dict[Element | None, Ancestry]:
+def _with_title(container: Element, titles: list[int]) -> Element:
+    """The closest element around a container that has a title, unless that is the whole page."""
+    around = container
+    while around and around.last - around.first < len(titles) - 1:
+        if titles[around.last] > titles[around.first]:
+            return around
+        around = around.parent
+    return container
+
+
+def _ancestries(page: Page, titles: list[int]) -> dict[Element | None, Ancestry]:
     reached = [0, *accumulate(len(block.text) for block in page.blocks)]
-    titles = [0, *accumulate(block.element.block.tag == "h1" for block in page.blocks)]
     ancestries = {None: Ancestry()}
     for element in page.elements:
         # What holds the title and most of the text frames the page, whatever it is called.

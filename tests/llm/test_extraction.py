@@ -34,6 +34,8 @@ LAYOUTS = {
         {OTHER}</p><button>Send</button></form><section id="comments"><h2>Replies</h2>
         {f'<article class="comment"><div class="content"><p>{OTHER}</div></article>' * 30}""",
     "bare": f"<div>{LINKS}</div><div><h1>{TITLE}</h1>{BODY}</div><div>&copy; Nobody</div>",
+    "sections": f"""<div>{LINKS}</div><div><h1>{TITLE}</h1><div>
+        {BODY.replace("<h2>", "</div><div><h2>")}</div></div><div>{OTHER}</div>""",
     "table": f"<table><tr><td>{LINKS}<td><h1>{TITLE}</h1>{BODY}<tr><td>&copy; Nobody</table>",
     "framed": f"<form><nav>{LINKS}</nav><article><h1>{TITLE}</h1>{BODY}</article></form>",
     "unnamed asides": f"<div class=x1>{OTHER}</div><article><h1>{TITLE}</h1>{BODY}</article>"
