@@ -9,7 +9,7 @@ from tallyhouse.defaults import JANUARY, MONTHLY_REPORT_DATES, REPORT_DATE
 from tallyhouse.operators import constraints
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.form101 import Marts
-from tallyhouse.schemas import DETAIL_TABLES, TableSpec
+from tallyhouse.schemas import DETAIL_TABLES
 from tallyhouse.sources.dataset import table_path, waiting_lines
 from tallyhouse.sources.extracts import ACCOUNTS, POSTINGS, SNAPSHOTS
 from tallyhouse.sources.ledger import Ledger
