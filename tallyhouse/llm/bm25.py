@@ -3,7 +3,8 @@
 Posting lists are cut into blocks at the same entry numbers, and each block knows its best impact
 (Ding and Suel, 2011; Dimopoulos, Nepomnyachiy and Suel, 2013). A query skips the blocks whose
 maxima cannot add up to the threshold, and moves its cursors from pivot to pivot in the others.
-The cursors of many queries move in step, as arrays.
+The cursors of many queries move in step, as arrays. The long lists of common terms are only
+entered at the blocks that rarer terms point to, never read through.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from tallyhouse.llm.arrays import owners, ranges, run_lengths, slices_within, st
 _K1, _B = 1.2, 0.75
 _CELLS_AT_ONCE = 2**17
 _ROUNDING = 1e-7
+_SET_ASIDE = 0.25
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -25,10 +27,14 @@ class Index:
     """An index of entries given as term numbers from 0, end to end, with their `lengths`.
 
     Scores are divided by what an entry scores against itself, so one threshold suits entries of
-    any length and rarity: 1 means that the query has all of the entry's terms.
+    any length and rarity: 1 means that the query has all of the entry's terms. The threshold must
+    be above 0, and no entry may be empty.
     """
 
-    def __init__(self, terms: np.ndarray, lengths: np.ndarray, block_entries: int = 4) -> None:
+    def __init__(
+        self, terms: np.ndarray, lengths: np.ndarray, threshold: float, block_entries: int = 4
+    ) -> None:
+        self._threshold = threshold - _ROUNDING
         self._size, self._blocks = len(lengths), len(lengths) // block_entries + 1
         postings = terms.astype(np.int64) * self._size + owners(lengths)
         self._postings, frequencies = np.unique(postings, return_counts=True)
@@ -40,36 +46,55 @@ class Index:
         impacts = rarity * frequencies * (_K1 + 1) / (frequencies + damping)
         self._impacts = impacts / np.bincount(self._entries, impacts)[self._entries]
 
-        block = self._entries // block_entries
-        self._block_sizes = run_lengths(term, block)
+        keys = term * self._blocks + self._entries // block_entries
+        self._block_sizes = run_lengths(keys)
         self._block_starts = starts_of(self._block_sizes)
-        self._block_numbers = block[self._block_starts]
+        self._block_keys = keys[self._block_starts]
         self._block_maxima = np.maximum.reduceat(self._impacts, self._block_starts)
-        self._blocks_of_term = np.bincount(term[self._block_starts])
-        self._first_block_of_term = starts_of(self._blocks_of_term)
 
-    def search(self, terms: np.ndarray, lengths: np.ndarray, threshold: float) -> Iterator[Hits]:
-        """Every query, entry and score of at least `threshold`, which must be above 0.
+        # Set aside each entry's commonest terms, up to a share of the threshold. A hit must get the
+        # rest from the remaining ones, which lead the search. Each entry's impacts add up to 1.
+        commonest_first, leads = np.lexsort((-holders, self._entries)), self._impacts.copy()
+        so_far = np.cumsum(leads[commonest_first]) - self._entries[commonest_first]
+        leads[commonest_first[so_far < _SET_ASIDE * self._threshold]] = 0
+        maxima = np.maximum.reduceat(leads, self._block_starts)
+        self._lead_maxima = maxima[maxima > 0]
+        lead_terms, self._lead_blocks = np.divmod(self._block_keys[maxima > 0], self._blocks)
+        self._leads_of_term = np.bincount(lead_terms, minlength=term[-1] + 1)
+        self._first_lead_of_term = starts_of(self._leads_of_term)
+
+    def search(self, terms: np.ndarray, lengths: np.ndarray) -> Iterator[Hits]:
+        """Every query, entry and score that reaches the threshold.
 
         Queries are given like entries. A term counts once, and -1 stands for an unknown term.
         """
-        known = (terms >= 0) & (terms < len(self._blocks_of_term))
+        known = (terms >= 0) & (terms < len(self._leads_of_term))
         pairs = np.sort(owners(lengths)[known] << 32 | terms[known])
         pairs = pairs[starts_of(run_lengths(pairs))]
         queries, terms = pairs >> 32, pairs & 0xFFFFFFFF
-        work = np.bincount(queries, self._blocks_of_term[terms]).astype(np.int64) + self._blocks
+        work = np.bincount(queries, self._leads_of_term[terms]).astype(np.int64) + self._blocks
         for group in slices_within(work, _CELLS_AT_ONCE):
             part = slice(*np.searchsorted(queries, [group.start, group.stop]))
-            counts = self._blocks_of_term[terms[part]]
-            blocks = ranges(self._first_block_of_term[terms[part]], counts)
-            cells = np.repeat((queries[part] - group.start) * self._blocks, counts)
-            cells += self._block_numbers[blocks]
-            is_live = np.bincount(cells, self._block_maxima[blocks]) >= threshold - _ROUNDING
-            live = np.flatnonzero(is_live[cells])
-            for found, entries, scores in self._wand(cells[live], blocks[live], threshold):
-                yield found // self._blocks + group.start, entries, scores
-
-    def _wand(self, cells: np.ndarray, blocks: np.ndarray, threshold: float) -> Iterator[Hits]:
+            promising = self._promising(queries[part] - group.start, terms[part])
+            for cells, entries, scores in self._wand(*promising):
+                yield cells // self._blocks + group.start, entries, scores
+
+    def _promising(self, queries: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells whose leading terms may suffice, with the block of every query term there."""
+        counts = self._leads_of_term[terms]
+        leads = ranges(self._first_lead_of_term[terms], counts)
+        cells = np.repeat(queries * self._blocks, counts) + self._lead_blocks[leads]
+        bounds = np.bincount(cells, self._lead_maxima[leads])
+        cells = np.flatnonzero(bounds >= (1 - _SET_ASIDE) * self._threshold)
+
+        firsts, ends = (np.searchsorted(queries, cells // self._blocks + step) for step in (0, 1))
+        cells = np.repeat(cells, ends - firsts)
+        keys = terms[ranges(firsts, ends - firsts)] * self._blocks + cells % self._blocks
+        blocks = np.searchsorted(self._block_keys, keys)
+        exists = self._block_keys.take(blocks, mode="clip") == keys
+        return cells[exists], blocks[exists]
+
+    def _wand(self, cells: np.ndarray, blocks: np.ndarray) -> Iterator[Hits]:
         """Run WAND in each cell, which is one query in one block, with a cursor per term."""
         cursors = self._block_starts[blocks]
         while len(cursors):
@@ -82,14 +107,14 @@ class Index:
             # The pivot is the first entry at which the cursors so far could reach the threshold.
             reach = np.cumsum(maxima)
             reach -= np.repeat(reach[firsts] - maxima[firsts], sizes)
-            within_reach = np.where(reach >= threshold - _ROUNDING, entries, self._size)
+            within_reach = np.where(reach >= self._threshold, entries, self._size)
             pivots = np.minimum.reduceat(within_reach, firsts)
 
             # It is scored once no cursor lags behind it. Until then, those that do skip to it.
             aligned = entries[firsts] == pivots
             on_pivot = entries == np.repeat(np.where(aligned, pivots, -1), sizes)
             scores = sums(self._impacts[cursors[on_pivot]], sums(on_pivot, sizes))
-            hit = scores >= threshold - _ROUNDING
+            hit = scores >= self._threshold
             yield cells[firsts[hit]], pivots[hit], scores[hit]
 
             targets = np.repeat(pivots + aligned, sizes)

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from functools import partial
 from math import ceil
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -164,7 +163,7 @@ class _Shard:
         stride = ceil(search.span_words / 2)
         self._item_of_span, starts, sizes = windows(lengths, search.span_words, stride)
         terms = self._fields.ids[ranges(starts, sizes)]
-        self._index = Index(terms, sizes) if len(sizes) else None
+        self._index = Index(terms, sizes, search.min_score) if len(sizes) else None
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple]:
         """The positions of text and item, the score and the two overlaps of each verified hit."""
@@ -178,7 +177,7 @@ class _Shard:
 
         hits = defaultdict(dict)
         queries = terms[ranges(starts, sizes)]
-        for passages, spans, scores in self._index.search(queries, sizes, search.min_score):
+        for passages, spans, scores in self._index.search(queries, sizes):
             for passage, item, score in zip(passages, self._item_of_span[spans], scores):
                 best = hits[text_of[passage], item]
                 best[passage] = max(best.get(passage, 0), score)

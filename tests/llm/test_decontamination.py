@@ -56,8 +56,9 @@ def test_the_index_returns_what_scoring_every_entry_returns(threshold, block_ent
         for e, entry in enumerate(entries)
         if (score := bm25(query, entry) / own[e]) >= threshold - 1e-9
     }
-    index = Index(np.concatenate(entries), np.array(list(map(len, entries))), block_entries)
-    hits = index.search(np.concatenate(queries), np.array(list(map(len, queries))), threshold)
+    lengths = np.array(list(map(len, entries)))
+    index = Index(np.concatenate(entries), lengths, threshold, block_entries)
+    hits = index.search(np.concatenate(queries), np.array(list(map(len, queries))))
     found = [((q, e), score) for part in hits for q, e, score in zip(*part)]
     assert len(found) == len(expected) > 0
     assert dict(found) == pytest.approx(expected)
