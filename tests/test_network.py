@@ -134,8 +134,8 @@ def test_a_long_chain_is_traced_in_few_passes(spark, monkeypatch):
 def test_popular_counterparties_propose_few_pairs(spark):
     random, accounts = Random(1), range(1000, 9000)
     edges = [(account, party) for account in accounts for party in random.sample(range(200), 10)]
-    rows = frame(spark, "source long, target long", edges)
-    assert similarity.proposed_pairs(rows, 60, 10, Scratch(spark)).count() < len(edges)
+    rows = frame(spark, "source long, target long", edges + [edge[::-1] for edge in edges])
+    assert 0 < similarity.proposed_pairs(rows, 60, 10, Scratch(spark)).count() < len(edges)
 
 
 def test_similar_accounts_misses_no_pair(spark):
