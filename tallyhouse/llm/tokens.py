@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrays import starts_of, sums
 from tallyhouse.llm.words import Words, as_list
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 512
 

@@ -25,7 +25,7 @@ Columns = Mapping[str, Sequence]
 Record = dict[str, Any]
 
 # Splitting text into words takes some thirty times its size in memory.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 _RECORD_OVERHEAD = 1024
 
 _equipped: WeakSet = WeakSet()
