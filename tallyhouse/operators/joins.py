@@ -19,7 +19,7 @@ BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 _MEMORY_FACTOR, _ROW_OVERHEAD = 8, 32
 _MOST_FOOTERS = 16
-_ADDS_ROWS = re.compile("Generate|Expand|Join|Union|Arrow|Pandas|Python")
+_ADDS_ROWS = re.compile("Generate|Expand|Join|Arrow|Pandas|Python")
 
 SALT = "_salt"
 _SAMPLED_SHARE = 0.01
@@ -45,7 +45,8 @@ def _known_row_bound(rows: DataFrame, plan) -> float:
         return plan.maxRows().get()
     files = [] if _ADDS_ROWS.search(plan.toString()) else rows.inputFiles()
     if 0 < len(files) <= _MOST_FOOTERS and all(file.endswith(".parquet") for file in files):
-        return sum(Location(rows.sparkSession, unquote(file)).parquet_rows() for file in files)
+        stored = sum(Location(rows.sparkSession, unquote(file)).parquet_rows() for file in files)
+        return stored * plan.collectLeaves().size()
     return inf
 
 
@@ -110,18 +111,21 @@ def lookup(
     *,
     where: Column | None = None,
     keys_from: DataFrame | None = None,
+    sized_like: DataFrame | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
     """Join on the columns `on` and the further condition `where`, keeping the keys of `facts`.
 
     A small dimension is broadcast; otherwise both sides are shuffled with hot keys salted. Those
     are looked for in `keys_from`, if given: rows with the same keys that are cheaper to scan.
+    Likewise `sized_like` are rows that are cheaper to measure, and bound the dimension's size to
+    within a small factor.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows, as {how!r} would")
     keys = list(on)
     hot = HotKeys((facts if keys_from is None else keys_from).select(keys))
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension if sized_like is None else sized_like):
         dimension = F.broadcast(dimension)
     elif hot:
         facts, dimension = hot.split(facts, on), hot.copy(dimension, on)

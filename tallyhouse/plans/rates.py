@@ -35,22 +35,27 @@ def with_rate(
         starting = rates.rows.selectExpr(f"{rates.start} AS {day}", *names)
         return lookup(rows, starting.withColumnsRenamed(names), [currency, day])
     periods = rates.periods("reduced_cource").withColumnsRenamed(names)
-    return _with_period(rows, periods, day, currency)
+    return _with_period(rows, rates, periods, day, currency)
 
 
 def with_last_known_rate(rows: DataFrame, rates: Versions) -> DataFrame:
     """Add the latest non-null `rate` started by on_date, even if expired, and `rate_since`."""
     known = replace(rates, rows=rates.rows.where("reduced_cource IS NOT NULL"))
     periods = known.successive("reduced_cource AS rate", f"{rates.start} AS rate_since")
-    return _with_period(rows, periods, "on_date", "currency_rk")
+    return _with_period(rows, rates, periods, "on_date", "currency_rk")
 
 
-def _with_period(rows: DataFrame, periods: DataFrame, day: str, currency: str) -> DataFrame:
-    """Join on a block of days too, which leaves a row a week of rates to test, not all of them."""
+def _with_period(
+    rows: DataFrame, rates: Versions, periods: DataFrame, day: str, currency: str
+) -> DataFrame:
+    """Join on a block of days too, which leaves a row a week of rates to test, not all of them.
+
+    A currency's periods are disjoint, so the blocks add at most 3,200 rows to it.
+    """
     blocks = f"explode(sequence({_block('valid_from')}, {_block('valid_to')})) AS _block"
     placed = rows.selectExpr("*", f"{_block(day)} AS _block")
-    on = [currency, "_block"]
-    rated = lookup(placed, periods.selectExpr("*", blocks), on, where=in_period(day))
+    blocked, on = periods.selectExpr("*", blocks), [currency, "_block"]
+    rated = lookup(placed, blocked, on, where=in_period(day), sized_like=rates.rows)
     return rated.drop("_block", "valid_from", "valid_to")
 
 

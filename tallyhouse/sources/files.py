@@ -62,9 +62,8 @@ class Location:
     def parquet_rows(self) -> int:
         """The number of rows that a Parquet file's footer states."""
         file_system, path = self._resolve()
-        jvm, package = self.spark._jvm, "org.apache.parquet.hadoop"
-        file = getattr(jvm, f"{package}.util.HadoopInputFile").fromPath(path, file_system.getConf())
-        reader = getattr(jvm, f"{package}.ParquetFileReader").open(file)
+        readers = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = readers.open(file_system.getConf(), path)
         try:
             return reader.getRecordCount()
         finally:
