@@ -44,8 +44,9 @@ class LeakSearch:
     A passage retrieves a span if it has `min_score` of the span's own BM25 score. A question or
     answer overlaps if `min_overlap` of its words lie in shared runs of `run_words`. Either is a
     leak on its own if it has `telling_words`; a shorter one needs the other too. That many words in
-    a row are a leak however long the item is. Items are indexed and broadcast in shards
-    of about `shard_bytes`, and the documents are read once per shard.
+    a row are a leak however long the item is. An item with under `fewest_words` in all is a phrase
+    that any text may have, so it is never a leak. Items are indexed and broadcast in shards of
+    about `shard_bytes`, and the documents are read once per shard.
     """
 
     span_words: int = 16
@@ -54,6 +55,7 @@ class LeakSearch:
     run_words: int = 4
     min_overlap: float = 0.6
     telling_words: int = 13
+    fewest_words: int = 5
     shard_bytes: int = 16 * 1024 * 1024
 
     def __post_init__(self) -> None:
@@ -200,7 +202,7 @@ class _Shard:
             whole += terms
         both = all(overlap >= search.min_overlap for overlap in overlaps if overlap is not None)
         is_leak = both or telling or _shared_words(whole, passages, search.telling_words)
-        return overlaps if is_leak else None
+        return overlaps if is_leak and len(whole) >= search.fewest_words else None
 
 
 def _shared_words(field: Sequence[int], passages: Sequence[Sequence[int]], run: int) -> int:

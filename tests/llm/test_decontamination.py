@@ -108,6 +108,13 @@ def test_rows_that_share_an_id_are_judged_apart_and_equal_items_all_count(spark)
     assert kept.dtypes == rows.dtypes
 
 
+def test_an_item_of_a_few_common_words_leaves_clean_documents_alone(spark):
+    rows = documents(spark, [planted(1, "none of the above")])
+    phrases = items(spark, [(1, "The", None), (2, "None of", "the above")])
+    assert find_leaks(rows, phrases).isEmpty()
+    assert find_leaks(rows, phrases, search=LeakSearch(fewest_words=4)).first().item_id == 2
+
+
 def test_empty_tables_give_no_leaks(spark):
     assert contamination(documents(spark, []), items(spark)).isEmpty()
     for nothing in ([], [ITEMS[3]]):
