@@ -22,7 +22,15 @@ from tallyhouse.operators.scratch import Scratch
 from tallyhouse.schemas import QUARANTINE
 from tallyhouse.sources.dataset import TEXT_LINES
 from tallyhouse.sources.deliveries import read_deliveries
-from tallyhouse.sources.extracts import ALL_EXTRACTS, FILE_ORDER, Extract, parse, rejected, sound
+from tallyhouse.sources.extracts import (
+    ALL_EXTRACTS,
+    FILE_ORDER,
+    Extract,
+    blanked,
+    parse,
+    rejected,
+    sound,
+)
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.run_log import ERROR, FILE_JOB, SUCCESS, Run
 from tallyhouse.sources.tables import Promise
@@ -100,10 +108,10 @@ def load_deliveries(
     `expected` fails rather than goes unnoticed if it has no lines at all.
     """
     spark = warehouse.spark
-    loads = [_TableLoad(warehouse, extract) for extract in extracts]
+    loads = [_TableLoad(warehouse, lines, extract) for extract in extracts]
     try:
         with Scratch(spark) as scratch:
-            checks = [partial(load.check, lines, scratch) for load in loads]
+            checks = [partial(load.check, scratch) for load in loads]
             sent, *_ = side_by_side(spark, [partial(_extracts_sent, lines), *checks])
             deliveries = sorted({number for number, _ in sent}.union(expected))
             steps = [step for number in deliveries for step in _decide(number, loads, sent)]
@@ -137,17 +145,27 @@ class _TableLoad:
 
     parsed: DataFrame
 
-    def __init__(self, warehouse: Warehouse, extract: Extract) -> None:
+    def __init__(self, warehouse: Warehouse, lines: DataFrame, extract: Extract) -> None:
         self.extract = extract
         self.run = Run(extract.table, FILE_JOB)
         self._table = warehouse.table(extract.table)
+        self._lines = extract.own(lines)
+        self._latest: list[int] = []
         self._verdicts: dict[int, Row] = {}
         self._steps: list[LoadStep] = []
 
-    def check(self, lines: DataFrame, scratch: Scratch) -> None:
-        """Parse the lines once, so that what gets published is exactly what was checked."""
+    def check(self, scratch: Scratch) -> None:
+        """Parse all lines, and store the bad ones and those that are likely to be published.
+
+        A table without a key is replaced by a single delivery, so it needs only the latest and one
+        to fall back on.
+        """
         with self.run:
-            self.parsed = scratch.store(parse(lines, self.extract))
+            parsed = parse(self._lines, self.extract)
+            if not self.extract.table.key:
+                self._latest = sorted(self._lines.agg(F.collect_set("delivery_no")).first()[0])[-2:]
+                parsed = blanked(parsed, ~F.col("delivery_no").isin(self._latest))
+            self.parsed = scratch.store(parsed)
             verdicts = self.parsed.groupBy("delivery_no").agg(
                 F.count("*").alias("lines"), F.count("reason").alias("bad_lines")
             )
@@ -177,7 +195,7 @@ class _TableLoad:
             if accepted and self.extract.table.key:
                 self._upsert(self._rows_of(accepted))
             elif accepted:
-                self._table.overwrite(self._rows_of(accepted[-1:]))
+                self._table.overwrite(self._replacement(accepted[-1]))
         for step in self._steps:
             message = f"delivery {step.delivery_no}: {step.message}"
             if step.status == SUCCESS:
@@ -188,6 +206,12 @@ class _TableLoad:
     def _rows_of(self, deliveries: list[int]) -> DataFrame:
         return sound(self.parsed).where(F.col("delivery_no").isin(deliveries))
 
+    def _replacement(self, delivery_no: int) -> DataFrame:
+        """One delivery's rows. Only the latest were stored, so any others are parsed again."""
+        if delivery_no in self._latest:
+            return self._rows_of([delivery_no])
+        return sound(parse(self._lines.where(F.col("delivery_no") == delivery_no), self.extract))
+
     def _upsert(self, changes: DataFrame) -> None:
         """Merge the changes in. Of a sliced table, only the slices they touch are rewritten."""
         table, spec = self._table, self.extract.table

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
@@ -146,6 +146,13 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*schemas.QUARANTINE.columns)
 
 
+def blanked(parsed: DataFrame, unwanted: Column) -> DataFrame:
+    """Null all but the delivery of `unwanted` sound lines. They still count, but take no space."""
+    is_kept = ~unwanted | F.col("reason").isNotNull()
+    names = (name for name in parsed.columns if name not in ("delivery_no", "reason"))
+    return parsed.withColumns({name: F.when(is_kept, F.col(name)) for name in names})
+
+
 def _value(field: Field, extract: Extract) -> str:
     if field.name in extract.truncated:
         return f"left({field.name}_text, {field.max_length})"

@@ -5,6 +5,8 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from tallyhouse import schemas
 from tallyhouse.audit import queries as audit
 from tallyhouse.jobs import queries
@@ -114,6 +116,19 @@ def test_a_known_chart_entry_takes_all_carried_columns_and_keeps_the_others(spar
     assert rows_of(found) == Counter([(*described, *flags, jan(1), None, *terms), inserted])
 
 
+@pytest.mark.parametrize("published", [2, 3, 4])
+def test_postings_are_replaced_by_the_last_sound_delivery(spark, tmp_path, published):
+    header = "OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_AMOUNT"
+    lines = [
+        (delivery_no, schemas.POSTINGS.name, 1, line_no, line)
+        for delivery_no in range(1, 5)
+        for day in [delivery_no if delivery_no <= published else 32]
+        for line_no, line in enumerate([header, *[f"{day}-1-2018;1;2;5;5"] * 2], 1)
+    ]
+    folder = dataset(tmp_path, {schemas.POSTINGS: [(jan(9), 1, 2, 7, 7)], TEXT_LINES: lines})
+    assert queries.load_postings(spark, folder).collect() == [(jan(published), 1, 2, 5, 5)] * 2
+
+
 def test_a_delivery_whose_lines_all_lie_in_the_wrong_table_still_fails(spark, tmp_path):
     folder = dataset(tmp_path, {TEXT_LINES: [(7, CURRENCIES.name, 1, 1, "CURRENCY_RK")]})
     steps = queries.load_all(spark, folder).select("delivery_no", "status")
