@@ -43,7 +43,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """`names` are its class, id and roles; it holds the blocks from `first` to before `last`."""
+    """`names` are its class, id, roles and label; it holds the blocks from `first` to before `last`."""
 
     tag: str
     parent: Element | None
@@ -56,7 +56,11 @@ class Element:
 
     def describe(self, attributes: str) -> None:
         given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        self.names = " ".join(given.get(name, "") for name in ("class", "id", "role")).strip()
+        names = [given.get(name, "") for name in ("class", "id", "role", "itemprop")]
+        # A longer label is a phrase about the content, not the name of a region.
+        if len(label := given.get("aria-label", "").split()) <= 2:
+            names += label
+        self.names = " ".join(names).strip()
         self.is_hidden |= "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
         self.is_linked |= self.tag == "a" and "href" in given
 

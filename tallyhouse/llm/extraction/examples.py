@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from html import escape
 from itertools import batched
 from random import Random
@@ -66,17 +67,21 @@ class _Layout:
         self._words, self._random, self._lines = words, random, []
         self._marking = random.choice(["tags", "tags", "names", "names", "none"])
         self._box = random.choice(["<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</table>"])
+        self._paragraph = random.choice(["<p>{}</p>", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>"])
+        self._is_framed = self._marking != "none" and self._chance(0.4)
 
     def example(self) -> Example:
         article = self._article() if self._chance(0.95) else ""
         middle = self._asides(0.2, "sidebar", "advert", "menu") + article
         middle += self._asides(0.4, "sharing", "comments", "sidebar", "form", "advert")
-        if self._marking != "none" and self._chance(0.4):
+        if self._is_framed:
             frame = "main" if self._marking == "tags" else 'div id="main"'
             middle = f"<{frame}>{middle}</{frame.split()[0]}>"
         top = self._asides(0.6, "notice", "header", "menu", "advert")
-        html = f"<body>{top}{middle}{self._asides(0.6, 'footer', 'notice')}</body>"
-        return Example(html, "\n".join(self._lines))
+        bottom = self._asides(0.6, "footer", "notice")
+        if self._chance(0.3):
+            bottom += self._paragraph.format(self._rights())
+        return Example(f"<body>{top}{middle}{bottom}</body>", "\n".join(self._lines))
 
     def _article(self) -> str:
         title = f"<h1>{self._kept(2, 12)}</h1>" if self._chance(0.85) else ""
@@ -84,16 +89,16 @@ class _Layout:
         if self._marking != "none" and not is_title_outside and self._chance(0.3):
             title = self._marked("header", title + self._paragraphs(0, 1, 6))
         parts = [self._article_part() for _ in range(self._random.choice([1, 1, 2, 3, 5, 8, 13]))]
-        if self._marking == "none":
-            parts.insert(0, f"<p>{self._kept(30, 90)}</p><p>{self._kept(30, 90)}</p>")
-        if title and not is_title_outside and self._chance(0.3):
+        is_unmarked = self._marking == "none" or self._chance(0.5 if self._is_framed else 0.1)
+        if is_unmarked:
+            parts.insert(0, "".join(self._paragraph.format(self._kept(30, 90)) for _ in range(2)))
+        if title and not is_title_outside and self._chance(0.5):
             parts = [f"<div>{''.join(section)}</div>" for section in batched(parts, 2)]
         body = "".join(parts)
         if self._marking != "none" and self._chance(0.3):
             body = self._random.choice(["<div>{}</div>", "<section>{}</section>"]).format(body)
-        if is_title_outside:
-            return title + self._marked(CONTENT, body)
-        return self._marked(CONTENT, title + body)
+        boxed = self._box.format if is_unmarked else partial(self._marked, CONTENT)
+        return title + boxed(body) if is_title_outside else boxed(title + body)
 
     def _article_part(self) -> str:
         several = range(self._random.randint(1, 4))
@@ -113,7 +118,10 @@ class _Layout:
                 return f"<p>{'<br>'.join(self._kept(1, 20) for _ in several)}</p>"
             case 6 | 7 if self._marking != "none":
                 return self._asides(1, self._random.choice(_ASIDES), may_be_unmarked=False)
-        return f"<p>{self._kept(1, self._random.choice([4, 30, 90]))}</p>"
+            case 8:
+                stray = self._random.choice([self._links, self._cards, self._rights])
+                return f"<div>{stray()}</div>"
+        return self._paragraph.format(self._kept(1, self._random.choice([4, 30, 90])))
 
     def _asides(self, chance: float, *regions: str, may_be_unmarked: bool = True) -> str:
         parts = []
@@ -125,22 +133,41 @@ class _Layout:
 
     def _aside_body(self, region: str, is_unmarked: bool) -> str:
         longest = 20 if self._marking == "none" else self._random.choice([12, 80])
-        links = [f'<a href="/">{self._text(1, 4)}</a>' for _ in range(self._random.randint(2, 6))]
-        listed = "<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>"
+        several, listed = range(self._random.randint(2, 6)), self._links()
         heading = "<h{0}>{1}</h{0}>".format(self._random.randint(2, 4), self._text(1, 4))
         if region == "menu":
-            return self._random.choice([listed, " | ".join(links)])
+            return self._random.choice([listed, " | ".join(self._link() for _ in several)])
         if region == "header" and not is_unmarked and self._chance(0.3):
             return f"<h1>{self._text(1, 4)}</h1>"
+        if region in ("comments", "sidebar") and self._chance(0.3):
+            return heading + self._cards()
         if region == "comments":
             tag = self._random.choice(["div", "li", 'div class="content"', "article"])
             tag = "div" if is_unmarked else tag
-            posts = (self._paragraphs(1, 2, longest) for _ in links)
+            posts = (self._paragraphs(1, 2, longest) for _ in several)
             return heading + "".join(f"<{tag}>{post}</{tag.split()[0]}>" for post in posts)
         prose = self._paragraphs(1, 3, longest)
-        rights = f"© {self._text(2, 10)}" if region == "footer" else heading + prose
+        rights = self._rights() if region == "footer" else heading + prose
         return self._random.choice([heading + listed, prose, self._text(2, longest), rights])
 
+    def _rights(self) -> str:
+        return f"© {self._text(2, 10)}"
+
+    def _link(self) -> str:
+        return f'<a href="/">{self._text(1, 4)}</a>'
+
+    def _links(self) -> str:
+        items = (f"<li>{self._link()}</li>" for _ in range(self._random.randint(2, 6)))
+        return f"<ul>{''.join(items)}</ul>"
+
+    def _cards(self) -> str:
+        """Comments under their authors' names, or teasers under their headlines."""
+        tag, label = (self._random.choice(["div", other]) for other in ("article", "h3"))
+        return "".join(
+            f"<{tag}><{label}>{self._link()}</{label}>{self._paragraphs(1, 2, 40)}</{tag}>"
+            for _ in range(self._random.randint(2, 5))
+        )
+
     def _marked(self, region: str, body: str) -> str:
         if self._marking == "none":
             return self._box.format(body)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from functools import lru_cache
-from itertools import accumulate
 from typing import NamedTuple
 
 from tallyhouse.llm.extraction.blocks import Element, Page
+from tallyhouse.llm.extraction.outline import Outline
 
 CONTENT = "content"
 # The tags, and the words in classes, ids and roles, that pages commonly use for each region.
@@ -29,15 +29,23 @@ REGION_WORDS = {
     "sidebar": "aside complementary popular rail recommended related side sidebar widget".split(),
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice popup".split(),
     "form": "form login newsletter search signup subscribe".split(),
-    "advert": "ad ads advert advertisement adverts promo sponsor sponsored".split(),
-    "comments": "comment commentlist comments discussion replies reply respond responses".split(),
+    "advert": (
+        "ad adbox ads adsbygoogle adslot adunit advert advertisement advertising adverts promo "
+        "sponsor sponsored"
+    ).split(),
+    "comments": (
+        "comment commentlist comments discussion disqus replies reply respond responses"
+    ).split(),
     "sharing": "follow share sharing social tags".split(),
 }
 _REGION_OF_TAG = {tag: region for region, tags in REGION_TAGS.items() for tag in tags}
 _REGION_OF_WORD = {word: region for region, words in REGION_WORDS.items() for word in words}
-# Classes such as `has-sidebar` or `tag-cookies` say nothing about what the element is.
-_INCIDENTAL = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# Classes such as `has-sidebar`, `tag-cookies` or `comments-open` do not say what the element is.
+_INCIDENTAL = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]|(?:ads|comments)[-_](?:open|closed|enabled))\S*"
+)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_SHORTEST_PARAGRAPH, _TITLED_WEIGHT = 80, 3
 
 
 class Ancestry(NamedTuple):
@@ -51,6 +59,12 @@ class Ancestry(NamedTuple):
     def is_aside(self) -> bool:
         return len(self.regions) > (CONTENT in self.regions)
 
+    @property
+    def zone(self) -> str:
+        if self.is_aside:
+            return "aside"
+        return "article" if "article" in self.tags else self.nearest
+
 
 class Look(NamedTuple):
     """A block in coarse terms, so that very many blocks look the same."""
@@ -59,6 +73,7 @@ class Look(NamedTuple):
     tag: str
     length_class: int
     linked_quarters: int
+    in_link_list: bool
     ends_sentence: bool
     has_rights_mark: bool
     outside_content: bool
@@ -67,8 +82,7 @@ class Look(NamedTuple):
     follows_sibling: bool
 
     def features(self) -> list[str]:
-        zone = "aside" if self.ancestry.is_aside else self.ancestry.nearest
-        regions = sorted(self.ancestry.regions)
+        zone, regions = self.ancestry.zone, sorted(self.ancestry.regions)
         return [
             *(f"ancestor={tag}" for tag in sorted(self.ancestry.tags)),
             *(f"region={region}" for region in regions),
@@ -77,28 +91,23 @@ class Look(NamedTuple):
             f"zone={zone}",
             f"zone={zone} outside={self.outside_content} main={self.in_main_container}",
             f"zone={zone} outside={self.outside_content} titled={self.under_its_title}",
+            f"zone={zone} main={self.in_main_container} titled={self.under_its_title}",
             f"zone={zone} linked={self.linked_quarters}",
             f"title={self.tag == 'h1' and regions} outside={self.outside_content}",
         ]
 
 
 def looks(page: Page) -> list[Look]:
-    titles = [0, *accumulate(block.element.block.tag == "h1" for block in page.blocks)]
-    ancestries = _ancestries(page, titles)
-    own = [ancestries[block.element] for block in page.blocks]
+    outline = Outline(page)
+    own = _block_ancestries(page, outline)
     # An article tag is a stronger claim to be the content than a main tag or a class name.
     claims = [(CONTENT in a.regions) + ("article" in a.tags) for a in own]
     best_claim = max((claim for claim, a in zip(claims, own) if not a.is_aside), default=0)
-
     parents = [block.element.block.parent or block.element.block for block in page.blocks]
-    prose: Counter = Counter()
-    for block, ancestry, parent in zip(page.blocks, own, parents):
-        if not ancestry.is_aside:
-            holder = block.element.block
-            container = holder if holder.last - holder.first > 1 else parent
-            prose[container] += len(block.text) * (1 - block.linked_share)
-    main = max(prose, key=prose.get, default=Element("", None))
-    titled = _with_title(main, titles)
+    main = _main_container(page, outline, own)
+    titled = outline.with_title(main)
+    parts = main, *outline.continuations(main)
+    in_main = {at for part in parts for at in range(part.first, part.last)}
 
     return [
         Look(
@@ -106,45 +115,68 @@ def looks(page: Page) -> list[Look]:
             block.element.block.tag,
             min(len(block.text).bit_length(), 10),
             round(4 * block.linked_share),
+            outline.is_link_list(parents[at]),
             block.text[-1] in ".!?。",
             "©" in block.text,
             claims[at] < best_claim,
-            main.first <= at < main.last,
-            titled.first <= at < titled.last,
-            at > 0 and parents[at] is parents[at - 1],
+            at in in_main,
+            at in in_main or titled.first <= at < titled.last,
+            at > 0 and parents[at] is parents[at - 1] and own[at].regions == own[at - 1].regions,
         )
         for at, block in enumerate(page.blocks)
     ]
 
 
-def _with_title(container: Element, titles: list[int]) -> Element:
-    """The closest element around a container that has a title, unless that is the whole page."""
-    around = container
-    while around and around.last - around.first < len(titles) - 1:
-        if titles[around.last] > titles[around.first]:
-            return around
-        around = around.parent
-    return container
+def _main_container(page: Page, outline: Outline, own: list[Ancestry]) -> Element:
+    """The element with the most prose directly in it. Paragraphs beside a title count more."""
+    prose = defaultdict(list)
+    for block, ancestry in zip(page.blocks, own):
+        if not ancestry.is_aside:
+            holder = block.element.block
+            container = holder if holder.last - holder.first > 1 else holder.parent or holder
+            prose[container].append(len(block.text) * (1 - block.linked_share))
+
+    def weight(container: Element) -> float:
+        is_titled = outline.has_title(container) and not outline.holds_all(container)
+        paragraphs = sum(size >= _SHORTEST_PARAGRAPH for size in prose[container])
+        return sum(prose[container]) * (_TITLED_WEIGHT if is_titled and paragraphs > 1 else 1)
+
+    return max(prose, key=weight, default=Element("", None))
+
+
+def _block_ancestries(page: Page, outline: Outline) -> list[Ancestry]:
+    """Cards form a region only beside an article: a title, or more text than any of them has."""
+    captioned = outline.captioned()
+    if cards := outline.cards():
+        own = _ancestries(page, outline, dict.fromkeys(cards, "card") | captioned)
+        rest = [block for block, ancestry in zip(page.blocks, own) if not ancestry.is_aside]
+        prose = sum(len(block.text) * (1 - block.linked_share) for block in rest)
+        has_title = any(block.element.block.tag == "h1" for block in rest)
+        if prose > (2 * _SHORTEST_PARAGRAPH if has_title else max(map(outline.size, cards))):
+            return own
+    return _ancestries(page, outline, captioned)
 
 
-def _ancestries(page: Page, titles: list[int]) -> dict[Element | None, Ancestry]:
-    reached = [0, *accumulate(len(block.text) for block in page.blocks)]
+def _ancestries(page: Page, outline: Outline, implied: dict[Element, str]) -> list[Ancestry]:
+    """Each block's ancestry, given the regions that some elements have without being named so."""
+    around_article = outline.around_article()
     ancestries = {None: Ancestry()}
     for element in page.elements:
         # What holds the title and most of the text frames the page, whatever it is called.
-        has_title = titles[element.last] > titles[element.first]
-        is_frame = has_title and 2 * (reached[element.last] - reached[element.first]) > reached[-1]
+        is_frame = outline.has_title(element) and outline.holds_most(element)
+        # Names on the way to the article describe the page, as in `layout-sidebar`.
+        names = "" if element in around_article else element.names
         outer = ancestries[element.parent]
-        ancestries[element] = _inside(outer, element.tag, element.names, is_frame)
-    return ancestries
+        ancestries[element] = _inside(outer, element.tag, names, implied.get(element), is_frame)
+    return [ancestries[block.element] for block in page.blocks]
 
 
 @lru_cache(maxsize=2**14)
-def _inside(outer: Ancestry, tag: str, names: str, is_frame: bool) -> Ancestry:
+def _inside(outer: Ancestry, tag: str, names: str, implied: str | None, is_frame: bool) -> Ancestry:
     if tag in ("", "html", "head", "body"):
         return outer
     words = (word.lower() for word in _WORD.findall(_INCIDENTAL.sub("", names)))
-    regions = {_REGION_OF_TAG.get(tag), *map(_REGION_OF_WORD.get, words)} - {None}
+    regions = {implied, _REGION_OF_TAG.get(tag), *map(_REGION_OF_WORD.get, words)} - {None}
     if is_frame:
         regions &= {CONTENT, "header"}
     nearest = min(regions - {CONTENT} or regions or {outer.nearest})

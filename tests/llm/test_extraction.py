@@ -23,7 +23,21 @@ OTHER = prose("other", 40) + "."
 LINKS = "<ul>" + '<li><a href="/">Home</a>' * 5 + "</ul>"
 BODY = f"<p>{FIRST}</p><h2>Next</h2><ul><li>One<li>Two</ul><p>Yes.<p>{SECOND}</p>"
 ARTICLE = "\n".join([TITLE, FIRST, "Next", "One", "Two", "Yes.", SECOND])
+STORY = f"<h1>{TITLE}</h1>{BODY}"
+SIGNED = f'<div><a href="/someone">Someone</a><p>{OTHER}</p></div>' * 6
 LAYOUTS = {
+    "comments as articles": f"<div class=post>{STORY}</div>"
+    f"<section>{f'<article><p>{OTHER}</article>' * 6}</section>",
+    "unnamed comments": f"<main><div>{STORY}</div><section>{SIGNED}</section></main>",
+    "captioned comments": f"<div>{STORY}</div><div><h3>12 Comments</h3>{f'<p>{OTHER}' * 12}</div>",
+    "labelled comments": f'<article>{STORY}<div aria-label="Comments"><p>{OTHER}</div></article>',
+    "teasers": f"<article>{STORY}</article>"
+    f"<div>{f'<article><h3><a href=/>More</a></h3><p>{OTHER}</article>' * 3}</div>",
+    "misleading names": f'<div class="layout-sidebar"><article class="comments-open">{STORY}'
+    f"</article></div><div class=comments>{SIGNED}</div>",
+    "halves": f"""<div>{LINKS}</div><div><div>{STORY.replace("Yes.", "Yes.</div><div>")}</div>""",
+    "links inside": f"<article>{STORY}<div>{LINKS}</div></article>",
+    "columns": f'<div class="site-content"><div>{STORY}</div><div><p>{OTHER}{LINKS}</div></div>',
     "tags": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><header><h1>{TITLE}
         </h1></header>{BODY}<footer>{OTHER}</footer></article><aside><p>{OTHER}</aside></main>""",
     "names": f"""<body class="has-sidebar"><div class="cookieBar">{OTHER}</div><div id="top-menu">
@@ -99,6 +113,18 @@ def test_the_article_is_found_in_layouts_that_the_crawl_did_not_have(extractor,
     assert extractor.predict(pa.array([LAYOUTS[layout]]))["text"] == [ARTICLE]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<article><p>{FIRST}</article><article><p>{SECOND}</article><footer>{OTHER}</footer>",
+        f"<article><p>{FIRST}<p class=ad>{OTHER}<p>{SECOND}<p class=ad>{OTHER}</article>",
+    ],
+    ids=["nothing but cards", "alone between adverts"],
+)
+def test_prose_is_kept_whatever_its_neighbours_are(extractor, html):
+    assert extractor.predict(pa.array([html]))["text"] == [f"{FIRST}\n{SECOND}"]
+
+
 def test_odd_pages_are_read_whole_and_keep_their_columns(spark, extractor):
     lines = [prose(n, 8) for n in range(20_000)]
     expected = {
