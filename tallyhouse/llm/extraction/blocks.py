@@ -43,7 +43,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """`names` are its class, id, roles and label; it holds the blocks from `first` to before `last`."""
+    """`names` are its class, id and the like; it holds the blocks from `first` to before `last`."""
 
     tag: str
     parent: Element | None
