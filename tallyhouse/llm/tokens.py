@@ -1,43 +1,52 @@
-"""Tokenizing much text with a `tokenizers` file, encoding each frequent word only once."""
+"""Tokenizing much text with a `tokenizers` file, encoding each word of a batch only once."""
 
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import starts_of, sums
 from tallyhouse.llm.words import Words, as_list
 
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 512
+# How every byte-level tokenizer splits text before it merges.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Such words stay apart when written in a row, and all recent Unicode versions class them alike.
+_PLAIN_WORD = r"\A[ \n][\x00-\x{7ff}\x{2010}-\x{2027}]*[!-~\x{c0}-\x{7ff}]\z"
+_MOST_PLAIN_BYTES = 128
 
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated.
 
     A plain byte-level tokenizer forms no token across the end of a word, so its texts are cut
-    there and the words encoded separately. Any other kind is given whole texts.
+    there and the distinct words encoded separately. Plain words are merged by `tiktoken`, which is
+    several times faster, if that must give the same ids. Any other kind is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _stops_at_word_ends(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        settings = json.loads(definition)
+        self._by_word = _stops_at_word_ends(settings)
+        self._by_rank = _ranked(self._tokenizer, settings["model"]) if self._by_word else None
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._added_pattern = "|".join(re.escape(token.content) for token in added.values())
         vocabulary = self._tokenizer.get_vocab()
         self.size = max(vocabulary.values()) + 1
         # A byte-level vocabulary spells each byte as one character, except in added tokens.
         self._token_bytes = np.zeros(self.size, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+        for number, token in added.items():
             self._token_bytes[number] = len(token.content.encode())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,37 +57,40 @@ class Encoder:
             packed = [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
             return _joined(pa.array(packed, pa.large_binary()))
         words = _cut_after_words(texts)
-        packed = pa.array(self._ids_of(as_list(words.vocabulary)), pa.large_binary())
-        ids, lengths = _joined(packed.take(words.ids))
-        return ids, sums(lengths, words.lengths)
-
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            unknown = [words[at] for at in places]
+        is_plain = self._are_plain(words.vocabulary)
+        plain, others = words.vocabulary.filter(is_plain), words.vocabulary.filter(~is_plain)
+        tokens = self._by_rank.encode_ordinary("".join(as_list(plain))) if len(plain) else []
+        for batch in batched(as_list(others), _WORDS_PER_CALL):
             (encoding,) = self._tokenizer.encode_batch_fast(
-                [unknown], is_pretokenized=True, add_special_tokens=False
+                [list(batch)], is_pretokenized=True, add_special_tokens=False
             )
-            tokens = np.array(encoding.ids, "<u4")
-            word_bounds = np.cumsum([0, *(len(word.encode()) for word in unknown)])
-            bounds = 4 * np.searchsorted(starts_of(self._token_bytes[tokens]), word_bounds)
-            ids = tokens.tobytes()
-            for at, (first, last) in zip(places, pairwise(bounds.tolist())):
-                found[at] = ids[first:last]
-                if len(words[at]) <= _LONGEST_REMEMBERED:
-                    self._known[words[at]] = found[at]
-        # Frequent words are met first, so the latest are the ones to forget.
-        surplus = max(len(self._known) - _REMEMBERED_WORDS, 0)
-        for word in list(islice(reversed(self._known), surplus)):
-            del self._known[word]
-        return found
+            tokens += encoding.ids
+        packed = self._per_word(np.array(tokens, "<u4"), pa.concat_arrays([plain, others]))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        ids, lengths = _joined(packed.take(places[words.ids]))
+        return ids, sums(lengths, words.lengths)
+
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        def have(pattern: str) -> np.ndarray:
+            return pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+
+        if self._by_rank is None:
+            return np.zeros(len(words), bool)
+        plain = have(_PLAIN_WORD) & (pc.binary_length(words).to_numpy() <= _MOST_PLAIN_BYTES)
+        return plain & ~have(self._added_pattern) if self._added_pattern else plain
+
+    def _per_word(self, tokens: np.ndarray, words: pa.Array) -> pa.Array:
+        """Cut the tokens of words in a row into a byte string of ids for each word."""
+        word_ends = np.cumsum(pc.binary_length(words).to_numpy())
+        token_ends = np.cumsum(self._token_bytes[tokens])
+        bounds = 4 * np.searchsorted(token_ends, np.append(0, word_ends), "right")
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(tokens)]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
 
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
-    """One encoder per worker, so that what it remembers serves later tasks too."""
+    """One encoder per worker, so that later tasks need not build it again."""
     return Encoder(definition)
 
 
@@ -88,6 +100,27 @@ def _joined(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(packed.buffers()[2] or b"", "<u4", sizes.sum()), sizes
 
 
+def _ranked(tokenizer: Tokenizer, model: dict) -> Encoding | None:
+    """A byte-level vocabulary as ranks, unless merging by them could depart from its own merges.
+
+    Ranks join any two neighbours that spell a token, the lowest id first. That is the listed order
+    if ids rise with the merges, and joins only listed pairs if every token is its own encoding.
+    """
+    if model.get("type") != "BPE" or model.get("dropout") or model.get("ignore_merges"):
+        return None
+    # Visible Latin-1 bytes are spelled as themselves, and the others in order from U+0100.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = dict(enumerate(sorted(set(range(0x100)) - set(visible)), 0x100))
+    ids, merged = model["vocab"], ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens = [*map(chr, [*visible, *byte_of]), *merged]
+    if any([part.value for part in tokenizer.model.tokenize(token)] != [token] for token in tokens):
+        return None
+    if any(ids[earlier] >= ids[later] for earlier, later in pairwise(merged)):
+        return None
+    ranks = {token.translate(byte_of).encode("latin-1"): ids[token] for token in tokens}
+    return Encoding("ranked", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def _stops_at_word_ends(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     spanning = (

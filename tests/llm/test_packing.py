@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tallyhouse.llm.linear_grouping import best_fit, configurations, plan_bins, rounded_up
 from tallyhouse.llm.packing import Packing, pack, sequences, token_pieces
@@ -36,6 +36,35 @@ def test_encoding_by_word_gives_the_ids_of_encoding_whole_texts(name):
         assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def assert_encodes_like(tokenizer: Tokenizer, texts: list[str]) -> None:
+    ids, counts = Encoder(tokenizer.to_str()).encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
+def test_all_alphabets_and_very_long_runs_get_the_tokenizers_own_ids():
+    texts = [f"x a{c}b 1{c}2 .{c}. {c} {c}{c}s '{c}s" for c in map(chr, range(0x2100))]
+    texts += ["x " + "ab" * 100_000, "x" + " " * 1_100_000 + "y", "x" + "\n" * 50_000]
+    assert_encodes_like(Tokenizer.from_file(str(tokenizer_file())), texts)
+
+
+@pytest.mark.parametrize(
+    ("tokens", "merges"),
+    [
+        (["ab", "bc"], [("b", "c"), ("a", "b")]),
+        (["bc", "ab", "abc"], [("b", "c"), ("a", "b"), ("ab", "c")]),
+        (["ab", "abc"], [("a", "b"), ("ab", "c")]),
+    ],
+    ids=["ids out of merge order", "a token that merges never reach", "regular"],
+)
+def test_a_vocabularys_own_merges_decide(tokens, merges):
+    spellings = [*sorted(pre_tokenizers.ByteLevel.alphabet()), *tokens]
+    tokenizer = Tokenizer(models.BPE({token: n for n, token in enumerate(spellings)}, merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    assert_encodes_like(tokenizer, ["abc abc cabcab", "", "ab bc"])
+    assert_encodes_like(tokenizer, [""])
+
+
 @settings(deadline=None, max_examples=150)
 @given(
     st.dictionaries(st.integers(1, 60), st.integers(1, 9) | st.integers(1, 10**11), max_size=30),
