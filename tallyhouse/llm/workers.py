@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from pathlib import Path
 from typing import Any
-from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import slices_within
-from tallyhouse.operators.scratch import shared_folder
-from tallyhouse.sources.files import Location, OwnFolder
+from tallyhouse.operators.shipping import ship_package
 
 Columns = Mapping[str, Sequence]
 Record = dict[str, Any]
@@ -28,31 +22,6 @@ Record = dict[str, Any]
 SLICE_BYTES = 2 * 1024 * 1024
 _RECORD_OVERHEAD = 1024
 
-_equipped: WeakSet = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let workers import this package, by way of an archive that must last as long as the session.
-
-    On a cluster it lies in the shared folder. A local session keeps it among its own files.
-    """
-    context = spark.sparkContext
-    if context in _equipped:
-        return
-    package = Path(__file__).resolve().parents[1]
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        is_local = context.master.split("[")[0] == "local"
-        home = Location(spark, SparkFiles.getRootDirectory()) if is_local else shared_folder(spark)
-        folder = OwnFolder(home, "code-")
-        target = folder / f"{folder.name}.zip"
-        target.create(content.getvalue())
-        context.addPyFile(target.path)
-    _equipped.add(context)
-
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Slices of non-null texts with at most `limit` bytes; a longer text stays whole."""

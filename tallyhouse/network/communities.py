@@ -8,13 +8,26 @@ label propagation.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from functools import partial
 from math import inf
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.network.edges import Edges, both_ways, label_ends, links
-from tallyhouse.operators.frames import union_all
+from tallyhouse.network.blocks import (
+    Arrays,
+    Blocks,
+    Incoming,
+    Total,
+    run_starts,
+    sending,
+    sums_by,
+    xxhash64,
+)
+from tallyhouse.network.edges import both_ways, links
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.scratch import Scratch, materialize
 
@@ -22,6 +35,7 @@ from tallyhouse.operators.scratch import Scratch, materialize
 _PERCENT_MOVING = 70
 # One sweep without gain may be down to which nodes were allowed to move.
 _IDLE_SWEEPS = 2
+_VOLUME = Total("volume", of="degree", by="community", at="community")
 
 
 def communities(postings: DataFrame, min_gain: float = 0.001) -> DataFrame:
@@ -32,82 +46,117 @@ def communities(postings: DataFrame, min_gain: float = 0.001) -> DataFrame:
     the next level, until a whole level gains no more than that.
     """
     with Scratch(postings.sparkSession) as scratch:
-        accounts_graph, legs = scratch.store_measured(
-            both_ways(links(postings)).drop("is_reversed"), F.sum("weight")
-        )
-        graph, levels, gained = accounts_graph, [], inf
-        while gained > min_gain:
-            if levels:
-                graph = scratch.store(_contracted(graph, levels[-1]))
-            members, gained = _move_nodes(graph, legs or 1, min_gain, scratch)
-            levels.append(members)
-
-        members = levels.pop()
-        for finer in reversed(levels):
-            steps = finer.selectExpr("node AS member", "community AS node")
-            members = lookup(steps, members, ["node"]).selectExpr("member AS node", "community")
-            members = scratch.store(members)
-
-        inside = "sum(if(source_community = target_community, weight, 0))"
-        accounts = materialize(
-            label_ends(accounts_graph, members)
-            .groupBy(F.col("source").alias("account_rk"), "source_community")
-            .agg(F.expr(f"{inside} / sum(weight) AS inside_share"))
-        )
-    named = accounts.groupBy("source_community").agg(
+        pairs, legs = scratch.store_measured(links(postings), 2 * F.sum("weight"))
+        with Blocks(both_ways(pairs.dropna()), scratch) as graph:
+            members = graph.state_of(_members(graph, legs or 1, min_gain, scratch))
+            shares, _ = graph.advance(members, sending("community"), _inside_shares)
+            accounts = materialize(
+                graph.rows_of(shares, node="long", community="long", inside_share="double")
+            ).withColumnRenamed("node", "account_rk")
+    named = accounts.groupBy("community").agg(
         F.min("account_rk").alias("community_id"), F.count("*").alias("community_size")
     )
-    return lookup(accounts, named, ["source_community"], "inner").select(
+    return lookup(accounts, named, ["community"], "inner").select(
         "account_rk", "community_id", "community_size", "inside_share"
     )
 
 
-def _move_nodes(
-    graph: DataFrame, total_weight: int, min_gain: float, scratch: Scratch
-) -> tuple[DataFrame, float]:
+def _members(accounts: Blocks, total_weight: int, min_gain: float, scratch: Scratch) -> DataFrame:
+    """Each `node` of the first level, with the `community` that it is in at the last."""
+    levels, graph = [], accounts
+    with ExitStack() as coarser:
+        while True:
+            state, gained = _move_nodes(graph, total_weight, min_gain)
+            levels.append(scratch.store(graph.rows_of(state, node="long", community="long")))
+            if gained <= min_gain:
+                break
+            pairs = scratch.store(_contracted(graph, state))
+            coarser.close()
+            graph = coarser.enter_context(Blocks(both_ways(pairs), scratch))
+
+    members = levels.pop()
+    for finer in reversed(levels):
+        steps = finer.selectExpr("node AS member", "community AS node")
+        members = lookup(steps, members, ["node"]).selectExpr("member AS node", "community")
+        members = scratch.store(members)
+    return members
+
+
+def _move_nodes(graph: Blocks, total_weight: int, min_gain: float) -> tuple[DataFrame, float]:
     """Start every node alone, and let nodes join the neighbouring community that gains most.
 
     Return the best arrangement met and the modularity it added. What the nodes gain by staying adds
     up to the modularity, so each sweep measures the arrangement that it starts from for free.
     """
-    degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    state = scratch.store(degrees.selectExpr("*", "node AS community", "xxhash64(node) AS dice"))
-    others_volume = "volume - if(option = community, degree, 0)"
-    gain = f"weight - degree / {total_weight} * ({others_volume})"
-    may_move = f"pmod(dice, 100) < {_PERCENT_MOVING}"
+    state, _ = graph.advance(graph.nodes, sending(), _alone)
+    sweep = partial(_best_moves, total_weight)
     met: list[tuple[float, DataFrame]] = []
     to_beat, idle_sweeps = -inf, 0
-    with Edges(graph.where("source <> target"), scratch) as outgoing:
-        while idle_sweeps < _IDLE_SWEEPS:
-            offers = outgoing.leaving(state).selectExpr("target AS node", "community", "weight")
-            options = (
-                union_all([offers, state.selectExpr("node", "community", "0L AS weight")])
-                .groupBy("node", F.col("community").alias("option"))
-                .agg(F.sum("weight").alias("weight"))
-            )
-            volumes = state.groupBy(F.col("community").alias("option")).agg(
-                F.sum("degree").alias("volume")
-            )
-            moved, staying = scratch.store_measured(
-                lookup(lookup(options, state, ["node"], "inner"), volumes, ["option"], "inner")
-                .where(f"option = community OR {may_move}")
-                .groupBy("node", "degree", "dice")
-                .agg(
-                    F.expr(f"sum({gain}) FILTER (WHERE option = community) AS staying"),
-                    F.expr(f"max(struct({gain}, option)).option AS community"),
-                )
-                .withColumn("dice", F.xxhash64("dice")),
-                F.sum("staying"),
-            )
-            modularity = round((staying or 0) / total_weight, 9)
-            met.append((modularity, state))
-            state, idle_sweeps = moved.drop("staying"), idle_sweeps + 1
-            if modularity > to_beat:
-                to_beat, idle_sweeps = modularity + min_gain, 0
+    while idle_sweeps < _IDLE_SWEEPS:
+        moved, staying = graph.advance(state, sending("community", "volume"), sweep, _VOLUME)
+        modularity = round(staying / total_weight, 9)
+        met.append((modularity, state))
+        state, idle_sweeps = moved, idle_sweeps + 1
+        if modularity > to_beat:
+            to_beat, idle_sweeps = modularity + min_gain, 0
     highest, best = max(met, key=lambda arrangement: arrangement[0])
-    return best.select("node", "community"), highest - met[0][0]
+    return best, highest - met[0][0]
+
+
+def _alone(state: Arrays, edges: Incoming) -> tuple[Arrays, float]:
+    nodes = state["node"]
+    degrees = np.add.reduceat(edges.weight, run_starts(edges.target))
+    return {"node": nodes, "degree": degrees, "community": nodes, "dice": xxhash64(nodes)}, 0
+
+
+def _best_moves(total_weight: int, state: Arrays, edges: Incoming) -> tuple[Arrays, float]:
+    """Move a block's nodes, on a tie to the larger key, and sum what they would gain by staying."""
+    count, heard = len(state["node"]), edges.heard
+    codes, keys = pd.factorize(np.concatenate([state["community"], heard["community"]]))
+    volumes = np.empty(len(keys), np.int64)
+    volumes[codes] = np.concatenate([state.pop("volume"), heard["volume"]])
+    own, offered = codes[:count], codes[count:][edges.source]
+
+    may_move = state["dice"] % 100 < _PERCENT_MOVING
+    is_open = may_move[edges.target] | (offered == own[edges.target])
+    is_open[edges.loops] = False
+    offers = (edges.target * len(keys) + offered)[is_open]
+    choices, weights = sums_by(
+        np.concatenate([offers, np.arange(count) * len(keys) + own]),
+        np.concatenate([edges.weight[is_open], np.zeros(count, np.int64)]),
+    )
+    nodes, options = np.divmod(choices, len(keys))
+    stays, degrees = options == own[nodes], state["degree"][nodes]
+    gains = weights - degrees / total_weight * (volumes[options] - stays * degrees)
+
+    is_best = gains == np.maximum.reduceat(gains, run_starts(nodes))[nodes]
+    chosen = np.maximum.reduceat(keys[options[is_best]], run_starts(nodes[is_best]))
+    return state | {"community": chosen, "dice": xxhash64(state["dice"])}, gains[stays].sum()
+
+
+def _contracted(graph: Blocks, state: DataFrame) -> DataFrame:
+    """The links between communities and within each, in the form of `links`."""
+    parts, _ = graph.advance(state, sending("community"), _community_links)
+    return (
+        graph.rows_of(parts, source="long", target="long", weight="long")
+        .repartition(graph.tasks, "source", "target")
+        .groupBy("source", "target")
+        .agg(F.expr("sum(weight) div if(source = target, 2, 1) AS weight"))
+    )
+
+
+def _community_links(state: Arrays, edges: Incoming) -> tuple[Arrays, float]:
+    """A block's edges from lower to higher communities. Those within one count from both ends."""
+    sources, targets = edges.heard["community"][edges.source], state["community"][edges.target]
+    is_upward = sources <= targets
+    sources, source_keys = pd.factorize(sources[is_upward])
+    targets, target_keys = pd.factorize(targets[is_upward])
+    pairs, weights = sums_by(targets * len(source_keys) + sources, edges.weight[is_upward])
+    targets, sources = np.divmod(pairs, len(source_keys))
+    return {"source": source_keys[sources], "target": target_keys[targets], "weight": weights}, 0
 
 
-def _contracted(graph: DataFrame, members: DataFrame) -> DataFrame:
-    ends = (F.col(f"{end}_community").alias(end) for end in ("source", "target"))
-    return label_ends(graph, members).groupBy(*ends).agg(F.sum("weight").alias("weight"))
+def _inside_shares(state: Arrays, edges: Incoming) -> tuple[Arrays, float]:
+    is_inside = edges.heard["community"][edges.source] == state["community"][edges.target]
+    inside = np.bincount(edges.target, edges.weight * is_inside)
+    return state | {"inside_share": inside / np.bincount(edges.target, edges.weight)}, 0
