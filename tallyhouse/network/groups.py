@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.network.edges import Edges, both_ways, label_ends, links
+from tallyhouse.network.blocks import Arrays, Blocks, Incoming, Total, sending, xxhash64
+from tallyhouse.network.edges import both_ways, label_ends, links
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.scratch import Scratch, materialize
@@ -15,6 +17,7 @@ from tallyhouse.plans.legs import transfers
 
 _MONTH = ["month_start"]
 _FURTHER_STEPS = 3
+_ADOPTED = Total("adopted", of="lowest", by="node", at="lowest")
 
 
 def linked_groups(postings: DataFrame) -> DataFrame:
@@ -77,19 +80,13 @@ def circular_groups(postings: DataFrame) -> DataFrame:
     group at least learn the same pair, so edges between different pairs are dropped and the rest
     is searched again. Ranks are hashes, which makes that happen a logarithmic number of times.
     """
-    # On 64-bit integers xxhash64 is a permutation, so a rank identifies its account.
     flows = transfers(postings).selectExpr(
-        "trunc(oper_date, 'month') AS month_start",
-        "payer",
-        "xxhash64(payer) AS source",
-        "xxhash64(payee) AS target",
+        "trunc(oper_date, 'month') AS month_start", "payer AS source", "payee AS target"
     )
     with Scratch(postings.sparkSession) as scratch:
-        edges, remaining = _without_dead_ends(scratch.store(flows.distinct()), scratch)
-        payers = edges.selectExpr(*_MONTH, "payer AS account_rk", "source AS node").distinct()
+        edges, remaining = scratch.store_measured(flows.distinct(), F.count("*"))
         found = [edges.selectExpr(*_MONTH, "source AS node", "source AS upstream").limit(0)]
         while remaining:
-            edges = edges.select(*_MONTH, "source", "target")
             reach = _lowest_in_reach(edges, scratch)
             found.append(reach.where("upstream = downstream").drop("downstream"))
             undecided = label_ends(edges, reach.where("upstream <> downstream"), _MONTH).where(
@@ -97,7 +94,7 @@ def circular_groups(postings: DataFrame) -> DataFrame:
             )
             undecided = scratch.store(undecided.select(edges.columns))
             edges, remaining = _without_dead_ends(undecided, scratch)
-        members = materialize(payers.join(union_all(found), [*_MONTH, "node"]).drop("node"))
+        members = materialize(union_all(found).withColumnRenamed("node", "account_rk"))
     return _described(members, [*_MONTH, "upstream"]).where("group_size > 1").drop("upstream")
 
 
@@ -120,34 +117,48 @@ def _lowest_in_reach(edges: DataFrame, scratch: Scratch) -> DataFrame:
     Both directions are searched at once. Besides hearing from its neighbours, a node adopts what
     its current lowest node knows, which crosses long rings in a logarithmic number of passes.
     """
-    search = [*_MONTH, "is_reversed"]
-    with Edges(both_ways(edges), scratch, search) as paths:
-        heard = paths.rows.selectExpr(*search, "explode(array(source, target)) AS node", "source")
-        state = scratch.store(
-            heard.groupBy(*search, "node").agg(F.min("source").alias("lowest"))
-        ).withColumn("is_new", F.expr("lowest < node"))
-        changes = 1
+    paths = both_ways(edges).withColumn("weight", F.lit(1))
+    with Blocks(paths, scratch, [*_MONTH, "is_reversed"]) as graph:
+        state, changes = graph.advance(graph.nodes, sending("node"), _first_lowest)
         while changes:
-            pointers = state.selectExpr(*search, "node AS target", "lowest AS node")
-            from_lowest = lookup(pointers, state.where("lowest < node"), [*search, "node"], "inner")
-            from_neighbours = paths.leaving(state.where("is_new"))
-            offers = (
-                news.selectExpr(*search, "target AS node", "lowest AS offer")
-                for news in (from_neighbours, from_lowest)
-            )
-            state, changes = scratch.store_measured(
-                union_all([state, *offers])
-                .groupBy(*search, "node")
-                .agg(
-                    F.expr("least(min(lowest), min(offer)) AS lowest"),
-                    F.expr("min(offer) < min(lowest) AS is_new"),
-                ),
-                F.count_if("is_new"),
+            state, changes = graph.advance(state, _news, _lowest_heard, _ADOPTED)
+        return scratch.store(
+            graph.rows_of(state, node="long", lowest="long")
+            .repartition(graph.tasks, *_MONTH, "node")
+            .groupBy(*_MONTH, "node")
+            .agg(
+                F.expr("min(lowest) FILTER (WHERE NOT is_reversed) AS upstream"),
+                F.expr("min(lowest) FILTER (WHERE is_reversed) AS downstream"),
             )
-    return state.groupBy(*_MONTH, "node").agg(
-        F.expr("min(lowest) FILTER (WHERE NOT is_reversed) AS upstream"),
-        F.expr("min(lowest) FILTER (WHERE is_reversed) AS downstream"),
-    )
+        )
+
+
+def _first_lowest(state: Arrays, edges: Incoming) -> tuple[Arrays, float]:
+    known = _lowered(state["node"], edges.target, edges.heard["node"][edges.source])
+    return state | known, known["is_new"].sum()
+
+
+def _news(state: Arrays) -> Arrays:
+    """What a node has sent before is blanked, so that it compresses to nothing."""
+    is_new = state["is_new"] | (state["adopted"] != state["lowest"])
+    return {"is_new": is_new, "lowest": state["adopted"] * is_new}
+
+
+def _lowest_heard(state: Arrays, edges: Incoming) -> tuple[Arrays, float]:
+    has_news = edges.heard["is_new"][edges.source]
+    offers = edges.heard["lowest"][edges.source[has_news]]
+    known = _lowered(state.pop("adopted"), edges.target[has_news], offers)
+    return state | known, np.count_nonzero(known["lowest"] != state["lowest"])
+
+
+def _lowered(sent: np.ndarray, targets: np.ndarray, offers: np.ndarray) -> Arrays:
+    """For each node, the lowest-ranked of what it has `sent` and of the `offers` made to it."""
+    ranks, offered = xxhash64(sent), xxhash64(offers)
+    np.minimum.at(ranks, targets, offered)
+    # On 64-bit integers xxhash64 is a permutation, so a rank identifies its account.
+    lowest, wins = sent.copy(), offered == ranks[targets]
+    lowest[targets[wins]] = offers[wins]
+    return {"lowest": lowest, "is_new": lowest != sent}
 
 
 def _described(members: DataFrame, group: list[str], totals: Sequence[Column] = ()) -> DataFrame:

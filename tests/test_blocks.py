@@ -45,3 +45,12 @@ def test_communities_are_found_without_joining_edges_on_every_sweep(spark, passe
     expected = [(n, c[0], 5, 0.8 if n in (HUB, 100) else 1.0) for c in circles for n in c]
     assert rows_of(found) == dict.fromkeys([*expected, (50, 50, 1, 1.0)], 1)
     assert passes and not any("Join" in plan for plan in passes)
+
+
+def test_circular_groups_are_found_without_joining_edges_on_every_pass(spark, passes):
+    rows = [pay(n, (n + 1) % 8) for n in range(8)] + [pay(HUB, n) for n in range(100, 180)]
+    rows += [pay(1, 2, 32), pay(2, 1, 32), pay(2, 3, 32)]
+    expected = [(jan(1), n, 0, 8) for n in range(8)] + [(jan(32), n, 1, 2) for n in (1, 2)]
+    found = groups.circular_groups(frame(spark, POSTINGS, rows))
+    assert rows_of(found) == dict.fromkeys(expected, 1)
+    assert passes and not any("Join" in plan for plan in passes)
