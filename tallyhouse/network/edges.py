@@ -1,4 +1,4 @@
-"""Edge lists, and the join of edges to per-node state that iterative algorithms repeat."""
+"""Edge lists, and the join of edges to what is known of their ends."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import SALT, HotKeys, fits_broadcast, lookup
-from tallyhouse.operators.scratch import Scratch
+from tallyhouse.operators.joins import lookup
 
 
 def links(postings: DataFrame) -> DataFrame:
@@ -38,36 +37,3 @@ def label_ends(edges: DataFrame, nodes: DataFrame, within: Sequence[str] = ()) -
         named = nodes.withColumnsRenamed({"node": end} | {name: f"{end}_{name}" for name in values})
         labelled = lookup(labelled, named, [*within, end], "inner", keys_from=edges)
     return labelled
-
-
-class Edges:
-    """Edges that meet new node state on every pass. Use it in a `with` block.
-
-    Small state is broadcast, and since the edges are stored by target, each task combines what a
-    node receives before anything is shuffled. For large state the edges are shuffled once more, by
-    source with hubs salted, and cached in that arrangement.
-    """
-
-    def __init__(self, rows: DataFrame, scratch: Scratch, within: Sequence[str] = ()) -> None:
-        self.rows = scratch.store(rows.hint("rebalance", *within, "target"))
-        self._on = [*within, "source"]
-        self._hubs = HotKeys(self.rows.select(self._on))
-        self._arranged: DataFrame | None = None
-
-    def __enter__(self) -> Edges:
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        if self._arranged is not None:
-            self._arranged.unpersist()
-
-    def leaving(self, state: DataFrame) -> DataFrame:
-        """The edges whose source is a `node` of `state`, with that node's other columns."""
-        state = state.withColumnRenamed("node", "source")
-        if fits_broadcast(state):
-            return self.rows.join(F.broadcast(state), self._on)
-        keys = [*self._on, SALT]
-        if self._arranged is None:
-            salted = self._hubs.split(self.rows, self._on)
-            self._arranged = salted.repartition(*keys).sortWithinPartitions(keys).persist()
-        return self._arranged.join(self._hubs.copy(state, self._on).hint("merge"), keys).drop(SALT)

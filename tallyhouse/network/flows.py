@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.network.edges import Edges, both_ways, label_ends
+from tallyhouse.network.blocks import Arrays, Blocks, Incoming
+from tallyhouse.network.edges import both_ways, label_ends
 from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.scratch import Scratch, materialize
@@ -35,21 +38,36 @@ def page_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
             .agg(F.expr("sum(if(is_reversed, 0, weight)) AS paid")),
             F.count("*"),
         )
-        scores = nodes.withColumn("score", F.lit(1 / max(count, 1)))
-        with Edges(edges.where("weight > 0"), scratch) as outgoing:
+        # An edge with a null end weighs nothing, but as a loop it keeps its other end a node.
+        known = edges.selectExpr(
+            "nvl(source, target) AS source", "nvl(target, source) AS target", "weight"
+        ).dropna()
+        nodes = nodes.withColumn("received", F.lit(0.0))
+        even_share = 1 / max(count, 1)
+        with Blocks(known, scratch) as graph:
+            state = graph.state_of(nodes.dropna())
             for _ in range(iterations if count else 0):
-                shares = outgoing.leaving(scores).selectExpr(
-                    "target AS node", "score * weight / paid AS received"
-                )
-                totals, received = scratch.store_measured(
-                    union_all([shares, nodes])
-                    .groupBy("node")
-                    .agg(F.expr("max(paid) AS paid"), F.expr("nvl(sum(received), 0) AS received")),
-                    F.sum("received"),
-                )
+                shares = partial(_shares, damping, even_share)
+                state, received = graph.advance(state, shares, _received)
                 even_share = (1 - damping * received) / count
-                scores = totals.withColumn("score", damping * F.col("received") + even_share)
-        return materialize(scores.selectExpr("node AS account_rk", "score"))
+            totals = graph.rows_of(state, node="long", received="double")
+        return materialize(
+            union_all([totals, nodes.where("node IS NULL")]).select(
+                F.col("node").alias("account_rk"),
+                (damping * F.col("received") + even_share).alias("score"),
+            )
+        )
+
+
+def _shares(damping: float, even_share: float, state: Arrays) -> Arrays:
+    """What each node hands out per posting that it pays."""
+    return {"share": (damping * state["received"] + even_share) / np.maximum(state["paid"], 1)}
+
+
+def _received(state: Arrays, edges: Incoming) -> tuple[Arrays, float]:
+    shares = edges.heard["share"][edges.source] * edges.weight
+    received = np.bincount(edges.target, shares, len(state["node"])).astype(float)
+    return state | {"received": received}, received.sum()
 
 
 def busiest_payer(postings: DataFrame) -> int | None:

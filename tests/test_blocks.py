@@ -54,3 +54,11 @@ def test_circular_groups_are_found_without_joining_edges_on_every_pass(spark, pa
     found = groups.circular_groups(frame(spark, POSTINGS, rows))
     assert rows_of(found) == dict.fromkeys(expected, 1)
     assert passes and not any("Join" in plan for plan in passes)
+
+
+def test_scores_are_passed_on_without_joining_edges_on_every_pass(spark, passes):
+    random = Random(3)
+    rows = [pay(random.randrange(30), random.randrange(40)) for _ in range(120)] + [pay(-1, -1)]
+    scores = dict(flows.page_rank(frame(spark, POSTINGS, rows), iterations=3).collect())
+    assert scores == pytest.approx(brute_force_rank(rows, 3), rel=1e-10)
+    assert len(passes) == 3 and not any("Join" in plan for plan in passes)
