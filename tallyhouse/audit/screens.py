@@ -9,6 +9,7 @@ from tallyhouse.functions.accounts import ledger_prefix
 from tallyhouse.functions.money import as_totals, sum_or_zero
 from tallyhouse.operators.ordered import running, values_at_ranks
 from tallyhouse.operators.period_lookup import PeriodLookup
+from tallyhouse.operators.scratch import Scratch, materialize
 from tallyhouse.plans.journal import journal
 from tallyhouse.plans.legs import daily_movements, legs
 from tallyhouse.sources.ledger import Ledger
@@ -55,7 +56,11 @@ def amount_percentiles(ledger: Ledger) -> DataFrame:
     priced = PeriodLookup(ledger.accounts, ["currency_rk"]).join(entries, "on_date", "inner")
     percentiles = {name: f"(n * {share} + 999) div 1000" for name, share in _PER_MILLE.items()}
     ranks = {"min_amount": "1", **percentiles, "max_amount": "n"}
-    found = values_at_ranks(priced, ["currency_rk", "side"], "amount", ranks)
+    group = ["currency_rk", "side"]
+    with Scratch(priced.sparkSession) as scratch:
+        # Ranking reads the amounts twice. Storing them costs far less than joining the legs again.
+        amounts = scratch.store(priced.select(*group, "amount").where("amount IS NOT NULL"))
+        found = materialize(values_at_ranks(amounts, group, "amount", ranks))
     return found.withColumnRenamed("n", "legs")
 
 
