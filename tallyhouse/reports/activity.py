@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.accounts import ledger_prefix
 from tallyhouse.functions.money import SUM, or_zero
 from tallyhouse.operators.scratch import materialize
+from tallyhouse.operators.sizing import spread
 from tallyhouse.plans.legs import daily_movements, legs
 from tallyhouse.plans.turnover import turnover
 from tallyhouse.schemas import TOTAL
@@ -81,6 +82,6 @@ def rolling_turnover(postings: DataFrame, lengths: tuple[int, ...] = (7, 30)) ->
     sides = ("debet", "credit")
     sums = {f"{side}_{n}d": until(side, 0) - until(side, n) for n in lengths for side in sides}
     sums |= {f"{side}_mtd": or_zero(F.sum(f"{side}_amount").over(month)) for side in sides}
-    return daily_movements(postings).select(
+    return spread(daily_movements(postings), "account_rk").select(
         "account_rk", "on_date", *(value.cast(TOTAL).alias(name) for name, value in sums.items())
     )

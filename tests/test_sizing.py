@@ -47,3 +47,10 @@ def test_percentiles_join_the_legs_once(spark, odd_dataset, writes):
     (joining,) = (plan for plan in [*writes, plan_of(found)] if "debet_account_rk" in plan)
     assert tasks_by("account_rk", joining) > 1
     assert_matches_sql(found, odd_dataset, audit_sql.AMOUNT_PERCENTILES)
+
+
+@pytest.mark.usefixtures("writes")
+def test_rolling_windows_are_spread(spark, odd_dataset):
+    found = reports.rolling_turnover(spark, odd_dataset)
+    assert tasks_by("account_rk", plan_of(found)) > 1
+    assert_matches_sql(found, odd_dataset, reports_sql.ROLLING_TURNOVER)
