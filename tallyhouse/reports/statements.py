@@ -13,6 +13,7 @@ from tallyhouse.functions.money import SUM, as_totals, or_zero, sum_or_zero
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ordered import running_in_mixed_groups
 from tallyhouse.operators.scratch import materialize
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.plans.journal import journal
 from tallyhouse.plans.legs import legs
 from tallyhouse.schemas import POSTINGS, TOTAL
@@ -80,12 +81,16 @@ def open_debit_aging(ledger: Ledger, days: DayRange) -> DataFrame:
     charged_so_far = F.sum("charged").over(account.orderBy("on_date")).cast(SUM)
     unsettled = F.least("charged", charged_so_far + F.sum("settled").over(account).cast(SUM))
     assets = ledger.accounts.covering(days.last).where(F.col("char_type") == ASSET)
+    # These keys are distinct. A semi-join could be moved ahead of the sums, and shuffle every leg.
+    assets = assets.select("account_rk")
+    if tasks := tasks_for(entries):
+        daily, assets = (rows.repartition(tasks, "account_rk") for rows in (daily, assets))
     bands = (
         sum_or_zero(F.expr(f"if(age {band}, unsettled, NULL)")).alias(name)
         for name, band in _AGE_BANDS.items()
     )
     return (
-        daily.join(assets, "account_rk", "left_semi")
+        daily.join(assets, "account_rk")
         .withColumns({"unsettled": unsettled, "age": F.datediff(F.lit(days.last), "on_date")})
         .where("unsettled > 0")
         .groupBy("account_rk")

@@ -54,3 +54,10 @@ def test_rolling_windows_are_spread(spark, odd_dataset):
     found = reports.rolling_turnover(spark, odd_dataset)
     assert tasks_by("account_rk", plan_of(found)) > 1
     assert_matches_sql(found, odd_dataset, reports_sql.ROLLING_TURNOVER)
+
+
+@pytest.mark.usefixtures("writes")
+def test_aging_windows_are_spread(spark, odd_dataset):
+    found = reports.open_debit_aging(spark, odd_dataset)
+    assert tasks_by("account_rk", plan_of(found)) > 1
+    assert_matches_sql(found, odd_dataset, reports_sql.OPEN_DEBIT_AGING)
