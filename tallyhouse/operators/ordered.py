@@ -16,6 +16,7 @@ from tallyhouse.functions.money import SUM, or_zero
 from tallyhouse.operators.frames import shuffle_partitions
 from tallyhouse.operators.joins import HotKeys, lookup
 from tallyhouse.operators.scratch import materialize
+from tallyhouse.operators.sizing import tasks_for
 
 _ROWS_PER_CHUNK = 2**17
 
@@ -34,7 +35,7 @@ def running(
     """
     sums, maxima = dict(sums or {}), dict(maxima or {})
     # Stating the number keeps Spark from merging partitions of copies, which compress to nothing.
-    partitions = shuffle_partitions(rows)
+    partitions = tasks_for(rows) or shuffle_partitions(rows)
     # The input partition breaks ties, so even identical rows spread over several tasks. Range
     # bounds come from a sample; storing the rows makes both readers below see the same chunks.
     chunks = materialize(

@@ -61,3 +61,12 @@ def test_aging_windows_are_spread(spark, odd_dataset):
     found = reports.open_debit_aging(spark, odd_dataset)
     assert tasks_by("account_rk", plan_of(found)) > 1
     assert_matches_sql(found, odd_dataset, reports_sql.OPEN_DEBIT_AGING)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_netting_is_spread(spark, odd_dataset, writes):
+    with settings(spark, {TASK_BYTES_SETTING: str(2**40)}):
+        expected = rows_of(reports.multilateral_netting(spark, odd_dataset))
+    assert expected and rows_of(reports.multilateral_netting(spark, odd_dataset)) == expected
+    assert tasks_by("debet_account_rk", *writes) > 1
+    assert tasks_by("on_date", *writes) > 1
