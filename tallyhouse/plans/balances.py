@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tallyhouse.days import DayRange
 from tallyhouse.functions.accounts import debit_sign
 from tallyhouse.functions.money import to_rubles
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.sizing import spread
 from tallyhouse.operators.versions import Versions
 from tallyhouse.plans.legs import daily_movements
 from tallyhouse.plans.rates import RateRule, with_rate
@@ -25,6 +27,8 @@ from tallyhouse.plans.turnover import postings_within
 from tallyhouse.schemas import BALANCES, MONEY
 from tallyhouse.sources.ledger import Ledger
 
+_ACCOUNTS_PER_TASK = 2**17
+
 
 def opening_balances(ledger: Ledger, day: date, rule: RateRule = RateRule.START) -> DataFrame:
     """The mart's first rows, and their `rate`: every account's snapshot nearest to `day`."""
@@ -37,9 +41,12 @@ def roll_forward(
 ) -> DataFrame:
     """The mart's rows for `days`, given those of the day before and the turnover mart's.
 
-    They come partitioned for writing. Spans are cut into weeks and dealt out by week before their
-    days are spelled out, so a task writes a few large files and no daily row is ever shuffled.
+    They come partitioned for writing. Spans are cut into weeks and dealt out before their days are
+    spelled out, so no daily row is ever shuffled. A task gets one week of a bounded number of
+    accounts: the size of the spans says little about how many rows they become.
     """
+    weeks, shares = len(days.split(7)), max(ceil(previous.count() / _ACCOUNTS_PER_TASK), 1)
+    task = F.expr(f"int(week * {shares} + pmod(xxhash64(account_rk), {shares}))")
     first_week, last_week = (
         f"int(datediff({end}, DATE '{days.first}') div 7)" for end in ("span_from", "span_to")
     )
@@ -54,7 +61,7 @@ def roll_forward(
             f"greatest(span_from, DATE '{days.first}' + 7 * week) AS span_from",
             f"least(span_to, DATE '{days.first}' + 7 * week + 6) AS span_to",
         )
-        .hint("rebalance", "week")
+        .repartitionById(weeks * shares, task)
     )
     return daily_balances(weekly, ledger.rates, days).select(*BALANCES.columns)
 
@@ -102,7 +109,8 @@ def balance_spans(
     since_restart = f"OVER (PARTITION BY account_rk, restarts {order} ROWS UNBOUNDED PRECEDING)"
     change = "nvl(opening, sign * (nvl(debet_amount, 0) - nvl(credit_amount, 0)))"
     return (
-        events.withColumn("is_unknown", F.isnotnull("char_type") & debit_sign().isNull())
+        spread(events, "account_rk")
+        .withColumn("is_unknown", F.isnotnull("char_type") & debit_sign().isNull())
         .selectExpr(
             f"* EXCEPT (is_unknown, {', '.join(attributes)})",
             *(f"last({name}) IGNORE NULLS {so_far} AS {name}" for name in attributes),

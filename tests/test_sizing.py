@@ -56,6 +56,14 @@ def test_rolling_windows_are_spread(spark, odd_dataset):
     assert_matches_sql(found, odd_dataset, reports_sql.ROLLING_TURNOVER)
 
 
+def test_a_week_of_balances_is_shared_among_tasks(spark, odd_dataset, writes, monkeypatch):
+    monkeypatch.setattr(balances, "_ACCOUNTS_PER_TASK", 16)
+    found = jobs.balance_range(spark, odd_dataset)
+    assert sum("on_date=2018-01-01" in path for path in found.inputFiles()) > 1
+    assert tasks_by("account_rk", *writes) > 1
+    assert_matches_sql(found, odd_dataset, jobs_sql.BALANCE_RANGE)
+
+
 @pytest.mark.usefixtures("writes")
 def test_aging_windows_are_spread(spark, odd_dataset):
     found = reports.open_debit_aging(spark, odd_dataset)
