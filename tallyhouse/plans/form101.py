@@ -13,6 +13,7 @@ from tallyhouse.days import DayRange
 from tallyhouse.functions.accounts import RUBLE_CODES, is_ruble, ledger_key, ledger_prefix
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.plans.balances import balance_spans, balances_on, opening_balances
 from tallyhouse.plans.turnover import turnover
 from tallyhouse.schemas import BALANCES, MONEY, REPORT, REPORT_AMOUNTS, REPORT_MEASURES
@@ -109,11 +110,6 @@ def account_figures(
         F.expr(f"if({has_balances if 'balance' in name else 'true'}, sum({name}), NULL) AS {name}")
         for name in (*REPORT_MEASURES, *(f"{name}_rub" for name in REPORT_MEASURES))
     )
-    figures = (
-        union_all([balances, moved])
-        .groupBy("account_rk", "to_date")
-        .agg(F.expr(f"{has_balances} AS has_balances"), *sums)
-    )
     accounts = ledger.accounts.nearest_each(marts.period_ends, "to_date").select(
         "account_rk",
         "to_date",
@@ -122,8 +118,11 @@ def account_figures(
         F.col("char_type").alias("characteristic"),
         is_ruble(codes=ruble_codes).alias("is_ruble"),
     )
-    joined = accounts.join(figures, ["account_rk", "to_date"], "left")
-    return joined.fillna({"has_balances": False})
+    entries, key = union_all([balances, moved]), ["account_rk", "to_date"]
+    if tasks := tasks_for(entries):
+        entries, accounts = entries.repartition(tasks, *key), accounts.repartition(tasks, *key)
+    figures = entries.groupBy(key).agg(F.expr(f"{has_balances} AS has_balances"), *sums)
+    return accounts.join(figures, key, "left").fillna({"has_balances": False})
 
 
 def in_chart(rows: DataFrame, marts: Marts, ledger: Ledger, *columns: str) -> DataFrame:

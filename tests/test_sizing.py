@@ -71,6 +71,12 @@ def test_aging_windows_are_spread(spark, odd_dataset):
     assert_matches_sql(found, odd_dataset, reports_sql.OPEN_DEBIT_AGING)
 
 
+def test_the_figures_of_a_report_are_spread(spark, odd_dataset, writes):
+    found = jobs.form101(spark, odd_dataset)
+    assert tasks_by("account_rk", *(plan for plan in writes if "turn_deb_rub" in plan)) > 1
+    assert_matches_sql(found, odd_dataset, jobs_sql.FORM101)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_netting_is_spread(spark, odd_dataset, writes):
     with settings(spark, {TASK_BYTES_SETTING: str(2**40)}):
