@@ -24,7 +24,7 @@ from tallyhouse.operators.versions import Versions
 from tallyhouse.plans.legs import daily_movements
 from tallyhouse.plans.rates import RateRule, with_rate
 from tallyhouse.plans.turnover import postings_within
-from tallyhouse.schemas import BALANCES, MONEY
+from tallyhouse.schemas import BALANCES, MONEY, TOTAL
 from tallyhouse.sources.ledger import Ledger
 
 _ACCOUNTS_PER_TASK = 2**17
@@ -89,7 +89,10 @@ def balance_spans(
     attributes = ("char_type", "currency_rk", *attributes)
     first, last, eve = (f"DATE '{day}'" for day in (days.first, days.last, days.eve))
     opening = previous.selectExpr(
-        "account_rk", f"{eve} AS on_date", f"{eve} AS valid_to", "nvl(balance_out, 0) AS opening"
+        "account_rk", f"{eve} AS on_date", f"{eve} AS valid_to", _as_net("nvl(balance_out, 0)")
+    )
+    moved = movements.where(days.holds("on_date")).selectExpr(
+        "*", _as_net("nvl(debet_amount, 0) - nvl(credit_amount, 0)")
     )
     periods = (
         accounts.touching(days)
@@ -102,12 +105,15 @@ def balance_spans(
         )
         .where("on_date <= valid_to")
     )
-    events = union_all([opening, periods, movements.where(days.holds("on_date"))])
+    events = union_all([opening, periods, moved])
 
     order = "ORDER BY on_date, valid_to NULLS LAST"
     so_far = f"OVER (PARTITION BY account_rk {order} ROWS UNBOUNDED PRECEDING)"
     since_restart = f"OVER (PARTITION BY account_rk, restarts {order} ROWS UNBOUNDED PRECEDING)"
-    change = "nvl(opening, sign * (nvl(debet_amount, 0) - nvl(credit_amount, 0)))"
+    change = f"""CASE
+        WHEN sign > 0 OR on_date = {eve} THEN net.amount
+        WHEN sign < 0 THEN -net.amount
+    END"""
     return (
         spread(events, "account_rk")
         .withColumn("is_unknown", F.isnotnull("char_type") & debit_sign().isNull())
@@ -121,13 +127,13 @@ def balance_spans(
         )
         # Periods are disjoint, so their lengths add up exactly if no day since the eve is missing.
         .where(f"covered_days = datediff(covered_to, {eve}) + 1")
-        .withColumn("sign", debit_sign())
+        .withColumn("sign", debit_sign().cast("int"))
         .selectExpr(
             *(name for name in movements.columns if name != "on_date"),
             *attributes,
             "on_date AS span_from",
             "least(next_event - 1, covered_to) AS span_to",
-            f"nvl2(sign, sum({change}) {since_restart}, NULL) AS balance_out",
+            f"nvl2(sign, nvl(sum({change}) {since_restart}, 0), NULL) AS balance_out",
         )
         .where(f"span_from BETWEEN {first} AND span_to")
         .withColumn("balance_out", F.col("balance_out").cast(MONEY))
@@ -149,6 +155,11 @@ def balances_on(spans: DataFrame, rates: Versions, days: Sequence[date]) -> Data
     return _in_rubles(rows.where("on_date BETWEEN span_from AND span_to"), rates, RateRule.INTERVAL)
 
 
+def _as_net(amount: str) -> str:
+    """An event's one amount. Steps copy a struct as it is, but decode each wide decimal column."""
+    return f"struct(CAST({amount} AS {TOTAL}) AS amount) AS net"
+
+
 def _in_rubles(balances: DataFrame, rates: Versions, rule: RateRule) -> DataFrame:
     rated = with_rate(balances, rates, rule)
     return rated.withColumn("balance_out_rub", to_rubles("balance_out", "rate"))

@@ -52,6 +52,17 @@ def test_balances_are_written_without_shuffling_their_days(warehouse, monkeypatc
     assert len(warehouse.read(BALANCES, JANUARY).inputFiles()) == len(JANUARY)
 
 
+def test_the_balance_windows_carry_one_net_amount(warehouse, monkeypatch):
+    small_bank.store(warehouse)
+    plans = written_plans(monkeypatch, BALANCES)
+    marts.rebuild_marts(warehouse, JANUARY)
+    after_gathering, before_gathering = plans[-1].split("Union")
+    for amount in ("debet_amount", "credit_amount"):
+        assert amount in before_gathering and amount not in after_gathering
+    report = form101(marts.stored_marts(warehouse, [jan(32)]), warehouse.ledger())
+    assert small_bank.figures(report) == small_bank.REPORT
+
+
 @pytest.mark.parametrize("module", [reports, audit])
 def test_no_report_needs_python_workers_or_compares_all_pairs(spark, odd_dataset, module):
     for name, query in inspect.getmembers(module, inspect.isfunction):
