@@ -19,6 +19,7 @@ from tallyhouse.functions.accounts import RUBLE_CODES
 from tallyhouse.jobs import progress
 from tallyhouse.jobs.progress import BalanceProgress, IncompleteMart
 from tallyhouse.operators.frames import side_by_side, union_all
+from tallyhouse.operators.sizing import small_tasks
 from tallyhouse.plans.balances import opening_balances, roll_forward
 from tallyhouse.plans.form101 import Marts, form101
 from tallyhouse.plans.rates import RateRule
@@ -38,7 +39,9 @@ def fill_turnover(warehouse: Warehouse, days: DayRange, rule: RateRule = RateRul
     with warehouse.log.run(TURNOVER, MART_JOB) as run:
         progress.outdate_balances(warehouse, days)
         marks = progress.turnover_marks(warehouse, days)
-        mart.replace(turnover(warehouse.ledger(), days, rule), days, marks, Promise.DISTINCT_KEYS)
+        ledger = warehouse.ledger()
+        with small_tasks(ledger.postings):
+            mart.replace(turnover(ledger, days, rule), days, marks, Promise.DISTINCT_KEYS)
         _log_days(run, mart, days)
 
 

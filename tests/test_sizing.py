@@ -9,7 +9,7 @@ from tallyhouse.audit import queries as audit
 from tallyhouse.audit import sql as audit_sql
 from tallyhouse.jobs import queries as jobs
 from tallyhouse.jobs import sql as jobs_sql
-from tallyhouse.operators.sizing import TASK_BYTES_SETTING, tasks_for
+from tallyhouse.operators.sizing import TASK_BYTES_SETTING, small_tasks, tasks_for
 from tallyhouse.plans import balances
 from tallyhouse.reports import queries as reports
 from tallyhouse.reports import sql as reports_sql
@@ -56,6 +56,26 @@ def test_rolling_windows_are_spread(spark, odd_dataset):
     assert_matches_sql(found, odd_dataset, reports_sql.ROLLING_TURNOVER)
 
 
+def test_every_shuffle_of_the_turnover_grows_with_the_postings(spark, odd_dataset, writes):
+    found = jobs.turnover_range(spark, odd_dataset)
+    (summing,) = (plan for plan in writes if "debet_account_rk" in plan)
+    counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", summing)
+    assert min(map(int, counts)) > 1
+    assert_matches_sql(found, odd_dataset, jobs_sql.TURNOVER_RANGE)
+
+
+@pytest.mark.usefixtures("writes")
+def test_small_tasks_keep_tighter_settings_and_restore_all_after_a_failure(spark):
+    split = "spark.sql.files.maxPartitionBytes"
+    with settings(spark, {split: "1k"}):
+        before = spark.conf.getAll
+        with pytest.raises(OSError), small_tasks(spark.range(5120)):
+            assert spark.conf.get(split) == "1024"
+            assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8192"
+            raise OSError("stopped")
+        assert spark.conf.getAll == before
+
+
 def test_a_week_of_balances_is_shared_among_tasks(spark, odd_dataset, writes, monkeypatch):
     monkeypatch.setattr(balances, "_ACCOUNTS_PER_TASK", 16)
     found = jobs.balance_range(spark, odd_dataset)
