@@ -17,6 +17,7 @@ from tallyhouse.jobs import progress
 from tallyhouse.jobs.close import close_books
 from tallyhouse.jobs.loads import load_deliveries, load_table
 from tallyhouse.jobs.marts import catch_up_balances, fill_turnover
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.plans.form101 import REPORT_LINE, Marts, form101
 from tallyhouse.schemas import ACCOUNTS, BALANCES, POSTINGS, REPORT, REPORT_AMOUNTS, TOTAL, TURNOVER
 from tallyhouse.sources import extracts
@@ -148,8 +149,8 @@ def load_postings_with_diff(warehouse: Warehouse, lines: DataFrame, days: DayRan
 def _differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys whose rows differ, with the other columns as structs; null where a row is absent."""
     values = F.struct(*(name for name in old.columns if name not in key))
-    return (
-        old.select(*key, values.alias("old"))
-        .join(new.select(*key, values.alias("new")), list(key), "full")
-        .where("old IS DISTINCT FROM new")
-    )
+    tasks = tasks_for(old.unionByName(new))
+    old, new = old.select(*key, values.alias("old")), new.select(*key, values.alias("new"))
+    if tasks:
+        old, new = old.repartition(tasks, *key), new.repartition(tasks, *key)
+    return old.join(new, list(key), "full").where("old IS DISTINCT FROM new")

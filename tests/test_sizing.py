@@ -104,3 +104,11 @@ def test_netting_is_spread(spark, odd_dataset, writes):
     assert expected and rows_of(reports.multilateral_netting(spark, odd_dataset)) == expected
     assert tasks_by("debet_account_rk", *writes) > 1
     assert tasks_by("on_date", *writes) > 1
+
+
+@pytest.mark.usefixtures("writes")
+def test_old_and_new_balances_are_compared_in_many_tasks(spark, odd_dataset):
+    with settings(spark, {TASK_BYTES_SETTING: "32768"}):
+        found = jobs.balance_restatement(spark, odd_dataset)
+    assert tasks_by("on_date", plan_of(found)) > 1
+    assert_matches_sql(found, odd_dataset, jobs_sql.BALANCE_RESTATEMENT)
