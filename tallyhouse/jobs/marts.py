@@ -29,6 +29,8 @@ from tallyhouse.sources.run_log import MART_JOB, Run
 from tallyhouse.sources.tables import Promise, Table
 from tallyhouse.sources.warehouse import Warehouse
 
+_READY_TO_WRITE = Promise.DISTINCT_KEYS | Promise.SIZED_PARTITIONS
+
 
 def fill_turnover(warehouse: Warehouse, days: DayRange, rule: RateRule = RateRule.START) -> None:
     """Compute the turnover of `days` from the stored postings.
@@ -50,7 +52,7 @@ def seed_balances(warehouse: Warehouse, opening_day: date, rule: RateRule = Rate
     with warehouse.log.run(BALANCES, MART_JOB):
         opening = opening_balances(warehouse.ledger(), opening_day, rule)
         marks = BalanceProgress(opening_day, opening_day, opening_day).marks()
-        warehouse.table(BALANCES).overwrite(opening, marks, Promise.DISTINCT_KEYS)
+        warehouse.table(BALANCES).overwrite(opening, marks, _READY_TO_WRITE)
 
 
 def reopen_balances(warehouse: Warehouse, opening_day: date) -> None:
@@ -60,7 +62,7 @@ def reopen_balances(warehouse: Warehouse, opening_day: date) -> None:
         furthest = max(before.furthest, opening_day) if before else opening_day
         marks = BalanceProgress(opening_day, opening_day, furthest).marks()
         opening = opening_balances(warehouse.ledger(), opening_day)
-        warehouse.table(BALANCES).replace(opening, [opening_day], marks, Promise.DISTINCT_KEYS)
+        warehouse.table(BALANCES).replace(opening, [opening_day], marks, _READY_TO_WRITE)
 
 
 def fill_balances(warehouse: Warehouse, days: DayRange) -> None:
@@ -74,7 +76,7 @@ def fill_balances(warehouse: Warehouse, days: DayRange) -> None:
         marks = progress.balance_marks(warehouse, days)
         moved = warehouse.read(TURNOVER, days)
         balances = roll_forward(mart.read([days.eve]), moved, warehouse.ledger(), days)
-        mart.replace(balances, days, marks, Promise.DISTINCT_KEYS | Promise.SIZED_PARTITIONS)
+        mart.replace(balances, days, marks, _READY_TO_WRITE)
         _log_days(run, mart, days)
 
 

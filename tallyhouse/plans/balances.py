@@ -31,8 +31,11 @@ _ACCOUNTS_PER_TASK = 2**17
 
 
 def opening_balances(ledger: Ledger, day: date, rule: RateRule = RateRule.START) -> DataFrame:
-    """The mart's first rows, and their `rate`: every account's snapshot nearest to `day`."""
-    snapshots = ledger.snapshots.nearest(day).withColumn("on_date", F.lit(day))
+    """The mart's first rows, and their `rate`: every account's snapshot nearest to `day`.
+
+    They come partitioned for writing, by account: all have one date, which would be one task.
+    """
+    snapshots = ledger.snapshots.spread().nearest(day).withColumn("on_date", F.lit(day))
     return _in_rubles(snapshots, ledger.rates, rule)
 
 

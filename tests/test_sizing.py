@@ -5,15 +5,18 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse import Warehouse
 from tallyhouse.audit import queries as audit
 from tallyhouse.audit import sql as audit_sql
+from tallyhouse.jobs import marts
 from tallyhouse.jobs import queries as jobs
 from tallyhouse.jobs import sql as jobs_sql
 from tallyhouse.operators.sizing import TASK_BYTES_SETTING, small_tasks, tasks_for
 from tallyhouse.plans import balances
 from tallyhouse.reports import queries as reports
 from tallyhouse.reports import sql as reports_sql
-from tests.support import assert_matches_sql, plan_of, rows_of, settings
+from tallyhouse.schemas import BALANCES
+from tests.support import assert_matches_sql, jan, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -112,3 +115,20 @@ def test_old_and_new_balances_are_compared_in_many_tasks(spark, odd_dataset):
         found = jobs.balance_restatement(spark, odd_dataset)
     assert tasks_by("on_date", plan_of(found)) > 1
     assert_matches_sql(found, odd_dataset, jobs_sql.BALANCE_RESTATEMENT)
+
+
+@pytest.mark.usefixtures("writes")
+@pytest.mark.parametrize("open_balances", [marts.seed_balances, marts.reopen_balances])
+def test_the_opening_day_is_shared_among_tasks(spark, odd_dataset, open_balances):
+    warehouse = Warehouse.over_dataset(spark, odd_dataset)
+    with settings(spark, {TASK_BYTES_SETTING: "512"}):
+        open_balances(warehouse, jan(0))
+    found = warehouse.read(BALANCES)
+    assert len(found.inputFiles()) > 1
+    assert_matches_sql(found, odd_dataset, jobs_sql.OPENING_BALANCE)
+
+
+def test_balances_open_without_any_snapshots(warehouse):
+    marts.seed_balances(warehouse, jan(0))
+    assert warehouse.read(BALANCES).isEmpty()
+    assert marts.balances_complete_through(warehouse) == jan(0)
