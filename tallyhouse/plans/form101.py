@@ -110,7 +110,8 @@ def account_figures(
         F.expr(f"if({has_balances if 'balance' in name else 'true'}, sum({name}), NULL) AS {name}")
         for name in (*REPORT_MEASURES, *(f"{name}_rub" for name in REPORT_MEASURES))
     )
-    accounts = ledger.accounts.nearest_each(marts.period_ends, "to_date").select(
+    versions = ledger.accounts.spread().nearest_each(marts.period_ends, "to_date")
+    accounts = versions.select(
         "account_rk",
         "to_date",
         "account_number",

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tallyhouse import Warehouse
+from tallyhouse import DayRange, Warehouse
 from tallyhouse.audit import queries as audit
 from tallyhouse.audit import sql as audit_sql
 from tallyhouse.jobs import marts
@@ -15,7 +15,7 @@ from tallyhouse.operators.sizing import TASK_BYTES_SETTING, small_tasks, tasks_f
 from tallyhouse.plans import balances
 from tallyhouse.reports import queries as reports
 from tallyhouse.reports import sql as reports_sql
-from tallyhouse.schemas import BALANCES
+from tallyhouse.schemas import BALANCES, REPORT
 from tests.support import assert_matches_sql, jan, plan_of, rows_of, settings
 
 
@@ -132,3 +132,16 @@ def test_balances_open_without_any_snapshots(warehouse):
     marts.seed_balances(warehouse, jan(0))
     assert warehouse.read(BALANCES).isEmpty()
     assert marts.balances_complete_through(warehouse) == jan(0)
+
+
+def test_the_account_versions_of_a_report_are_spread(spark, odd_dataset, writes):
+    warehouse = Warehouse.over_dataset(spark, odd_dataset)
+    with settings(spark, {TASK_BYTES_SETTING: str(2**40)}):
+        marts.rebuild_marts(warehouse, DayRange(jan(1), jan(31)))
+    with settings(spark, {TASK_BYTES_SETTING: "2048"}):
+        marts.fill_form101(warehouse, [jan(32)])
+    (report,) = (plan for plan in writes if "turn_deb_rub" in plan)
+    _, below_window = report.split("Window [lag(data_actual_date")
+    shuffle = next(line for line in below_window.splitlines() if "Exchange" in line)
+    assert tasks_by("account_rk", shuffle) > 1
+    assert_matches_sql(warehouse.read(REPORT), odd_dataset, jobs_sql.FORM101)
