@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import literal_rows, side_by_side, union_all
 from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.scratch import Scratch
+from tallyhouse.operators.sizing import small_tasks
 from tallyhouse.schemas import QUARANTINE
 from tallyhouse.sources.dataset import TEXT_LINES
 from tallyhouse.sources.deliveries import read_deliveries
@@ -117,7 +118,9 @@ def load_deliveries(
             steps = [step for number in deliveries for step in _decide(number, loads, sent)]
             bad_lines = union_all(rejected(load.parsed) for load in loads)
             quarantine = partial(_quarantine, warehouse, bad_lines, extracts, deliveries)
-            side_by_side(spark, [quarantine, *(partial(load.apply, count_rows) for load in loads)])
+            writes = [quarantine, *(partial(load.apply, count_rows) for load in loads)]
+            with small_tasks(lines, *(load.stored() for load in loads if load.merges())):
+                side_by_side(spark, writes)
     finally:
         warehouse.log.append([entry for load in loads for entry in load.run.entries])
     return steps
@@ -186,6 +189,14 @@ class _TableLoad:
         self._steps.append(outcome)
         return outcome
 
+    def merges(self) -> bool:
+        """Whether `apply` rewrites stored rows, which may be far more than were delivered."""
+        return bool(self.extract.table.key) and any(step.status == SUCCESS for step in self._steps)
+
+    def stored(self) -> DataFrame:
+        with self.run:
+            return self._table.read()
+
     def apply(self, count_rows: bool) -> None:
         """Publish the successful extracts in one write, and note each attempt for the log."""
         with self.run:

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrameWriter
 from tallyhouse import DayRange, Warehouse
 from tallyhouse.audit import queries as audit
 from tallyhouse.audit import sql as audit_sql
-from tallyhouse.jobs import marts
+from tallyhouse.jobs import loads, marts
 from tallyhouse.jobs import queries as jobs
 from tallyhouse.jobs import sql as jobs_sql
 from tallyhouse.operators.sizing import TASK_BYTES_SETTING, small_tasks, tasks_for
 from tallyhouse.plans import balances
 from tallyhouse.reports import queries as reports
 from tallyhouse.reports import sql as reports_sql
-from tallyhouse.schemas import BALANCES, REPORT
-from tests.support import assert_matches_sql, jan, plan_of, rows_of, settings
+from tallyhouse.schemas import BALANCES, REPORT, SNAPSHOTS
+from tallyhouse.sources import extracts
+from tallyhouse.sources.dataset import TEXT_LINES, as_raw_lines
+from tallyhouse.sources.tables import Promise
+from tests.support import assert_matches_sql, frame, jan, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -145,3 +148,26 @@ def test_the_account_versions_of_a_report_are_spread(spark, odd_dataset, writes)
     shuffle = next(line for line in below_window.splitlines() if "Exchange" in line)
     assert tasks_by("account_rk", shuffle) > 1
     assert_matches_sql(warehouse.read(REPORT), odd_dataset, jobs_sql.FORM101)
+
+
+@pytest.mark.parametrize("load", ["load_postings", "load_balances"])
+def test_the_write_of_a_load_grows_with_its_lines(spark, odd_dataset, writes, load):
+    found = getattr(jobs, load)(spark, odd_dataset)
+    (tasks,) = re.findall(r"partitioning\(\w+_date#\d+, (\d+)\), REBALANCE", "\n".join(writes))
+    assert int(tasks) > 1
+    assert_matches_sql(found, odd_dataset, getattr(jobs_sql, load.upper()))
+
+
+@pytest.mark.usefixtures("writes")
+def test_a_small_delivery_is_merged_into_a_large_day_by_many_tasks(spark, warehouse):
+    day = spark.range(20_000, numPartitions=4).selectExpr(
+        "DATE '2017-12-31' AS on_date", "id AS account_rk", "0 AS balance_out"
+    )
+    warehouse.table(SNAPSHOTS).overwrite(day, promise=Promise.SIZED_PARTITIONS)
+    texts = ["ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT", "31.12.2017;7;1;5"]
+    file = {"delivery_no": 1, "extract_name": SNAPSHOTS.name, "file_no": 1}
+    lines = [file | {"line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
+    loads.load_table(warehouse, as_raw_lines(frame(spark, TEXT_LINES, lines)), extracts.SNAPSHOTS)
+    found = warehouse.read(SNAPSHOTS)
+    assert len(found.inputFiles()) > 1
+    assert found.selectExpr("count(*)", "sum(balance_out * account_rk)").first() == (20_000, 35)
