@@ -15,7 +15,7 @@ from tallyhouse.operators.sizing import TASK_BYTES_SETTING, small_tasks, tasks_f
 from tallyhouse.plans import balances
 from tallyhouse.reports import queries as reports
 from tallyhouse.reports import sql as reports_sql
-from tallyhouse.schemas import BALANCES, REPORT, SNAPSHOTS
+from tallyhouse.schemas import BALANCES, REPORT, SNAPSHOTS, TURNOVER
 from tallyhouse.sources import extracts
 from tallyhouse.sources.dataset import TEXT_LINES, as_raw_lines
 from tallyhouse.sources.tables import Promise
@@ -36,6 +36,24 @@ def writes(spark, monkeypatch):
         yield plans
 
 
+@pytest.fixture
+def largest_scan(spark, writes, monkeypatch):
+    """By table name, the most bytes that one task reads from files for the table's latest write."""
+    sizes, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path):
+        leaves = writer._df._jdf.queryExecution().sparkPlan().collectLeaves()
+        scans = (s for s in map(leaves.apply, range(leaves.size())) if "parquet" in s.nodeName())
+        tasks = (task for scan in scans for task in scan.inputRDD().partitions())
+        read = (sum(piece.length() for piece in task.files()) for task in tasks)
+        sizes[path.split("/")[-3]] = max(read, default=0)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        yield sizes
+
+
 def tasks_by(key: str, *plans: str) -> int:
     """The most tasks that a shuffle by `key` takes, of those that Spark may not merge."""
     counts = re.findall(rf"partitioning\({key}#.*, (\d+)\), REPARTITION_BY_NUM", "\n".join(plans))
@@ -171,3 +189,9 @@ def test_a_small_delivery_is_merged_into_a_large_day_by_many_tasks(spark, wareho
     found = warehouse.read(SNAPSHOTS)
     assert len(found.inputFiles()) > 1
     assert found.selectExpr("count(*)", "sum(balance_out * account_rk)").first() == (20_000, 35)
+
+
+def test_the_turnover_reads_the_postings_in_small_pieces(spark, odd_dataset, largest_scan):
+    found = jobs.turnover_range(spark, odd_dataset)
+    assert 0 < largest_scan[TURNOVER.name] <= 8192
+    assert_matches_sql(found, odd_dataset, jobs_sql.TURNOVER_RANGE)
