@@ -191,8 +191,10 @@ def fill_form101(
         marts = stored_marts(warehouse, report_dates)
         for period in marts.periods:
             progress.require_marts(warehouse, period)
-        lines = form101(marts, warehouse.ledger(), ruble_codes)
-        report.replace(lines, marts.period_ends, promise=Promise.DISTINCT_KEYS)
+        ledger = warehouse.ledger()
+        with small_tasks(marts.turnover, marts.balances, ledger.accounts.rows):
+            lines = form101(marts, ledger, ruble_codes)
+            report.replace(lines, marts.period_ends, promise=Promise.DISTINCT_KEYS)
         for last_day, stored in report.row_counts(marts.period_ends).items():
             run.succeeded(stored, f"filled the month before {last_day + ONE_DAY}")
 

@@ -195,3 +195,9 @@ def test_the_turnover_reads_the_postings_in_small_pieces(spark, odd_dataset, lar
     found = jobs.turnover_range(spark, odd_dataset)
     assert 0 < largest_scan[TURNOVER.name] <= 8192
     assert_matches_sql(found, odd_dataset, jobs_sql.TURNOVER_RANGE)
+
+
+def test_the_report_reads_the_marts_in_small_pieces(spark, odd_dataset, largest_scan):
+    found = jobs.form101_export(spark, odd_dataset)
+    assert 0 < largest_scan[REPORT.name] <= 8192
+    assert_matches_sql(found, odd_dataset, jobs_sql.FORM101_EXPORT)
