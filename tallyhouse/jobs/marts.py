@@ -74,9 +74,10 @@ def fill_balances(warehouse: Warehouse, days: DayRange) -> None:
     mart = warehouse.table(BALANCES)
     with warehouse.log.run(BALANCES, MART_JOB) as run:
         marks = progress.balance_marks(warehouse, days)
-        moved = warehouse.read(TURNOVER, days)
-        balances = roll_forward(mart.read([days.eve]), moved, warehouse.ledger(), days)
-        mart.replace(balances, days, marks, _READY_TO_WRITE)
+        previous, moved = mart.read([days.eve]), warehouse.read(TURNOVER, days)
+        ledger = warehouse.ledger()
+        with small_tasks(previous, moved, ledger.accounts.rows):
+            mart.replace(roll_forward(previous, moved, ledger, days), days, marks, _READY_TO_WRITE)
         _log_days(run, mart, days)
 
 

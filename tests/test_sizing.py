@@ -201,3 +201,9 @@ def test_the_report_reads_the_marts_in_small_pieces(spark, odd_dataset, largest_
     found = jobs.form101_export(spark, odd_dataset)
     assert 0 < largest_scan[REPORT.name] <= 8192
     assert_matches_sql(found, odd_dataset, jobs_sql.FORM101_EXPORT)
+
+
+def test_the_balances_read_the_turnover_in_small_pieces(spark, odd_dataset, largest_scan):
+    found = jobs.balance_range(spark, odd_dataset)
+    assert 0 < largest_scan[BALANCES.name] <= 8192
+    assert_matches_sql(found, odd_dataset, jobs_sql.BALANCE_RANGE)
