@@ -207,3 +207,11 @@ def test_the_balances_read_the_turnover_in_small_pieces(spark, odd_dataset, larg
     found = jobs.balance_range(spark, odd_dataset)
     assert 0 < largest_scan[BALANCES.name] <= 8192
     assert_matches_sql(found, odd_dataset, jobs_sql.BALANCE_RANGE)
+
+
+def test_emptied_marts_are_rebuilt_in_small_pieces(spark, odd_dataset, largest_scan):
+    before = spark.conf.getAll
+    found = jobs.mart_reset(spark, odd_dataset)
+    assert all(0 < largest_scan[spec.name] <= 8192 for spec in (TURNOVER, BALANCES, REPORT))
+    assert spark.conf.getAll == before
+    assert_matches_sql(found, odd_dataset, jobs_sql.MART_RESET)
